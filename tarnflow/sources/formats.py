@@ -1,0 +1,66 @@
+"""How the values of a topic are encoded. Schemas are always declared, never inferred."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tarnflow.functions.avro import AvroSchema, decode_avro, encode_avro
+from tarnflow.functions.frames import add_frame, strip_frame
+from tarnflow.functions.json_objects import decode_json, encode_json
+
+
+@dataclass(frozen=True)
+class AvroFormat:
+    """Framed Avro. Reading ignores the frame's content; writing puts ``schema_id`` in it."""
+
+    schema: AvroSchema
+    schema_id: int | None = None
+    wanted: tuple[str, ...] | None = None
+
+    def only(self, *names: str) -> AvroFormat:
+        """The same format, decoding just the fields ``names``."""
+        return replace(self, wanted=names)
+
+    def decode(self, value: Column) -> Column:
+        return decode_avro(strip_frame(value), self.schema, self.wanted)
+
+    def encode(self, columns: StructType) -> Column:
+        if self.schema_id is None:
+            raise ValueError("writing framed Avro needs the schema's registry id")
+        return add_frame(encode_avro(self.schema, columns), self.schema_id)
+
+
+@dataclass(frozen=True)
+class JsonFormat:
+    """One UTF-8 JSON object per message."""
+
+    schema: StructType
+
+    def only(self, *names: str) -> JsonFormat:
+        """The same format, decoding just the fields ``names``."""
+        return JsonFormat(StructType([self.schema[name] for name in names]))
+
+    def decode(self, value: Column) -> Column:
+        return decode_json(value, self.schema)
+
+    def encode(self, columns: StructType) -> Column:
+        return encode_json(F.struct(*(name for name in self.schema.names if name in columns.names)))
+
+
+ValueFormat = AvroFormat | JsonFormat
+
+
+def value_format(schema: str, fmt: str, schema_id: int | None = None) -> ValueFormat:
+    """The format for schema text: an Avro record for ``avro``, a Spark struct as JSON for ``json``."""
+    if not schema:
+        raise ValueError("a topic cannot be decoded without a schema")
+    if fmt == "avro":
+        return AvroFormat(AvroSchema.from_json(schema), schema_id)
+    if fmt == "json":
+        return JsonFormat(StructType.fromJson(json.loads(schema)))
+    raise ValueError(f"unknown value format {fmt!r}; use 'json' or 'avro'")

@@ -1,0 +1,17 @@
+"""Every run whose whole result has a DuckDB statement must return exactly that result."""
+
+from __future__ import annotations
+
+import pytest
+
+from tarnflow.plans.catalogue import all_runs
+from tarnflow.plans.statements import statement_names
+from tests.comparing import assert_as_stated
+
+STATED_RUNS = sorted(set(all_runs()) & statement_names())
+
+
+@pytest.mark.parametrize("name", STATED_RUNS)
+def test_on_recorded_data(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    assert_as_stated(all_runs()[name](spark, str(data_dir)), data_dir, name)
