@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.frames import frame_fault, frame_schema_id
@@ -20,11 +20,12 @@ def audit_frames(messages: DataFrame, versions: DataFrame) -> DataFrame:
 
     Decoding with the latest schema is certain to be right only for the status ``current``.
     """
-    value = F.col("value")
-    frames = messages.groupBy("topic", frame_fault(value).alias("fault"), frame_schema_id(value).alias("schema_id")).agg(
+    frame = [frame_fault(F.col("value")).alias("fault"), frame_schema_id(F.col("value")).alias("schema_id")]
+    frames = messages.groupBy("topic", *frame).agg(
         F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
-    known = versions.selectExpr("schema_id", "subject", "version_no < max(version_no) OVER (PARTITION BY subject) AS is_old")
+    is_old = F.col("version_no") < F.max("version_no").over(Window.partitionBy("subject"))
+    known = versions.select("schema_id", "subject", is_old.alias("is_old"))
     standing = (
         F.when(F.isnull("subject"), "unknown_schema")
         .when(F.col("subject") != F.format_string(subject_of("%s"), "topic"), "foreign_schema")
@@ -32,7 +33,8 @@ def audit_frames(messages: DataFrame, versions: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     status = F.coalesce("fault", standing).alias("status")
-    return frames.join(known, "schema_id", "left").select("topic", status, "schema_id", "messages", "first_seen", "last_seen")
+    matched = frames.join(known, "schema_id", "left")
+    return matched.select("topic", status, "schema_id", "messages", "first_seen", "last_seen")
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
@@ -94,12 +96,9 @@ def compare_lookup_with_asof(events: DataFrame, updates: DataFrame, keys: Sequen
     value is ``lookup_only`` if all are later; otherwise the lookup's is newer. ``ordered_join_rows``
     is the size of the ordered join.
     """
-    merged = union_all(
-        side.select(*keys, time, F.lit(is_event).alias("is_event")) for side, is_event in ((events, True), (updates, False))
-    )
-    moments = materialize(
-        merged.groupBy(*keys, time).agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("updates"))
-    )
+    merged = union_all([events.withColumn("event", F.lit(True)), updates.withColumn("update", F.lit(True))])
+    counts = [F.count("event").alias("events"), F.count("update").alias("updates")]
+    moments = materialize(merged.groupBy(*keys, time).agg(*counts))
     counted = with_running(moments, keys, [time], before=sum_before(F.col("updates")))
     earlier = F.col("before") + F.col("updates")
     stretches = counted.groupBy(*keys, earlier.alias("earlier")).agg(F.sum("events").alias("events"))

@@ -40,9 +40,10 @@ def daily_activity(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def top_posts(posts: DataFrame, places: int = 10) -> DataFrame:
     """Each community's best posts of every week by score, leaving out removed posts and spam."""
-    listed = posts.where("removed IS NOT TRUE AND spam IS NOT TRUE").withColumn("week_start", week_start(_created_day()))
+    listed = posts.where("removed IS NOT TRUE AND spam IS NOT TRUE")
+    dated = listed.withColumn("week_start", week_start(_created_day()))
     week = ["subreddit", "week_start"]
-    best = top_per_group(listed.dropna(subset=["score", "week_start"]), week, [F.desc("score"), "id"], places)
+    best = top_per_group(dated.dropna(subset=["score", "week_start"]), week, [F.desc("score"), "id"], places)
     return best.select(*week, "place", "id", "title", "author", "score")
 
 

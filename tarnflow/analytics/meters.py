@@ -53,7 +53,8 @@ def load_profile(archive: DataFrame) -> DataFrame:
     )
     ranked = with_running(histogram, group, ["kw"], below=sum_before(F.col("rows")))
     # There are at most 7 * 24 + 7 + 1 totals.
-    middle = join_on(ranked, F.broadcast(totals), group, "inner").where("readings BETWEEN 2 * below AND 2 * (below + rows)")
+    placed = join_on(ranked, F.broadcast(totals), group, "inner")
+    middle = placed.where("readings BETWEEN 2 * below AND 2 * (below + rows)")
     medians = middle.groupBy(*totals.columns).agg(F.avg("kw").alias("median_kw"))
     return medians.select(*group, "readings", "avg_kw", "median_kw", "avg_unmetered_wh")
 

@@ -19,6 +19,7 @@ from tarnflow.analytics.meters import QUARTER_HOUR, corrected
 from tarnflow.functions.dates import SECONDS_PER_DAY
 from tarnflow.functions.numbers import finite
 from tarnflow.operators.intervals import with_trailing
+from tarnflow.operators.skew import look_up
 from tarnflow.sources.meters import SUB_METERS
 from tarnflow.storage import materialize, snapshot
 
@@ -42,17 +43,13 @@ def forecast_load(readings: DataFrame, horizon: int = QUARTER_HOUR) -> DataFrame
 
     series = materialize(corrected(readings, *LOAD_MEASURES))
     spans = series.groupBy("file_id").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    split = look_up(series, spans, "file_id").selectExpr(
+        *series.columns, "5 * (second - first) > 4 * (last - first) AS is_held_out"
+    )
     examples = snapshot(
-        with_trailing(series, ["file_id"], "second", horizon + _RECENT_SECONDS, known_at_origin)
+        with_trailing(split, ["file_id"], "second", horizon + _RECENT_SECONDS, known_at_origin)
         .where("past[0] IS NOT NULL")
-        .join(spans, "file_id")
-        .selectExpr(
-            "file_id",
-            "second",
-            "past",
-            "global_active_power AS actual_kw",
-            "5 * (second - first) > 4 * (last - first) AS is_held_out",
-        ),
+        .selectExpr("file_id", "second", "past", "global_active_power AS actual_kw", "is_held_out"),
         training=F.count_if(~F.col("is_held_out")),
     )
     angle = F.pmod("second", F.lit(SECONDS_PER_DAY)) * (2 * math.pi / SECONDS_PER_DAY)
@@ -115,17 +112,17 @@ def predict_flair(posts: DataFrame, since: datetime) -> DataFrame:
     words = F.array_union(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.array(F.lit("")))
     is_new = F.col("created_utc") >= int(since.timestamp())
     is_example = ~is_new & F.isnotnull("actual_flair")
-    worded = snapshot(
-        posts.select("subreddit", "id", "created_utc", F.col("link_flair_text").alias("actual_flair"), words.alias("words")),
-        examples=F.count_if(is_example),
-    )
+    labelled = posts.withColumns({"actual_flair": F.col("link_flair_text"), "words": words})
+    needed = labelled.select("subreddit", "id", "created_utc", "actual_flair", "words")
+    worded = snapshot(needed, examples=F.count_if(is_example))
     new_posts = worded.rows.where(is_new)
     if worded.metrics["examples"]:
         examples = worded.rows.where(is_example)
         labels = StringIndexer(inputCol="actual_flair", outputCol="label").fit(examples)
         stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(smoothing=0.5)]
         scored = Pipeline(stages=stages).fit(labels.transform(examples)).transform(new_posts)
-        new_posts = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels.labels).transform(scored)
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels.labels)
+        new_posts = naming.transform(scored)
     else:
         new_posts = new_posts.withColumn("predicted_flair", F.lit(None).cast("string"))
     return new_posts.select("subreddit", "id", "actual_flair", "predicted_flair")

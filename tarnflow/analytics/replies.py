@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.graphs import chain_ends, connected_components, page_rank, subtree_sums
+from tarnflow.operators.graphs import chain_ends, connected_components, subtree_sums
+from tarnflow.operators.page_rank import page_rank
+from tarnflow.operators.skew import look_up
 from tarnflow.sources.forum import COMMENT_PREFIX, POST_PREFIX, named_author, referenced_id
 from tarnflow.storage import materialize
 
@@ -20,17 +22,13 @@ def comment_depths(comments: DataFrame) -> DataFrame:
     A chain that breaks off makes an ``orphan``, and one that never ends a ``cycle``.
     """
     nodes = materialize(comments.select("id", _parent(), F.col("parent_id").startswith(POST_PREFIX).alias("is_top")))
-    roots = nodes.where("is_top").select(F.col("id").alias("root_id"))
+    roots = nodes.where("is_top").selectExpr("id AS end", "id AS root_id")
     is_rooted = F.isnotnull("root_id")
-    return (
-        chain_ends(nodes.drop("is_top"))
-        .join(roots, F.col("end") == F.col("root_id"), "left")
-        .select(
-            "id",
-            F.when(is_rooted, "rooted").when(F.isnull("end"), "cycle").otherwise("orphan").alias("status"),
-            "root_id",
-            F.when(is_rooted, F.col("steps") + 1).cast("int").alias("depth"),
-        )
+    return look_up(chain_ends(nodes.drop("is_top")), roots, "end", "left").select(
+        "id",
+        F.when(is_rooted, "rooted").when(F.isnull("end"), "cycle").otherwise("orphan").alias("status"),
+        "root_id",
+        F.when(is_rooted, F.col("steps") + 1).cast("int").alias("depth"),
     )
 
 
@@ -51,7 +49,7 @@ def reply_edges(comments: DataFrame) -> DataFrame:
     named = materialize(comments.select("id", _parent(), named_author()).dropna(subset="author"))
     answers = named.selectExpr("author AS source", "parent")
     answered = named.selectExpr("author AS target", "id AS parent")
-    return answers.join(answered, "parent").where("source != target").select("source", "target").distinct()
+    return look_up(answers, answered, "parent").where("source != target").select("source", "target").distinct()
 
 
 def author_rank(comments: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def author_circles(comments: DataFrame) -> DataFrame:
     """Authors connected by chains of mutual replies. A circle is named after its least member."""
     pair = [F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")]
     links = materialize(reply_edges(comments).groupBy(*pair).count().where("count = 2").drop("count"))
-    partners = links.select(F.explode(F.array("a", "b")).alias("author")).groupBy("author").agg(F.count("*").alias("partners"))
+    partners = links.select(F.explode(F.array("a", "b")).alias("author")).groupBy("author").count()
     members = connected_components(links).toDF("author", "circle")
-    sizes = members.groupBy("circle").agg(F.count("*").alias("circle_size"))
-    return partners.join(members, "author").join(sizes, "circle").select("author", "partners", "circle", "circle_size")
+    sized = look_up(members, members.groupBy("circle").agg(F.count("*").alias("circle_size")), "circle")
+    return sized.join(partners, "author").selectExpr("author", "count AS partners", "circle", "circle_size")

@@ -45,7 +45,8 @@ def frequent_values(df: DataFrame, fields: Sequence[str], share: float) -> DataF
     Counting is partial in each task, so the values looked for are the cheapest ones to shuffle.
     """
     held = df.unpivot([], list(fields), "field_name", "field_value")
-    counts = snapshot(held.groupBy("field_name", "field_value").agg(F.count("*").alias("messages")), all=F.sum("messages"))
+    counted = held.groupBy("field_name", "field_value").agg(F.count("*").alias("messages"))
+    counts = snapshot(counted, all=F.sum("messages"))
     total = (counts.metrics["all"] or 0) // len(fields)
     frequent = counts.rows.dropna().where(F.try_divide("messages", F.lit(total)) >= share)
     return frequent.withColumn("total", F.lit(total).cast("long"))

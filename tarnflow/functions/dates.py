@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 # The accepted spellings: day/month/year padded or not, ISO dates, and the 24-hour clock.
-_DAY_MONTH_YEAR = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+_DAY_MONTH_YEAR = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _CLOCK = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
@@ -18,7 +18,7 @@ _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 def parse_day_month_year(text: Column) -> Column:
     """The date that ``7/3/2024`` or ``07/03/2024`` names; null for other text and impossible days."""
-    reordered = F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
+    reordered = F.array_join(F.reverse(F.split(text, "/")), "-")
     return F.when(text.rlike(_DAY_MONTH_YEAR), reordered.try_cast("date"))
 
 

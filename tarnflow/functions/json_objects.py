@@ -1,61 +1,51 @@
-"""Strict decoding of JSON messages with Spark's own parser."""
+"""Strict decoding of JSON messages with Spark's own parser.
 
-from __future__ import annotations
+Each check has two halves: a costly parse, to be evaluated once, and a cheap look at its result.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_END = "__end__"
-_FAULT = "__fault__"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _FAULT,
-}
+_FAULT = "fault"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_json(value: Column, schema: T.StructType) -> Column:
-    """The fields of ``value``, or null unless it is the UTF-8 text of exactly one JSON object.
+def is_nested(field: T.StructField) -> bool:
+    return isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
 
-    A missing or ill-typed field is null while its siblings survive.
+
+def parse_listed(value: Column, schema: T.StructType) -> Column:
+    """Parse UTF-8 bytes as the start of a list that ends in two nulls. Nested fields stay text.
 
     ``from_json`` alone stops reading after the first object, and reports broken text as an object
-    without fields. The text is therefore parsed as the first element of a list that ends in a
-    marker: only a single, whole object leaves that marker in second place.
+    without fields. Inside the list, only one whole value leaves the nulls in their places.
     """
-    shallow = [T.StructField(f.name, T.StringType() if _is_nested(f) else f.dataType) for f in schema]
-    element = T.StructType([*shallow, T.StructField(_END, T.BooleanType())])
-    listed = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(f',{{"{_END}":true}}]'))
-
-    def first_if_whole(elements: Column) -> Column:
-        record = F.get(elements, 0)
-        fields = record.dropFields(_END)
-        for field in filter(_is_nested, schema):
-            fields = fields.withField(f"`{field.name}`", _all_or_nothing(record[field.name], field.dataType))
-        return F.when((F.array_size(elements) == 2) & F.get(elements, 1)[_END], fields)
+    shallow = [T.StructField(f.name, T.StringType() if is_nested(f) else f.dataType) for f in schema]
+    listed = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(",null,null]"))
+    return F.from_json(listed, T.ArrayType(T.StructType(shallow)), _STANDARD_JSON)
 
-    return _let(F.from_json(listed, T.ArrayType(element), _STANDARD_JSON), first_if_whole)
 
-
-def encode_json(record: Column) -> Column:
-    """A struct as the UTF-8 text of one object, without a schema wrapper or null fields."""
-    return F.to_json(record).cast("binary")
+def sole_object(listed: Column) -> Column:
+    """The fields from ``parse_listed``, or null unless the bytes were exactly one JSON object."""
+    is_whole = (F.array_size(listed) == 3) & F.get(listed, 1).isNull() & F.get(listed, 2).isNull()
+    return F.when(is_whole, F.get(listed, 0))
 
 
-def _is_nested(field: T.StructField) -> bool:
-    return isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
-
-
-def _all_or_nothing(text: Column, data_type: T.DataType) -> Column:
+def parse_nested(text: Column, data_type: T.DataType) -> Column:
     """Parse a nested field on its own, so that a misfit deep inside cannot spoil its siblings."""
     holder = T.StructType([T.StructField("content", data_type), T.StructField(_FAULT, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"content":'), text, F.lit("}")), holder, _STANDARD_JSON)
-    return _let(parsed, lambda held: F.when(held[_FAULT].isNull(), held["content"]))
+    held = F.concat(F.lit('{"content":'), F.nullif(text, F.lit("")), F.lit("}"))
+    return F.from_json(held, holder, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT})
+
 
+def all_or_nothing(parsed: Column) -> Column:
+    """The value from ``parse_nested``, or null if any part of it did not fit its type."""
+    return F.when(parsed[_FAULT].isNull(), parsed["content"])
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+def encode_json(record: Column) -> Column:
+    """A struct as the UTF-8 text of one object, without a schema wrapper or null fields."""
+    return F.to_json(record).cast("binary")

@@ -15,6 +15,8 @@ NULL_TEXT = "__null__"
 EMPTY_TEXT = "__empty__"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_NEEDS_SUFFIX = rf"\A({DEFAULT_PARTITION})?({EMPTY_TEXT})*\z"
+
 
 def key_bytes(key: Column, data_type: T.DataType) -> Column:
     """A message key as Kafka's serializers write it: text as UTF-8, integers big-endian."""
@@ -54,5 +56,20 @@ def partition_path(fields: Sequence[str]) -> Column:
     return F.concat_ws("/", *levels)
 
 
+def to_folder_text(text: Column) -> Column:
+    """A partition value that Spark will not mistake for null, as it does empty text.
+
+    Such values get the suffix ``__empty__``, and so do those that already look suffixed, which keeps
+    the mapping reversible. All others are unchanged.
+    """
+    return F.when(text.rlike(_NEEDS_SUFFIX), F.concat(text, F.lit(EMPTY_TEXT))).otherwise(text)
+
+
+def from_folder_text(text: Column) -> Column:
+    """Undo ``to_folder_text``."""
+    has_suffix = text.endswith(EMPTY_TEXT) & text.rlike(_NEEDS_SUFFIX)
+    return F.when(has_suffix, F.left(text, F.length(text) - len(EMPTY_TEXT))).otherwise(text)
+
+
 def _text_unless_empty(name: str) -> Column:
     return F.nullif(F.col(name).cast("string"), F.lit(""))

@@ -24,4 +24,4 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite double that decimal ``text`` spells, else null."""
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

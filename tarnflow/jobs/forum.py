@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.jobs.joins import enrich_from_table
@@ -78,7 +78,7 @@ def purge_removed_threads(posts: KeyedTable, comments: KeyedTable) -> DataFrame:
 
     before = materialize(sizes("rows_before"))
     removed = posts.read().where("removed OR spam").select("subreddit", "id")
-    threads = removed.select(F.concat(F.lit(POST_PREFIX), "id").alias("link_id"))
+    threads = removed.select(_link_id())
     comments.write(comments.read().join(threads, "link_id", "left_semi").select("subreddit", "id"), "delete")
     posts.write(removed, "delete")
     remaining = F.zeroifnull("rows_after")
@@ -100,7 +100,7 @@ def count_hourly_comments(
     The state has one small row per figure, so by default no message is too late to count.
     """
     job = Job(lake, table, trigger)
-    messages = job.subscribe(comments.only("subreddit", "parent_id", "controversiality", "score"))
+    messages = job.follow(comments.only("subreddit", "parent_id", "controversiality", "score"))
     if lateness:
         messages = with_lateness(messages, "kafka_timestamp", lateness)
     figures = messages.groupBy(F.window("kafka_timestamp", "1 hour"), "subreddit").agg(
@@ -116,9 +116,7 @@ def count_hourly_comments(
 
 def attach_posts(lake: Lake, comments: Channel, posts: DataFrame, name: str, trigger: Trigger = 30) -> Job:
     """Append each comment message with its post, if the same community has one."""
-    threads = posts.select(
-        "subreddit", F.concat(F.lit(POST_PREFIX), "id").alias("link_id"), "id", "author", "link_flair_text", "created_utc"
-    )
+    threads = posts.select("subreddit", _link_id(), "id", "author", "link_flair_text", "created_utc")
 
     def shape(joined: DataFrame) -> DataFrame:
         return joined.selectExpr(
@@ -132,3 +130,8 @@ def attach_posts(lake: Lake, comments: Channel, posts: DataFrame, name: str, tri
 
     source = comments.only("subreddit", "link_id", "created_utc")
     return enrich_from_table(lake, source, threads, ["subreddit", "link_id"], shape, name, trigger)
+
+
+def _link_id() -> Column:
+    """How comments refer to a post."""
+    return F.concat(F.lit(POST_PREFIX), "id").alias("link_id")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tarnflow.lake import Lake
 from tarnflow.operators.codec import MESSAGE_ORDER
+from tarnflow.operators.formats import value_format
 from tarnflow.operators.keyed import OPERATIONS, TableSpec, latest_by_key
 from tarnflow.sources.channels import Channel
-from tarnflow.sources.formats import value_format
 from tarnflow.sources.topics import Topic
 from tarnflow.storage import cached
 from tarnflow.streaming.running import Job
@@ -53,7 +53,12 @@ def ingest_topic(
 
 
 def ingest_channel(
-    lake: Lake, source: Channel, table: KeyedTable, trigger: Trigger, operation: str = "upsert", keep_newest: bool = True
+    lake: Lake,
+    source: Channel,
+    table: KeyedTable,
+    trigger: Trigger,
+    operation: str = "upsert",
+    keep_newest: bool = True,
 ) -> Job:
     """``ingest_topic`` for a channel and a table that are already described."""
     job = Job(lake, table.name, trigger)
@@ -74,7 +79,7 @@ def fold_changelog(
 ) -> Job:
     """Hold each key's newest record in streaming state, and emit the changed keys to a table."""
     job = Job(lake, table, trigger)
-    newest = latest_by_key(job.subscribe(source).drop("kafka_key"), keys, MESSAGE_ORDER)
+    newest = latest_by_key(job.follow(source).drop("kafka_key"), keys, MESSAGE_ORDER)
     target = lake.table(table, TableSpec(keys, MESSAGE_ORDER), database)
     return job.launch(write_keyed_stream(newest, target, job.checkpoint, trigger, mode="update"), target)
 

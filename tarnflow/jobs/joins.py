@@ -25,7 +25,7 @@ from tarnflow.operators.keyed import TableSpec, column_list, latest_by_key
 from tarnflow.operators.skew import HotKeys
 from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
-from tarnflow.storage import cached
+from tarnflow.storage import Location, cached
 from tarnflow.streaming.running import Job
 from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches, write_parquet_stream
 from tarnflow.streaming.state import Interleaved, UpdateHistory
@@ -49,9 +49,13 @@ class JoinInputs:
     event_name: str = "table2"
     update_name: str = "table1"
 
+    @property
+    def channels(self) -> tuple[Channel, Channel]:
+        return self.events, self.updates
+
     def subscribe(self, job: Job) -> list[DataFrame]:
         """The streams of events and of updates. Message keys play no part in matching."""
-        return [job.subscribe(channel).drop("kafka_key") for channel in (self.events, self.updates)]
+        return [job.subscribe(channel).drop("kafka_key") for channel in self.channels]
 
     def project(self, joined: DataFrame) -> DataFrame:
         return project_join(joined, self.event_name, self.update_name)
@@ -72,8 +76,9 @@ def join_topics(
     """
     join.require_streamable()
     job = Job(lake, name, trigger)
-    join = _with_hot_keys(join, inputs, job)
-    matched = join.match_cells(*(_closable(side, join, lateness, job) for side in inputs.subscribe(job)))
+    join, notices = _with_hot_keys(join, inputs, job), _closing_notices(job)
+    sides = [job.follow(channel).drop("kafka_key") for channel in inputs.channels]
+    matched = join.match_cells(*(_closable(side, join, lateness, notices) for side in sides))
     output = BatchFolder(lake.output(name), inputs.project(matched).schema)
 
     def append(batch: MicroBatch) -> None:
@@ -87,23 +92,31 @@ def join_topics(
 
 
 def _with_hot_keys(join: RangeJoin, inputs: JoinInputs, job: Job) -> RangeJoin:
-    """Profile both topics at the first start. The state is laid out by the result, so it is kept."""
+    """Profile each topic at the first start, unless its hot keys are given. They fix the state's layout."""
     saved = job.state / "hot_keys.json"
     if not saved.exists():
-        saved.write_text(json.dumps([side.hot_keys(join.keys).pieces for side in (inputs.events, inputs.updates)]))
+        sides = zip((join.hot_left, join.hot_right), inputs.channels)
+        saved.write_text(json.dumps([(given or channel.hot_keys(join.keys)).pieces for given, channel in sides]))
     left, right = map(HotKeys, json.loads(saved.read_text()))
     return replace(join, hot_left=left, hot_right=right)
 
 
-def _closable(stream: DataFrame, join: RangeJoin, lateness: timedelta, job: Job) -> DataFrame:
-    """Watermark a stream such that a line in the job's ``closed`` folder moves it to the end of time."""
-    notices = (job.state / "closed").make_folder()
-    if job.trigger is Drain.FINAL and not (notices / "notice").exists():
-        (notices / "notice").write_text("closed")
+def _closing_notices(job: Job) -> Location:
+    """The folder that gets one line of text when the job's topics are declared complete."""
+    notice = (job.state / "closed").make_folder() / "notice"
+    if job.trigger is not Drain.FINAL and notice.exists():
+        raise ValueError(f"the join {job.name} was closed by a final run and would drop every new message")
+    if job.trigger is Drain.FINAL and not notice.exists():
+        notice.write_text("closed")
+    return notice.parent
+
+
+def _closable(stream: DataFrame, join: RangeJoin, lateness: timedelta, notices: Location) -> DataFrame:
+    """Watermark a stream such that a closing notice moves the watermark to the end of time."""
     end = F.timestamp_seconds(F.lit(_END_OF_TIME))
     # The closing row needs keys, or the join's null filter would take it out before the watermark.
     keys = [F.lit(0).cast(stream.schema[key].dataType).alias(key) for key in join.keys]
-    closing = job.lake.spark.readStream.text(notices.path).select(end.alias(join.time), *keys)
+    closing = notices.spark.readStream.text(notices.path).select(end.alias(join.time), *keys)
     return with_lateness(union_all([stream, closing]), join.time, lateness).where(F.col(join.time) < end)
 
 
@@ -177,8 +190,9 @@ def lookup_join_to_table(
 ) -> Job:
     """Run two queries: one keeps each key's last update in ``lookup``, the other looks events up there.
 
-    Each micro-batch of events sees the lookup table as it is then, so a match may be newer than its
-    event. The job ends when either query stops. A draining run lets the lookup table catch up first.
+    Each micro-batch of events sees the lookup table as it is then: empty before its first write, and
+    possibly newer than the event. The job ends when either query stops. A draining run lets the
+    lookup table catch up first.
     """
     updater = upsert_enriched(lake, inputs.updates, lookup, database, inputs.key, trigger)
     if isinstance(trigger, Drain):
@@ -247,6 +261,6 @@ def enrich_from_table(
     ``shape`` chooses the output's columns from the event, ``left``, and its match, ``right``.
     """
     job = Job(lake, name, trigger)
-    joined = shape(join_stream_static(job.subscribe(source), table, keys, source.hot_keys(keys)))
+    joined = shape(join_stream_static(job.follow(source), table, keys, source.hot_keys(keys)))
     folder = ParquetFolder(lake.output(name), joined.schema)
     return job.launch(write_parquet_stream(joined, folder.location, job.checkpoint, trigger), folder)

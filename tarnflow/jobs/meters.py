@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.dates import parse_iso_date
+from tarnflow.functions.keys import from_folder_text, to_folder_text
 from tarnflow.functions.numbers import finite
 from tarnflow.lake import Lake
 from tarnflow.operators.codec import encode_topic
 from tarnflow.operators.joins import with_lateness
 from tarnflow.operators.keyed import TableSpec, join_on
 from tarnflow.operators.transforms import take_rows
+from tarnflow.session import shuffle_partitions
 from tarnflow.sources.channels import Channel
 from tarnflow.sources.meters import (
     ARCHIVE_SCHEMA,
@@ -62,10 +64,12 @@ def republish_archive(archive: DataFrame, target: Channel) -> None:
     target.topic.publish(encode_topic(wire_readings(archive), target.format, time="kafka_timestamp"))
 
 
-def preview_readings(lake: Lake, source: Channel, name: str = "preview", keep: bool = False, trigger: Trigger = 10) -> Job:
+def preview_readings(
+    lake: Lake, source: Channel, name: str = "preview", keep: bool = False, trigger: Trigger = 10
+) -> Job:
     """Show each micro-batch of cleaned readings. With ``keep``, all of them can be read back afterwards."""
     job = Job(lake, name, trigger)
-    readings = clean_readings(source.accept(job.messages(source.topic)))
+    readings = clean_readings(job.follow(source))
     record = BatchFolder(lake.output(name), readings.schema) if keep else None
     return job.launch(write_console(readings, job.checkpoint, trigger, record=record), record)
 
@@ -75,7 +79,8 @@ def archive_readings(lake: Lake, source: Channel, name: str = "readings_archive"
     job = Job(lake, name, trigger)
     archive = ParquetFolder(lake.output(name), ARCHIVE_SCHEMA)
     readings = clean_readings(job.subscribe(source))
-    return job.launch(write_parquet_stream(readings, archive.location, job.checkpoint, trigger, ["reading_date"]), archive)
+    query = write_parquet_stream(readings, archive.location, job.checkpoint, trigger, ["reading_date"])
+    return job.launch(query, archive)
 
 
 def load_readings(lake: Lake, archive: str, table: str, database: str, limit: int | None = None) -> KeyedTable:
@@ -94,23 +99,25 @@ def compact_archive(archive: DataFrame, target: Location, rows_per_file: int = 5
     """
     if target.exists():
         raise FileExistsError(f"{target.path} exists; compact into a new folder")
-    date = ["reading_date"]
+    date = "reading_date"
     with cached(archive.groupBy(*archive.columns).agg(F.count("*").alias("copies"))) as distinct:
-        per_date = materialize(
-            distinct.groupBy(*date).agg(
-                F.sum("copies").alias("rows_before"), F.ceil(F.count("*") / rows_per_file).alias("files")
-            )
+        files = F.ceil(F.count("*") / rows_per_file).alias("files")
+        per_date = materialize(distinct.groupBy(date).agg(F.sum("copies").alias("rows_before"), files))
+        arranged = (
+            join_on(distinct, per_date, [date], "inner")
+            .repartition(shuffle_partitions(target.spark), date, F.pmod(F.xxhash64(*archive.columns), "files"))
+            .select(*archive.columns)
+            .withColumn(date, to_folder_text(F.col(date)))
         )
-        file_no = F.pmod(F.xxhash64(*archive.columns), "files")
-        arranged = join_on(distinct, per_date, date, "inner").repartition(*date, file_no).select(*archive.columns)
-        write_once(target, lambda draft: write_parquet(arranged, draft, date))
-    written = target.read_parquet(archive.schema).groupBy(*date).agg(
+        write_once(target, lambda draft: write_parquet(arranged, draft, [date]))
+    written = target.read_parquet(archive.schema).groupBy(from_folder_text(F.col(date)).alias(date))
+    report = written.agg(
         F.count("*").alias("rows_after"),
         F.min("kafka_timestamp").alias("first_sent"),
         F.max("kafka_timestamp").alias("last_sent"),
         F.count_distinct("_metadata.file_name").alias("files_after"),
     )
-    return join_on(per_date.drop("files"), written, date, "inner")
+    return join_on(per_date.drop("files"), report, [date], "inner")
 
 
 def track_sliding_load(
@@ -127,7 +134,7 @@ def track_sliding_load(
     The state has one small row per window, so by default no reading is too late to count.
     """
     job = Job(lake, table, trigger)
-    readings = job.subscribe(source.only("Global_active_power", "Voltage"))
+    readings = job.follow(source.only("Global_active_power", "Voltage"))
     if lateness:
         readings = with_lateness(readings, "kafka_timestamp", lateness)
     power = finite(F.col("Global_active_power"))
@@ -156,7 +163,7 @@ def maintain_daily_energy(
     def add(batch: MicroBatch) -> None:
         totals.merge(daily_energy(batch.rows), _add_up_days, batch.write_id)
 
-    return job.launch(write_batches(clean_readings(job.subscribe(source)), add, job.checkpoint, trigger), totals)
+    return job.launch(write_batches(clean_readings(job.follow(source)), add, job.checkpoint, trigger), totals)
 
 
 def daily_energy(readings: DataFrame) -> DataFrame:

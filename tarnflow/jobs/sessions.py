@@ -58,6 +58,6 @@ def track_sessions(
     def add(batch: MicroBatch) -> None:
         slots.merge(summarise(batch.rows), lambda rows: combine_spans(rows, slots.spec.identity, sums), batch.write_id)
 
-    events = job.subscribe(source)
+    events = job.follow(source)
     slots.create(summarise(events).schema)
     return job.launch(write_batches(events, add, job.checkpoint, trigger), Sessions(slots, keys, gap, list(sums)))

@@ -13,9 +13,8 @@ from tarnflow.functions.avro import AvroSchema, evolve
 from tarnflow.functions.frames import frame_fault, frame_schema_id
 from tarnflow.functions.json_objects import encode_json
 from tarnflow.functions.keys import any_present
+from tarnflow.operators.formats import AvroFormat, JsonFormat, ValueFormat
 from tarnflow.operators.transforms import evaluate_once, rekey, union_all
-from tarnflow.sources.formats import AvroFormat, JsonFormat, ValueFormat
-from tarnflow.sources.registry import SchemaVersion
 
 MESSAGE_ORDER = ("kafka_timestamp", "kafka_partition", "kafka_offset")
 MESSAGE_ID = ("kafka_partition", "kafka_offset")
@@ -26,7 +25,7 @@ _ENVELOPE_SOURCES = [f"`{name.removeprefix('kafka_')}` AS {name}" for name in EN
 
 def decode_topic(messages: DataFrame, value_format: ValueFormat) -> DataFrame:
     """Add the struct ``payload``, which is null where the value is unreadable."""
-    return evaluate_once(messages, "payload", value_format.decode(F.col("value")))
+    return value_format.decode(messages)
 
 
 def decode_avro_topic(messages: DataFrame, schema: AvroSchema) -> DataFrame:
@@ -39,19 +38,19 @@ def decode_json_topic(messages: DataFrame, schema: StructType) -> DataFrame:
     return decode_topic(messages, JsonFormat(schema))
 
 
-def decode_by_writer(messages: DataFrame, versions: Sequence[SchemaVersion]) -> DataFrame:
-    """Decode each value with the version its frame names, and restate it under the last version.
+def decode_by_writer(messages: DataFrame, versions: Mapping[int, AvroFormat]) -> DataFrame:
+    """Decode each value with the version its frame names, and restate it under the greatest version.
 
     Adds ``version_no``, ``payload`` and, where the payload is null, the ``reason``.
     """
-    reader = versions[-1].format.schema
+    reader = versions[max(versions)].schema
     framed = messages.withColumn("_schema_id", frame_schema_id(F.col("value")))
     numbers, attempts, restated = [], [], []
-    for version in versions:
-        is_named, slot = F.col("_schema_id") == version.schema_id, f"id_{version.schema_id}"
-        numbers.append(F.when(is_named, version.version_no))
-        attempts.append(version.format.decode(F.when(is_named, F.col("value"))).alias(slot))
-        restated.append(evolve(F.col("_attempts")[slot], version.format.schema, reader))
+    for version_no, writer in versions.items():
+        is_named, slot = F.col("_schema_id") == writer.schema_id, f"id_{writer.schema_id}"
+        numbers.append(F.when(is_named, version_no))
+        attempts.append(writer.record_of(F.when(is_named, F.col("value"))).alias(slot))
+        restated.append(evolve(F.col("_attempts")[slot], writer.schema, reader))
     reason = F.coalesce(
         frame_fault(F.col("value")),
         F.when(F.col("version_no").isNull(), "unknown_schema").when(F.col("payload").isNull(), "malformed"),

@@ -5,13 +5,21 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.avro import AvroSchema, decode_avro, encode_avro
 from tarnflow.functions.frames import add_frame, strip_frame
-from tarnflow.functions.json_objects import decode_json, encode_json
+from tarnflow.functions.json_objects import (
+    all_or_nothing,
+    encode_json,
+    is_nested,
+    parse_listed,
+    parse_nested,
+    sole_object,
+)
+from tarnflow.operators.transforms import evaluate_once
 
 
 @dataclass(frozen=True)
@@ -26,9 +34,13 @@ class AvroFormat:
         """The same format, decoding just the fields ``names``."""
         return replace(self, wanted=names)
 
-    def decode(self, value: Column) -> Column:
+    def record_of(self, value: Column) -> Column:
         return decode_avro(strip_frame(value), self.schema, self.wanted)
 
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Add the ``payload``, which is null unless a whole record follows the frame."""
+        return evaluate_once(messages, "payload", self.record_of(F.col("value")))
+
     def encode(self, columns: StructType) -> Column:
         if self.schema_id is None:
             raise ValueError("writing framed Avro needs the schema's registry id")
@@ -45,8 +57,16 @@ class JsonFormat:
         """The same format, decoding just the fields ``names``."""
         return JsonFormat(StructType([self.schema[name] for name in names]))
 
-    def decode(self, value: Column) -> Column:
-        return decode_json(value, self.schema)
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Add the ``payload``. A missing or ill-typed field is null while its siblings survive."""
+        listed = evaluate_once(messages, "payload", parse_listed(F.col("value"), self.schema))
+        payload = F.col("payload")
+        decoded = listed.withColumn("payload", sole_object(payload))
+        for field in filter(is_nested, self.schema):
+            parsed = evaluate_once(decoded, "_nested", parse_nested(payload[field.name], field.dataType))
+            completed = payload.withField(f"`{field.name}`", all_or_nothing(F.col("_nested")))
+            decoded = evaluate_once(parsed, "payload", completed).drop("_nested")
+        return decoded
 
     def encode(self, columns: StructType) -> Column:
         return encode_json(F.struct(*(name for name in self.schema.names if name in columns.names)))

@@ -7,16 +7,16 @@ about log2(depth) passes. No node's neighbours are ever gathered in one row.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.operators.skew import look_up
 from tarnflow.operators.transforms import union_all
 from tarnflow.storage import Snapshot, materialize, snapshot
 
-_STEPS_PER_PASS = 4
-
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``id`` to the last node that exists.
@@ -24,20 +24,21 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     Returns ``id``, that node's id as ``end``, and the ``steps`` to it. Both are null for a chain
     that runs into a cycle.
     """
-    known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("is_known"))
-    linked = nodes.join(known, "parent", "left").select(
+    linked = look_up(nodes, nodes.selectExpr("id AS parent", "id AS known_parent"), "parent", "left").selectExpr(
         "id",
-        F.when(F.col("is_known"), F.col("parent")).otherwise(F.col("id")).alias("end"),
-        F.when(F.col("is_known"), 1).otherwise(0).cast("long").alias("steps"),
-        F.col("is_known").isNull().alias("is_final"),
+        "coalesce(known_parent, id) AS end",
+        "if(known_parent IS NULL, 0L, 1L) AS steps",
+        "known_parent IS NULL AS is_final",
     )
-    passes = [snapshot(linked, open=F.count_if(~F.col("is_final")))]
-    while _still_shrinking(passes, "open"):
+    still_open = F.count_if(~F.col("is_final"))
+    passes = [snapshot(linked, open=still_open)]
+    while _still_shrinking(passes):
         walking = passes[-1].rows.where("NOT is_final")
-        ahead = union_all([walking, *(done.rows.where("is_final") for done in passes)])
-        jumped = walking.alias("here").join(ahead.alias("there"), F.col("here.end") == F.col("there.id"))
-        advanced = jumped.selectExpr("here.id", "there.end", "here.steps + there.steps AS steps", "there.is_final")
-        passes.append(snapshot(advanced, open=F.count_if(~F.col("is_final"))))
+        everyone = union_all([walking, *(done.rows.where("is_final") for done in passes)])
+        ahead = everyone.selectExpr("id AS end", "struct(end, steps, is_final) AS ahead")
+        jumped = look_up(walking, ahead, "end")
+        advanced = jumped.selectExpr("id", "ahead.end", "steps + ahead.steps AS steps", "ahead.is_final")
+        passes.append(snapshot(advanced, open=still_open))
     endless = passes[-1].rows.where("NOT is_final").select("id")
     return union_all([*(done.rows.where("is_final").drop("is_final") for done in passes), endless])
 
@@ -60,7 +61,7 @@ def subtree_sums(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
         [
             sums.join(tangled, "id", "left_anti"),
             hanging.join(cycles, "id", "left_anti"),
-            cycles.join(components, "cycle").drop("cycle"),
+            look_up(cycles, components, "cycle").drop("cycle"),
         ]
     )
 
@@ -75,10 +76,10 @@ def _push_up(nodes: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, Snaps
         return level.select(F.col("parent").alias("id"), *weights)
 
     passes = [snapshot(nodes.where("parent IS NOT NULL"), open=F.count("*"))]
-    while _still_shrinking(passes, "open"):
+    while _still_shrinking(passes):
         level = passes[-1].rows
         ahead = level.selectExpr("id AS parent", "parent AS further")
-        jumped = level.join(ahead, "parent").select("id", F.col("further").alias("parent"), *weights)
+        jumped = look_up(level, ahead, "parent").select("id", F.col("further").alias("parent"), *weights)
         grown = union_all([jumped, handed_up(level)]).groupBy("id")
         merged = grown.agg(F.max("parent").alias("parent"), *(F.sum(name).alias(name) for name in weights))
         passes.append(snapshot(merged.where("parent IS NOT NULL"), open=F.count("*")))
@@ -95,9 +96,9 @@ def _cycle_members(tangled: DataFrame, count: int) -> DataFrame:
     """
     walked = snapshot(tangled.select("id", "parent", F.col("id").alias("cycle")))
     for _ in range(count.bit_length()):
-        jumped = walked.rows.alias("here").join(walked.rows.alias("there"), F.expr("here.parent = there.id"))
-        advanced = jumped.selectExpr("here.id", "there.parent", "least(here.cycle, there.cycle) AS cycle")
-        walked = _succeed(walked, advanced)
+        ahead = walked.rows.selectExpr("id AS parent", "struct(parent, cycle) AS ahead")
+        jumped = look_up(walked.rows, ahead, "parent")
+        walked = walked.replaced_by(jumped.selectExpr("id", "ahead.parent", "least(cycle, ahead.cycle) AS cycle"))
     reached = walked.rows.select(F.col("parent").alias("id")).distinct()
     return materialize(walked.rows.join(reached, "id").select("id", "cycle"))
 
@@ -109,81 +110,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which flatten even long chains in few passes.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    state = snapshot(edges.distinct(), moved=F.count("*"))
-    while state.metrics["moved"]:
-        state = _succeed(state, _small_star(_large_star(state.rows)), moved=F.count_if("is_moved"))
+    state, idle_steps = snapshot(edges.distinct()), 0
+    for step in itertools.cycle([_small_star, _large_star]):
+        state = state.replaced_by(step(state.rows), moved=F.count_if("is_moved"))
+        idle_steps = 0 if state.metrics["moved"] else idle_steps + 1
+        if idle_steps == 2:
+            break
     centres = state.rows.selectExpr("low AS id", "low AS component").distinct()
     return state.rows.selectExpr("high AS id", "low AS component").unionByName(centres)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-attach each edge's high end to the least neighbour of its low end."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    joined = edges.join(least, "low", "left")
+    joined = look_up(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS is_moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
-    attached = joined.selectExpr("if(low = least, high, low) AS high", "least AS low", "is_moved OR low != least AS moved")
-    return attached.groupBy("high", "low").agg(F.max("moved").alias("is_moved"))
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The ``rank`` and ``in_degree`` of every ``id`` on a distinct edge from ``source`` to ``target``.
+    joined = look_up(edges, _least_neighbours(edges), "high")
+    attached = joined.selectExpr("if(low = least, high, low) AS high", "least AS low", "low != least AS is_moved")
+    return attached.groupBy("high", "low").agg(F.max("is_moved").alias("is_moved"))
 
-    Nodes without outgoing edges share their rank with all. Ranks add up to 1, and each is within
-    the relative ``tolerance`` of the exact solution.
 
-    They are proportional to the solution of ``x = base + damping * inflow(x)`` for any ``base``.
-    If no node moves by more than ``e * base`` in a step, none is off by more than the fraction
-    ``e``. Choosing ``base`` anew after each pass, to keep the total steady, speeds that up.
-    """
-    edges = materialize(edges.select("source", "target"))
-    ends = edges.select(F.inline(F.expr("array(struct(source AS id, 1 AS out), struct(target AS id, 0 AS out))")))
-    degrees = ends.groupBy("id").agg(F.sum("out").alias("out_degree"), F.count_if(F.expr("out = 0")).alias("in_degree"))
-    figures = {
-        "nodes": F.count("*"),
-        "total": F.sum("score"),
-        "passed_on": F.sum(F.when(F.col("out_degree") > 0, F.col("score"))),
-        "change": F.max("change"),
-    }
-    state = snapshot(degrees.withColumns({"score": F.lit(1.0), "change": F.lit(float("inf"))}), **figures)
-    nodes = materialize(state.rows.select("id", "out_degree", "in_degree"))
-    base = 1.0
-    while state.metrics["nodes"] and state.metrics["change"] > base * tolerance / (2 + tolerance):
-        base = (state.metrics["total"] - damping * state.metrics["passed_on"]) / state.metrics["nodes"]
-        state = _succeed(state, _rank_steps(state.rows, nodes, edges, base, damping), **figures)
-    return state.rows.select("id", "in_degree", (F.col("score") / F.lit(state.metrics["total"])).alias("rank"))
-
-
-def _rank_steps(scores: DataFrame, nodes: DataFrame, edges: DataFrame, base: float, damping: float) -> DataFrame:
-    for _ in range(_STEPS_PER_PASS):
-        # The edge from each node to itself carries its old score through the same join.
-        routes = union_all([edges, nodes.selectExpr("id AS source", "id AS target", "true AS is_own")])
-        sent = routes.join(scores, F.col("source") == F.col("id"))
-        is_own = F.col("is_own").isNotNull()
-        received = sent.groupBy(F.col("target").alias("id")).agg(
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("out_degree", "in_degree")),
-            F.max(F.when(is_own, F.col("score"))).alias("before"),
-            (base + damping * F.sum(F.when(is_own, 0.0).otherwise(F.col("score") / F.col("out_degree")))).alias("score"),
-        )
-        scores = received.withColumn("change", F.abs(F.col("score") - F.col("before"))).drop("before")
-    return scores
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _totals(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(key).agg(*(F.sum(name).alias(name) for name in columns))
 
 
-def _still_shrinking(passes: list[Snapshot], metric: str) -> bool:
+def _still_shrinking(passes: list[Snapshot]) -> bool:
     """A pass that closes no chain shows that all open ones are endless."""
-    counts = [done.metrics[metric] for done in passes[-2:]]
+    counts = [done.metrics["open"] for done in passes[-2:]]
     return counts[-1] > 0 and (len(counts) == 1 or counts[1] < counts[0])
-
-
-def _succeed(previous: Snapshot, rows: DataFrame, **metrics) -> Snapshot:
-    following = snapshot(rows, **metrics)
-    previous.folder.discard()
-    return following

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnflow.operators.keyed import join_on
-from tarnflow.operators.skew import piece_count, sample_for_planning
+from tarnflow.operators.skew import is_too_small_to_cut, piece_count, sample_for_planning
 
 _POINTS_PER_SLICE = 16
 _AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
@@ -86,6 +86,8 @@ class KeyOrder:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Choose cuts from a sample. The driver sees at most sixteen points per possible slice."""
+        if is_too_small_to_cut(df):
+            return cls(keys, order)
         spark = df.sparkSession
         lots = _POINTS_PER_SLICE * piece_count(spark, sampled_rows=2**62)
         points = sample_for_planning(df).dropna(subset=list(order)).select(cls(keys, order)._point(df))
@@ -107,7 +109,7 @@ class KeyOrder:
         sliced, slice_id = self._with_slice(df), [*self.keys, "_slice"]
         order = F.struct(*self.order)
         totals = (
-            sliced.where(F.xxhash64(*self.keys).isin(*{cut[0] for cut in self.cuts}))
+            sliced.where(self._is_cut)
             .groupBy(*slice_id)
             .agg(*(running.total(running.value, order).alias(name) for name, running in columns.items()))
         )
@@ -121,6 +123,10 @@ class KeyOrder:
         merged = [r.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, r in columns.items()]
         return joined.select(*df.columns, *merged)
 
+    @property
+    def _is_cut(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*{cut[0] for cut in self.cuts})
+
     def _scanned(self, df: DataFrame, groups: Sequence[str], columns: dict[str, Running]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*self.order)
         return df.withColumns({name: running.scan(running.value, window) for name, running in columns.items()})
@@ -131,9 +137,10 @@ class KeyOrder:
         return F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts))).alias("_point")
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
-        """Number each row by the cuts at or before it, with a binary search unrolled into columns."""
-        placed = df.select("*", self._point(df), F.lit(0).alias("_slice"))
-        point_type = placed.schema["_point"].dataType
+        """Number a cut key's rows by the cuts at or before them, with a binary search unrolled into columns."""
+        point_type = df.select(self._point(df)).schema[0].dataType
+        point = F.when(self._is_cut, self._point(df).cast(point_type.simpleString()))
+        placed = df.withColumns({"_point": point, "_slice": F.lit(0)})
         listed = json.dumps([dict(zip(point_type.names, cut)) for cut in self.cuts], default=str)
         cuts = F.sort_array(F.from_json(F.lit(listed), f"array<{point_type.simpleString()}>"))
         for bit in reversed(range(len(self.cuts).bit_length())):

@@ -12,17 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.session import shuffle_partitions
+from tarnflow.session import estimated_bytes, shuffle_partitions
 
 PIECE_ROWS_SETTING = "spark.tarnflow.minPieceRows"
 
 _DEFAULT_PIECE_ROWS = 20_000
+_STORED_BYTES_PER_ROW = 25
 _DRAWS_PER_PIECE = 100
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
 _MOST_PIECES = 8192
 _MOST_HOT_KEYS = 256
 
 
+def is_too_small_to_cut(df: DataFrame) -> bool:
+    """Whether all of ``df`` makes only a few pieces, so that looking for hot keys would be wasted."""
+    return estimated_bytes(df) < 4 * _piece_rows(df.sparkSession) * _STORED_BYTES_PER_ROW
+
+
 def sample_for_planning(df: DataFrame) -> DataFrame:
     """A sample with about a hundred rows for each of the smallest pieces that a key is cut into."""
     return df.sample(fraction=_fraction(df.sparkSession), seed=0)
@@ -53,6 +59,8 @@ class HotKeys:
         cls, df: DataFrame, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> HotKeys:
         """Profile ``df``. A costly step that yields the keys goes in ``prepare``, after the sampling."""
+        if is_too_small_to_cut(df):
+            return cls()
         sample = prepare(sample_for_planning(df)).select(_key_hash(keys).alias("hash"))
         counts = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
         heaviest = dict(counts.limit(_MOST_HOT_KEYS + 1).collect())
@@ -80,6 +88,21 @@ class HotKeys:
         return df.withColumn(name, F.explode(F.sequence(F.lit(0), self.count_for(keys) - 1)))
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, spreading each hot key over several tasks.
+
+    Adaptive execution would not split such a join where the table comes straight from an aggregation.
+    If ``rows`` are costly to sample, pass cheaper ones with the same keys as ``like``.
+    """
+    hot = HotKeys.find(rows if like is None else like, [key])
+    if not hot:
+        return rows.join(table, key, how)
+    spread, copied = hot.scatter(rows, [key], "_piece"), hot.replicate(table, [key], "_piece")
+    return spread.join(copied, [key, "_piece"], how).drop("_piece")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that the two inputs agree even if one holds an int and the other a long."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

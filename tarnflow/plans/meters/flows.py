@@ -33,7 +33,8 @@ def decode_avro_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter message as the latest schema reads it, showing the intensity's union branch."""
     source = Dataset(spark, data_dir).channel(TOPIC)
     decoded = decode_avro_topic(source.topic.read(), source.format.schema)
-    branches = [F.col(f"Global_intensity.member{n}").alias(f"intensity_{kind}") for n, kind in enumerate(("double", "int"))]
+    intensity = F.col("Global_intensity")
+    branches = [intensity["member0"].alias("intensity_double"), intensity["member1"].alias("intensity_int")]
     records = with_envelope(decoded, "payload IS NOT NULL AS is_readable", "payload.*")
     return records.select(*MESSAGE_ORDER, "is_readable", *_as_sent(branches))
 

@@ -6,4 +6,5 @@ WITH held_out AS (
 )
 SELECT h.file_id, h.reading_at, h.global_active_power AS actual_kw, earlier.global_active_power AS baseline_kw
 FROM held_out h
-JOIN corrected_readings earlier ON h.file_id = earlier.file_id AND h.reading_at = earlier.reading_at + INTERVAL 15 MINUTES
+JOIN corrected_readings earlier
+    ON h.file_id = earlier.file_id AND h.reading_at = earlier.reading_at + INTERVAL 15 MINUTES

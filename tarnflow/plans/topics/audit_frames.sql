@@ -1,6 +1,7 @@
 -- uses: messages
 WITH framed AS (
-    SELECT *, CASE WHEN regexp_matches(hex(raw_value), '^00.{8}') THEN ('0x' || hex(raw_value)[3:10])::BIGINT END AS schema_id
+    SELECT *, CASE WHEN regexp_matches(hex(raw_value), '^00.{8}')
+                   THEN ('0x' || hex(raw_value)[3:10])::BIGINT END AS schema_id
     FROM messages
     WHERE topic NOT IN ('posts', 'comments')
 ), known AS (

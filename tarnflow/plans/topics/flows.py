@@ -82,7 +82,8 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the frames of the four Avro topics stand against the registry."""
     data = Dataset(spark, data_dir)
-    return audits.audit_frames(union_all(data.topic(name).read() for name in AVRO_TOPICS), data.table("schema_versions"))
+    messages = union_all(data.topic(name).read() for name in AVRO_TOPICS)
+    return audits.audit_frames(messages, data.table("schema_versions"))
 
 
 def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.analytics import audits
 from tarnflow.jobs import joins
@@ -66,21 +67,27 @@ def join_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
         payload_only(decode_topic(side.topic.read(), side.format).dropna(subset="payload"))
         for side in (topics.updates, topics.events)
     )
-    joined = join_streams_full(updates, events, USER)
-    named = joined.select("left.event_timestamp", "right.event_timestamp", coalesce_key(*USER), "left.feature1", "right.feature2")
-    return named.toDF("event_timestamp1", "event_timestamp2", *USER, "feature1", "feature2")
+    return join_streams_full(updates, events, USER).select(
+        F.col("left.event_timestamp").alias("event_timestamp1"),
+        F.col("right.event_timestamp").alias("event_timestamp2"),
+        coalesce_key(*USER),
+        "left.feature1",
+        "right.feature2",
+    )
 
 
 def join_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed event, enriched from a stored snapshot of each user's last update."""
     data = Dataset(spark, data_dir)
     topics = user_topics(data)
-    values = data.lake.table("user_values", TableSpec(USER, MESSAGE_ORDER), data.database).overwrite(topics.updates.read())
+    values = data.lake.table("user_values", TableSpec(USER, MESSAGE_ORDER), data.database)
+    values.overwrite(topics.updates.read())
 
     def shape(joined: DataFrame) -> DataFrame:
         return topics.project(joined).selectExpr(*(f"table2_{name} AS {name}" for name in MESSAGE_ID), *_PAIR)
 
-    return joins.enrich_from_table(data.lake, topics.events, values.read(), USER, shape, "events", Drain.ONCE).wait().read()
+    job = joins.enrich_from_table(data.lake, topics.events, values.read(), USER, shape, "events", Drain.ONCE)
+    return job.wait().read()
 
 
 def enrich_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

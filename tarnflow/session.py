@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -18,6 +18,16 @@ def build_session(
     return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors that differs from ``spark`` by ``settings`` only."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of this session run on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -28,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's guess at the size of ``df``: near its input files' size, and huge after a join."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def tuned(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``defaults`` that the session leaves unset, for the length of the block.

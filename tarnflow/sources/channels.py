@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tarnflow.operators.codec import accepted_records, rejected_messages
+from tarnflow.operators.formats import ValueFormat
 from tarnflow.operators.skew import HotKeys
-from tarnflow.sources.formats import ValueFormat
 from tarnflow.sources.topics import Topic
 
 

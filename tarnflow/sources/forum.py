@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.operators.codec import MESSAGE_ORDER
+from tarnflow.operators.formats import JsonFormat
 from tarnflow.operators.keyed import TableSpec, latest_by_key
 from tarnflow.sources.channels import Channel
-from tarnflow.sources.formats import JsonFormat
 from tarnflow.sources.topics import Topic
 
 # The forum prefixes an id with its kind when another record refers to it.

@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
-from tarnflow.sources.formats import ValueFormat, value_format
+from tarnflow.operators.formats import ValueFormat, value_format
 
 REGISTRY_SCHEMA = "schema_id long, subject string, version_no int, schema_type string, schema_text string"
 
@@ -51,10 +51,10 @@ class SchemaRegistry:
 
     def history(self, topic: str) -> list[SchemaVersion]:
         """The topic's versions, oldest first."""
-        return [version for version in self.versions if version.subject == subject_of(topic)]
-
-    def latest(self, topic: str) -> SchemaVersion:
-        versions = self.history(topic)
+        versions = [version for version in self.versions if version.subject == subject_of(topic)]
         if not versions:
             raise LookupError(f"no schema is registered under {subject_of(topic)}")
-        return versions[-1]
+        return versions
+
+    def latest(self, topic: str) -> SchemaVersion:
+        return self.history(topic)[-1]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ DEFAULT_PARTITIONS = 6
 MESSAGE_SCHEMA = "msg_offset long, msg_partition int, msg_timestamp timestamp, msg_key binary, msg_value binary"
 _STORED_FIELDS = ("offset", "partition", "timestamp", "key", "value")
 _SEGMENT_DIGITS = 10
+_ANY_NUMBER = "[0-9]" * _SEGMENT_DIGITS
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,15 @@ class FileTopic:
         Equal keys share a partition and null keys take turns. Offsets rise in ``order``, with gaps,
         unless the messages bring their own numbering from 0 in a column ``sequence``.
         """
-        self._add_segment(write_id, lambda: self.place(messages, order))
+        if not self._has_write(write_id):
+            self.mirror(self.place(messages, order), write_id)
 
     def mirror(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Append messages under the ``partition`` and ``offset`` they already have, without a shuffle."""
-        self._add_segment(write_id, lambda: messages)
+        if not self._has_write(write_id):
+            stored = messages.selectExpr(*(f"`{name}` AS msg_{name}" for name in _STORED_FIELDS))
+            segment = self.location / _segment_name(self._segment_count(), write_id or unique_name())
+            write_once(segment, lambda draft: stored.write.parquet(draft.path))
 
     def place(self, messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Give ``messages`` the positions that follow the topic's present content.
@@ -87,31 +93,27 @@ class FileTopic:
         messages = stored.toDF(*_STORED_FIELDS)
         return messages.select("key", "value", F.lit(self.name).alias("topic"), "partition", "offset", "timestamp")
 
-    def _segment(self, number: int | None = None, write_id: str = "*") -> Location | None:
-        digits = "[0-9]" * _SEGMENT_DIGITS if number is None else f"{number:0{_SEGMENT_DIGITS}d}"
-        return self.location.last_match(f"{digits}-{write_id}")
-
     def _segment_count(self) -> int:
-        last = self._segment()
+        last = self.location.last_match(f"{_ANY_NUMBER}-*")
         return int(last.name[:_SEGMENT_DIGITS]) + 1 if last else 0
 
     def _next_offset(self) -> int:
-        """One more than the greatest offset, taken from the newest segment that has any."""
+        """One more than the greatest offset. Only the newest segment that has messages is scanned."""
         if self.location.last_match("[^_.]*") is None:
             return 0
-        for number in reversed(range(-1, self._segment_count())):
-            part = self._segment(number) or self.location
+        newest_first = (self.location.last_match(_segment_name(n, "*")) for n in reversed(range(self._segment_count())))
+        for part in chain(filter(None, newest_first), [self.location]):
             greatest = replace(self, location=part).read().agg(F.max("offset")).first()[0]
             if greatest is not None:
                 return greatest + 1
         return 0
 
-    def _add_segment(self, write_id: str | None, placed) -> None:
-        write_id = write_id or unique_name()
-        if self._segment(write_id=write_id) is None:
-            stored = placed().selectExpr(*(f"`{name}` AS msg_{name}" for name in _STORED_FIELDS))
-            segment = self.location / f"{self._segment_count():0{_SEGMENT_DIGITS}d}-{write_id}"
-            write_once(segment, lambda draft: stored.write.parquet(draft.path))
+    def _has_write(self, write_id: str | None) -> bool:
+        return bool(write_id and self.location.last_match(f"{_ANY_NUMBER}-{write_id}"))
+
+
+def _segment_name(number: int, write_id: str) -> str:
+    return f"{number:0{_SEGMENT_DIGITS}d}-{write_id}"
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, order: Sequence[str] = (), write_id: str | None = None) -> None:
         """Send ``messages``. Kafka stamps their time, and keeps a key in order only if one task sends it."""
         if order:
-            messages = messages.repartition("key").sortWithinPartitions(*order)
+            messages = messages.repartition(F.coalesce("key", "value")).sortWithinPartitions(*order)
         self._send(messages.select("key", "value"))
 
     def mirror(self, messages: DataFrame, write_id: str | None = None) -> None:

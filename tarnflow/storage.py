@@ -152,6 +152,16 @@ class Snapshot:
     metrics: dict
     folder: OwnFolder
 
+    def replaced_by(self, df: DataFrame, **metrics: Column) -> Snapshot:
+        """Save the next state of an iteration, then discard this one."""
+        following = snapshot(df, **metrics)
+        self.folder.discard()
+        return following
+
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The same rows as a DataFrame of another session."""
+        return Location(spark, self.folder.location.path).read_parquet(self.rows.schema)
+
 
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     """Compute ``df`` once and cut its lineage, so that losing an executor costs only a re-read."""

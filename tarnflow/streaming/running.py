@@ -40,10 +40,14 @@ class Job:
         """Stream a topic's raw messages."""
         return (topic.unthrottled() if self.trigger is Drain.FINAL else topic).stream()
 
+    def follow(self, channel: Channel) -> DataFrame:
+        """Stream a channel's accepted records, leaving the rest to the job that lands the topic."""
+        return channel.accept(self.messages(channel.topic))
+
     def subscribe(self, channel: Channel) -> DataFrame:
-        """Stream a channel's accepted records; the rest will go to the job's rejects."""
+        """Stream a channel's accepted records; the rest will go to this job's rejects."""
         self._rejected[channel.topic.name] = channel.reject(self.messages(channel.topic))
-        return channel.accept(self.messages(channel.topic))
+        return self.follow(channel)
 
     def launch(self, query: StreamingQuery, output: Readable | None) -> Job:
         """Adopt the started main query and start its companions."""

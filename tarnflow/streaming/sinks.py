@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -14,19 +15,22 @@ from tarnflow.operators.keyed import require_operation
 from tarnflow.session import is_local, tuned
 from tarnflow.sources.topics import Topic
 from tarnflow.storage import Location
-from tarnflow.tables.folders import COMPRESSION, PARTITIONED_WRITE, BatchFolder, by_partition
+from tarnflow.tables.folders import COMPRESSION, BatchFolder, by_partition, task_sizes
 from tarnflow.tables.keyed import KeyedTable
 
-# Keeps state on disk rather than on the heap, and uploads only its changes after each batch.
+# Keeps state on disk rather than on the heap, in one store per task, and uploads only its changes.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# A query copies the session's settings as it starts, and must get all of the above or none.
+_STARTING = threading.Lock()
+
 
 class Drain(Enum):
     """Runs that end by themselves."""
@@ -96,7 +100,7 @@ def write_parquet_stream(
 ) -> StreamingQuery:
     """Append to a Parquet folder. The sink's own log makes each row appear exactly once."""
     writer = by_partition(df, partition_by).writeStream.format("parquet").partitionBy(*partition_by)
-    with tuned(df.sparkSession, PARTITIONED_WRITE if partition_by else {}):
+    with tuned(df.sparkSession, task_sizes(df) if partition_by else {}):
         return _start(writer.options(path=location.path, compression=COMPRESSION), checkpoint, trigger)
 
 
@@ -130,9 +134,14 @@ def await_any(spark: SparkSession, timeout: float | None = None) -> bool | None:
 
 
 def _start(writer: DataStreamWriter, checkpoint: Location, trigger: Trigger) -> StreamingQuery:
-    spark = checkpoint.spark
     when = {"availableNow": True} if isinstance(trigger, Drain) else {"processingTime": f"{trigger} seconds"}
-    # State is split once and for all. On one machine, more parts than cores only add commits.
-    parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    with tuned(spark, _LARGE_STATE | parts):
+    with _STARTING, tuned(checkpoint.spark, _state_defaults(checkpoint.spark)):
         return writer.trigger(**when).option("checkpointLocation", checkpoint.path).start()
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = {} if spark.conf.get(_STATE_STORE, None) else dict(_LARGE_STATE)
+    if is_local(spark):
+        # State is split once and for all. On one machine, more parts than cores only add commits.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults

@@ -8,13 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tarnflow.session import tuned
+from tarnflow.session import estimated_bytes, tuned
 from tarnflow.storage import Location, unique_name, write_once
 
 COMPRESSION = "zstd"
 
-# Merging small tasks saves no files when each holds other partitions; it only queues them up.
-PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_SMALLEST_TASK_BYTES = 2 * 2**20
+_LARGEST_TASK_BYTES = 256 * 2**20
+
+
+def task_sizes(df: DataFrame) -> dict[str, str]:
+    """Settings under which ``by_partition`` spreads a small write over all cores and a large one over large files."""
+    # Merging small tasks saves no files when each holds other partitions; it only queues them up.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    if not df.isStreaming:
+        per_core = estimated_bytes(df) // df.sparkSession.sparkContext.defaultParallelism
+        advised = min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(advised)
+    return settings
 
 
 def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -26,7 +37,7 @@ def write_parquet(
     df: DataFrame, location: Location, partition_by: Sequence[str] = (), mode: str = "error", **options: str
 ) -> None:
     """Write zstd Parquet from the tasks as they are; see ``by_partition``."""
-    with tuned(df.sparkSession, PARTITIONED_WRITE if partition_by else {}):
+    with tuned(df.sparkSession, task_sizes(df) if partition_by else {}):
         writer = df.write.mode(mode).options(compression=COMPRESSION, **options)
         writer.partitionBy(*partition_by).parquet(location.path)
 

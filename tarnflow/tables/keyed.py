@@ -33,8 +33,6 @@ from tarnflow.tables.partitioned import WRITE_ID, PartitionedTable
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_ADDING = ("insert", "bulk_insert")
-_REMOVING = ("delete", "delete_partition")
 _PARTITION_WIDE = ("insert_overwrite", "delete_partition")
 
 
@@ -81,25 +79,26 @@ class KeyedTable:
         """Apply one of the six operations. Repeating a ``write_id`` has no second effect."""
         require_operation(operation)
         write_id = write_id or unique_name()
-        if self._is_done(write_id) or operation in _REMOVING and not self.exists():
+        stores_rows = operation not in ("delete", "delete_partition")
+        if self._is_done(write_id) or not (stores_rows or self.exists()):
             return self
-        if operation not in _REMOVING:
+        if stores_rows:
             self._declare(batch.schema)
         if operation != "delete_partition":
             batch = self._keyed_rows(batch, write_id)
         batch = self._completed(batch, write_id)
-        options = {"keep_newest": keep_newest} if operation == "upsert" else {}
-        combine = partial(OPERATIONS[operation], spec=self.spec, **options)
 
-        is_first_try = self._begin(write_id)
-        if is_first_try and operation not in _REMOVING and (operation in _ADDING or self.files.is_empty()):
+        only_adds = operation in ("insert", "bulk_insert") or stores_rows and self.files.is_empty()
+        if only_adds and self._is_first_attempt(write_id):
             rows = precombine(batch, self.spec) if operation == "upsert" else batch
-            self._append(rows, write_id, self.spec.keys if operation == "bulk_insert" else ())
+            self._append(rows, write_id, cluster_by=self.spec.keys if operation == "bulk_insert" else ())
         elif operation in _PARTITION_WIDE and self.spec.partition_by:
-            self._replace_partitions(batch, batch.limit(0) if operation in _REMOVING else batch, write_id)
+            self._replace_partitions(batch, write_id, refill=stores_rows)
         else:
+            options = {"keep_newest": keep_newest} if operation == "upsert" else {}
+            combine = partial(OPERATIONS[operation], spec=self.spec, **options)
             levels = () if operation in _PARTITION_WIDE else self.files.levels
-            self._rewrite(batch, combine, write_id, levels, may_empty=operation not in ("upsert", *_ADDING))
+            self._rewrite(batch, combine, write_id, levels, may_empty=operation in ("delete", *_PARTITION_WIDE))
         return self
 
     def merge(self, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], write_id: str) -> KeyedTable:
@@ -111,7 +110,7 @@ class KeyedTable:
         if self._is_done(write_id):
             return self
         self._declare(batch.schema)
-        if self._begin(write_id) and self.files.is_empty():
+        if self.files.is_empty() and self._is_first_attempt(write_id):
             self._append(self._completed(batch, write_id), write_id)
             return self
 
@@ -158,17 +157,18 @@ class KeyedTable:
 
     def _append(self, rows: DataFrame, write_id: str, cluster_by: Sequence[str] = ()) -> None:
         with self.lock:
-            self.files.append(rows.select(*self.files.stored_schema.names), cluster_by)
+            self.files.append(rows, cluster_by)
             self._end(write_id)
 
-    def _replace_partitions(self, named: DataFrame, rows: DataFrame, write_id: str) -> None:
-        """Nothing stored survives in the named partitions, so a retry needs no stage."""
+    def _replace_partitions(self, batch: DataFrame, write_id: str, refill: bool) -> None:
+        """Nothing stored survives in the batch's partitions, so a retry needs no stage."""
         with self.lock:
             vacated = set()
-            if rows is not named or self.files.buckets:
-                present = self.files.partitions(self.files.scan(named, self.spec.partition_by))
-                vacated = present - self.files.partitions(rows)
-            self.files.overwrite(rows.select(*self.files.stored_schema.names), keep_other_partitions=True)
+            if not refill or self.files.buckets:
+                vacated = self.files.partitions(self.files.scan(batch, self.spec.partition_by))
+            if refill:
+                vacated = vacated and vacated - self.files.partitions(batch)
+                self.files.overwrite(batch, keep_other_partitions=True)
             self.files.drop_partitions(vacated)
             self._end(write_id)
 
@@ -211,8 +211,8 @@ class KeyedTable:
         self._finish_stages()
         return (self._log / f"{write_id}.done").exists()
 
-    def _begin(self, write_id: str) -> bool:
-        """Record the attempt, and tell whether it is the first."""
+    def _is_first_attempt(self, write_id: str) -> bool:
+        """Record that an append begins. A later attempt must reckon with the files of this one."""
         marker = self._log / f"{write_id}.begun"
         if marker.exists():
             return False

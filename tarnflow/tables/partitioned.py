@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tarnflow.functions.keys import DEFAULT_PARTITION, EMPTY_TEXT
+from tarnflow.functions.keys import from_folder_text, to_folder_text
 from tarnflow.operators.keyed import clustered
 from tarnflow.storage import Location, unique_name
 from tarnflow.tables.catalog import read_table, sql_name, sql_text, sync_table
@@ -22,10 +22,6 @@ WRITE_ID = "_write_id"
 FILE_PATH = "_file_path"
 BUCKET = "key_bucket"
 
-# Spark files empty text under the null partition. Such values get a suffix in folder names, and so
-# do those that already look suffixed, which keeps the mapping reversible.
-_NEEDS_SUFFIX = rf"\A({DEFAULT_PARTITION})?({EMPTY_TEXT})*\z"
-
 
 class PartitionedTable:
     """The folder and optional catalog entry of one table.
@@ -44,7 +40,7 @@ class PartitionedTable:
     ):
         self.spark, self.name, self.database = location.spark, location.name, database
         self.data, self._definitions = location / "data", location / "definitions"
-        self.bucket_by, self.buckets = list(bucket_by), buckets
+        self.partition_by, self.bucket_by, self.buckets = list(partition_by), list(bucket_by), buckets
         self.levels = [*partition_by, BUCKET] if buckets else list(partition_by)
         self._schema: StructType | None = None
 
@@ -117,19 +113,19 @@ class PartitionedTable:
     def partitions(self, rows: DataFrame, levels: Sequence[str] | None = None) -> set[str]:
         """Labels of the partitions in which ``rows`` fall. This collects one value per folder."""
         levels = self.levels if levels is None else levels
-        labels = self._to_folders(rows, levels).select(*levels).distinct().select(_label(levels))
+        labels = self._to_folders(rows).select(*levels).distinct().select(_label(levels))
         return {label for (label,) in labels.collect()}
 
     def append(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Add files. With ``cluster_by``, each holds one sorted range of those columns."""
-        placed = self._to_folders(rows, self.levels)
+        placed = self._to_folders(rows.select(*self.stored_schema.names))
         order = list(dict.fromkeys([*self.levels, *cluster_by]))
         arranged = clustered(placed, order) if cluster_by else by_partition(placed, self.levels)
         write_parquet(arranged, self.data, self.levels, "append")
 
     def overwrite(self, rows: DataFrame, keep_other_partitions: bool) -> None:
         mode = "dynamic" if keep_other_partitions else "static"
-        arranged = by_partition(self._to_folders(rows, self.levels), self.levels)
+        arranged = by_partition(self._to_folders(rows.select(*self.stored_schema.names)), self.levels)
         write_parquet(arranged, self.data, self.levels, "overwrite", partitionOverwriteMode=mode)
 
     def drop_partitions(self, labels: Collection[str]) -> None:
@@ -156,31 +152,21 @@ class PartitionedTable:
     def _with_bucket(self, schema: StructType) -> StructType:
         return StructType([*schema, StructField(BUCKET, IntegerType())]) if self.buckets else schema
 
-    def _text_levels(self) -> dict[str, Column]:
-        return {f.name: F.col(f.name) for f in self.schema if f.name in self.levels and f.dataType == StringType()}
-
-    def _to_folders(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
-        typed = {name: F.col(name).cast(self.schema[name].dataType) for name in [*self.bucket_by, *levels] if name != BUCKET}
-        rows = rows.withColumns({name: typed[name] for name in levels if name != BUCKET})
-        if BUCKET in levels:
-            key_hash = F.xxhash64(*(typed[name] for name in self.bucket_by))
-            rows = rows.withColumn(BUCKET, F.pmod(key_hash, F.lit(self.buckets)).cast("int"))
-        return rows.withColumns(
-            {
-                name: F.when(text.rlike(_NEEDS_SUFFIX), F.concat(text, F.lit(EMPTY_TEXT))).otherwise(text)
-                for name, text in self._text_levels().items()
-            }
-        )
+    def _to_folders(self, rows: DataFrame) -> DataFrame:
+        """Give the partition levels the values that name their folders."""
+        typed = {name: F.col(name).cast(self.schema[name].dataType) for name in (*self.partition_by, *self.bucket_by)}
+        values = {name: typed[name] for name in self.partition_by}
+        values |= {name: to_folder_text(typed[name]) for name in self._text_levels}
+        if self.buckets:
+            values[BUCKET] = F.pmod(F.xxhash64(*map(typed.get, self.bucket_by)), F.lit(self.buckets)).cast("int")
+        return rows.withColumns(values)
 
     def _from_folders(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: F.when(
-                    text.endswith(EMPTY_TEXT) & text.rlike(_NEEDS_SUFFIX), F.left(text, F.length(text) - len(EMPTY_TEXT))
-                ).otherwise(text)
-                for name, text in self._text_levels().items()
-            }
-        )
+        return rows.withColumns({name: from_folder_text(F.col(name)) for name in self._text_levels})
+
+    @property
+    def _text_levels(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
 
 
 def _label(levels: Sequence[str]) -> Column:

@@ -31,12 +31,14 @@ def _same(found, expected) -> bool:
     return found == expected
 
 
+def _sorted(rows: DataFrame | Iterable) -> list[tuple]:
+    listed = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted((tuple(map(plain, row)) for row in listed), key=_sort_key)
+
+
 def assert_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows the same number of times, in any order, with floats equal up to rounding."""
-    found, expected = (
-        sorted((tuple(map(plain, row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)), key=_sort_key)
-        for rows in (found, expected)
-    )
+    found, expected = _sorted(found), _sorted(expected)
     for ours, theirs in zip(found, expected):
         assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"found {ours}, expected {theirs}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
