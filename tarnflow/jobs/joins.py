@@ -82,11 +82,7 @@ def join_topics(
     output = BatchFolder(lake.output(name), inputs.project(matched).schema)
 
     def append(batch: MicroBatch) -> None:
-        if not join.needs_settling:
-            output.append(inputs.project(batch.rows), batch.write_id)
-            return
-        with cached(batch.rows) as rows:
-            output.append(inputs.project(join.settle(rows)), batch.write_id)
+        output.append(inputs.project(join.settle(batch.rows)), batch.write_id)
 
     return job.launch(write_batches(matched, append, job.checkpoint, trigger), output)
 

@@ -1,7 +1,8 @@
 -- uses: user_events
 WITH spaced AS (
     SELECT *,
-           epoch_us(kafka_timestamp) - lag(epoch_us(kafka_timestamp)) OVER (PARTITION BY user_id ORDER BY place) AS silence
+           epoch_us(kafka_timestamp)
+               - lag(epoch_us(kafka_timestamp)) OVER (PARTITION BY user_id ORDER BY place) AS silence
     FROM user_events
 ), numbered AS (
     SELECT *, count(*) FILTER (silence > 1800000000) OVER (PARTITION BY user_id ORDER BY place) AS session_no

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
 
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tarnflow.operators.keyed import require_operation
 from tarnflow.session import is_local, tuned
 from tarnflow.sources.topics import Topic
-from tarnflow.storage import Location
+from tarnflow.storage import Location, cached
 from tarnflow.tables.folders import COMPRESSION, BatchFolder, by_partition, task_sizes
 from tarnflow.tables.keyed import KeyedTable
 
@@ -62,22 +63,37 @@ def write_batches(
     trigger: Trigger,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``action``, which must tolerate seeing the last one again."""
+    """Hand each micro-batch to ``action``, which must tolerate seeing the last one again.
+
+    The action may read the rows any number of times, or skip them. Stateful operators commit only
+    when their output is read in full, so their batches are computed once, up front.
+    """
 
     def handle(rows: DataFrame, number: int) -> None:
         query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-        # A stateful query turns adaptive execution off for its own plan. The batch work needs it.
-        conf = rows.sparkSession.conf
-        for_stream = conf.get(_ADAPTIVE)
-        conf.set(_ADAPTIVE, df.sparkSession.conf.get(_ADAPTIVE))
-        try:
-            action(MicroBatch(rows, number, f"{query_id}-{number:010d}"))
-        finally:
-            conf.set(_ADAPTIVE, for_stream)
+        batch = MicroBatch(rows, number, f"{query_id}-{number:010d}")
+        if not (checkpoint / "state").exists():
+            action(batch)
+            return
+        with cached(rows):
+            rows.count()
+            with _adaptive(rows.sparkSession):
+                action(batch)
 
     return _start(df.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, trigger)
 
 
+@contextmanager
+def _adaptive(stream_session: SparkSession) -> Iterator[None]:
+    """A stateful query turns adaptive execution off for its own plan. The batch work after it needs it."""
+    for_stream = stream_session.conf.get(_ADAPTIVE)
+    stream_session.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(_ADAPTIVE, for_stream)
+
+
 def write_console(
     df: DataFrame, checkpoint: Location, trigger: Trigger = 10, shown: int = 20, record: BatchFolder | None = None
 ) -> StreamingQuery:

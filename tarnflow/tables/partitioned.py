@@ -6,7 +6,8 @@ Rows live in ``data/`` and change only through Spark's own append and overwrite
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class PartitionedTable:
     def declare(self, schema: StructType, replace: bool = False) -> None:
         """Create the table, or add the columns it lacks. Only ``replace`` may change the others."""
         known = self.schema
-        if known is None and not self.is_empty():
+        if known is None and self.data.last_match("*"):
             raise ValueError(f"{self.data.path} holds files that do not belong to a table")
         fields = {} if replace else {field.name: field for field in known or ()}
         for field in schema.toNullable():
@@ -89,10 +90,9 @@ class PartitionedTable:
         """The current rows, through the catalog if the table has a database."""
         if not self.database:
             return self.scan().drop(WRITE_ID)
-        name = sql_name(self.database, self.name)
-        if not self.spark.catalog.tableExists(name):
+        if not self.spark.catalog.tableExists(self._entry):
             self.sync()
-        return self._from_folders(read_table(self.spark, name)).select(*self.schema.names)
+        return self._from_folders(read_table(self.spark, self._entry)).select(*self.schema.names)
 
     def scan(self, partitions_of: DataFrame | None = None, levels: Sequence[str] = ()) -> DataFrame:
         """The stored rows with their write ids, pruned to where ``partitions_of`` falls on ``levels``."""
@@ -130,21 +130,33 @@ class PartitionedTable:
 
     def drop_partitions(self, labels: Collection[str]) -> None:
         """Overwrite partitions with no rows, which makes Spark take their folders out of the table."""
-        if not labels:
-            return
-        view = f"table_{unique_name()}"
-        target = sql_name(self.database, self.name) if self.database else view
-        if self.database:
+        if labels:
             self.sync()
-        else:
-            self._files().createTempView(view)
-        nulls = ", ".join("NULL" for name in self.spark.table(target).columns if name not in self.levels)
         for values in map(json.loads, labels):
             partition = ", ".join(f"{sql_name(level)} = {sql_text(v)}" for level, v in zip(self.levels, values))
-            self.spark.sql(f"INSERT OVERWRITE {target} PARTITION ({partition}) SELECT {nulls} WHERE false")
+            with self._sql_target(values) as target:
+                nulls = ", ".join("NULL" for name in self.spark.table(target).columns if name not in self.levels)
+                self.spark.sql(f"INSERT OVERWRITE {target} PARTITION ({partition}) SELECT {nulls} WHERE false")
             if self.database:
-                self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({partition})")
-        self.spark.catalog.dropTempView(view)
+                self.spark.sql(f"ALTER TABLE {self._entry} DROP IF EXISTS PARTITION ({partition})")
+
+    @contextmanager
+    def _sql_target(self, partition: Sequence[str | None]) -> Iterator[str]:
+        """The catalog entry if it will do, else a view with text levels: SQL can name only those as null."""
+        if self.database and None not in partition:
+            yield self._entry
+            return
+        view = f"table_{unique_name()}"
+        as_text = StructType([StructField(name, StringType()) for name in (WRITE_ID, *self.levels)])
+        self.spark.read.schema(as_text).parquet(self.data.path).createTempView(view)
+        try:
+            yield view
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    @property
+    def _entry(self) -> str:
+        return sql_name(self.database, self.name)
 
     def _files(self) -> DataFrame:
         return self.spark.read.schema(self._with_bucket(self.stored_schema)).parquet(self.data.path)

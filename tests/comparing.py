@@ -56,9 +56,3 @@ def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
 
 def stated(data_dir: Path, name: str) -> duckdb.DuckDBPyRelation:
     return connect(data_dir).sql(statement_of(name))
-
-
-def assert_as_stated(found: DataFrame, data_dir: Path, name: str) -> None:
-    expected = stated(data_dir, name)
-    assert found.columns == expected.columns
-    assert_rows(found, expected.fetchall())

@@ -10,6 +10,7 @@ from tarnflow.lake import Lake
 from tarnflow.operators.skew import PIECE_ROWS_SETTING
 from tarnflow.session import build_session, tuned
 from tarnflow.storage import unique_name
+from tests.awkward_data import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> Path:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"), like=data_root / "sf0.001")
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))
