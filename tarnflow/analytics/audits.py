@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.frames import frame_fault, frame_schema_id
-from tarnflow.operators.codec import MESSAGE_ID
-from tarnflow.operators.ordered import last_before, sum_before, with_running
+from tarnflow.operators.codec import MESSAGE_ID, MESSAGE_ORDER
+from tarnflow.operators.joins import join_stream_static, microseconds
+from tarnflow.operators.ordered import last_before, max_before, sum_before, with_running
 from tarnflow.operators.transforms import union_all
+from tarnflow.sources.channels import Channel
 from tarnflow.sources.registry import subject_of
 from tarnflow.storage import materialize
 
@@ -64,6 +67,48 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def lateness_profile(messages: DataFrame, allowances: Sequence[timedelta]) -> DataFrame:
+    """For each topic and allowance, the messages that trail their partition by more than that.
+
+    It shows what a watermark of that length would put at risk, before any job depends on one.
+    """
+    times = messages.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("sent"))
+    marked = with_running(times, ["topic", "partition"], ["offset"], high_mark=max_before(F.col("sent")))
+    outcomes = [
+        F.struct(
+            F.lit(int(allowance.total_seconds())).cast("long").alias("allowance_seconds"),
+            F.count_if(F.col("high_mark") - F.col("sent") > microseconds(allowance)).alias("late"),
+        )
+        for allowance in allowances
+    ]
+    topics = marked.groupBy("topic").agg(F.count("*").alias("messages"), F.array(*outcomes).alias("outcomes"))
+    return topics.select("topic", F.inline("outcomes"), "messages").withColumn("late_share", F.expr("late / messages"))
+
+
+def reconcile_ingest(source: Channel, table: DataFrame, rejects: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Account for every message of an upserted topic, by partition.
+
+    A message is ``stored``, ``superseded`` by a later stored one of its identity, or ``rejected``.
+    Any other is ``missing``: the ingest has not reached it yet, or has lost it.
+    """
+    place = F.struct(*MESSAGE_ORDER)
+    sent = source.only(*identity).read().select(*identity, place.alias("place"))
+    met = join_stream_static(sent, table.select(*identity, place.alias("place")), identity, source.hot_keys(identity))
+    outcomes = union_all(
+        [
+            source.topic.read().selectExpr("partition AS kafka_partition", "true AS messages"),
+            met.selectExpr(
+                "left.place.kafka_partition",
+                "left.place = right.place AS stored",
+                "left.place < right.place AS superseded",
+            ),
+            rejects.selectExpr("kafka_partition", "true AS rejected"),
+        ]
+    )
+    counts = outcomes.groupBy("kafka_partition").agg(*(F.count_if(name).alias(name) for name in outcomes.columns[1:]))
+    return counts.withColumn("missing", F.expr("messages - stored - superseded - rejected"))
+
+
 def audit_duplicate_keys(table: DataFrame, key: str, partition: str, time: str) -> DataFrame:
     """The keys that a table holds more than once.
 

@@ -9,7 +9,7 @@ from tarnflow.functions.dates import utc_day, week_start
 from tarnflow.operators.codec import MESSAGE_ID, MESSAGE_ORDER
 from tarnflow.operators.ordered import last_before, with_running
 from tarnflow.operators.transforms import top_per_group, union_all
-from tarnflow.sources.forum import DELETED, FORUM_TABLE, POST_PREFIX, named_author, referenced_id
+from tarnflow.sources.forum import DELETED, FORUM_TABLE, POST_PREFIX, bare_id, named_author
 from tarnflow.storage import materialize
 
 # A term is a whole run of three or more letters or digits, in any script.
@@ -49,7 +49,7 @@ def top_posts(posts: DataFrame, places: int = 10) -> DataFrame:
 
 def thread_engagement(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """How much discussion each post drew and how fast. Threads are summed before they are joined."""
-    threads = comments.groupBy(referenced_id("link_id", POST_PREFIX).alias("id")).agg(
+    threads = comments.groupBy(bare_id("link_id", POST_PREFIX).alias("id")).agg(
         F.count("*").alias("comments"),
         F.count_distinct(named_author()).alias("commenters"),
         F.count_if(F.col("parent_id") == F.col("link_id")).alias("top_level"),

@@ -1,4 +1,4 @@
-"""Models trained with Spark ML. Only their coefficients and centres reach the driver."""
+"""Models trained with Spark ML. Only their coefficients and centres are collected."""
 
 from __future__ import annotations
 

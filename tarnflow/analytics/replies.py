@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tarnflow.operators.graphs import chain_ends, connected_components, subtree_sums
 from tarnflow.operators.page_rank import page_rank
 from tarnflow.operators.skew import look_up
-from tarnflow.sources.forum import COMMENT_PREFIX, POST_PREFIX, named_author, referenced_id
+from tarnflow.sources.forum import COMMENT_PREFIX, POST_PREFIX, bare_id, named_author
 from tarnflow.storage import materialize
 
 
 def _parent() -> Column:
-    return referenced_id("parent_id", COMMENT_PREFIX).alias("parent")
+    return bare_id("parent_id", COMMENT_PREFIX).alias("parent")
 
 
 def comment_depths(comments: DataFrame) -> DataFrame:

@@ -154,10 +154,10 @@ def maintain_daily_energy(
 ) -> Job:
     """Keep energy totals per day: filled once from the archive, then corrected by each micro-batch.
 
-    Only the rows of touched days change, and a replayed micro-batch is not counted twice.
+    Each day is a partition, so only touched days are rewritten. A replay is not counted twice.
     """
     job = Job(lake, table, trigger)
-    totals = lake.table(table, TableSpec("reading_day", "readings"), database)
+    totals = lake.table(table, TableSpec("reading_day", "readings", partition_by="reading_day"), database)
     totals.merge(daily_energy(archive), _add_up_days, write_id="archive")
 
     def add(batch: MicroBatch) -> None:

@@ -92,7 +92,7 @@ def _push_up(nodes: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, Snaps
 def _cycle_members(tangled: DataFrame, count: int) -> DataFrame:
     """The nodes that lie on a cycle, each with the least id of its ``cycle``.
 
-    After ``count`` or more steps, every chain has entered its cycle and a member has been all round.
+    After ``count`` or more steps, every chain has entered its cycle and each member has met all others.
     """
     walked = snapshot(tangled.select("id", "parent", F.col("id").alias("cycle")))
     for _ in range(count.bit_length()):

@@ -85,7 +85,7 @@ class KeyOrder:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
-        """Choose cuts from a sample. The driver sees at most sixteen points per possible slice."""
+        """Choose cuts from a sample. At most sixteen points per possible slice are collected."""
         if is_too_small_to_cut(df):
             return cls(keys, order)
         spark = df.sparkSession
@@ -107,7 +107,7 @@ class KeyOrder:
         if not self.cuts:
             return self._scanned(df, self.keys, columns)
         sliced, slice_id = self._with_slice(df), [*self.keys, "_slice"]
-        order = F.struct(*self.order)
+        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         totals = (
             sliced.where(self._is_cut)
             .groupBy(*slice_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.analytics import audits
 from tarnflow.analytics.forum import community_summary, preview_attributes
 from tarnflow.jobs import forum
 from tarnflow.jobs.ingest import ingest_topic
@@ -53,6 +54,13 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(data, data.topic("comments")).wait().read().drop("kafka_key", "replies")
 
 
+def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the posts topic, then account for each message in the stored table and the rejects."""
+    data = Dataset(spark, data_dir)
+    job = _ingest(data, data.topic("posts")).wait()
+    return audits.reconcile_ingest(data.posts, job.read(), job.rejects(), FORUM_TABLE.identity)
+
+
 def append_comments_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of every comment in an insert-only table."""
     data = Dataset(spark, data_dir)

@@ -1,5 +1,5 @@
 -- uses: forum_rows
-WITH judged AS (
+WITH marked AS (
     SELECT topic, subreddit,
            CASE topic
                WHEN 'posts' THEN removed OR spam
@@ -9,5 +9,5 @@ WITH judged AS (
 )
 SELECT topic AS table_name, subreddit, count(*) AS rows_before, count(*) FILTER (goes) AS rows_deleted,
        count(*) FILTER (goes IS NOT TRUE) AS rows_after
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tarnflow.streaming.sinks import Drain
 log = logging.getLogger(__name__)
 
 AVRO_TOPICS = ("table1", "table2", "joined-tables", "power-consumption")
+ALLOWANCES = tuple(timedelta(minutes=minutes) for minutes in (1, 10, 60, 360, 1440))
 PROBE_RECORDS = 1000
 SEED = 42
 
@@ -91,3 +93,9 @@ def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     report = audits.audit_offsets(union_all(data.topic(name).read() for name in TOPIC_TABLES))
     return report.replace(TOPIC_TABLES, subset=["topic"]).withColumnRenamed("topic", "table_name")
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each topic are late under allowances from a minute to a day."""
+    data = Dataset(spark, data_dir)
+    return audits.lateness_profile(union_all(data.topic(name).read() for name in TOPIC_TABLES), ALLOWANCES)

@@ -33,6 +33,13 @@ def join_streams_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return _finished(Dataset(spark, data_dir), RangeJoin.ordered(USER, _SENT, lookback=ONE_HOUR)).select(*_PAIR)
 
 
+def backfill_lookback_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``join_streams_lookback`` from one batch join, for a backlog too large to put through state."""
+    topics = user_topics(Dataset(spark, data_dir))
+    events, updates = (side.read().drop("kafka_key", "event_timestamp") for side in topics.channels)
+    return topics.project(RangeJoin.ordered(USER, _SENT, lookback=ONE_HOUR).apply(events, updates)).select(*_PAIR)
+
+
 def join_streams_full_within(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both streams paired by user within an hour of each other, keeping the unmatched of both."""
     return _finished(Dataset(spark, data_dir), RangeJoin.full(USER, _SENT, within=ONE_HOUR)).selectExpr(
@@ -93,7 +100,7 @@ def join_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the user value that held at its payload time, and that value's age."""
     topics = user_topics(Dataset(spark, data_dir))
-    events, updates = (side.read().drop("kafka_key") for side in (topics.events, topics.updates))
+    events, updates = (side.read().drop("kafka_key") for side in topics.channels)
     return join_stream_latest(events, updates, USER, ["event_timestamp", *MESSAGE_ORDER]).selectExpr(
         *(f"left.{name}" for name in (*MESSAGE_ID, *USER, "event_timestamp", "feature2")),
         "right.feature1",
@@ -104,7 +111,7 @@ def enrich_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_lookup_with_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how often a snapshot lookup would leak a future value, and the ordered join's size."""
     topics = user_topics(Dataset(spark, data_dir))
-    events, updates = (side.only(*USER).read() for side in (topics.events, topics.updates))
+    events, updates = (side.only(*USER).read() for side in topics.channels)
     return audits.compare_lookup_with_asof(events, updates, USER, _SENT)
 
 

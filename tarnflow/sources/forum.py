@@ -60,6 +60,6 @@ def named_author() -> Column:
     return F.nullif("author", F.lit(DELETED)).alias("author")
 
 
-def referenced_id(reference: str, prefix: str) -> Column:
-    """The bare id in the column ``reference``, or null if it refers to another kind of record."""
-    return F.when(F.col(reference).startswith(prefix), F.substr(F.col(reference), F.lit(len(prefix) + 1)))
+def bare_id(column: str, prefix: str) -> Column:
+    """The id in ``column`` without its prefix, or null if it names another kind of record."""
+    return F.when(F.col(column).startswith(prefix), F.substr(F.col(column), F.lit(len(prefix) + 1)))

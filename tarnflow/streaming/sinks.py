@@ -99,7 +99,7 @@ def write_console(
 ) -> StreamingQuery:
     """Print the first ``shown`` rows of each micro-batch, and keep all of them in ``record`` if given.
 
-    Spark's own console sink would first collect the whole batch on the driver.
+    Spark's own console sink would first collect the whole batch in one process.
     """
 
     def show(batch: MicroBatch) -> None:
