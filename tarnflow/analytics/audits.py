@@ -165,25 +165,24 @@ def compare_lookup_with_asof(events: DataFrame, updates: DataFrame, keys: Sequen
     )
 
 
-def lateness_losses(events: DataFrame, updates: DataFrame, joined_events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lateness_losses(events: DataFrame, updates: DataFrame, joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, what a watermarked run of the ordered join lost against a run that drops nothing.
 
-    ``joined_events`` has the event's keys, ``kafka_partition`` and ``kafka_offset`` for each row
-    that the run produced. Rows are lost with a dropped event, or with a dropped update.
+    For each row that the run produced, ``joined`` has the event's keys and position, and whether it
+    ``is_paired``. A pair is lost if either its event or its update was dropped.
     """
-    possible = compare_lookup_with_asof(events, updates, keys, "kafka_timestamp")
-    produced = joined_events.groupBy(*keys).agg(
-        F.count_distinct(*MESSAGE_ID).alias("events_joined"), F.count("*").alias("rows_joined")
+    possible = compare_lookup_with_asof(events, updates, keys, "kafka_timestamp").selectExpr(
+        *keys, "events", "ordered_join_rows - no_value - lookup_only AS pairs_possible"
     )
-    return (
-        possible.join(produced, list(keys), "left")
-        .fillna(0, ["events_joined", "rows_joined"])
-        .selectExpr(
-            *keys,
-            "events",
-            "events - events_joined AS events_dropped",
-            "ordered_join_rows AS rows_possible",
-            "rows_joined",
-            "ordered_join_rows - rows_joined AS rows_lost",
-        )
+    produced = joined.groupBy(*keys).agg(
+        F.count_distinct(*MESSAGE_ID).alias("events_joined"), F.count_if("is_paired").alias("pairs_joined")
+    )
+    compared = possible.join(produced, list(keys), "left").fillna(0, ["events_joined", "pairs_joined"])
+    return compared.selectExpr(
+        *keys,
+        "events",
+        "events - events_joined AS events_dropped",
+        "pairs_possible",
+        "pairs_joined",
+        "pairs_possible - pairs_joined AS pairs_lost",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,7 +10,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -79,50 +80,71 @@ def cluster_states(df: DataFrame, measures: Sequence[str] = LOAD_MEASURES, state
     rows = df.select(*(finite(F.col(name)).alias(name) for name in measures)).dropna()
     total, *spreads = rows.agg(F.count("*"), *map(F.stddev_pop, measures)).first()
     units = [spread or 1.0 for spread in spreads]
-    scaled = [F.col(name) / unit for name, unit in zip(measures, units)]
-    points = materialize(rows.groupBy(*measures).agg(F.count("*").alias("weight")))
-    centres = [[0.0] * len(measures)]
-    if total:
-        vectors = points.select("weight", array_to_vector(F.array(*scaled)).alias("features"))
-        model = KMeans(k=states, weightCol="weight", seed=seed, tol=0.01).fit(vectors)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-
-    def distance_to(centre: list[float]) -> Column:
-        squared = sum((value - coordinate) ** 2 for value, coordinate in zip(scaled, centre))
-        return F.struct(squared.alias("squared"), F.lit(centres.index(centre)).alias("centre"))
-
-    assigned = points.select("weight", F.array_min(F.array(*map(distance_to, centres))).alias("nearest"))
-    clusters = assigned.groupBy("nearest.centre").agg(F.sum("weight"), F.sum(F.expr("weight * nearest.squared")))
-    report = [
-        (state_no, *(coordinate * unit for coordinate, unit in zip(centres[centre], units)), readings, squared, total)
-        for state_no, (centre, readings, squared) in enumerate(sorted(clusters.collect()), start=1)
-    ]
-    coordinates = ", ".join(f"{name} double" for name in measures)
-    schema = f"state_no int, {coordinates}, readings long, squared_distance double, total_readings long"
-    return df.sparkSession.createDataFrame(report, schema)
-
-
-def predict_flair(posts: DataFrame, since: datetime) -> DataFrame:
+    point = F.array(*(F.col(name) / unit for name, unit in zip(measures, units))).alias("point")
+    points = materialize(rows.groupBy(*measures).agg(F.count("*").alias("weight")).select(point, "weight"))
+    centres = _learn_centres(points, states, seed) if total else [[0.0] * len(measures)]
+    centre = F.lit(centres)[F.col("centre")]
+    return _clusters(points, centres).select(
+        (F.col("centre") + 1).alias("state_no"),
+        *((centre[axis] * units[axis]).alias(name) for axis, name in enumerate(measures)),
+        "readings",
+        "squared_distance",
+        F.lit(total).cast("long").alias("total_readings"),
+    )
+
+
+def _learn_centres(points: DataFrame, wanted: int, seed: int) -> list[list[float]]:
+    """Sorted centres that each hold a point. Where k-means leaves too few, the worst-served point is added."""
+    vectors = points.withColumn("features", array_to_vector("point"))
+    model = KMeans(k=wanted, weightCol="weight", seed=seed, tol=0.01).fit(vectors)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    while True:
+        clusters = _clusters(points, centres).collect()
+        centres = sorted(centres[cluster.centre] for cluster in clusters)
+        squared, point = max(cluster.farthest for cluster in clusters)
+        if len(centres) == wanted or squared == 0:
+            return centres
+        centres = sorted([*centres, point])
+
+
+def _clusters(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """One row per ``centre`` number that is the nearest for some point; ties go to the lower."""
+
+    def candidate(number: int, centre: list[float]) -> Column:
+        squared = sum((F.col("point")[axis] - coordinate) ** 2 for axis, coordinate in enumerate(centre))
+        return F.struct(squared.alias("squared"), F.lit(number).alias("centre"))
+
+    nearest = F.array_min(F.array(*itertools.starmap(candidate, enumerate(centres))))
+    assigned = points.withColumn("nearest", nearest).select("*", "nearest.*")
+    return assigned.groupBy("centre").agg(
+        F.sum("weight").alias("readings"),
+        F.sum(F.col("weight") * F.col("squared")).alias("squared_distance"),
+        F.max(F.struct("squared", "point")).alias("farthest"),
+    )
+
+
+def predict_flair(posts: DataFrame, since: datetime, most_labels: int = 100, most_words: int = 2**16) -> DataFrame:
     """Suggest a flair for each post created from ``since`` on, learning from earlier labelled posts.
 
-    The model is naive Bayes over the words that occur in a post's title and text.
+    The model is naive Bayes over the words that occur in a post's title and text. Authors choose
+    labels freely, so it learns the most frequent labels and words only, which bounds its size.
     """
     text = F.lower(F.concat_ws(" ", "title", "selftext"))
     # Every post also has the empty word, so that the vocabulary is never empty.
     words = F.array_union(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.array(F.lit("")))
-    is_new = F.col("created_utc") >= int(since.timestamp())
-    is_example = ~is_new & F.isnotnull("actual_flair")
-    labelled = posts.withColumns({"actual_flair": F.col("link_flair_text"), "words": words})
-    needed = labelled.select("subreddit", "id", "created_utc", "actual_flair", "words")
-    worded = snapshot(needed, examples=F.count_if(is_example))
-    new_posts = worded.rows.where(is_new)
-    if worded.metrics["examples"]:
-        examples = worded.rows.where(is_example)
-        labels = StringIndexer(inputCol="actual_flair", outputCol="label").fit(examples)
-        stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(smoothing=0.5)]
-        scored = Pipeline(stages=stages).fit(labels.transform(examples)).transform(new_posts)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_flair", labels=labels.labels)
-        new_posts = naming.transform(scored)
-    else:
-        new_posts = new_posts.withColumn("predicted_flair", F.lit(None).cast("string"))
-    return new_posts.select("subreddit", "id", "actual_flair", "predicted_flair")
+    described = {
+        "actual_flair": F.col("link_flair_text"),
+        "is_new": F.col("created_utc") >= int(since.timestamp()),
+        "words": words,
+    }
+    worded = materialize(posts.withColumns(described).select("subreddit", "id", *described))
+    examples, new_posts = worded.where("NOT is_new AND actual_flair IS NOT NULL"), worded.where("is_new")
+    frequent = examples.groupBy("actual_flair").count().orderBy(F.desc("count"), "actual_flair").limit(most_labels)
+    labels = [row.actual_flair for row in frequent.collect()]
+    suggestion = F.lit(None).cast("string")
+    if labels:
+        numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("actual_flair")) - 1)
+        counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_words)
+        model = Pipeline(stages=[counting, NaiveBayes(smoothing=0.5)]).fit(numbered.where("label >= 0"))
+        new_posts, suggestion = model.transform(new_posts), F.lit(labels)[F.col("prediction").cast("int")]
+    return new_posts.select("subreddit", "id", "actual_flair", suggestion.alias("predicted_flair"))

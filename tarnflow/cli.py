@@ -9,11 +9,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from tarnflow.jobs import forum, ingest, joins, meters, topics
+from tarnflow.jobs import enrichment, forum, ingest, joined_tables, joins, meters, topics
 from tarnflow.lake import Lake
 from tarnflow.operators.keyed import column_list
 from tarnflow.plans.catalogue import all_runs
@@ -78,27 +79,30 @@ class Commands:
         """Copy a topic with one field scaled."""
         return topics.transform_topic(self._lake, self._channel(source), self._channel(target), column, factor, trigger)
 
-    def enrich(self, events: str, updates: str, target: str, trigger: Trigger = 30) -> Job:
+    def enrich(self, events: str, updates: str, target: str, grace_seconds: float = 0, trigger: Trigger = 30) -> Job:
         """Publish each event with its user's value as of that moment."""
-        return joins.enrich_topic(self._lake, self._inputs(events, updates), self._channel(target), trigger=trigger)
+        inputs, grace = self._inputs(events, updates), timedelta(seconds=grace_seconds) if grace_seconds else None
+        return enrichment.enrich_topic(self._lake, inputs, self._channel(target), grace, trigger=trigger)
 
     def upsert_enriched(self, topic: str, table: str, database: str, trigger: Trigger = 30) -> Job:
         """Keep one current row per user."""
-        return joins.upsert_enriched(self._lake, self._channel(topic), table, database, trigger=trigger)
+        return enrichment.upsert_enriched(self._lake, self._channel(topic), table, database, trigger=trigger)
 
     def ordered_join(self, events: str, updates: str, table: str, database: str, trigger: Trigger = 30) -> Job:
         """Keep each user's last event with the last update before it."""
-        return joins.ordered_join_to_table(self._lake, self._inputs(events, updates), table, database, trigger=trigger)
+        inputs = self._inputs(events, updates)
+        return joined_tables.ordered_join_to_table(self._lake, inputs, table, database, trigger=trigger)
 
     def lookup_join(
         self, events: str, updates: str, lookup: str, table: str, database: str, trigger: Trigger = 30
     ) -> Job:
         """Maintain a table of user values and look events up in it."""
-        return joins.lookup_join_to_table(self._lake, self._inputs(events, updates), lookup, table, database, trigger)
+        inputs = self._inputs(events, updates)
+        return joined_tables.lookup_join_to_table(self._lake, inputs, lookup, table, database, trigger)
 
     def full_join(self, events: str, updates: str, table: str, trigger: Trigger = 30) -> Job:
         """Keep one row per user seen in either topic."""
-        return joins.full_join_to_table(self._lake, self._inputs(events, updates), table, trigger=trigger)
+        return joined_tables.full_join_to_table(self._lake, self._inputs(events, updates), table, trigger=trigger)
 
     def publish_readings(self, files: str, topic: str) -> None:
         """Validate meter files and publish their good lines."""

@@ -53,3 +53,8 @@ def utc_day(epoch_seconds: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")
+
+
+def end_of_time() -> Column:
+    """The last second of the year 9999, which is later than any message."""
+    return F.timestamp_seconds(F.lit(_CALENDAR_SECONDS[1]))

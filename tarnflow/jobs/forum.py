@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.jobs.joins import enrich_from_table
+from tarnflow.jobs.enrichment import enrich_from_table
 from tarnflow.lake import Lake
 from tarnflow.operators.codec import MESSAGE_ID, MESSAGE_ORDER, Route, route_json_topics
 from tarnflow.operators.joins import with_lateness

@@ -15,7 +15,7 @@ from tarnflow.operators.formats import value_format
 from tarnflow.operators.keyed import OPERATIONS, TableSpec, latest_by_key
 from tarnflow.sources.channels import Channel
 from tarnflow.sources.topics import Topic
-from tarnflow.storage import cached
+from tarnflow.storage import Location, cached, unique_name
 from tarnflow.streaming.running import Job
 from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches, write_keyed_stream, write_parquet_stream
 from tarnflow.tables.catalog import sync_table
@@ -111,8 +111,9 @@ def apply_write_queue(lake: Lake, queue: DataFrame, table: KeyedTable, trigger:
     return job.launch(write_batches(queue, apply, job.checkpoint, trigger), table)
 
 
-def publish_table(lake: Lake, rows: DataFrame, database: str, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``rows`` as they are, replacing the table's earlier content, and serve them by name."""
-    folder = lake.output(f"{database}.{table}")
-    write_parquet(by_partition(rows, partition_by), folder, partition_by, "overwrite", partitionOverwriteMode="static")
+def publish_table(lake: Lake, rows: DataFrame, database: str, table: str, partition_by: Sequence[str] = ()) -> Location:
+    """Store ``rows`` as they are in a new folder, then point the name at it. An earlier folder stays."""
+    folder = lake.output(f"{database}.{table}") / unique_name()
+    write_parquet(by_partition(rows, partition_by), folder, partition_by)
     sync_table(folder, database, table, rows.schema, partition_by)
+    return folder

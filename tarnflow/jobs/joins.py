@@ -1,39 +1,23 @@
-"""Streaming jobs that bring a topic of events together with a topic of updates to the same keys."""
+"""Watermarked joins of a topic of events with a topic of updates to the same keys."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.jobs.ingest import ingest_channel
+from tarnflow.functions.dates import end_of_time
 from tarnflow.lake import Lake
-from tarnflow.operators.codec import MESSAGE_ORDER, encode_topic
-from tarnflow.operators.joins import (
-    ONE_HOUR,
-    RangeJoin,
-    join_stream_latest,
-    join_stream_static,
-    project_join,
-    with_lateness,
-)
-from tarnflow.operators.keyed import TableSpec, column_list, latest_by_key
+from tarnflow.operators.joins import ONE_HOUR, RangeJoin, project_join, with_lateness
 from tarnflow.operators.skew import HotKeys
 from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
-from tarnflow.storage import Location, cached
 from tarnflow.streaming.running import Job
-from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches, write_parquet_stream
-from tarnflow.streaming.state import Interleaved, UpdateHistory
-from tarnflow.tables.folders import BatchFolder, ParquetFolder
-from tarnflow.tables.keyed import KeyedTable
-
-# Midnight of 1 January 9999 in epoch seconds, which is later than any message.
-_END_OF_TIME = 253_370_764_800
+from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches
+from tarnflow.tables.folders import BatchFolder
 
 
 @dataclass(frozen=True)
@@ -60,11 +44,6 @@ class JoinInputs:
     def project(self, joined: DataFrame) -> DataFrame:
         return project_join(joined, self.event_name, self.update_name)
 
-    def result_spec(self, *sides: str) -> TableSpec:
-        """A table with one joined row per key, ordered by the message order of ``sides`` in turn."""
-        order = [f"{side}_{name}" for side in sides for name in MESSAGE_ORDER]
-        return TableSpec(f"{self.event_name}_{self.key}", order)
-
 
 def join_topics(
     lake: Lake, inputs: JoinInputs, join: RangeJoin, name: str, lateness: timedelta = ONE_HOUR, trigger: Trigger = 30
@@ -76,9 +55,10 @@ def join_topics(
     """
     join.require_streamable()
     job = Job(lake, name, trigger)
-    join, notices = _with_hot_keys(join, inputs, job), _closing_notices(job)
-    sides = [job.follow(channel).drop("kafka_key") for channel in inputs.channels]
-    matched = join.match_cells(*(_closable(side, join, lateness, notices) for side in sides))
+    if job.was_closed() and trigger is not Drain.FINAL:
+        raise ValueError(f"the join {name} was closed by a final run and would drop every new message")
+    join = _with_hot_keys(join, inputs, job)
+    matched = join.match_cells(*(_watermarked(job, channel, join, lateness) for channel in inputs.channels))
     output = BatchFolder(lake.output(name), inputs.project(matched).schema)
 
     def append(batch: MicroBatch) -> None:
@@ -97,166 +77,10 @@ def _with_hot_keys(join: RangeJoin, inputs: JoinInputs, job: Job) -> RangeJoin:
     return replace(join, hot_left=left, hot_right=right)
 
 
-def _closing_notices(job: Job) -> Location:
-    """The folder that gets one line of text when the job's topics are declared complete."""
-    notice = (job.state / "closed").make_folder() / "notice"
-    if job.trigger is not Drain.FINAL and notice.exists():
-        raise ValueError(f"the join {job.name} was closed by a final run and would drop every new message")
-    if job.trigger is Drain.FINAL and not notice.exists():
-        notice.write_text("closed")
-    return notice.parent
-
-
-def _closable(stream: DataFrame, join: RangeJoin, lateness: timedelta, notices: Location) -> DataFrame:
-    """Watermark a stream such that a closing notice moves the watermark to the end of time."""
-    end = F.timestamp_seconds(F.lit(_END_OF_TIME))
+def _watermarked(job: Job, channel: Channel, join: RangeJoin, lateness: timedelta) -> DataFrame:
+    """The channel's stream, with a watermark that a final run moves to the end of time."""
+    records = job.follow(channel).drop("kafka_key")
     # The closing row needs keys, or the join's null filter would take it out before the watermark.
-    keys = [F.lit(0).cast(stream.schema[key].dataType).alias(key) for key in join.keys]
-    closing = notices.spark.readStream.text(notices.path).select(end.alias(join.time), *keys)
-    return with_lateness(union_all([stream, closing]), join.time, lateness).where(F.col(join.time) < end)
-
-
-def enrich_topic(
-    lake: Lake, inputs: JoinInputs, target: Channel, retention: timedelta = timedelta(days=2), trigger: Trigger = 30
-) -> Job:
-    """Publish each event once, under its key and timestamp, with the update in force when it was sent.
-
-    A field of the target comes from the event if that has it, else from the update. Updates publish
-    nothing and never revise output. An event that is more than ``retention`` late is still
-    published, but may find its update already forgotten.
-    """
-    job = Job(lake, target.topic.name, trigger)
-    merged = Interleaved(*inputs.subscribe(job))
-    history = UpdateHistory(job.state, [inputs.key], MESSAGE_ORDER, retention)
-
-    def publish(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            events, arrived = merged.split(rows)
-            updates = history.added_to(arrived, batch.number)
-            added = [f"right.{name}" for name in updates.columns if name not in events.columns]
-            records = join_stream_latest(events, updates, [inputs.key], MESSAGE_ORDER).select("left.*", *added)
-            messages = encode_topic(records, target.format, key=inputs.key, time="kafka_timestamp")
-            target.topic.publish(messages, MESSAGE_ORDER, batch.write_id)
-            history.keep(updates, events, batch.number)
-
-    return job.launch(write_batches(merged.stream, publish, job.checkpoint, trigger), target)
-
-
-def upsert_enriched(
-    lake: Lake, source: Channel, table: str, database: str, key: str = "user_id", trigger: Trigger = 30
-) -> Job:
-    """Keep each key's last message, whole, in a registered and unpartitioned table."""
-    return ingest_channel(lake, source, lake.table(table, TableSpec(key, MESSAGE_ORDER), database), trigger)
-
-
-def ordered_join_to_table(
-    lake: Lake, inputs: JoinInputs, table: str, database: str, lateness: timedelta = ONE_HOUR, trigger: Trigger = 30
-) -> Job:
-    """Keep each key's last event together with the last update at or before it.
-
-    That is the row which upserting all pairs of the ordered join would leave, found without forming
-    the pairs. Both inputs may be ``lateness`` behind: a late update corrects the stored row, and a
-    late event meets the update of its own time.
-    """
-    job, keys = Job(lake, table, trigger), [inputs.key]
-    event_stream, update_stream = inputs.subscribe(job)
-    merged = Interleaved(event_stream, update_stream)
-    history = UpdateHistory(job.state, keys, MESSAGE_ORDER, lateness)
-    result = lake.table(table, inputs.result_spec(inputs.event_name, inputs.update_name), database)
-    schema = inputs.project(join_stream_static(event_stream, update_stream, keys)).schema
-    stored_event = schema.names[len(update_stream.columns) :]
-
-    def upsert(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            events, arrived = merged.split(rows)
-            updates = history.added_to(arrived, batch.number)
-            stored = result.read().select(*stored_event).toDF(*events.columns)
-            affected = stored.join(arrived.select(*keys).distinct(), keys, "left_semi")
-            last_events = latest_by_key(events.unionByName(affected), keys, MESSAGE_ORDER)
-            joined = inputs.project(join_stream_latest(last_events, updates, keys, MESSAGE_ORDER))
-            result.write(joined, "upsert", batch.write_id, keep_newest=True)
-            history.keep(updates, events, batch.number)
-
-    result.create(schema)
-    return job.launch(write_batches(merged.stream, upsert, job.checkpoint, trigger), result)
-
-
-def lookup_join_to_table(
-    lake: Lake, inputs: JoinInputs, lookup: str, table: str, database: str, trigger: Trigger = 30
-) -> Job:
-    """Run two queries: one keeps each key's last update in ``lookup``, the other looks events up there.
-
-    Each micro-batch of events sees the lookup table as it is then: empty before its first write, and
-    possibly newer than the event. The job ends when either query stops. A draining run lets the
-    lookup table catch up first.
-    """
-    updater = upsert_enriched(lake, inputs.updates, lookup, database, inputs.key, trigger)
-    if isinstance(trigger, Drain):
-        updater.wait()
-    values: KeyedTable = updater.output
-    job, keys = Job(lake, table, trigger), [inputs.key]
-    events = job.subscribe(inputs.events).drop("kafka_key")
-    result = lake.table(table, inputs.result_spec(inputs.event_name), database)
-
-    def looked_up(rows: DataFrame) -> DataFrame:
-        return inputs.project(join_stream_static(rows, values.read().drop("kafka_key"), keys))
-
-    def upsert(batch: MicroBatch) -> None:
-        # Only a key's last event can end up stored, so the others are not looked up.
-        with values.lock:
-            joined = looked_up(latest_by_key(batch.rows, keys, MESSAGE_ORDER))
-            result.write(joined, "upsert", batch.write_id, keep_newest=True)
-
-    with values.lock:
-        result.create(looked_up(events).schema)
-    return job.launch(write_batches(events, upsert, job.checkpoint, trigger), result).include(updater)
-
-
-def full_join_to_table(
-    lake: Lake, inputs: JoinInputs, table: str, order_by: str = "event_timestamp", trigger: Trigger = 30
-) -> Job:
-    """Keep one row per key seen in either topic, with each topic's greatest record by ``order_by``.
-
-    That is the row which upserting an unbounded full outer join would leave. As each side's choice
-    is independent of the other's, the table is all the state there is. Columns that both topics
-    have end in 1 for updates and in 2 for events.
-    """
-    job = Job(lake, table, trigger)
-    events, updates = inputs.subscribe(job)
-    shared = set(events.columns) & set(updates.columns) - {inputs.key}
-    sides = [
-        side.select(*column_list([inputs.key, order_by, *MESSAGE_ORDER, *side.columns])).withColumnsRenamed(
-            {name: f"{name}{number}" for name in shared}
-        )
-        for number, side in ((1, updates), (2, events))
-    ]
-
-    def best_of_each(rows: DataFrame) -> DataFrame:
-        best = [F.max(F.struct(*side.columns[1:])).alias(f"side{n}") for n, side in enumerate(sides)]
-        return rows.groupBy(inputs.key).agg(*best).select(inputs.key, "side0.*", "side1.*")
-
-    def upsert(batch: MicroBatch) -> None:
-        result.merge(best_of_each(batch.rows), best_of_each, batch.write_id)
-
-    stream = union_all(sides)
-    result = lake.table(table, TableSpec(inputs.key, [f"{order_by}1", f"{order_by}2"])).create(stream.schema)
-    return job.launch(write_batches(stream, upsert, job.checkpoint, trigger), result)
-
-
-def enrich_from_table(
-    lake: Lake,
-    source: Channel,
-    table: DataFrame,
-    keys: Sequence[str],
-    shape: Callable[[DataFrame], DataFrame],
-    name: str,
-    trigger: Trigger = 30,
-) -> Job:
-    """Append one row per event, looked up in a table that stays as it is while the job runs.
-
-    ``shape`` chooses the output's columns from the event, ``left``, and its match, ``right``.
-    """
-    job = Job(lake, name, trigger)
-    joined = shape(join_stream_static(job.follow(source), table, keys, source.hot_keys(keys)))
-    folder = ParquetFolder(lake.output(name), joined.schema)
-    return job.launch(write_parquet_stream(joined, folder.location, job.checkpoint, trigger), folder)
+    keys = [F.lit(0).cast(records.schema[key].dataType).alias(key) for key in join.keys]
+    closing = job.closings().select(end_of_time().alias(join.time), *keys)
+    return with_lateness(union_all([records, closing]), join.time, lateness).where(F.col(join.time) < end_of_time())

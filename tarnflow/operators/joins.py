@@ -45,16 +45,15 @@ def with_lateness(df: DataFrame, time: str, delay: timedelta) -> DataFrame:
 
 
 def project_join(joined: DataFrame, left: str, right: str) -> DataFrame:
-    """Flatten both sides, giving the prefixes ``left`` and ``right`` to the names they share."""
+    """Flatten the right side and then the left, giving the prefixes ``left`` and ``right`` to the names they share."""
     names = {side: joined.schema[side].dataType.names for side in ("left", "right")}
     shared = set(names["left"]) & set(names["right"])
-    return joined.selectExpr(
-        *(
-            f"`{side}`.`{name}` AS `{f'{prefix}_{name}' if name in shared else name}`"
-            for side, prefix in (("right", right), ("left", left))
-            for name in names[side]
-        )
-    )
+    columns = [
+        F.col(side)[name].alias(f"{prefix}_{name}" if name in shared else name)
+        for side, prefix in (("right", right), ("left", left))
+        for name in names[side]
+    ]
+    return joined.select(columns)
 
 
 def coalesce_key(key: str) -> Column:
@@ -154,7 +153,7 @@ class RangeJoin:
     def _in_cells(self, rows: DataFrame, side: str) -> DataFrame:
         placed, cell = rows, list(self.keys)
         copies, is_first = F.lit(1), F.lit(True)
-        hot = {"left": self.hot_left, "right": self.hot_right}
+        hot = {"left": self.hot_left.beside(self.hot_right), "right": self.hot_right.beside(self.hot_left)}
         other = "right" if side == "left" else "left"
         if hot[side]:
             cell.append(f"_{side}_piece")

@@ -40,6 +40,11 @@ class TableSpec:
     def identity(self) -> tuple[str, ...]:
         return column_list([*self.partition_by, *self.keys])
 
+    @property
+    def clustering(self) -> tuple[str, ...]:
+        """The sort order of a bulk insert. It goes on past the key, so that a hot key can span tasks."""
+        return column_list([*self.identity, *self.order_by, *self.tie_break])
+
     @property
     def has_key(self) -> Column:
         """False for a row whose key fields are all null, which no table can hold."""
@@ -116,7 +121,7 @@ def insert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
 
 def bulk_insert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of ``insert``, with the batch clustered by partition and key."""
-    return insert(stored, clustered(batch, spec.identity), spec)
+    return insert(stored, clustered(batch, spec.clustering), spec)
 
 
 def insert_overwrite(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnflow.operators.keyed import join_on
-from tarnflow.operators.skew import is_too_small_to_cut, piece_count, sample_for_planning
+from tarnflow.operators.skew import is_too_small_to_cut, piece_count, sample_for_planning, tolerated_pieces
 
 _POINTS_PER_SLICE = 16
 _AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
@@ -99,8 +99,8 @@ class KeyOrder:
         ranked = sorted(tuple(draw.point) for draw in draws)
         slices = piece_count(spark, sum(draw.rows for draw in draws))
         cuts = [ranked[len(ranked) * number // slices] for number in range(1, slices)]
-        cuts_per_key = Counter(cut[0] for cut in cuts)
-        return cls(keys, order, [cut for cut in cuts if cuts_per_key[cut[0]] > 1])
+        cuts_per_key, tolerated = Counter(cut[0] for cut in cuts), tolerated_pieces(spark, slices)
+        return cls(keys, order, [cut for cut in cuts if cuts_per_key[cut[0]] > tolerated])
 
     def with_running(self, df: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running value."""

@@ -40,6 +40,11 @@ def piece_count(spark: SparkSession, sampled_rows: int) -> int:
     return min(by_size, _PIECES_PER_TASK * shuffle_partitions(spark), _MOST_PIECES)
 
 
+def tolerated_pieces(spark: SparkSession, overall: int) -> float:
+    """How many of the ``overall`` pieces a key may span before it counts as hot: half a task's worth."""
+    return max(1, overall / shuffle_partitions(spark) / 2)
+
+
 def _piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
 
@@ -66,12 +71,18 @@ class HotKeys:
         heaviest = dict(counts.limit(_MOST_HOT_KEYS + 1).collect())
         total = heaviest.pop(None, 0)
         overall = piece_count(df.sparkSession, total)
+        tolerated = tolerated_pieces(df.sparkSession, overall)
         shares = ((key, math.ceil(overall * rows / total)) for key, rows in heaviest.items())
-        return cls([(key, pieces) for key, pieces in shares if pieces > 1])
+        return cls([(key, pieces) for key, pieces in shares if pieces > tolerated])
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def beside(self, other: HotKeys) -> HotKeys:
+        """Fewer pieces for the keys that are hot in the ``other`` input too, as the two cuts multiply."""
+        theirs = dict(other.pieces)
+        return HotKeys([(key, math.ceil(own / math.sqrt(min(own, theirs.get(key, 1))))) for key, own in self.pieces])
+
     def count_for(self, keys: Sequence[str]) -> Column:
         """The number of pieces of a row's key: 1 unless it is hot."""
         counts = dict(self.pieces)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import finite
-from tarnflow.jobs import ingest, joins
+from tarnflow.jobs import enrichment, ingest, joins
 from tarnflow.jobs.sessions import track_sessions
 from tarnflow.operators.codec import MESSAGE_ORDER, decode_topic
 from tarnflow.operators.intervals import validity_intervals
@@ -15,6 +17,7 @@ from tarnflow.sources.channels import Channel
 from tarnflow.streaming.sinks import Drain
 
 USER = ["user_id"]
+LATEST_ARRIVAL = timedelta(days=2)
 
 
 def user_topics(data: Dataset) -> joins.JoinInputs:
@@ -85,9 +88,10 @@ def enrich_then_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched(data: Dataset) -> Channel:
     target = data.new_channel("joined-tables")
-    joins.enrich_topic(data.lake, user_topics(data), target, trigger=Drain.ONCE).wait()
+    enrichment.enrich_topic(data.lake, user_topics(data), target, grace=LATEST_ARRIVAL, trigger=Drain.FINAL).wait()
     return target
 
 
 def _current_rows(data: Dataset, source: Channel) -> DataFrame:
-    return joins.upsert_enriched(data.lake, source, "enriched_users", data.database, trigger=Drain.ONCE).wait().read()
+    job = enrichment.upsert_enriched(data.lake, source, "enriched_users", data.database, trigger=Drain.ONCE)
+    return job.wait().read()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.analytics import audits
-from tarnflow.jobs import joins
-from tarnflow.operators.codec import MESSAGE_ID, MESSAGE_ORDER, decode_topic, payload_only
+from tarnflow.jobs import enrichment, joined_tables, joins
+from tarnflow.operators.codec import MESSAGE_ID, MESSAGE_ORDER
 from tarnflow.operators.joins import ONE_HOUR, RangeJoin, coalesce_key, join_stream_latest, join_streams_full
 from tarnflow.operators.keyed import TableSpec
 from tarnflow.plans.dataset import Dataset
@@ -63,17 +63,16 @@ def join_streams_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     for step in replay:
         trigger = Drain.FINAL if step == replay.steps else Drain.ONCE
         job = joins.join_topics(data.lake, live, RangeJoin.ordered(USER, _SENT), "pairs", trigger=trigger).wait()
-    joined_events = job.read().selectExpr(*(f"table2_{name} AS {name}" for name in (*USER, *MESSAGE_ID)))
-    return audits.lateness_losses(recorded.events.read(), recorded.updates.read(), joined_events, USER)
+    event = [f"table2_{name} AS {name}" for name in (*USER, *MESSAGE_ID)]
+    joined = job.read().selectExpr(*event, "table1_user_id IS NOT NULL AS is_paired")
+    return audits.lateness_losses(recorded.events.read(), recorded.updates.read(), joined, USER)
 
 
 def join_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both whole topics paired by user, many to many, keeping records without a partner."""
     topics = user_topics(Dataset(spark, data_dir))
-    updates, events = (
-        payload_only(decode_topic(side.topic.read(), side.format).dropna(subset="payload"))
-        for side in (topics.updates, topics.events)
-    )
+    # With their positions, resent copies of one record can be spread over tasks too.
+    events, updates = (side.read().drop("kafka_key", _SENT) for side in topics.channels)
     return join_streams_full(updates, events, USER).select(
         F.col("left.event_timestamp").alias("event_timestamp1"),
         F.col("right.event_timestamp").alias("event_timestamp2"),
@@ -93,7 +92,7 @@ def join_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
     def shape(joined: DataFrame) -> DataFrame:
         return topics.project(joined).selectExpr(*(f"table2_{name} AS {name}" for name in MESSAGE_ID), *_PAIR)
 
-    job = joins.enrich_from_table(data.lake, topics.events, values.read(), USER, shape, "events", Drain.ONCE)
+    job = enrichment.enrich_from_table(data.lake, topics.events, values.read(), USER, shape, "events", Drain.ONCE)
     return job.wait().read()
 
 
@@ -118,14 +117,15 @@ def compare_lookup_with_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_join_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: the last event, with the last update at or before it."""
     data = Dataset(spark, data_dir)
-    job = joins.ordered_join_to_table(data.lake, user_topics(data), "last_pairs", data.database, trigger=Drain.ONCE)
+    job = joined_tables.ordered_join_to_table(data.lake, user_topics(data), "pairs", data.database, trigger=Drain.ONCE)
     return job.wait().read().select(*_PAIR)
 
 
 def lookup_join_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: the last event, looked up in a table of updates that has caught up."""
     data = Dataset(spark, data_dir)
-    job = joins.lookup_join_to_table(data.lake, user_topics(data), "user_values", "results", data.database, Drain.ONCE)
+    topics = user_topics(data)
+    job = joined_tables.lookup_join_to_table(data.lake, topics, "user_values", "results", data.database, Drain.ONCE)
     return job.wait().read().select(*_PAIR)
 
 
@@ -137,7 +137,7 @@ def lookup_join_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     replay, live = _replayed(data, user_topics(data))
-    job = joins.lookup_join_to_table(data.lake, live, "user_values", "results", data.database, trigger=0)
+    job = joined_tables.lookup_join_to_table(data.lake, live, "user_values", "results", data.database, trigger=0)
     try:
         for _ in replay:
             job.catch_up()
@@ -149,7 +149,7 @@ def lookup_join_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_join_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user of either topic, with each topic's record of the greatest payload time."""
     data = Dataset(spark, data_dir)
-    job = joins.full_join_to_table(data.lake, user_topics(data), "users", trigger=Drain.ONCE)
+    job = joined_tables.full_join_to_table(data.lake, user_topics(data), "users", trigger=Drain.ONCE)
     return job.wait().read().select("event_timestamp1", "event_timestamp2", *USER, "feature1", "feature2")
 
 

@@ -11,6 +11,7 @@ from tarnflow.lake import Lake
 from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
 from tarnflow.sources.topics import Topic
+from tarnflow.storage import unique_name
 from tarnflow.streaming.sinks import Drain, Trigger, write_parquet_stream
 from tarnflow.tables.folders import ParquetFolder
 
@@ -34,6 +35,7 @@ class Job:
         self.state = lake.checkpoint(name) / "state"
         self.queries: list[StreamingQuery] = []
         self.output: Readable | None = None
+        self._notice = self.state / "closings" / unique_name()
         self._rejected: dict[str, DataFrame] = {}
 
     def messages(self, topic: Topic) -> DataFrame:
@@ -49,6 +51,16 @@ class Job:
         self._rejected[channel.topic.name] = channel.reject(self.messages(channel.topic))
         return self.follow(channel)
 
+    def closings(self) -> DataFrame:
+        """A stream that has one row in the micro-batch of each ``Drain.FINAL`` run, and none otherwise."""
+        folder = self._notice.parent.make_folder()
+        if self.trigger is Drain.FINAL and not self._notice.exists():
+            self._notice.write_text("closed")
+        return self.lake.spark.readStream.text(folder.path)
+
+    def was_closed(self) -> bool:
+        return self._notice.parent.last_match("[^_.]*") is not None
+
     def launch(self, query: StreamingQuery, output: Readable | None) -> Job:
         """Adopt the started main query and start its companions."""
         self.queries.append(query)

@@ -15,15 +15,15 @@ COMPRESSION = "zstd"
 
 _SMALLEST_TASK_BYTES = 2 * 2**20
 _LARGEST_TASK_BYTES = 256 * 2**20
+_TASKS_IN_BETWEEN = 8
 
 
 def task_sizes(df: DataFrame) -> dict[str, str]:
-    """Settings under which ``by_partition`` spreads a small write over all cores and a large one over large files."""
+    """Settings under which ``by_partition`` gives a small write several tasks and a large one large files."""
     # Merging small tasks saves no files when each holds other partitions; it only queues them up.
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     if not df.isStreaming:
-        per_core = estimated_bytes(df) // df.sparkSession.sparkContext.defaultParallelism
-        advised = min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+        advised = min(max(estimated_bytes(df) // _TASKS_IN_BETWEEN, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(advised)
     return settings
 

@@ -91,7 +91,7 @@ class KeyedTable:
         only_adds = operation in ("insert", "bulk_insert") or stores_rows and self.files.is_empty()
         if only_adds and self._is_first_attempt(write_id):
             rows = precombine(batch, self.spec) if operation == "upsert" else batch
-            self._append(rows, write_id, cluster_by=self.spec.keys if operation == "bulk_insert" else ())
+            self._append(rows, write_id, cluster_by=self.spec.clustering if operation == "bulk_insert" else ())
         elif operation in _PARTITION_WIDE and self.spec.partition_by:
             self._replace_partitions(batch, write_id, refill=stores_rows)
         else:
@@ -163,13 +163,11 @@ class KeyedTable:
     def _replace_partitions(self, batch: DataFrame, write_id: str, refill: bool) -> None:
         """Nothing stored survives in the batch's partitions, so a retry needs no stage."""
         with self.lock:
-            vacated = set()
             if not refill or self.files.buckets:
-                vacated = self.files.partitions(self.files.scan(batch, self.spec.partition_by))
+                present = self.files.partitions(self.files.scan(batch, self.spec.partition_by))
+                self.files.drop_partitions(present - self.files.partitions(batch) if refill else present)
             if refill:
-                vacated = vacated and vacated - self.files.partitions(batch)
                 self.files.overwrite(batch, keep_other_partitions=True)
-            self.files.drop_partitions(vacated)
             self._end(write_id)
 
     def _rewrite(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarnflow.functions.keys import from_folder_text, to_folder_text
-from tarnflow.operators.keyed import clustered
+from tarnflow.operators.keyed import clustered, column_list
 from tarnflow.storage import Location, unique_name
 from tarnflow.tables.catalog import read_table, sql_name, sql_text, sync_table
 from tarnflow.tables.folders import by_partition, write_parquet
@@ -118,15 +118,17 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Add files. With ``cluster_by``, each holds one sorted range of those columns."""
-        placed = self._to_folders(rows.select(*self.stored_schema.names))
-        order = list(dict.fromkeys([*self.levels, *cluster_by]))
-        arranged = clustered(placed, order) if cluster_by else by_partition(placed, self.levels)
-        write_parquet(arranged, self.data, self.levels, "append")
+        self._write(rows, "append", cluster_by)
 
     def overwrite(self, rows: DataFrame, keep_other_partitions: bool) -> None:
-        mode = "dynamic" if keep_other_partitions else "static"
-        arranged = by_partition(self._to_folders(rows.select(*self.stored_schema.names)), self.levels)
-        write_parquet(arranged, self.data, self.levels, "overwrite", partitionOverwriteMode=mode)
+        """Replace the partitions that ``rows`` fall in, or the whole table."""
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic" if keep_other_partitions else "static")
+
+    def _write(self, rows: DataFrame, mode: str, cluster_by: Sequence[str] = (), **options: str) -> None:
+        placed, order = self._to_folders(rows), column_list([*self.levels, *cluster_by])
+        arranged = clustered(placed, order) if cluster_by else by_partition(placed, self.levels)
+        stored = arranged.select(*self._with_bucket(self.stored_schema).names)
+        write_parquet(stored, self.data, self.levels, mode, **options)
 
     def drop_partitions(self, labels: Collection[str]) -> None:
         """Overwrite partitions with no rows, which makes Spark take their folders out of the table."""

@@ -3,7 +3,6 @@ from __future__ import annotations
 import pytest
 
 from tarnflow.jobs.ingest import publish_table
-from tarnflow.lake import Lake
 from tarnflow.tables.catalog import create_database, list_catalog, partition_sizes, read_table, sql_text
 from tests.comparing import assert_rows
 from tests.helpers import frame
@@ -27,10 +26,10 @@ def test_a_published_table_is_listed_and_served_with_its_partitions(spark, lake,
 
 
 def test_registering_a_name_again_moves_the_entry_and_leaves_the_old_files(spark, lake, database):
-    publish_table(lake, spark.range(2), database, "rows")
-    publish_table(Lake(lake.root / "other"), spark.range(3), database, "rows")
+    earlier = publish_table(lake, spark.range(2), database, "rows")
+    publish_table(lake, spark.range(3), database, "rows")
     assert read_table(spark, f"{database}.rows").count() == 3
-    assert spark.read.parquet(lake.output(f"{database}.rows").path).count() == 2
+    assert spark.read.parquet(earlier.path).count() == 2
 
 
 def test_a_managed_table_is_never_replaced(spark, lake, database):

@@ -54,6 +54,13 @@ def test_few_distinct_points_give_few_states(spark):
     assert_rows(models.cluster_states(rows, ["kw", "flat"]), [(1, 1.0, 0.1, 3, 0.0, 4), (2, 4.0, 0.1, 1, 0.0, 4)])
 
 
+def test_no_state_is_left_unused_while_distinct_points_remain(spark):
+    rows = frame(spark, zip([1e6, *(number / 1e6 for number in range(6)), 1.0, 1e3]), "kw double")
+    states = models.cluster_states(rows, ["kw"]).collect()
+    assert sorted(state.state_no for state in states) == [1, 2, 3, 4, 5, 6]
+    assert sum(state.readings for state in states) == 9
+
+
 def test_flair_suggestions_beat_the_most_frequent_label(spark, data_root):
     labelled = predict_post_flair(spark, str(data_root / "sf0.1")).dropna(subset="actual_flair").toPandas()
     accuracy = (labelled.actual_flair == labelled.predicted_flair).mean()

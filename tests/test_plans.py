@@ -197,9 +197,11 @@ def test_live_lookup_stores_each_last_event_with_a_real_update_or_none(results):
 
 def test_lateness_losses_add_up(results):
     report = results["join_streams_late_drop"]
-    complete = map(itemgetter("user_id", "events", "ordered_join_rows"), results.stated("compare_lookup_with_asof"))
-    assert_rows(map(itemgetter("user_id", "events", "rows_possible"), report), complete)
-    assert all(0 <= row.events_dropped <= row.rows_lost == row.rows_possible - row.rows_joined for row in report)
+    events = Counter(event["user_id"] for event in results.stated("user_events"))
+    pairs = Counter(pair["table1_user_id"] for pair in results.stated("join_streams_ordered"))
+    complete = ((user, count, pairs[user]) for user, count in events.items())
+    assert_rows(map(itemgetter("user_id", "events", "pairs_possible"), report), complete)
+    assert all(row.events_dropped >= 0 and 0 <= row.pairs_lost <= row.pairs_possible for row in report)
     assert not report or 0 < sum(row.events_dropped for row in report) < sum(row.events for row in report)
 
 

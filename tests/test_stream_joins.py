@@ -7,15 +7,18 @@ from datetime import timedelta
 
 import pytest
 
-from tarnflow.jobs import joins
+from tarnflow.jobs import enrichment, joined_tables, joins
+from tarnflow.operators.codec import MESSAGE_ORDER
 from tarnflow.operators.formats import value_format
-from tarnflow.operators.joins import ONE_HOUR, RangeJoin, join_streams_full, join_streams_ordered
+from tarnflow.operators.joins import ONE_HOUR, RangeJoin, join_stream_latest, join_streams_full, join_streams_ordered
+from tarnflow.plans.users.joins import join_streams_late_drop
 from tarnflow.sources.channels import Channel
 from tarnflow.streaming.replay import Replay
 from tarnflow.streaming.sinks import Drain, write_parquet_stream
-from tests.avro_by_hand import record_schema
+from tests.avro_by_hand import framed, record_schema
+from tests.awkward_data import write_tables
 from tests.comparing import assert_rows
-from tests.helpers import UserTopics, forget_last_commits
+from tests.helpers import UserTopics, at, forget_last_commits
 
 KEY, SENT = ["user_id"], "kafka_timestamp"
 ORDERED = RangeJoin.ordered(KEY, SENT)
@@ -28,6 +31,12 @@ def topics(lake) -> UserTopics:
     return UserTopics(lake)
 
 
+@pytest.fixture
+def target(lake) -> Channel:
+    schema = record_schema(user_id="int", feature1=["null", "double"], feature2="double")
+    return Channel(lake.topic("enriched"), value_format(schema, "avro", 2))
+
+
 def features(job):
     return job.read().select("feature2", "feature1")
 
@@ -89,9 +98,28 @@ def test_a_full_join_of_streams_needs_a_time_bound(lake, topics):
         joins.join_topics(lake, topics.inputs, RangeJoin.full(KEY), "pairs")
 
 
-def test_enrichment_remembers_values_serves_late_events_and_never_revises(lake, topics):
-    schema = record_schema(user_id="int", feature1=["null", "double"], feature2="double")
-    target = Channel(lake.topic("enriched"), value_format(schema, "avro", 2))
+def test_with_enough_grace_enrichment_does_not_depend_on_batch_boundaries(lake, topics, target):
+    draw, published = random.Random(2), []
+
+    def rows(last_hour: int) -> list[tuple]:
+        return [(draw.randrange(3), last_hour - draw.randrange(15), draw.random()) for _ in range(20)]
+
+    def run(trigger) -> None:
+        enrichment.enrich_topic(lake, topics.inputs, target, timedelta(hours=10), timedelta(0), trigger).wait()
+        published.append(target.read().count())
+
+    for events, updates in [(rows(20), []), (rows(25), rows(20)), (rows(30), rows(25) + rows(30))]:
+        topics.send(events, updates)
+        run(Drain.ONCE)
+    forget_last_commits(lake.root.path)
+    run(Drain.FINAL)
+    assert published[0] == 0 < published[1] < published[2] < published[3] == 60
+    whole = join_stream_latest(*(channel.read() for channel in topics.inputs.channels), KEY, MESSAGE_ORDER)
+    expected = whole.orderBy("left").select("left.feature2", "right.feature1")
+    assert target.read().orderBy("kafka_offset").select("feature2", "feature1").collect() == expected.collect()
+
+
+def test_enrichment_remembers_values_serves_late_events_and_never_revises(lake, topics, target):
     steps = [
         ([(1, 10, 100.0), (2, 10, 200.0)], [(1, 1, 9.0), (1, 2, 10.0), (1, 9, 11.0), (3, 0, 30.0)]),
         ([(1, 8.5, 101.0)], [(2, 9, 20.0)]),
@@ -100,10 +128,10 @@ def test_enrichment_remembers_values_serves_late_events_and_never_revises(lake,
     ]
     for events, updates in steps:
         topics.send(events, updates)
-        job = joins.enrich_topic(lake, topics.inputs, target, retention=timedelta(hours=2), trigger=Drain.ONCE).wait()
+        job = enrichment.enrich_topic(lake, topics.inputs, target, retention=2 * ONE_HOUR, trigger=Drain.ONCE).wait()
     early, late = [(100.0, 11.0), (200.0, None), (101.0, 10.0)], [(102.0, 12.0), (201.0, 20.0), (300.0, 30.0)]
     assert_rows(features(job), early + late)
-    assert lake.spark.read.parquet(job.state.last_match("0*").path).count() == 3
+    assert lake.spark.read.parquet((job.state / "updates").last_match("0*").path).count() == 3
 
 
 def test_late_rows_of_both_topics_correct_the_ordered_table(lake, topics):
@@ -111,16 +139,16 @@ def test_late_rows_of_both_topics_correct_the_ordered_table(lake, topics):
         ([(1, 10, 100.0), (2, 10, 200.0)], [(1, 2, 10.0), (3, 1, 30.0), (3, 9.8, 31.0)]),
         ([(3, 9.5, 300.0), (2, 9.5, 199.0)], [(2, 9.9, 20.0), (1, 10.5, 11.0)]),
         ([(4, 50, 400.0)], []),
-        ([], [(1, 50, 12.0)]),
+        ([(1, 10.2, 101.0), (2, 11, 201.0)], [(1, 50, 12.0)]),
     ]
     for events, updates in steps:
         topics.send(events, updates)
-        job = joins.ordered_join_to_table(lake, topics.inputs, "pairs", None, trigger=Drain.ONCE).wait()
-    assert_rows(features(job), [(100.0, 10.0), (200.0, 20.0), (300.0, 30.0), (400.0, None)])
+        job = joined_tables.ordered_join_to_table(lake, topics.inputs, "pairs", trigger=Drain.ONCE).wait()
+    assert_rows(features(job), [(100.0, 10.0), (201.0, 20.0), (300.0, 30.0), (400.0, None)])
 
 
 def test_a_running_lookup_sees_each_commit_and_ends_with_either_query(lake, topics, database):
-    job = joins.lookup_join_to_table(lake, topics.inputs, "lookup", "results", database, trigger=0.1)
+    job = joined_tables.lookup_join_to_table(lake, topics.inputs, "lookup", "results", database, trigger=0.1)
     try:
         topics.send(events=[(1, 1, 100.0)])
         assert_rows(features(job.catch_up()), [(100.0, None)])
@@ -141,3 +169,21 @@ def test_a_replay_releases_every_message_in_offset_order(lake, topics):
     assert released[:2] == [[0, 1], [0, 1, 2, 3]]
     for copy, original in zip(replay.channels, topics.inputs.channels):
         assert_rows(copy.read(), original.read())
+
+
+def test_a_replayed_join_reports_exactly_what_its_watermark_dropped(spark, data_root, tmp_path):
+    schema = record_schema(event_timestamp="long", user_id="int", feature="double")
+
+    def messages(*rows: tuple[int, float]) -> list[dict]:
+        values = (framed(schema, 1, {"event_timestamp": 0, "user_id": user, "feature": 0.0}) for user, _ in rows)
+        return [
+            {"msg_offset": offset, "msg_partition": 0, "msg_timestamp": at(rows[offset][1]), "msg_value": value}
+            for offset, value in enumerate(values)
+        ]
+
+    # The last message of each topic is many hours behind the steps before its own.
+    updates, events = messages((1, 1), (1, 10), (1, 20), (2, 2)), messages((2, 3), (1, 11), (2, 21), (1, 4))
+    folder = write_tables(tmp_path, data_root / "sf0.001", {"table1_messages": updates, "table2_messages": events})
+    report = join_streams_late_drop(spark, str(folder))
+    assert report.columns == ["user_id", "events", "events_dropped", "pairs_possible", "pairs_joined", "pairs_lost"]
+    assert_rows(report, [(1, 2, 1, 3, 2, 1), (2, 2, 0, 2, 0, 2)])
