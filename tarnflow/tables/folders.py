@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,9 @@ def write_parquet(
     df: DataFrame, location: Location, partition_by: Sequence[str] = (), mode: str = "error", **options: str
 ) -> None:
     """Write zstd Parquet from the tasks as they are; see ``by_partition``."""
+    if mode == "append":
+        # Appends share one working folder per attempt number, and would commit what a killed one left there.
+        options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
     with tuned(df.sparkSession, task_sizes(df) if partition_by else {}):
         writer = df.write.mode(mode).options(compression=COMPRESSION, **options)
         writer.partitionBy(*partition_by).parquet(location.path)

@@ -139,6 +139,13 @@ def test_rows_survive_a_crash_between_clearing_and_refilling_their_partition(spa
     assert_rows(reopened.read(), expected_after(STORED, BATCH, "upsert", spec))
 
 
+def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(spark, lake):
+    table = lake.table("rows", SPEC).write(frame(spark, STORED, SCHEMA), "insert")
+    leftovers = table.files.data / "_temporary/0/task_0_0000_m_000000"
+    frame(spark, STORED, SCHEMA).write.partitionBy("area").parquet(leftovers.path)
+    assert_rows(table.write(frame(spark, BATCH, SCHEMA), "insert").read(), STORED + BATCH)
+
+
 def test_merged_sums_count_each_write_once(spark, lake):
     table = lake.table("sums", TableSpec("id", "total"))
     for write_id, rows in [("1", [("a", 1), ("b", 2)]), ("2", [("a", 10), ("c", 3)]), ("2", [("a", 10), ("c", 3)])]:
