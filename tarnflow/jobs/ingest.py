@@ -89,7 +89,7 @@ def apply_write_queue(lake: Lake, queue: DataFrame, table: KeyedTable, trigger:
 
     Rows that share ``batch_no`` and ``write_op`` are one write and must arrive together. Writes run
     in the order of those two columns. Keyless rows, and writes with an unsupported operation, go to
-    the job's rejects.
+    the lake's rejects under ``<table>_writes``.
     """
     job = Job(lake, f"{table.name}_writes", trigger)
     rejects = BatchFolder(lake.rejects(job.name))

@@ -105,7 +105,6 @@ def split_late_messages(
             messages, ["kafka_partition"], ["kafka_offset"], high_mark=max_before(F.col("kafka_timestamp"))
         )
         with cached(marked.where("kafka_offset IS NOT NULL").withColumns(verdict)) as labelled:
-            both.schema = labelled.schema
             BatchFolder(both.location / "on_time").append(labelled.where("NOT is_late"), batch.write_id)
             BatchFolder(both.location / "late").append(labelled.where("is_late"), batch.write_id)
         seen = marks.added_to(times, batch.number).groupBy("kafka_partition")

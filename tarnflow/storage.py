@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -86,22 +86,19 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}; is another writer active?")
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write_text(self, text: str = "") -> None:
+    def touch(self) -> None:
+        """Create an empty file, which must not exist yet."""
+        self._file_system.create(self._hadoop_path, False).close()
+
+    def write_text(self, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = self.parent / f"_draft-{unique_name()}" if text else self
-        stream = self._file_system.create(draft._hadoop_path, False)
-        try:
+        draft = self.parent / f"_draft-{unique_name()}"
+        with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if text:
-            draft.move_to(self)
+        draft.move_to(self)
 
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The rows below this folder, with partition columns typed and placed as declared."""

@@ -91,6 +91,8 @@ class Job:
 
     def rejects(self) -> DataFrame:
         """The rejected messages of all subscribed channels so far."""
+        if not self._rejected:
+            raise LookupError(f"the job {self.name} subscribes to no channel")
         folder = self.lake.rejects(self.name)
         return union_all(ParquetFolder(folder / topic, df.schema).read() for topic, df in self._rejected.items())
 

@@ -23,6 +23,7 @@ from tarnflow.operators.keyed import (
     TableSpec,
     delete,
     insert,
+    latest_by_key,
     precombine,
     require_operation,
     stored_versions,
@@ -73,6 +74,10 @@ class KeyedTable:
             raise LookupError(f"the table {self.name} has not been written yet")
         return self.files.read()
 
+    def read_latest(self) -> DataFrame:
+        """Each identity's greatest row, whatever older versions inserts have left beside it."""
+        return self._latest(self.read())
+
     def write(
         self, batch: DataFrame, operation: str = "upsert", write_id: str | None = None, keep_newest: bool = False
     ) -> KeyedTable:
@@ -119,7 +124,7 @@ class KeyedTable:
             folded = self._completed(fold(met.unionByName(incoming)), write_id)
             return insert(delete(stored, incoming, self.spec), folded, self.spec)
 
-        self._rewrite(batch, combine, write_id, self.files.levels, may_empty=False)
+        self._rewrite(batch, combine, write_id, self.files.levels)
         return self
 
     def overwrite(self, rows: DataFrame) -> KeyedTable:
@@ -135,6 +140,20 @@ class KeyedTable:
             self._commit(stamped, write_id, lambda staged: {"schema": content.schema.jsonValue()})
         return self
 
+    def compact(self) -> KeyedTable:
+        """Keep only each identity's greatest row, rewriting just the partitions that repeat one.
+
+        A table that is too large to rewrite with every micro-batch can take its batches as inserts,
+        be read through ``read_latest``, and be compacted now and then.
+        """
+        self._finish_stages()
+        repeated = self.read().groupBy(*self.spec.identity).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        self._rewrite(repeated, lambda stored, _: self._latest(stored), unique_name(), self.files.levels)
+        return self
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self.spec.identity, self.spec.order_by)
+
     def _declare(self, schema: StructType, replace: bool = False) -> None:
         missing = {*self.spec.identity, *self.spec.order_by} - set(schema.names)
         if missing:
@@ -171,7 +190,7 @@ class KeyedTable:
             self._end(write_id)
 
     def _rewrite(
-        self, batch: DataFrame, combine: Combine, write_id: str, levels: Sequence[str], may_empty: bool
+        self, batch: DataFrame, combine: Combine, write_id: str, levels: Sequence[str], may_empty: bool = False
     ) -> None:
         with cached(batch):
             # Rows that already carry this id are the remains of an interrupted append.
@@ -214,9 +233,9 @@ class KeyedTable:
         marker = self._log / f"{write_id}.begun"
         if marker.exists():
             return False
-        marker.write_text()
+        marker.touch()
         return True
 
     def _end(self, write_id: str) -> None:
         self.files.sync()
-        (self._log / f"{write_id}.done").write_text()
+        (self._log / f"{write_id}.done").touch()

@@ -97,6 +97,17 @@ def test_untouched_partitions_keep_their_files_and_emptied_ones_go(spark, lake,
     assert ("area=y" in listed) == Path(table.files.data.path, "area=y").exists() == remains
 
 
+def test_inserts_and_compaction_add_up_to_upserts_that_keep_the_newest(spark, lake):
+    table = lake.table("rows", SPEC)
+    for rows in (STORED, BATCH, BATCH[:1]):
+        table.write(frame(spark, rows, SCHEMA), "insert")
+    expected = expected_after(STORED, BATCH, "upsert", keep_newest=True)
+    without_repeats = {file for file in data_files(table) if file.startswith("area=z")}
+    assert_rows(table.read_latest(), expected)
+    assert_rows(table.compact().read(), expected)
+    assert without_repeats and without_repeats <= data_files(table)
+
+
 def test_buckets_confine_a_small_upsert(spark, lake):
     rows = [(str(number), "x", 1, 1, number) for number in range(200)]
     table = lake.table("rows", SPEC, buckets=8).write(frame(spark, rows, SCHEMA))
