@@ -17,7 +17,7 @@ from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
 from tarnflow.sources.forum import POST_PREFIX
 from tarnflow.sources.topics import Topic
-from tarnflow.storage import cached, materialize
+from tarnflow.storage import materialize
 from tarnflow.streaming.running import Job
 from tarnflow.streaming.sinks import Trigger, write_keyed_stream
 from tarnflow.tables.folders import BatchFolder
@@ -49,20 +49,19 @@ def catch_up_table(lake: Lake, source: Channel, table: KeyedTable) -> DataFrame:
     """
     stored, identity = table.read(), table.spec.identity
     payload = [name for name in stored.columns if name not in identity and not name.startswith("kafka_")]
-    content = F.struct(*payload)
-    before = stored.groupBy(*identity).agg(
+    BatchFolder(lake.rejects(table.name) / "catch_up").append(source.reject(source.topic.read()))
+    records = source.only(*identity, *payload).read()
+    incoming = materialize(latest_by_key(records, identity, MESSAGE_ORDER).select(*stored.columns))
+
+    met = join_on(stored, incoming.select(*identity, F.struct(*payload).alias("_incoming")), identity, "inner")
+    replaced = met.groupBy(*identity).agg(
         F.count("*").alias("replaced_rows"),
         F.max("kafka_timestamp").alias("old_timestamp"),
-        F.when(F.min(content) == F.max(content), F.max(content)).alias("_common_content"),
+        F.when(F.every(F.struct(*payload) == F.col("_incoming")), "unchanged").otherwise("update").alias("change_type"),
     )
-    change_type = F.when(F.isnull("replaced_rows"), "insert").when(F.col("_common_content") == content, "unchanged")
-    verdict = {"change_type": change_type.otherwise("update"), "replaced_rows": F.zeroifnull("replaced_rows")}
-
-    BatchFolder(lake.rejects(table.name) / "catch_up").append(source.reject(source.topic.read()))
-    records = source.only(*identity, *payload).read()
-    with cached(latest_by_key(records, identity, MESSAGE_ORDER).select(*stored.columns)) as incoming:
-        report = materialize(join_on(incoming, before, identity, "left").withColumns(verdict).drop("_common_content"))
-        table.write(incoming)
+    unmatched = {"replaced_rows": 0, "change_type": "insert"}
+    report = materialize(join_on(incoming, replaced, identity, "left").fillna(unmatched))
+    table.write(incoming)
     return report
 
 

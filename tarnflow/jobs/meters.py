@@ -17,16 +17,9 @@ from tarnflow.operators.keyed import TableSpec, join_on
 from tarnflow.operators.transforms import take_rows
 from tarnflow.session import shuffle_partitions
 from tarnflow.sources.channels import Channel
-from tarnflow.sources.meters import (
-    ARCHIVE_SCHEMA,
-    SUB_METERS,
-    check_lines,
-    clean_readings,
-    dropped_lines,
-    wire_readings,
-)
+from tarnflow.sources.meters import ARCHIVE_SCHEMA, SUB_METERS, clean_readings, dropped_lines, good_lines, wire_readings
 from tarnflow.sources.parquet import read_parquet
-from tarnflow.storage import Location, cached, materialize, write_once
+from tarnflow.storage import Location, materialize, unique_name, write_once
 from tarnflow.streaming.running import Job
 from tarnflow.streaming.sinks import (
     MicroBatch,
@@ -52,10 +45,9 @@ def publish_readings(lake: Lake, lines: DataFrame, target: Channel) -> DataFrame
 
     ``tarnflow.sources.delimited.read_lines`` turns a folder of files into ``lines``.
     """
-    report = BatchFolder(lake.rejects(f"{target.topic.name}-lines"))
-    with cached(check_lines(lines)) as checked:
-        report.append(dropped_lines(checked))
-        target.topic.publish(encode_topic(checked.where("reason IS NULL"), target.format))
+    report = BatchFolder(lake.rejects(f"{target.topic.name}-lines") / unique_name())
+    report.append(dropped_lines(lines))
+    target.topic.publish(encode_topic(good_lines(lines), target.format))
     return report.read()
 
 
@@ -94,22 +86,21 @@ def load_readings(lake: Lake, archive: str, table: str, database: str, limit: in
 def compact_archive(archive: DataFrame, target: Location, rows_per_file: int = 5_000_000) -> DataFrame:
     """Write each distinct reading to the new folder ``target``, and report on every date.
 
-    A date gets one file per ``rows_per_file`` rows, each written by its own task. The source is only
+    A date gets about one file per ``rows_per_file`` rows, written in parallel. The source is only
     read and the target appears complete or not at all, so an interrupted run loses nothing.
     """
     if target.exists():
         raise FileExistsError(f"{target.path} exists; compact into a new folder")
-    date = "reading_date"
-    with cached(archive.groupBy(*archive.columns).agg(F.count("*").alias("copies"))) as distinct:
-        files = F.ceil(F.count("*") / rows_per_file).alias("files")
-        per_date = materialize(distinct.groupBy(date).agg(F.sum("copies").alias("rows_before"), files))
-        arranged = (
-            join_on(distinct, per_date, [date], "inner")
-            .repartition(shuffle_partitions(target.spark), date, F.pmod(F.xxhash64(*archive.columns), "files"))
-            .select(*archive.columns)
-            .withColumn(date, to_folder_text(F.col(date)))
-        )
-        write_once(target, lambda draft: write_parquet(arranged, draft, [date]))
+    date, content = "reading_date", F.xxhash64(*archive.columns)
+    files = F.floor(F.approx_count_distinct(content) / rows_per_file) + 1
+    per_date = materialize(archive.groupBy(date).agg(F.count("*").alias("rows_before"), files.alias("files")))
+    arranged = (
+        join_on(archive.distinct(), per_date, [date], "inner")
+        .repartition(shuffle_partitions(target.spark), date, F.pmod(content, "files"))
+        .select(*archive.columns)
+        .withColumn(date, to_folder_text(F.col(date)))
+    )
+    write_once(target, lambda draft: write_parquet(arranged, draft, [date]))
     written = target.read_parquet(archive.schema).groupBy(from_folder_text(F.col(date)).alias(date))
     report = written.agg(
         F.count("*").alias("rows_after"),

@@ -9,7 +9,7 @@ from tarnflow.jobs import meters
 from tarnflow.jobs.topics import recover_old_versions
 from tarnflow.operators.codec import MESSAGE_ORDER, decode_avro_topic, with_envelope
 from tarnflow.plans.dataset import Dataset
-from tarnflow.sources.meters import MEASURES, check_lines, dropped_lines
+from tarnflow.sources.meters import MEASURES, dropped_lines
 from tarnflow.streaming.sinks import Drain
 
 TOPIC = "power-consumption"
@@ -26,7 +26,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter file lines that validation drops, with the place and the reason."""
-    return dropped_lines(check_lines(Dataset(spark, data_dir).table("meter_csv_lines")))
+    return dropped_lines(Dataset(spark, data_dir).table("meter_csv_lines"))
 
 
 def decode_avro_readings(spark: SparkSession, data_dir: str) -> DataFrame:

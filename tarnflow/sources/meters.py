@@ -15,7 +15,7 @@ from tarnflow.functions.dates import (
     second_of_day,
 )
 from tarnflow.operators.codec import drop_envelope
-from tarnflow.operators.transforms import drop_invalid_rows, evaluate_once, parse_columns
+from tarnflow.operators.transforms import drop_invalid_rows, evaluate_once, invalid_rows
 from tarnflow.sources.delimited import bind_columns
 
 # The measures of a reading, in the order in which they follow Date and Time in a file.
@@ -43,31 +43,26 @@ ARCHIVE_SCHEMA = T.StructType(
 _MEASURE_TYPES = dict.fromkeys(MEASURES, "double")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse meter file lines, giving each bad one a ``reason`` and its first bad ``field_no``.
+def good_lines(lines: DataFrame) -> DataFrame:
+    """The meter file lines whose seven measures are numbers, as wire records. Date and Time pass unchecked."""
+    return drop_invalid_rows(bind_columns(lines, FILE_COLUMNS), _MEASURE_TYPES)
 
-    Date and Time pass unchecked. ``line_text`` is kept for bad lines only.
-    """
-    bound = bind_columns(lines, FILE_COLUMNS).withColumn("_is_short", F.col(FILE_COLUMNS[-1]).isNull())
-    first_bad = F.coalesce(*(F.when(F.isnull(name), FILE_COLUMNS.index(name) + 1) for name in MEASURES))
-    verdict = {
-        "reason": F.when(F.col("_is_short"), "too_few_fields").when(first_bad.isNotNull(), "not_a_number"),
-        "field_no": F.when(~F.col("_is_short"), first_bad),
-        "line_text": F.when(first_bad.isNotNull(), F.col("line_text")),
-    }
-    return parse_columns(bound, _MEASURE_TYPES).withColumns(verdict).drop("_is_short")
 
-
-def dropped_lines(checked: DataFrame) -> DataFrame:
-    """The place, text and fault of each line that ``check_lines`` found bad."""
-    return checked.where("reason IS NOT NULL").select("file_id", "line_no", "line_text", "reason", "field_no")
+def dropped_lines(lines: DataFrame) -> DataFrame:
+    """The place and text of every other line, with a ``reason`` and the first bad ``field_no``."""
+    bound = bind_columns(lines, FILE_COLUMNS).withColumn("is_short", F.isnull(FILE_COLUMNS[-1]))
+    position = F.array_position(F.lit(list(FILE_COLUMNS)), F.col("invalid_column")).cast("int")
+    return invalid_rows(bound, _MEASURE_TYPES).select(
+        *lines.columns,
+        F.when(F.col("is_short"), "too_few_fields").otherwise("not_a_number").alias("reason"),
+        F.when(~F.col("is_short"), position).alias("field_no"),
+    )
 
 
 def timed_readings(lines: DataFrame) -> DataFrame:
     """The lines with a real date, a real time and seven numbers, stamped with their epoch ``second``."""
-    good = drop_invalid_rows(bind_columns(lines, FILE_COLUMNS), _MEASURE_TYPES)
     midnight = F.unix_date(parse_day_month_year(F.col("Date"))).cast("long") * SECONDS_PER_DAY
-    timed = evaluate_once(good, "second", midnight + second_of_day(F.col("Time"))).where("second IS NOT NULL")
+    timed = evaluate_once(good_lines(lines), "second", midnight + second_of_day(F.col("Time"))).dropna(subset="second")
     return timed.select("file_id", "line_no", "second", *(F.col(name).alias(name.lower()) for name in MEASURES))
 
 

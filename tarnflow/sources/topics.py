@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.sources.parquet import stream_parquet
-from tarnflow.storage import Location, unique_name, write_once
+from tarnflow.storage import Location, write_name, write_once
 
 DEFAULT_PARTITIONS = 6
 
@@ -74,7 +74,7 @@ class FileTopic:
         """Append messages under the ``partition`` and ``offset`` they already have, without a shuffle."""
         if not self._has_write(write_id):
             stored = messages.selectExpr(*(f"`{name}` AS msg_{name}" for name in _STORED_FIELDS))
-            segment = self.location / _segment_name(self._segment_count(), write_id or unique_name())
+            segment = self.location / _segment_name(self._segment_count(), write_name(write_id))
             write_once(segment, lambda draft: stored.write.parquet(draft.path))
 
     def place(self, messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +109,7 @@ class FileTopic:
         return 0
 
     def _has_write(self, write_id: str | None) -> bool:
-        return bool(write_id and self.location.last_match(f"{_ANY_NUMBER}-{write_id}"))
+        return bool(write_id and self.location.last_match(f"{_ANY_NUMBER}-{write_name(write_id)}"))
 
 
 def _segment_name(number: int, write_id: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +21,13 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def write_name(write_id: str | None) -> str:
+    """The name under which a write is recorded: its id, which must suit a visible folder, or a new one."""
+    if write_id is not None and not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", write_id):
+        raise ValueError(f"a write id is a letter or digit followed by letters, digits or '_.-', not {write_id!r}")
+    return write_id or unique_name()
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that the session can reach."""

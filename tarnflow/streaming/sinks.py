@@ -103,10 +103,11 @@ def write_console(
     """
 
     def show(batch: MicroBatch) -> None:
-        if record:
-            record.append(batch.rows, batch.write_id)
-        print(f"Batch {batch.number}")
-        batch.rows.show(shown)
+        with cached(batch.rows) as rows:
+            if record:
+                record.append(rows, batch.write_id)
+            print(f"Batch {batch.number}")
+            rows.show(shown)
 
     return write_batches(df, show, checkpoint, trigger)
 

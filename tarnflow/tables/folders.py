@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tarnflow.session import estimated_bytes, tuned
-from tarnflow.storage import Location, unique_name, write_once
+from tarnflow.storage import Location, write_name, write_once
 
 COMPRESSION = "zstd"
 
@@ -69,7 +69,7 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         self.schema = rows.schema
-        write_once(self.location / (write_id or unique_name()), lambda draft: write_parquet(rows, draft))
+        write_once(self.location / write_name(write_id), lambda draft: write_parquet(rows, draft))
 
     def read(self) -> DataFrame:
         reader = self.location.spark.read.option("recursiveFileLookup", True)

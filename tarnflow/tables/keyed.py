@@ -28,7 +28,7 @@ from tarnflow.operators.keyed import (
     require_operation,
     stored_versions,
 )
-from tarnflow.storage import Location, cached, unique_name, write_once
+from tarnflow.storage import Location, cached, unique_name, write_name, write_once
 from tarnflow.tables.folders import BatchFolder
 from tarnflow.tables.partitioned import WRITE_ID, PartitionedTable
 
@@ -83,7 +83,7 @@ class KeyedTable:
     ) -> KeyedTable:
         """Apply one of the six operations. Repeating a ``write_id`` has no second effect."""
         require_operation(operation)
-        write_id = write_id or unique_name()
+        write_id = write_name(write_id)
         stores_rows = operation not in ("delete", "delete_partition")
         if self._is_done(write_id) or not (stores_rows or self.exists()):
             return self
@@ -112,7 +112,7 @@ class KeyedTable:
         ``batch`` has at most one row per identity. ``fold`` reduces stored and incoming rows to one
         row per identity again.
         """
-        if self._is_done(write_id):
+        if self._is_done(write_name(write_id)):
             return self
         self._declare(batch.schema)
         if self.files.is_empty() and self._is_first_attempt(write_id):
@@ -182,11 +182,13 @@ class KeyedTable:
     def _replace_partitions(self, batch: DataFrame, write_id: str, refill: bool) -> None:
         """Nothing stored survives in the batch's partitions, so a retry needs no stage."""
         with self.lock:
+            vacated = set()
             if not refill or self.files.buckets:
                 present = self.files.partitions(self.files.scan(batch, self.spec.partition_by))
-                self.files.drop_partitions(present - self.files.partitions(batch) if refill else present)
+                vacated = present - self.files.partitions(batch) if refill else present
             if refill:
                 self.files.overwrite(batch, keep_other_partitions=True)
+            self.files.drop_partitions(vacated)
             self._end(write_id)
 
     def _rewrite(

@@ -123,6 +123,8 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame, keep_other_partitions: bool) -> None:
         """Replace the partitions that ``rows`` fall in, or the whole table."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic" if keep_other_partitions else "static")
+        if not keep_other_partitions:
+            self._unlist_missing_partitions()
 
     def _write(self, rows: DataFrame, mode: str, cluster_by: Sequence[str] = (), **options: str) -> None:
         placed, order = self._to_folders(rows), column_list([*self.levels, *cluster_by])
@@ -132,15 +134,20 @@ class PartitionedTable:
 
     def drop_partitions(self, labels: Collection[str]) -> None:
         """Overwrite partitions with no rows, which makes Spark take their folders out of the table."""
-        if labels:
-            self.sync()
+        if not labels:
+            return
+        self.sync()
         for values in map(json.loads, labels):
             partition = ", ".join(f"{sql_name(level)} = {sql_text(v)}" for level, v in zip(self.levels, values))
             with self._sql_target(values) as target:
                 nulls = ", ".join("NULL" for name in self.spark.table(target).columns if name not in self.levels)
                 self.spark.sql(f"INSERT OVERWRITE {target} PARTITION ({partition}) SELECT {nulls} WHERE false")
-            if self.database:
-                self.spark.sql(f"ALTER TABLE {self._entry} DROP IF EXISTS PARTITION ({partition})")
+        self._unlist_missing_partitions()
+
+    def _unlist_missing_partitions(self) -> None:
+        if self.database and self.levels:
+            self.sync()
+            self.spark.sql(f"REPAIR TABLE {self._entry} DROP PARTITIONS")
 
     @contextmanager
     def _sql_target(self, partition: Sequence[str | None]) -> Iterator[str]:

@@ -167,9 +167,17 @@ def test_merged_sums_count_each_write_once(spark, lake):
 
 def test_overwriting_leaves_nothing_of_the_earlier_table(spark, lake, database):
     table = lake.table("rows", SPEC, database).overwrite(frame(spark, STORED, SCHEMA))
-    table.overwrite(frame(spark, [*BATCH[1:], ("d", "z", 2, 0, 8)], SCHEMA).drop("year"))
-    assert_rows(spark.sql(f"SELECT * FROM {database}.rows"), [("a", 9, 6, "y"), ("d", 1, 7, "z")])
+    content = frame(spark, [*BATCH[1:], ("d", "z", 2, 0, 8)], SCHEMA)
+    assert_rows(table.overwrite(content).read(), BATCH[1:])
     assert_rows(spark.sql(f"SHOW PARTITIONS {database}.rows"), [("area=y",), ("area=z",)])
+    table.overwrite(content.drop("year"))
+    assert_rows(spark.sql(f"SELECT * FROM {database}.rows"), [("a", 9, 6, "y"), ("d", 1, 7, "z")])
+
+
+@pytest.mark.parametrize("write_id", ["_hidden", "../outside", "a*"])
+def test_a_write_id_must_be_a_plain_name(spark, lake, write_id):
+    with pytest.raises(ValueError, match="write id"):
+        lake.table("rows", SPEC).write(frame(spark, BATCH, SCHEMA), write_id=write_id)
 
 
 def test_a_table_gains_new_columns_but_keeps_its_types_and_layout(spark, lake, database):
