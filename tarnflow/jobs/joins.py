@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.dates import end_of_time
 from tarnflow.lake import Lake
-from tarnflow.operators.joins import ONE_HOUR, RangeJoin, project_join, with_lateness
+from tarnflow.operators.joins import CLOCK, ONE_HOUR, RangeJoin, project_join
 from tarnflow.operators.skew import HotKeys
 from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
@@ -83,4 +83,4 @@ def _watermarked(job: Job, channel: Channel, join: RangeJoin, lateness: timedelt
     # The closing row needs keys, or the join's null filter would take it out before the watermark.
     keys = [F.lit(0).cast(records.schema[key].dataType).alias(key) for key in join.keys]
     closing = job.closings().select(end_of_time().alias(join.time), *keys)
-    return with_lateness(union_all([records, closing]), join.time, lateness).where(F.col(join.time) < end_of_time())
+    return join.watermarked(union_all([records, closing]), lateness).where(F.col(CLOCK) < end_of_time())

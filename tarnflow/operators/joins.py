@@ -27,6 +27,9 @@ from tarnflow.operators.transforms import union_all
 
 ONE_HOUR = timedelta(hours=1)
 
+# The watermarked column of a stream that enters a ``RangeJoin``.
+CLOCK = "_clock"
+
 # A time bucket is this many times as long as the matching range, so few rows straddle two.
 _RANGES_PER_BUCKET = 4
 
@@ -114,19 +117,29 @@ class RangeJoin:
             plan = replace(self, hot_right=HotKeys())
             if plan.needs_settling:
                 plan = replace(plan, hot_left=HotKeys(), use_buckets=False)
-            return plan.match_cells(*(with_lateness(side, self.time, delay) for side in (left, right)))
+            return plan.match_cells(*(self.watermarked(side, delay) for side in (left, right)))
         plan = replace(self, hot_left=HotKeys.find(left, self.keys), hot_right=HotKeys.find(right, self.keys))
         return plan.settle(plan.match_cells(left, right))
 
+    def watermarked(self, stream: DataFrame, delay: timedelta) -> DataFrame:
+        """Add the ``CLOCK``: the time, but after 1970, as Spark's first watermark would drop anything earlier."""
+        clock = F.greatest(self.time, F.timestamp_seconds(F.lit(1)))
+        return with_lateness(stream.withColumn(CLOCK, clock), CLOCK, delay)
+
     def match_cells(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join cell by cell. If ``needs_settling``, pass the result, or each micro-batch, to ``settle``."""
         left, right = self._in_cells(left, "left"), self._in_cells(right, "right")
-        cell = [name for name in left.columns if name.startswith("left_on_")]
-        conditions = [F.col(name) == F.col(name.replace("left", "right", 1)) for name in cell]
-        if self.earlier is not None:
-            conditions.append(F.col("right_time") >= F.col("left_time") - interval(self.earlier))
-        if self.later is not None:
-            conditions.append(F.col("right_time") <= F.col("left_time") + interval(self.later))
+
+        def counterparts(role: str) -> list[tuple[Column, Column]]:
+            names = [name.removeprefix("left") for name in left.columns if name.startswith(f"left_{role}_")]
+            return [(F.col(f"left{name}"), F.col(f"right{name}")) for name in names]
+
+        conditions = [ours == theirs for ours, theirs in counterparts("on")]
+        for ours, theirs in counterparts("at"):
+            if self.earlier is not None:
+                conditions.append(theirs >= ours - interval(self.earlier))
+            if self.later is not None:
+                conditions.append(theirs <= ours + interval(self.later))
         joined = left.join(right, reduce(and_, conditions), self.how)
         if not self.needs_settling:
             return joined.select("left", "right")
@@ -171,9 +184,9 @@ class RangeJoin:
                 placed = placed.withColumn("_bucket", F.explode(F.sequence(first, last)))
                 copies, is_first = copies * (last - first + 1), is_first & (F.col("_bucket") == first)
         return placed.select(
-            F.struct(*rows.columns).alias(side),
+            F.struct(*(name for name in rows.columns if name != CLOCK)).alias(side),
             F.struct(copies.cast("long").alias("of"), is_first.alias("is_first")).alias(f"{side}_copy"),
-            *([F.col(self.time).alias(f"{side}_time")] if self.time else []),
+            *(F.col(name).alias(f"{side}_at_{name}") for name in (self.time, CLOCK) if name in rows.columns),
             *(F.col(name).alias(f"{side}_on_{name}") for name in cell),
         )
 

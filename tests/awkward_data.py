@@ -18,6 +18,8 @@ import pyarrow.parquet as pq
 from tests.avro_by_hand import framed
 
 START = datetime(2024, 3, 9, 22, tzinfo=timezone.utc)
+# Kafka gives a message without a timestamp the millisecond before 1970.
+UNSTAMPED = datetime.fromtimestamp(-0.001, timezone.utc)
 COMMUNITIES = ["ZorvaCoin"] * 5 + ["zorvacoin", "vlb", "00417", "a/b=c:d%", "it's ${x}\\", "", "__empty__", None]
 AUTHORS = ["ann", "Ann", "bo", "cy", "di", "ed", "flo", "gus", "émile", "", "[deleted]", None]
 BODIES = ["alpha beta", "Alpha  GAMMA x1y", "béta Über 日本語", "[deleted]", "alpha beta ", "", "no", "😀 ab_cd", None]
@@ -97,7 +99,7 @@ def _topic(draw: random.Random, values: list[bytes | None]) -> list[dict]:
         {
             "msg_offset": offset + 2**33 * (offset % 2),
             "msg_partition": draw.choice([0, 0, 0, 1, 7]),
-            "msg_timestamp": _moment(draw),
+            "msg_timestamp": UNSTAMPED if draw.random() < 0.03 else _moment(draw),
             "msg_key": draw.choice([None, None, b"", b"7", b"\xff"]),
             "msg_value": value,
         }

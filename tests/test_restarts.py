@@ -30,7 +30,7 @@ def in_offset_order(table: pa.Table) -> list[pa.Table]:
 
 def in_time_order(table: pa.Table) -> list[pa.Table]:
     sent = pc.field("msg_timestamp").cast(pa.timestamp("us"))
-    return [table.filter((sent >= at(start)) & (sent < at(end))) for start, end in ((0, 26), (26, 30), (30, 99))]
+    return [table.filter(part) for part in (sent < at(26), (sent >= at(26)) & (sent < at(30)), sent >= at(30))]
 
 
 def in_batch_order(table: pa.Table) -> list[pa.Table]:
