@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnflow.analytics.audits import reconcile_ingest
 from tarnflow.jobs import forum, ingest, meters, topics
 from tarnflow.operators.formats import value_format
 from tarnflow.operators.keyed import TableSpec
@@ -137,6 +138,15 @@ def test_resends_are_remembered_only_as_long_as_asked(lake):
     assert_rows(target.read().select("timestamp", "value"), [(at(1), b"a"), (at(9), b"b"), (at(9), b"a")])
 
 
+def test_reconciliation_finds_the_messages_that_an_ingest_has_not_stored(lake):
+    topic = lake.topic("posts")
+    send(topic, [(at(0), b'{"id":"a"}'), *MIXED])
+    job = ingest_json(lake, topic).wait()
+    send(topic, [(at(2), b'{"id":"a"}'), (at(2), b'{"id":"b"}')])
+    report = reconcile_ingest(posts_on(topic), job.read(), job.rejects(), ["id"])
+    assert_rows(report.select("messages", "stored", "superseded", "rejected", "missing"), [(7, 1, 1, 3, 2)])
+
+
 def test_quarantining_twice_lists_each_message_once(lake):
     topic = lake.topic("posts")
     send(topic, MIXED)

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from tarnflow.session import sibling_session, tuned
-from tarnflow.storage import Location, snapshot, write_once
+from tarnflow.storage import Location, scratch_folder, snapshot, write_once
 
 
 def test_snapshots_go_to_the_sessions_checkpoint_folder(spark):
@@ -13,6 +15,12 @@ def test_snapshots_go_to_the_sessions_checkpoint_folder(spark):
     assert second.rows.count() == 2 and not first.folder.location.exists()
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_folder_is_written_once_and_never_half(spark, tmp_path):
     def interrupted(draft: Location) -> None:
         (draft / "part").write_text("half")
