@@ -110,7 +110,8 @@ class Location:
 
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The rows below this folder, with partition columns typed and placed as declared."""
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        quoted = ("`" + name.replace("`", "``") + "`" for name in schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*quoted)
 
 
 @dataclass(frozen=True)
