@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.sources.parquet import stream_parquet
-from tarnflow.storage import Location, write_name, write_once
+from tarnflow.storage import Location, is_complete, write_name, write_once
 
 DEFAULT_PARTITIONS = 6
 
@@ -73,9 +73,8 @@ class FileTopic:
     def mirror(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Append messages under the ``partition`` and ``offset`` they already have, without a shuffle."""
         if not self._has_write(write_id):
-            stored = messages.selectExpr(*(f"`{name}` AS msg_{name}" for name in _STORED_FIELDS))
-            segment = self.location / _segment_name(self._segment_count(), write_name(write_id))
-            write_once(segment, lambda draft: stored.write.parquet(draft.path))
+            new = self.location / _segment_name(self._segment_count(), write_name(write_id))
+            write_once(self._segment_of(write_id) or new, lambda draft: as_stored(messages).write.parquet(draft.path))
 
     def place(self, messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Give ``messages`` the positions that follow the topic's present content.
@@ -109,7 +108,16 @@ class FileTopic:
         return 0
 
     def _has_write(self, write_id: str | None) -> bool:
-        return bool(write_id and self.location.last_match(f"{_ANY_NUMBER}-{write_name(write_id)}"))
+        segment = self._segment_of(write_id)
+        return segment is not None and is_complete(segment)
+
+    def _segment_of(self, write_id: str | None) -> Location | None:
+        return self.location.last_match(f"{_ANY_NUMBER}-{write_name(write_id)}") if write_id else None
+
+
+def as_stored(messages: DataFrame, *columns: str) -> DataFrame:
+    """Messages as a file topic holds them, followed by ``columns``."""
+    return messages.selectExpr(*(f"`{name}` AS msg_{name}" for name in _STORED_FIELDS), *columns)
 
 
 def _segment_name(number: int, write_id: str) -> str:

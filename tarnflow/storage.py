@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from tarnflow.session import is_local
 
+_COMPLETE = "_COMPLETE"
+
 
 def unique_name() -> str:
     """A random token that is valid in folder and database names."""
@@ -89,7 +92,7 @@ class Location:
         return Location(self.spark, status.getPath().toString())
 
     def move_to(self, target: Location) -> None:
-        """Rename in one step. The target must not exist yet."""
+        """Rename a file or folder. The target must not exist yet."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}; is another writer active?")
 
@@ -116,7 +119,7 @@ class Location:
 
 @dataclass(frozen=True)
 class OwnFolder:
-    """A folder that this process has just created. Nothing else can be removed."""
+    """A file or folder that this process has just created. Nothing else can be removed."""
 
     location: Location
 
@@ -124,20 +127,46 @@ class OwnFolder:
         self.location._file_system.delete(self.location._hadoop_path, True)
 
 
+def is_complete(folder: Location) -> bool:
+    """Whether ``write_once`` has finished with this folder."""
+    return (folder / _COMPLETE).exists()
+
+
 def write_once(target: Location, write: Callable[[Location], None]) -> OwnFolder | None:
-    """Fill ``target`` unless an earlier attempt did, in which case the result is ``None``.
+    """Fill ``target`` unless an earlier attempt wrote its files, in which case the result is ``None``.
 
-    ``write`` fills a hidden sibling folder, which is then renamed. Readers therefore see all of
-    the rows or none, and a replayed micro-batch adds nothing.
+    ``write`` fills a hidden draft, which is marked as ready and then moved. Only a marker written
+    last makes the target complete, so no atomic rename is needed: a replay finishes a broken move
+    with the very same files. Where renames are atomic, readers also see all of the rows or none.
     """
-    if target.exists():
+    if is_complete(target):
         return None
-    draft = target.parent / f"_draft-{unique_name()}"
-    write(draft)
-    draft.move_to(target)
+    drafts = f"_draft-{hashlib.sha256(target.name.encode()).hexdigest()[:16]}"
+    if ready := target.parent.last_match(f"{drafts}-*/ready"):
+        _move_rest(ready.parent / "files", target)
+        (target / _COMPLETE).touch()
+        return None
+    draft = OwnFolder(target.parent / f"{drafts}-{unique_name()}")
+    write(draft.location / "files")
+    if target.exists():
+        # No draft can complete these files. They are kept, but hidden, as the new ones repeat their rows.
+        target.move_to(target.parent / f"_unfinished-{unique_name()}")
+    (draft.location / "ready").touch()
+    _move_rest(draft.location / "files", target)
+    (target / _COMPLETE).touch()
+    draft.discard()
     return OwnFolder(target)
 
 
+def _move_rest(source: Location, target: Location) -> None:
+    """Move whatever ``target`` still lacks. A single file appears whole or not at all, also in an object store."""
+    if not target.exists():
+        source.move_to(target)
+    elif not target.is_file():
+        for entry in source.matches("*"):
+            _move_rest(entry, target / entry.name)
+
+
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -34,6 +36,36 @@ def test_a_folder_is_written_once_and_never_half(spark, tmp_path):
     assert write_once(target, interrupted) is None and (target / "part").read_text() == "whole"
 
 
+@pytest.mark.parametrize("moved", [0, 1, 3])
+def test_a_replay_finishes_a_move_that_broke_off_with_the_same_files(spark, lake, monkeypatch, moved):
+    def copy_some_and_crash(source: Location, target: Location) -> None:
+        Path(target.path).mkdir()
+        for file in sorted(Path(source.path.removeprefix("file:")).glob("*.parquet"))[:moved]:
+            shutil.copy(file, target.path)
+        raise InterruptedError
+
+    topic = lake.topic("numbers")
+    messages = spark.range(0, 9, 1, 3).selectExpr(
+        "id AS offset", "0 AS partition", "now() AS timestamp", "X'00' AS key", "X'00' AS value"
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", copy_some_and_crash)
+        topic.mirror(messages, "w")
+    seen_early = set(topic.read().inputFiles())
+    for _ in range(2):
+        topic.mirror(messages, "w")
+    assert sorted(row.offset for row in topic.read().collect()) == list(range(9))
+    assert len(seen_early) == moved and seen_early <= set(topic.read().inputFiles())
+
+
+def test_a_half_filled_folder_without_a_draft_is_written_anew(spark, tmp_path):
+    target = Location(spark, str(tmp_path / "target"))
+    (target / "first").write_text("half")
+    write_once(target, lambda draft: (draft / "all").write_text("whole"))
+    assert [entry.name for entry in target.matches("[^_]*")] == ["all"]
+    assert target.parent.last_match("_unfinished-*/first").read_text() == "half"
+
+
 def test_tuning_yields_to_the_session_and_ends_with_its_block(spark):
     chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with tuned(spark, {chosen: "3", open_choice: "3"}):
