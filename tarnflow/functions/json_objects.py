@@ -5,11 +5,16 @@ Each check has two halves: a costly parse, to be evaluated once, and a cheap loo
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FAULT = "fault"
+_END = f"end_{secrets.token_hex(8)}"
+_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+_STRING_LIKE_NESTED = r':\s*" *[{\[\\]'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,26 +23,37 @@ def is_nested(field: T.StructField) -> bool:
 
 
 def parse_listed(value: Column, schema: T.StructType) -> Column:
-    """Parse UTF-8 bytes as the start of a list that ends in two nulls. Nested fields stay text.
+    """Parse UTF-8 bytes as the start of a list that ends in a marker. Nested fields stay text.
 
     ``from_json`` alone stops reading after the first object, and reports broken text as an object
-    without fields. Inside the list, only one whole value leaves the nulls in their places.
+    without fields. Inside the list, only one whole value leaves the marker in second place, and no
+    message can bring a marker of its own, as its name is a secret of this process.
     """
     shallow = [T.StructField(f.name, T.StringType() if is_nested(f) else f.dataType) for f in schema]
-    listed = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(",null,null]"))
-    return F.from_json(listed, T.ArrayType(T.StructType(shallow)), _STANDARD_JSON)
+    listed = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(listed, T.ArrayType(T.StructType(shallow).add(_END, "boolean")), _STANDARD_JSON)
 
 
 def sole_object(listed: Column) -> Column:
     """The fields from ``parse_listed``, or null unless the bytes were exactly one JSON object."""
-    is_whole = (F.array_size(listed) == 3) & F.get(listed, 1).isNull() & F.get(listed, 2).isNull()
-    return F.when(is_whole, F.get(listed, 0))
+    return F.when((F.array_size(listed) == 2) & F.get(listed, 1)[_END], F.get(listed, 0).dropFields(_END))
+
+
+def nested_text(value: Column, field: T.StructField, text: Column) -> Column:
+    """The ``text`` that ``parse_listed`` gave for a nested field, unless the message had a string in its place.
+
+    Only the rare messages with a string that could pass for an object or a list are parsed again to tell.
+    """
+    container = T.ArrayType(T.StringType()) if isinstance(field.dataType, T.ArrayType) else _ANY_OBJECT
+    message = value.cast("string")
+    typed = F.from_json(message, T.StructType([T.StructField(field.name, container)]), _STANDARD_JSON)
+    return F.when((text != "") & (~message.rlike(_STRING_LIKE_NESTED) | typed[field.name].isNotNull()), text)
 
 
 def parse_nested(text: Column, data_type: T.DataType) -> Column:
     """Parse a nested field on its own, so that a misfit deep inside cannot spoil its siblings."""
     holder = T.StructType([T.StructField("content", data_type), T.StructField(_FAULT, T.StringType())])
-    held = F.concat(F.lit('{"content":'), F.nullif(text, F.lit("")), F.lit("}"))
+    held = F.concat(F.lit('{"content":'), text, F.lit("}"))
     return F.from_json(held, holder, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT})
 
 

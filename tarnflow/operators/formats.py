@@ -15,6 +15,7 @@ from tarnflow.functions.json_objects import (
     all_or_nothing,
     encode_json,
     is_nested,
+    nested_text,
     parse_listed,
     parse_nested,
     sole_object,
@@ -63,7 +64,8 @@ class JsonFormat:
         payload = F.col("payload")
         decoded = listed.withColumn("payload", sole_object(payload))
         for field in filter(is_nested, self.schema):
-            parsed = evaluate_once(decoded, "_nested", parse_nested(payload[field.name], field.dataType))
+            text = nested_text(F.col("value"), field, payload[field.name])
+            parsed = evaluate_once(decoded, "_nested", parse_nested(text, field.dataType))
             completed = payload.withField(f"`{field.name}`", all_or_nothing(F.col("_nested")))
             decoded = evaluate_once(parsed, "payload", completed).drop("_nested")
         return decoded

@@ -69,7 +69,11 @@ def test_folder_text_is_reversible_and_never_looks_null(spark):
 def test_json_must_be_one_whole_object_and_fields_fail_singly(spark):
     # The broken messages are made up for the test.
     unreadable = [b"", b"[]", b"null", b"7", b'{"n":1', b'{"n":1}x', b'{"n":1},{},{}]', b'{"n":NaN}', b'{"s":"\xff"}']
+    unreadable += [b'{"s":"c"},null,null] junk', b'{"s":"c"},{"end":true}]', b'{"s":"c"}]', b'{"s":["c"']
     expected = dict.fromkeys([*unreadable, None]) | {
+        b'{"m":"{}","n":1}': (1, None, None),
+        b'{"m": " \\u007b\\"a\\":[]}"}': (None, None, None),
+        b'{"m":{},"s":"{}"}': (None, {}, "{}"),
         b" {} \n": (None, None, None),
         b'{"s":"\\u00e9","extra":[1],"n":2}': (2, None, "é"),
         b'{"n":1.5,"s":{"a":1}}': (None, None, '{"a":1}'),
