@@ -1,8 +1,11 @@
 """Avro record schemas, and column functions that decode and encode their binary form.
 
-Records are flat: each field is a primitive or a union of primitives. A union with one non-null
-branch is a nullable column; one with several is a struct of ``member0``, ``member1`` and so on.
-Logical type tags are ignored, so a tagged long stays a long.
+A union with one non-null branch is a nullable column; one with several is a struct of ``member0``,
+``member1`` and so on. An enum is its symbol's name. Logical type tags are ignored, so a tagged long
+stays a long.
+
+Where Spark's Avro package is loaded, it does the work inside the JVM. Elsewhere, Arrow UDFs do:
+column by column for flat records, and record by record for nested ones, which they can only read.
 """
 
 from __future__ import annotations
@@ -12,15 +15,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.avro.functions import from_avro, to_avro
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tarnflow.functions import avro_arrays
+from tarnflow.functions import avro_arrays, avro_nested
 
 # Executors then need NumPy and Arrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(avro_arrays)
+cloudpickle.register_pickle_by_value(avro_nested)
 
 # The Spark type of each Avro primitive.
 SPARK_TYPES = {
@@ -33,18 +39,25 @@ SPARK_TYPES = {
     "string": T.StringType(),
 }
 
+AvroType = dict | list[dict]
+"""A type as an object without tags, or a union of such. Named types are spelled out wherever they are used."""
+
+_CONTENTS = {"array": "items", "map": "values"}
+
 
 @dataclass(frozen=True)
 class AvroField:
     """One field. ``low`` and ``high`` bound generated values only, never real messages."""
 
     name: str
-    branches: tuple[str, ...]
-    is_union: bool
-    default: object = None
+    declared: AvroType
     low: float | None = None
     high: float | None = None
 
+    @property
+    def branches(self) -> tuple[str, ...]:
+        return tuple(branch["type"] for branch in _branches(self.declared))
+
     @property
     def kinds(self) -> tuple[str, ...]:
         """The branches that carry a value."""
@@ -52,16 +65,15 @@ class AvroField:
 
     @property
     def spark_type(self) -> T.DataType:
-        types = [SPARK_TYPES[kind] for kind in self.kinds]
-        if len(types) == 1:
-            return types[0]
-        return T.StructType([T.StructField(f"member{n}", member) for n, member in enumerate(types)])
+        return _spark_type(self.declared)
 
     def conform(self, value: Column, given: T.DataType) -> Column:
         """Give ``value`` this field's type, putting it in the union branch that matches its own."""
         target = self.spark_type
         if given == target:
             return value
+        if self.kinds == ("record",):
+            return value.cast(target)
         offered = {f.dataType: value[f.name] for f in given} if isinstance(given, T.StructType) else {given: value}
         if not isinstance(target, T.StructType):
             return F.coalesce(*(member.cast(target) for member in offered.values()))
@@ -73,42 +85,110 @@ class AvroField:
 
 @dataclass(frozen=True)
 class AvroSchema:
+    record: dict
     fields: tuple[AvroField, ...]
 
     @classmethod
     def from_json(cls, text: str) -> AvroSchema:
-        """Read a schema, refusing any that is not a flat record before a job depends on it."""
-        record = json.loads(text)
-        if not isinstance(record, dict) or record.get("type") != "record" or not record.get("fields"):
-            raise ValueError("an Avro schema must be a record with at least one field")
-        return cls(tuple(_field(declared) for declared in record["fields"]))
+        """Read a schema, refusing any that no Spark struct can hold before a job depends on it."""
+        given = json.loads(text)
+        if not isinstance(given, dict) or given.get("type") != "record":
+            raise ValueError("an Avro schema must be a record")
+        record = _resolved(given, {})
+        fields = (
+            AvroField(field["name"], field["type"], *_bounds(original["type"]))
+            for field, original in zip(record["fields"], given["fields"])
+        )
+        return cls(record, tuple(fields))
 
     @property
     def spark_type(self) -> T.StructType:
-        return T.StructType([T.StructField(field.name, field.spark_type) for field in self.fields])
+        return _spark_type(self.record)
+
+    @property
+    def is_flat(self) -> bool:
+        return all(set(field.kinds) <= set(SPARK_TYPES) for field in self.fields)
 
     @property
     def layout(self) -> list[tuple[str, tuple[str, ...], bool]]:
-        return [(field.name, field.branches, field.is_union) for field in self.fields]
+        return [(field.name, field.branches, isinstance(field.declared, list)) for field in self.fields]
+
 
+def _branches(declared: object) -> list:
+    return declared if isinstance(declared, list) else [declared]
 
-def _field(declared: dict) -> AvroField:
-    is_union = isinstance(declared["type"], list)
-    options = declared["type"] if is_union else [declared["type"]]
-    options = [option if isinstance(option, dict) else {"type": option} for option in options]
-    ranges = (option.get("arg.properties", {}).get("range") for option in options)
+
+def _filled(declared: AvroType) -> list[dict]:
+    return [branch for branch in _branches(declared) if branch["type"] != "null"]
+
+
+def _bounds(given: object) -> tuple[float | None, float | None]:
+    ranges = (branch.get("arg.properties", {}).get("range") for branch in _branches(given) if isinstance(branch, dict))
     bounds = next(filter(None, ranges), {})
-    field = AvroField(
-        name=declared["name"],
-        branches=tuple(str(option["type"]) for option in options),
-        is_union=is_union,
-        default=declared.get("default"),
-        low=bounds.get("min"),
-        high=bounds.get("max"),
-    )
-    if not field.kinds or not set(field.kinds) <= set(SPARK_TYPES):
-        raise ValueError(f"the Avro field {field.name} is neither a primitive nor a union of primitives")
-    return field
+    return bounds.get("min"), bounds.get("max")
+
+
+def _resolved(given: object, named: dict[str, dict]) -> AvroType:
+    """A type is entered in ``named`` once it is complete, so one that contains itself is unknown."""
+
+    def branch(option: str | dict) -> dict:
+        option = option if isinstance(option, dict) else {"type": option}
+        kind = option["type"]
+        if kind == "null" or kind in SPARK_TYPES:
+            return {"type": kind}
+        if kind in _CONTENTS:
+            return {"type": kind, _CONTENTS[kind]: _resolved(option[_CONTENTS[kind]], named)}
+        detail = {"record": "fields", "enum": "symbols", "fixed": "size"}.get(kind)
+        if detail and (content := option.get(detail)):
+            if kind == "record":
+                content = [field | {"type": _resolved(field["type"], named)} for field in content]
+            name = option["name"].rpartition(".")[2]
+            named[name] = {"type": kind, "name": name, detail: content}
+            return named[name]
+        if not detail and (known := named.get(kind.rpartition(".")[2])):
+            return known
+        raise ValueError(f"the Avro type {option.get('name', kind)} is unknown, empty or recursive")
+
+    resolved = [branch(option) for option in given] if isinstance(given, list) else branch(given)
+    if not _filled(resolved):
+        raise ValueError("an Avro type must allow more than null")
+    return resolved
+
+
+def _spark_type(declared: AvroType) -> T.DataType:
+    first, *others = filled = _filled(declared)
+    if others:
+        return T.StructType([T.StructField(f"member{n}", _spark_type(branch)) for n, branch in enumerate(filled)])
+    match first["type"]:
+        case "record":
+            return T.StructType([T.StructField(field["name"], _spark_type(field["type"])) for field in first["fields"]])
+        case "array":
+            return T.ArrayType(_spark_type(first["items"]))
+        case "map":
+            return T.MapType(T.StringType(), _spark_type(first["values"]))
+        case kind:
+            return SPARK_TYPES[{"enum": "string", "fixed": "bytes"}.get(kind, kind)]
+
+
+def schema_text(declared: AvroType) -> str:
+    """The type as Avro's own parser takes it, which wants every definition to have a name of its own."""
+
+    def renamed(part: AvroType, path: str) -> AvroType:
+        if isinstance(part, list):
+            return [renamed(branch, f"{path}_{place}") for place, branch in enumerate(part)]
+        changes = {key: renamed(part[key], path) for key in _CONTENTS.values() if key in part}
+        if "fields" in part:
+            fields = enumerate(part["fields"])
+            changes["fields"] = [{"name": f["name"], "type": renamed(f["type"], f"{path}_{n}")} for n, f in fields]
+        return part | changes | ({"name": path} if "name" in part else {})
+
+    return json.dumps(renamed(declared, "value"))
+
+
+def has_avro_package() -> bool:
+    """Whether ``from_avro`` and ``to_avro`` can run, which takes the ``spark-avro`` package."""
+    utilities = getattr(SparkContext._jvm, "org.apache.spark.util.Utils")
+    return utilities.classIsLoadable("org.apache.spark.sql.avro.AvroDataToCatalyst")
 
 
 def decode_avro(record: Column, schema: AvroSchema, names: Sequence[str] | None = None) -> Column:
@@ -116,36 +196,76 @@ def decode_avro(record: Column, schema: AvroSchema, names: Sequence[str] | None
 
     Bytes after the record are ignored. ``names`` narrows the struct; every field is still checked.
     """
-    layout, whole = schema.layout, schema.spark_type
+    layout, declared, is_flat, whole = schema.layout, schema.record, schema.is_flat, schema.spark_type
     names = list(names or whole.names)
+    if has_avro_package():
+        # Spark reads a broken record as one of nulls. Held in a required field, it is null as a whole.
+        holder = {"type": "record", "name": "holder", "fields": [{"name": "content", "type": declared}]}
+        content = from_avro(record, schema_text(holder), {"mode": "PERMISSIVE"})["content"]
+
+        def narrowed(found: Column) -> Column:
+            return F.when(found.isNotNull(), F.struct(*(found[name].alias(name) for name in names)))
 
-    @F.arrow_udf(T.StructType([whole[name] for name in names]))
+        return F.transform(F.array(content), narrowed)[0]
+
+    wanted = T.StructType([whole[name] for name in names])
+    arrow_type = to_arrow_type(wanted)
+
+    @F.arrow_udf(wanted)
     def decode_avro_records(messages: pa.Array) -> pa.Array:
-        return avro_arrays.decode_records(messages, layout, names)
+        if is_flat:
+            return avro_arrays.decode_records(messages, layout, names)
+        return pa.array([avro_nested.read_record(data, declared) for data in messages.to_pylist()], arrow_type)
 
     return decode_avro_records(record)
 
 
 def encode_avro(schema: AvroSchema, columns: T.StructType) -> Column:
     """The binary record built from the like-named ``columns`` of a DataFrame."""
+    values = F.struct(*(f.conform(F.col(f.name), columns[f.name].dataType).alias(f.name) for f in schema.fields))
+    if has_avro_package():
+        return to_avro(values, schema_text(schema.record))
+    if not schema.is_flat:
+        raise ValueError("writing nested Avro records needs the spark-avro package")
     layout = schema.layout
 
     @F.arrow_udf(T.BinaryType())
     def encode_avro_records(records: pa.Array) -> pa.Array:
         return avro_arrays.encode_records(records, layout)
 
-    values = [f.conform(F.col(f.name), columns[f.name].dataType).alias(f.name) for f in schema.fields]
-    return encode_avro_records(F.struct(*values))
+    return encode_avro_records(values)
 
 
 def evolve(record: Column, writer: AvroSchema, reader: AvroSchema) -> Column:
-    """Restate a decoded record under another version: fields match by name, missing ones default."""
-    written = {field.name: field.spark_type for field in writer.fields}
-
-    def restated(field: AvroField) -> Column:
-        if field.name in written:
-            return field.conform(record[field.name], written[field.name])
-        first = SPARK_TYPES[field.kinds[0]]
-        return field.conform(F.lit(field.default).cast(first), first)
-
-    return F.when(record.isNotNull(), F.struct(*(restated(f).alias(f.name) for f in reader.fields)))
+    """Restate a decoded record under another version: at any depth, fields match by name and missing ones default."""
+    return _restated(record, writer.record, reader.record, reader.record["name"])
+
+
+def _restated(value: Column, written: AvroType, wanted: AvroType, name: str) -> Column:
+    if _spark_type(written) == _spark_type(wanted):
+        return value
+    match _filled(written), _filled(wanted):
+        case [{"fields": old_fields}], [{"fields": new_fields}]:
+            old = {field["name"]: field["type"] for field in old_fields}
+
+            def restated(field: dict) -> Column:
+                own = field["name"]
+                content = _restated(value[own], old[own], field["type"], own) if own in old else _default(field)
+                return content.alias(own)
+
+            return F.when(value.isNotNull(), F.struct(*map(restated, new_fields)))
+        case [{"items": old_items}], [{"items": new_items}]:
+            return F.transform(value, lambda item: _restated(item, old_items, new_items, name))
+        case [{"values": old_values}], [{"values": new_values}]:
+            return F.transform_values(value, lambda _, item: _restated(item, old_values, new_values, name))
+    return AvroField(name, wanted).conform(value, _spark_type(written))
+
+
+def _default(field: dict) -> Column:
+    """A union's default belongs to its first branch."""
+    first, default = _spark_type(_filled(field["type"])[0]), field.get("default")
+    if isinstance(default, (dict, list)):
+        value = F.from_json(F.lit(json.dumps(default)), first)
+    else:
+        value = F.lit(default).cast(first)
+    return AvroField(field["name"], field["type"]).conform(value, first)

@@ -20,6 +20,8 @@ def generate_records(spark: SparkSession, schema: AvroSchema, count: int, seed:
     Every value is a hash of the seed, the record number and the field, so the rows are the same
     however the work is divided or retried. The key is a number below 1000, as text.
     """
+    if not schema.is_flat:
+        raise ValueError("records can be generated only from primitives and unions of primitives")
 
     def draw(*purpose: str) -> Column:
         return F.xxhash64(F.lit("/".join((str(seed), *purpose))), "record_no")

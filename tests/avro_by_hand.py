@@ -16,6 +16,7 @@ _PYTHON_TYPES = {
     "double": float,
     "bytes": bytes,
     "string": str,
+    "record": dict,
 }
 
 
@@ -32,6 +33,14 @@ def write_value(declared, value) -> bytes:
         branch = [_PYTHON_TYPES[_kind(option)] for option in declared].index(type(value))
         return write_value("long", branch) + write_value(declared[branch], value)
     kind = _kind(declared)
+    if kind == "record":
+        return b"".join(write_value(field["type"], value.get(field["name"])) for field in declared["fields"])
+    if kind == "enum":
+        return write_value("int", declared["symbols"].index(value))
+    if kind == "array":
+        return _in_blocks([write_value(declared["items"], item) for item in value])
+    if kind == "map":
+        return _in_blocks([write_value("string", key) + write_value(declared["values"], item) for key, item in value])
     if kind in ("int", "long"):
         rest, octets = 2 * value if value >= 0 else -2 * value - 1, []
         while rest >= 128:
@@ -46,8 +55,17 @@ def write_value(declared, value) -> bytes:
     return b"" if kind == "null" else bytes([value])
 
 
+def _in_blocks(entries: list[bytes]) -> bytes:
+    """The first entry in a plain block, and the others in one that states its size."""
+    rest = b"".join(entries[1:])
+    first = write_value("long", 1) + entries[0] if entries else b""
+    sized = write_value("long", 1 - len(entries)) + write_value("long", len(rest)) + rest if rest else b""
+    return first + sized + b"\0"
+
+
 def write_record(schema: str, record: dict) -> bytes:
-    return b"".join(write_value(field["type"], record.get(field["name"])) for field in json.loads(schema)["fields"])
+    """Maps are given as lists of pairs, so that a key can repeat."""
+    return write_value(json.loads(schema), record)
 
 
 def framed(schema: str, schema_id: int, record: dict) -> bytes:

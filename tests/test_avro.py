@@ -7,9 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from tarnflow.functions import avro
 from tarnflow.functions.avro import AvroSchema
 from tarnflow.functions.avro_arrays import decode_records, encode_records
+from tarnflow.functions.avro_nested import read_record as read_nested
 from tarnflow.operators.codec import decode_avro_topic, decode_by_writer, encode_avro_topic, payload_only
 from tarnflow.operators.formats import value_format
 from tests.avro_by_hand import framed, read_record, record_schema, write_record
@@ -75,13 +78,15 @@ def test_columns_decode_and_encode_like_single_records(rows):
 def test_a_damaged_message_is_null_and_leaves_its_neighbours_alone(messages):
     expected = [None if message is None else read_record(EVERY_KIND, message) for message in messages]
     assert repr([without_branches(row) for row in decoded(messages).to_pylist()]) == repr(expected)
+    declared = AvroSchema.from_json(EVERY_KIND).record
+    assert repr([without_branches(read_nested(message, declared)) for message in messages]) == repr(expected)
 
 
 def test_the_hand_written_codec_agrees_with_the_avro_library_that_spark_ships(spark):
-    avro = spark._jvm.org.apache.avro
+    library = spark._jvm.org.apache.avro
     record = {"flag": True, "small": -(2**31), "large": 2**62, "text": "é" * 70, "single": 0.5, "either": 7}
-    reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(EVERY_KIND))
-    decoder = avro.io.DecoderFactory.get().binaryDecoder(write_record(EVERY_KIND, record | {"raw": b"ab"}), None)
+    reader = library.generic.GenericDatumReader(library.Schema.Parser().parse(EVERY_KIND))
+    decoder = library.io.DecoderFactory.get().binaryDecoder(write_record(EVERY_KIND, record | {"raw": b"ab"}), None)
     assert json.loads(reader.read(None, decoder).toString()) == record | {"raw": "ab"}
 
 
@@ -103,10 +108,8 @@ def test_a_value_must_fit_a_branch_of_its_union(spark):
         encode_avro_topic(frame(spark, [("1",)], "x string"), schema, 1)
 
 
-@pytest.mark.parametrize(
-    "schema", ['"int"', record_schema(), record_schema(x="null"), record_schema(x={"type": "array", "items": "int"})]
-)
-def test_schemas_that_are_not_flat_records_are_refused(schema):
+@pytest.mark.parametrize("schema", ['"int"', record_schema(), record_schema(x="null"), record_schema(x="test")])
+def test_schemas_that_no_struct_can_hold_are_refused(schema):
     with pytest.raises(ValueError):
         AvroSchema.from_json(schema)
 
@@ -137,3 +140,33 @@ def test_old_versions_are_read_by_name_with_promotion_and_defaults(spark):
             (None, None, None, "tombstone"),
         ],
     )
+
+
+def nested_schema(*more_fields: dict) -> str:
+    point = {"type": "record", "name": "point", "fields": [{"name": "x", "type": "int"}, *more_fields]}
+    return record_schema(first=point, rest={"type": "map", "values": {"type": "array", "items": ["null", "point"]}})
+
+
+def test_fields_added_deep_inside_a_record_take_their_defaults(spark):
+    old, new = nested_schema(), nested_schema({"name": "y", "type": {"type": "array", "items": "int"}, "default": [7]})
+    # The point 1, then the key "k" with a null and the point 2, each list in one block.
+    value = bytes.fromhex("00 00000001 02 02 026b 04 00 0204 00 00")
+    versions = {1: value_format(old, "avro", 1), 2: value_format(new, "avro", 2)}
+    messages = frame(spark, [(value,), (value[:-1],)], "value binary")
+    payloads = [row.payload for row in decode_by_writer(messages, versions).collect()]
+    assert payloads == [((1, [7]), {"k": [None, (2, [7])]}), None]
+
+
+def test_the_jvm_does_the_work_where_sparks_avro_package_is_loaded(spark, monkeypatch):
+    schema, handed = AvroSchema.from_json(nested_schema()), []
+
+    def stand_in(result):
+        return lambda column, text, *options: handed.append(text) or result
+
+    monkeypatch.setattr(avro, "has_avro_package", lambda: True)
+    monkeypatch.setattr(avro, "from_avro", stand_in(F.struct(F.lit(None).cast(schema.spark_type).alias("content"))))
+    monkeypatch.setattr(avro, "to_avro", stand_in(F.lit(b"native")))
+    records = payload_only(decode_avro_topic(frame(spark, [(b"",)], "value binary"), schema))
+    assert_rows(encode_avro_topic(records, schema, 1).select("value"), [(b"\0\0\0\0\1native",)])
+    parsed = [spark._jvm.org.apache.avro.Schema.Parser().parse(text) for text in handed]
+    assert [record.getFields()[0].name() for record in parsed] == ["content", "first"]
