@@ -123,11 +123,11 @@ def _clusters(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
-def predict_flair(posts: DataFrame, since: datetime, most_labels: int = 100, most_words: int = 2**16) -> DataFrame:
+def predict_flair(posts: DataFrame, since: datetime, max_examples: int = 100_000) -> DataFrame:
     """Suggest a flair for each post created from ``since`` on, learning from earlier labelled posts.
 
-    The model is naive Bayes over the words that occur in a post's title and text. Authors choose
-    labels freely, so it learns the most frequent labels and words only, which bounds its size.
+    The model is naive Bayes over the words that occur in a post's title and text. It learns from at
+    most ``max_examples`` posts, picked by hash, which bounds its size, and keeps every label and word of those.
     """
     text = F.lower(F.concat_ws(" ", "title", "selftext"))
     # Every post also has the empty word, so that the vocabulary is never empty.
@@ -138,13 +138,15 @@ def predict_flair(posts: DataFrame, since: datetime, most_labels: int = 100, mos
         "words": words,
     }
     worded = materialize(posts.withColumns(described).select("subreddit", "id", *described))
-    examples, new_posts = worded.where("NOT is_new AND actual_flair IS NOT NULL"), worded.where("is_new")
-    frequent = examples.groupBy("actual_flair").count().orderBy(F.desc("count"), "actual_flair").limit(most_labels)
+    labelled, new_posts = worded.where("NOT is_new AND actual_flair IS NOT NULL"), worded.where("is_new")
+    examples = labelled.orderBy(F.xxhash64("subreddit", "id")).limit(max_examples)
+    frequent = examples.groupBy("actual_flair").count().orderBy(F.desc("count"), "actual_flair")
     labels = [row.actual_flair for row in frequent.collect()]
     suggestion = F.lit(None).cast("string")
     if labels:
         numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("actual_flair")) - 1)
-        counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=most_words)
+        vocabulary = examples.select(F.explode("words")).distinct().count()
+        counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary)
         model = Pipeline(stages=[counting, NaiveBayes(smoothing=0.5)]).fit(numbered.where("label >= 0"))
         new_posts, suggestion = model.transform(new_posts), F.lit(labels)[F.col("prediction").cast("int")]
     return new_posts.select("subreddit", "id", "actual_flair", suggestion.alias("predicted_flair"))

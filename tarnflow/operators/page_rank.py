@@ -33,7 +33,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     Nodes without outgoing edges share their rank with all. Ranks add up to 1, and each is within
     the relative ``tolerance`` of the exact solution.
     """
-    edges = materialize(edges.select("source", "target"))
+    saved_edges = snapshot(edges.select("source", "target"))
+    edges = saved_edges.rows
     ends = edges.selectExpr("stack(2, source, false, target, true) AS (id, is_target)")
     degrees = ends.groupBy("id").agg(F.count("*").alias("degree"), F.count_if("is_target").alias("in_degree"))
     # The numbers are saved before anything uses them, so a retried task cannot change them.
@@ -43,7 +44,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     numbered = look_up(look_up(edges, senders, "source"), receivers, "target", like=edges)
     # A route without a share, from each node to itself, carries its earlier scores through the join.
     routes = union_all([numbered.select("node", "receiver", "share"), nodes.selectExpr("node", "node AS receiver")])
-    scores = _settled_scores(snapshot(routes, count=F.count("*")), largest_move=tolerance / (2 + tolerance))
+    saved_routes = saved_edges.replaced_by(routes, count=F.count("*"))
+    scores = _settled_scores(saved_routes, largest_move=tolerance / (2 + tolerance))
+    saved_routes.folder.discard()
     rank = F.col("score") / F.lit(scores.metrics["total"])
     return nodes.join(scores.rows_in(nodes.sparkSession), "node").select("id", "in_degree", rank.alias("rank"))
 
