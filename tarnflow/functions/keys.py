@@ -71,5 +71,11 @@ def from_folder_text(text: Column) -> Column:
     return F.when(has_suffix, F.left(text, F.length(text) - len(EMPTY_TEXT))).otherwise(text)
 
 
+def folder_text_sql(column: str) -> str:
+    """``from_folder_text`` of a quoted column, as SQL text for views."""
+    has_suffix = f"endswith({column}, '{EMPTY_TEXT}') AND {column} RLIKE r'{_NEEDS_SUFFIX}'"
+    return f"if({has_suffix}, left({column}, length({column}) - {len(EMPTY_TEXT)}), {column})"
+
+
 def _text_unless_empty(name: str) -> Column:
     return F.nullif(F.col(name).cast("string"), F.lit(""))

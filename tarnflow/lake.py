@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tarnflow.operators.keyed import TableSpec
 from tarnflow.sources.topics import DEFAULT_PARTITIONS, FileTopic
 from tarnflow.storage import Location
+from tarnflow.tables.buffered import BufferedTable
 from tarnflow.tables.folders import BatchFolder
 from tarnflow.tables.keyed import KeyedTable
 
@@ -37,6 +38,10 @@ class Lake:
         rejects = BatchFolder(self.rejects(name) / "keyless") if keep_rejects else None
         return KeyedTable(self.root / "tables" / name, spec, database, buckets, rejects)
 
+    def buffered_table(self, name: str, spec: TableSpec, database: str | None = None, **options) -> BufferedTable:
+        """A keyed table for a stream of upserts; ``options`` are those of ``BufferedTable``."""
+        return BufferedTable(self.root / "tables" / name, spec, database, **options)
+
     def output(self, name: str) -> Location:
         return self.root / "outputs" / name
 

@@ -107,11 +107,12 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec, keep_newest: bo
     """
     incoming = precombine(batch, spec)
     if keep_newest:
-        version = F.struct(*spec.order_by)
-        newest = stored_versions(stored, batch, spec).groupBy(*spec.identity).agg(F.max(version).alias("_newest"))
-        compared = join_on(incoming, newest, spec.identity, "left")
-        incoming = compared.where(F.col("_newest").isNull() | (version >= F.col("_newest")))
-    return insert(delete(stored, incoming, spec), incoming, spec)
+        # Stored rows enter the one contest with their identity and version only.
+        versions = stored.select(*column_list([*spec.identity, *spec.order_by]), F.lit(False).alias("_is_incoming"))
+        contenders = batch.withColumn("_is_incoming", F.lit(True)).unionByName(versions, allowMissingColumns=True)
+        winners = latest_by_key(contenders, spec.identity, [*spec.order_by, "_is_incoming", *spec.tie_break])
+        incoming = winners.where("_is_incoming")
+    return insert(join_on(stored, incoming.select(*spec.identity), spec.identity, "left_anti"), incoming, spec)
 
 
 def insert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:

@@ -83,15 +83,24 @@ def sync_table(
         spark.catalog.refreshTable(name)
 
 
+def sync_view(spark: SparkSession, database: str, view: str, statement: str) -> None:
+    """Make ``database.view`` serve ``statement``, in place of an external entry or an earlier view made here."""
+    name = sql_name(database, view)
+    if not _keep_if_defined_as(spark, name, statement):
+        spark.sql(f"CREATE VIEW {name} TBLPROPERTIES (definition = {sql_text(_digest(statement))}) AS {statement}")
+
+
 def _keep_if_defined_as(spark: SparkSession, name: str, definition: str) -> bool:
     if not spark.catalog.tableExists(name):
         return False
     entry = _describe(spark, name)
-    if entry.get("table_properties", {}).get("definition") == _digest(definition):
+    known = entry.get("table_properties", {}).get("definition")
+    if known == _digest(definition):
         return True
-    if entry["type"] != "EXTERNAL":
+    is_own_view = known and entry["type"] == "VIEW"
+    if entry["type"] != "EXTERNAL" and not is_own_view:
         raise ValueError(f"{name} already names a table or view that the catalog owns")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP {'VIEW' if is_own_view else 'TABLE'} {name}")
     return False
 
 

@@ -28,7 +28,7 @@ from tarnflow.operators.keyed import (
     require_operation,
     stored_versions,
 )
-from tarnflow.storage import Location, cached, unique_name, write_name, write_once
+from tarnflow.storage import Location, cached, is_complete, unique_name, write_name, write_once
 from tarnflow.tables.folders import BatchFolder
 from tarnflow.tables.partitioned import WRITE_ID, PartitionedTable
 
@@ -38,7 +38,7 @@ _PARTITION_WIDE = ("insert_overwrite", "delete_partition")
 
 
 class KeyedTable:
-    """A keyed table in the folder ``location``, registered under that folder's name in ``database``.
+    """A keyed table in the folder ``location``, registered in ``database`` as ``entry`` or under the folder's name.
 
     ``buckets`` cuts each partition by a hash of the key, so that a small batch rewrites only part
     of a large partition. Rows without a key go to ``rejects``; without one they fail the write.
@@ -51,9 +51,10 @@ class KeyedTable:
         database: str | None = None,
         buckets: int = 0,
         rejects: BatchFolder | None = None,
+        entry: str | None = None,
     ):
         self.name, self.spec, self.rejects = location.name, spec, rejects
-        self.files = PartitionedTable(location, spec.partition_by, database, spec.keys, buckets)
+        self.files = PartitionedTable(location, spec.partition_by, database, spec.keys, buckets, entry)
         self._log, self._stages = location / "writes", location / "stages"
         # Held while files are replaced. Another query of this process holds it to read a snapshot.
         self.lock = threading.RLock()
@@ -85,7 +86,7 @@ class KeyedTable:
         require_operation(operation)
         write_id = write_name(write_id)
         stores_rows = operation not in ("delete", "delete_partition")
-        if self._is_done(write_id) or not (stores_rows or self.exists()):
+        if self.is_done(write_id) or not (stores_rows or self.exists()):
             return self
         if stores_rows:
             self._declare(batch.schema)
@@ -112,7 +113,7 @@ class KeyedTable:
         ``batch`` has at most one row per identity. ``fold`` reduces stored and incoming rows to one
         row per identity again.
         """
-        if self._is_done(write_name(write_id)):
+        if self.is_done(write_name(write_id)):
             return self
         self._declare(batch.schema)
         if self.files.is_empty() and self._is_first_attempt(write_id):
@@ -141,16 +142,17 @@ class KeyedTable:
         return self
 
     def compact(self) -> KeyedTable:
-        """Keep only each identity's greatest row, rewriting just the partitions that repeat one.
-
-        A table that is too large to rewrite with every micro-batch can take its batches as inserts,
-        be read through ``read_latest``, and be compacted now and then.
-        """
+        """Keep only each identity's greatest row, rewriting just the partitions that repeat one."""
         self._finish_stages()
         repeated = self.read().groupBy(*self.spec.identity).agg(F.count("*").alias("_copies")).where("_copies > 1")
         self._rewrite(repeated, lambda stored, _: self._latest(stored), unique_name(), self.files.levels)
         return self
 
+    def is_done(self, write_id: str) -> bool:
+        """Whether that write has been applied. One that was interrupted after its stage is finished first."""
+        self._finish_stages()
+        return (self._log / f"{write_id}.done").exists()
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.spec.identity, self.spec.order_by)
 
@@ -195,6 +197,9 @@ class KeyedTable:
         self, batch: DataFrame, combine: Combine, write_id: str, levels: Sequence[str], may_empty: bool = False
     ) -> None:
         with cached(batch):
+            if batch.isEmpty():
+                self._end(write_id)
+                return
             # Rows that already carry this id are the remains of an interrupted append.
             stored = self.files.scan(batch, levels).where(~F.col(WRITE_ID).eqNullSafe(write_id))
 
@@ -212,11 +217,12 @@ class KeyedTable:
 
         stage = write_once(self._stages / write_id, fill)
         self._finish_stages()
-        stage.discard()
+        if stage:
+            stage.discard()
 
     def _finish_stages(self) -> None:
         for stage in self._stages.matches("[^_.]*"):
-            if (self._log / f"{stage.name}.done").exists():
+            if (self._log / f"{stage.name}.done").exists() or not is_complete(stage):
                 continue
             plan = json.loads((stage / "_plan.json").read_text())
             with self.lock:
@@ -226,10 +232,6 @@ class KeyedTable:
                 self.files.drop_partitions(plan.get("vacated", ()))
                 self._end(stage.name)
 
-    def _is_done(self, write_id: str) -> bool:
-        self._finish_stages()
-        return (self._log / f"{write_id}.done").exists()
-
     def _is_first_attempt(self, write_id: str) -> bool:
         """Record that an append begins. A later attempt must reckon with the files of this one."""
         marker = self._log / f"{write_id}.begun"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tarnflow.functions.keys import from_folder_text, to_folder_text
+from tarnflow.functions.keys import EMPTY_TEXT, folder_text_sql, from_folder_text, to_folder_text
 from tarnflow.operators.keyed import clustered, column_list
 from tarnflow.storage import Location, unique_name
 from tarnflow.tables.catalog import read_table, sql_name, sql_text, sync_table
@@ -38,8 +38,9 @@ class PartitionedTable:
         database: str | None = None,
         bucket_by: Sequence[str] = (),
         buckets: int = 0,
+        name: str | None = None,
     ):
-        self.spark, self.name, self.database = location.spark, location.name, database
+        self.spark, self.name, self.database = location.spark, name or location.name, database
         self.data, self._definitions = location / "data", location / "definitions"
         self.partition_by, self.bucket_by, self.buckets = list(partition_by), list(bucket_by), buckets
         self.levels = [*partition_by, BUCKET] if buckets else list(partition_by)
@@ -92,7 +93,19 @@ class PartitionedTable:
             return self.scan().drop(WRITE_ID)
         if not self.spark.catalog.tableExists(self._entry):
             self.sync()
-        return self._from_folders(read_table(self.spark, self._entry)).select(*self.schema.names)
+        return read_table(self.spark, self._entry).selectExpr(*self._served_columns())
+
+    def statement(self) -> str:
+        """SQL for the rows of a registered table, which holds until its next write."""
+        return f"SELECT {', '.join(self._served_columns())} FROM {self._entry}"
+
+    def _served_columns(self) -> list[str]:
+        """A level is decoded only if one of its folders needs it, as a metastore prunes on plain columns alone."""
+        served = {name: sql_name(name) for name in self.schema.names}
+        for name in self._text_levels:
+            if self.data.last_match("*=*/" * self.levels.index(name) + f"*{EMPTY_TEXT}"):
+                served[name] = f"{folder_text_sql(served[name])} AS {served[name]}"
+        return list(served.values())
 
     def scan(self, partitions_of: DataFrame | None = None, levels: Sequence[str] = ()) -> DataFrame:
         """The stored rows with their write ids, pruned to where ``partitions_of`` falls on ``levels``."""

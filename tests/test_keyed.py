@@ -108,6 +108,13 @@ def test_inserts_and_compaction_add_up_to_upserts_that_keep_the_newest(spark, la
     assert without_repeats and without_repeats <= data_files(table)
 
 
+@pytest.mark.parametrize("operation", ["upsert", "delete"])
+def test_an_empty_batch_rewrites_nothing(spark, lake, operation):
+    table = lake.table("rows", replace(SPEC, partition_by="")).write(frame(spark, STORED, SCHEMA), "insert")
+    before = data_files(table)
+    assert data_files(table.write(frame(spark, [], SCHEMA), operation)) == before
+
+
 def test_buckets_confine_a_small_upsert(spark, lake):
     rows = [(str(number), "x", 1, 1, number) for number in range(200)]
     table = lake.table("rows", SPEC, buckets=8).write(frame(spark, rows, SCHEMA))

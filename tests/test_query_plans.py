@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tarnflow.operators.keyed import TableSpec
+from tarnflow.operators.keyed import TableSpec, upsert
 from tarnflow.plans.catalogue import all_runs
 from tarnflow.plans.dataset import Dataset
 from tests.helpers import physical_plan
@@ -38,3 +38,12 @@ def test_a_write_scans_only_the_partitions_of_its_batch(spark, lake):
     table = lake.table("rows", TableSpec("id", "id", "area")).write(rows, "insert")
     touched = table.files.scan(rows.where("area = '1'"), ["area"])
     assert touched.count() == 10 and re.search(r"PartitionFilters: \[[^]]", physical_plan(touched))
+
+
+def test_an_upsert_that_keeps_the_newest_finds_its_winners_once(data):
+    posts, spec = data.table("stored_posts"), TableSpec("id", "kafka_timestamp", "subreddit")
+    batch = data.table("post_batches").select(*posts.columns)
+    merged = upsert(posts, batch, spec, keep_newest=True)
+    merged.collect()
+    plan = physical_plan(merged).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 3 and plan.count("Join ") == 1 and plan.count("- Exchange hashpartitioning") == 1
