@@ -165,22 +165,31 @@ def compare_lookup_with_asof(events: DataFrame, updates: DataFrame, keys: Sequen
     )
 
 
-def lateness_losses(events: DataFrame, updates: DataFrame, joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lateness_losses(
+    events: DataFrame, updates: DataFrame, joined: DataFrame, keys: Sequence[str], allowance: timedelta
+) -> DataFrame:
     """Per key, what a watermarked run of the ordered join lost against a run that drops nothing.
 
-    For each row that the run produced, ``joined`` has the event's keys and position, and whether it
-    ``is_paired``. A pair is lost if either its event or its update was dropped.
+    For each event in each micro-batch of the run, ``joined`` has its keys, its position and its
+    number of ``pairs``. A pair is lost if either its event or its update was dropped. An event is
+    late if it trails an earlier event of its partition by more than ``allowance``.
     """
     possible = compare_lookup_with_asof(events, updates, keys, "kafka_timestamp").selectExpr(
         *keys, "events", "ordered_join_rows - no_value - lookup_only AS pairs_possible"
     )
+    sent = F.unix_micros("kafka_timestamp")
+    placed = events.select(*keys, *MESSAGE_ORDER)
+    marked = with_running(placed, ["kafka_partition"], ["kafka_offset"], high_mark=max_before(sent))
+    is_late = F.col("high_mark") - sent > microseconds(allowance)
+    late = marked.groupBy(*keys).agg(F.count_if(is_late).alias("events_late"))
     produced = joined.groupBy(*keys).agg(
-        F.count_distinct(*MESSAGE_ID).alias("events_joined"), F.count_if("is_paired").alias("pairs_joined")
+        F.count_distinct(*MESSAGE_ID).alias("events_joined"), F.sum("pairs").alias("pairs_joined")
     )
-    compared = possible.join(produced, list(keys), "left").fillna(0, ["events_joined", "pairs_joined"])
-    return compared.selectExpr(
+    compared = possible.join(late, list(keys)).join(produced, list(keys), "left")
+    return compared.fillna(0, ["events_joined", "pairs_joined"]).selectExpr(
         *keys,
         "events",
+        "events_late",
         "events - events_joined AS events_dropped",
         "pairs_possible",
         "pairs_joined",

@@ -79,8 +79,15 @@ class Commands:
         """Copy a topic with one field scaled."""
         return topics.transform_topic(self._lake, self._channel(source), self._channel(target), column, factor, trigger)
 
-    def enrich(self, events: str, updates: str, target: str, grace_seconds: float = 0, trigger: Trigger = 30) -> Job:
-        """Publish each event with its user's value as of that moment."""
+    def enrich(
+        self,
+        events: str,
+        updates: str,
+        target: str,
+        grace_seconds: float = enrichment.GRACE.total_seconds(),
+        trigger: Trigger = 30,
+    ) -> Job:
+        """Publish each event with its user's value as of that moment, once late updates have had their grace."""
         inputs, grace = self._inputs(events, updates), timedelta(seconds=grace_seconds) if grace_seconds else None
         return enrichment.enrich_topic(self._lake, inputs, self._channel(target), grace, trigger=trigger)
 
@@ -161,11 +168,12 @@ def _required(option: str, value: str | None) -> str:
 
 
 def _trigger(text: str) -> Trigger:
-    return Drain.ONCE if text == Drain.ONCE.value else float(text)
+    return Drain(text) if text in Drain else float(text)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tarnflow", description="A --trigger is a number of seconds, or 'once'.")
+    triggers = "A --trigger is a number of seconds, 'once', or 'final' to also release whatever is held back."
+    parser = argparse.ArgumentParser(prog="tarnflow", description=triggers)
     parser.add_argument("--lake", help="folder for tables, outputs, rejects and checkpoints")
     parser.add_argument("--topics", help="kafka://HOST:PORT or a folder of topics; by default the lake's own")
     parser.add_argument("--registry", help="Parquet table of schema versions")

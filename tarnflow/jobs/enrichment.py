@@ -2,76 +2,99 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.dates import end_of_time
 from tarnflow.jobs.ingest import ingest_channel
 from tarnflow.jobs.joins import JoinInputs
 from tarnflow.lake import Lake
 from tarnflow.operators.codec import MESSAGE_ORDER, encode_topic
 from tarnflow.operators.joins import join_stream_latest, join_stream_static, microseconds
 from tarnflow.operators.keyed import TableSpec
-from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
 from tarnflow.storage import cached
 from tarnflow.streaming.running import Job
-from tarnflow.streaming.sinks import MicroBatch, Trigger, write_batches, write_parquet_stream
-from tarnflow.streaming.state import CarriedState, Interleaved, UpdateHistory
+from tarnflow.streaming.sinks import MicroBatch, Trigger, write_parquet_stream
+from tarnflow.streaming.state import BatchLog, Progress
 from tarnflow.tables.folders import ParquetFolder
 
+log = logging.getLogger(__name__)
+
+GRACE = timedelta(days=2)
+
+_WITNESSES = 9
+_SENT = "_sent"
+_BEFORE_ALL = -(2**62)
+
 
 def enrich_topic(
-    lake: Lake,
-    inputs: JoinInputs,
-    target: Channel,
-    grace: timedelta | None = None,
-    retention: timedelta = timedelta(days=2),
-    trigger: Trigger = 30,
+    lake: Lake, inputs: JoinInputs, target: Channel, grace: timedelta | None = GRACE, trigger: Trigger = 30
 ) -> Job:
     """Publish each event once, under its key and timestamp, with the update in force when it was sent.
 
     A field of the target comes from the event if that has it, else from the update. Updates publish
-    nothing and never revise output. An event that is more than ``retention`` late is still
-    published, but may find its update already forgotten.
+    nothing, never expire and never revise output, so an event may be any amount late.
 
-    Without ``grace``, an event is published at once and so misses updates that arrive after it. With
-    it, the event waits until the updates have got that far past its time, or until ``Drain.FINAL``.
-    Batch boundaries then do not matter, provided that no message is later than ``grace``.
+    An event waits until the updates have got ``grace`` past its time, or until ``Drain.FINAL``.
+    Batch boundaries then do not matter unless an update is later than that, which is logged. How far
+    the updates have got is the median time of the latest few, so one wrong clock releases nothing.
+    With ``grace=None``, events are published at once and miss the updates that arrive after them.
     """
     job, keys = Job(lake, target.topic.name, trigger), [inputs.key]
-    merged = Interleaved(*inputs.subscribe(job), job.closings().select(end_of_time().alias("kafka_timestamp")))
-    history = UpdateHistory(job.state / "updates", keys, MESSAGE_ORDER, retention)
-    waiting = CarriedState(job.state / "events")
-
-    def publish(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            new_events, new_updates, closings = merged.split(rows)
-            events, updates = waiting.added_to(new_events, batch.number), history.added_to(new_updates, batch.number)
-            is_due = F.lit(True) if grace is None else _is_overtaken_by(union_all([updates, closings]), grace)
-            added = [f"right.{name}" for name in updates.columns if name not in events.columns]
-            records = join_stream_latest(events.where(is_due), updates, keys, MESSAGE_ORDER).select("left.*", *added)
+    event_shape, update_shape = inputs.shapes()
+    history = BatchLog(job.state / "updates", update_shape.schema)
+    # The time as a number lets Parquet statistics skip the events that are not due.
+    sent = F.unix_micros("kafka_timestamp")
+    waiting = BatchLog(job.state / "events", event_shape.withColumn(_SENT, sent).schema)
+    # Events before the mark are published, and so are all that came before the micro-batch ``since``.
+    progress = Progress(job.state / "progress", witnesses=[], mark=_BEFORE_ALL, since=0)
+
+    def publish(batch: MicroBatch, events: DataFrame, updates: DataFrame, closings: DataFrame) -> None:
+        def step(before: dict) -> dict:
+            if grace is None or not closings.isEmpty():
+                return before | {"since": batch.number + 1}
+            return before | _advanced_mark(before, updates, grace)
+
+        before, after = progress.advance(batch.number, step)
+        is_due = F.lit(True) if after["since"] > batch.number else F.col(_SENT) < after["mark"]
+        events = events.drop("kafka_key").withColumn(_SENT, sent)
+        history.add(updates.drop("kafka_key"), batch.number)
+        waiting.add(events.where(~is_due), batch.number)
+
+        unpublished = waiting.through(batch.number, before["since"]).where(F.col(_SENT) >= before["mark"])
+        due = events.unionByName(unpublished).where(is_due).drop(_SENT)
+        known = history.through(batch.number)
+        if batch.number:
+            known = known.join(due.select(*keys).distinct(), keys, "left_semi")
+        added = [f"right.{name}" for name in known.columns if name not in due.columns]
+        with cached(join_stream_latest(due, known, keys, MESSAGE_ORDER).select("left.*", *added)) as records:
             messages = encode_topic(records, target.format, key=inputs.key, time="kafka_timestamp")
             target.topic.publish(messages, MESSAGE_ORDER, batch.write_id)
-            waiting.save(events.where(~is_due), batch.number)
-            history.keep(updates, events.where(is_due), batch.number)
 
-    return job.launch(write_batches(merged.stream, publish, job.checkpoint, trigger), target)
+    return job.consume([*map(job.judged, inputs.channels), job.closings().select()], publish, target)
 
 
-def _is_overtaken_by(messages: DataFrame, grace: timedelta) -> Column:
-    (newest,) = messages.agg(F.max(F.unix_micros("kafka_timestamp"))).first()
-    return F.lit(False) if newest is None else F.unix_micros("kafka_timestamp") < newest - microseconds(grace)
+def _advanced_mark(before: dict, updates: DataFrame, grace: timedelta) -> dict:
+    """Each new update witnesses its batch's median time. Most of the last few must agree for the mark to move."""
+    sent = F.unix_micros("kafka_timestamp")
+    figures = [F.count(sent), F.percentile_approx(sent, 0.5), F.count_if(sent < before["mark"])]
+    count, median, too_late = updates.agg(*figures).first()
+    if too_late:
+        log.warning("%d updates are later than the grace of %s; events may have missed them", too_late, grace)
+    witnesses = [*before["witnesses"], *[median] * min(count, _WITNESSES)][-_WITNESSES:]
+    reached = sorted(witnesses, reverse=True)[_WITNESSES // 2 :]
+    return {"witnesses": witnesses, "mark": max([before["mark"], *(time - microseconds(grace) for time in reached)])}
 
 
 def upsert_enriched(
     lake: Lake, source: Channel, table: str, database: str, key: str = "user_id", trigger: Trigger = 30
 ) -> Job:
     """Keep each key's last message, whole, in a registered and unpartitioned table."""
-    return ingest_channel(lake, source, lake.table(table, TableSpec(key, MESSAGE_ORDER), database), trigger)
+    return ingest_channel(lake, source, lake.buffered_table(table, TableSpec(key, MESSAGE_ORDER), database), trigger)
 
 
 def enrich_from_table(

@@ -109,7 +109,8 @@ def count_hourly_comments(
         F.max("score").alias("max_score"),
     )
     hours = figures.selectExpr("window.start AS window_start", "* EXCEPT (window)")
-    target = lake.table(table, TableSpec(["window_start", "subreddit"], "messages"), database)
+    spec = TableSpec(["window_start", "subreddit"], "messages")
+    target = lake.buffered_table(table, spec, database, keep_newest=False)
     return job.launch(write_keyed_stream(hours, target, job.checkpoint, trigger, mode="update"), target)
 
 

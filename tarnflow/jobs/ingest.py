@@ -10,20 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.lake import Lake
-from tarnflow.operators.codec import MESSAGE_ORDER
+from tarnflow.operators.codec import MESSAGE_ORDER, REJECTION, decode_by_writer, payload_only, with_rejection
 from tarnflow.operators.formats import value_format
 from tarnflow.operators.keyed import OPERATIONS, TableSpec, latest_by_key
 from tarnflow.sources.channels import Channel
+from tarnflow.sources.registry import SchemaRegistry
 from tarnflow.sources.topics import Topic
-from tarnflow.storage import Location, cached, unique_name
+from tarnflow.storage import Location, unique_name
 from tarnflow.streaming.running import Job
-from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches, write_keyed_stream, write_parquet_stream
+from tarnflow.streaming.sinks import (
+    Drain,
+    MicroBatch,
+    Trigger,
+    keyed_writer,
+    write_batches,
+    write_keyed_stream,
+    write_parquet_stream,
+)
+from tarnflow.streaming.state import BatchLog, Interleaved, Progress
+from tarnflow.tables.buffered import COMPACT_EVERY, BufferedTable
 from tarnflow.tables.catalog import sync_table
 from tarnflow.tables.folders import BatchFolder, ParquetFolder, by_partition, write_parquet
 from tarnflow.tables.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
 
+_BEFORE_ALL = -(2**62)
+
 
 def ingest_topic(
     lake: Lake,
@@ -39,31 +52,32 @@ def ingest_topic(
     operation: str = "upsert",
     keep_newest: bool = True,
     buckets: int = 0,
+    compact_every: int = COMPACT_EVERY,
 ) -> Job:
     """Stream any JSON or Avro topic into a keyed table, registered if ``database`` is given.
 
     The table holds the four ``kafka_`` columns and every payload field. Ties in ``order_by`` go to
     the later message. With ``keep_newest`` off, a later micro-batch wins even if its row is older.
+    Upserts leave the stored files alone, except in every ``compact_every``-th micro-batch.
     Unreadable and keyless messages go to the job's rejects.
     """
     spec = TableSpec(keys, order_by, partition_by)
     source = Channel(topic, value_format(schema, fmt), spec.keys)
-    target = lake.table(table, replace(spec, order_by=(*spec.order_by, *MESSAGE_ORDER)), database, buckets)
-    return ingest_channel(lake, source, target, trigger, operation, keep_newest)
+    spec = replace(spec, order_by=(*spec.order_by, *MESSAGE_ORDER))
+    if operation == "upsert":
+        options = {"buckets": buckets, "keep_newest": keep_newest, "compact_every": compact_every}
+        return ingest_channel(lake, source, lake.buffered_table(table, spec, database, **options), trigger)
+    return ingest_channel(lake, source, lake.table(table, spec, database, buckets), trigger, operation)
 
 
 def ingest_channel(
-    lake: Lake,
-    source: Channel,
-    table: KeyedTable,
-    trigger: Trigger,
-    operation: str = "upsert",
-    keep_newest: bool = True,
+    lake: Lake, source: Channel, table: KeyedTable | BufferedTable, trigger: Trigger, operation: str = "upsert"
 ) -> Job:
     """``ingest_topic`` for a channel and a table that are already described."""
     job = Job(lake, table.name, trigger)
-    records = job.subscribe(source)
-    return job.launch(write_keyed_stream(records, table, job.checkpoint, trigger, operation, keep_newest), table)
+    messages = job.judged(source)
+    write = keyed_writer(table, messages.drop(REJECTION).schema, operation)
+    return job.consume([messages], lambda batch, records: write(records, batch.write_id), table)
 
 
 def drain_topic(lake: Lake, source: Channel, name: str) -> Job:
@@ -74,41 +88,79 @@ def drain_topic(lake: Lake, source: Channel, name: str) -> Job:
     return job.launch(write_parquet_stream(records, folder.location, job.checkpoint, Drain.ONCE), folder)
 
 
+def land_payloads(lake: Lake, topic: Topic, registry: SchemaRegistry, name: str, trigger: Trigger = 30) -> Job:
+    """Append the payloads of an Avro topic to plain Parquet, with their nested types and without an envelope.
+
+    Each is read with the schema version that its frame names and stored under the latest, whose
+    defaults fill the fields it lacks. All other messages go to the job's rejects.
+    """
+    job = Job(lake, name, trigger)
+    messages = with_rejection(decode_by_writer(job.messages(topic), registry.formats(topic.name)), "payload")
+    table = BatchFolder(lake.output(name), payload_only(messages).schema)
+    return job.consume([messages], lambda batch, decoded: table.append(payload_only(decoded), batch.write_id), table)
+
+
 def fold_changelog(
     lake: Lake, source: Channel, table: str, keys: Sequence[str], database: str | None = None, trigger: Trigger = 30
 ) -> Job:
     """Hold each key's newest record in streaming state, and emit the changed keys to a table."""
     job = Job(lake, table, trigger)
     newest = latest_by_key(job.follow(source).drop("kafka_key"), keys, MESSAGE_ORDER)
-    target = lake.table(table, TableSpec(keys, MESSAGE_ORDER), database)
+    target = lake.buffered_table(table, TableSpec(keys, MESSAGE_ORDER), database, keep_newest=False)
     return job.launch(write_keyed_stream(newest, target, job.checkpoint, trigger, mode="update"), target)
 
 
 def apply_write_queue(lake: Lake, queue: DataFrame, table: KeyedTable, trigger: Trigger = 30) -> Job:
     """Apply a stream of queued writes to a table, committing each before the next.
 
-    Rows that share ``batch_no`` and ``write_op`` are one write and must arrive together. Writes run
-    in the order of those two columns. Keyless rows, and writes with an unsupported operation, go to
-    the lake's rejects under ``<table>_writes``.
+    Rows that share ``batch_no`` and ``write_op`` are one write, and writes run in the order of those
+    two columns. The highest ``batch_no`` may still be incomplete, so it is held until a greater one
+    arrives or ``Drain.FINAL`` closes the queue. Keyless rows, writes with an unsupported operation
+    and rows whose turn has passed go to the lake's rejects under ``<table>_writes``.
     """
     job = Job(lake, f"{table.name}_writes", trigger)
-    rejects = BatchFolder(lake.rejects(job.name))
-    operation = F.col("write_op")
-    reason = F.when(~operation.isin(*OPERATIONS), "unsupported_operation").when(
-        (operation != "delete_partition") & ~table.spec.has_key, "no_key"
-    )
+    merged = Interleaved(queue, job.closings().select())
+    rejects, held = BatchFolder(lake.rejects(job.name)), BatchLog(job.state / "queue", queue.schema)
+    # The last batch_no applied, the highest seen, and the first micro-batch that has rows still to be applied.
+    progress = Progress(job.state / "progress", applied=_BEFORE_ALL, highest=_BEFORE_ALL, since=0)
+    number, operation = F.col("batch_no"), F.col("write_op")
 
     def apply(batch: MicroBatch) -> None:
-        with cached(batch.rows.withColumn("_reason", reason)) as rows:
-            rejects.append(rows.where("_reason IS NOT NULL").withColumnRenamed("_reason", "reason"), batch.write_id)
-            for number, name in sorted(rows.select("batch_no", "write_op").distinct().collect()):
-                if name not in OPERATIONS:
-                    log.error("batch %s for %s has the unsupported operation %r", number, table.name, name)
-                    continue
-                accepted = rows.where((F.col("batch_no") == number) & (operation == name) & F.isnull("_reason"))
-                table.write(accepted.drop("batch_no", "write_op", "_reason"), name, f"{batch.write_id}-{number}-{name}")
-
-    return job.launch(write_batches(queue, apply, job.checkpoint, trigger), table)
+        arrivals, closings = merged.split(batch.rows)
+
+        def step(before: dict) -> dict:
+            (highest,) = arrivals.agg(F.greatest(F.max(number), F.lit(before["highest"]))).first()
+            if not closings.isEmpty():
+                return {"applied": highest, "highest": highest, "since": batch.number + 1}
+            opened = {"applied": highest - 1, "highest": highest, "since": batch.number}
+            return opened if highest > before["highest"] else before
+
+        before, after = progress.advance(batch.number, step)
+        reason = (
+            F.when(~operation.isin(*OPERATIONS), "unsupported_operation")
+            .when(number <= before["applied"], "already_applied")
+            .when((operation != "delete_partition") & ~table.spec.has_key, "no_key")
+        )
+        refused = arrivals.withColumn("reason", reason).where("reason IS NOT NULL")
+        rejects.append(refused, batch.write_id)
+        _report_refusals(refused, table.name)
+        held.add(arrivals.where(reason.isNull()), batch.number)
+
+        due = held.through(batch.number, before["since"]).where(number.between(before["applied"] + 1, after["applied"]))
+        for batch_no, name in due.select(number, operation).distinct().orderBy(number, operation).toLocalIterator():
+            rows = due.where((number == batch_no) & (operation == name)).drop("batch_no", "write_op")
+            table.write(rows, name, f"{batch.write_id}-{batch_no}-{name}")
+
+    return job.launch(write_batches(merged.stream, apply, job.checkpoint, trigger), table)
+
+
+def _report_refusals(refused: DataFrame, table: str) -> None:
+    writes = refused.where("reason != 'no_key'").select("batch_no", "write_op", "reason").distinct()
+    for batch_no, name, reason in writes.toLocalIterator():
+        if reason == "unsupported_operation":
+            log.error("batch %s for %s has the unsupported operation %r", batch_no, table, name)
+        else:
+            log.error("rows of batch %s (%s) for %s arrived after its turn", batch_no, name, table)
 
 
 def publish_table(lake: Lake, rows: DataFrame, database: str, table: str, partition_by: Sequence[str] = ()) -> Location:

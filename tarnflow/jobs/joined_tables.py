@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,51 +9,44 @@ from tarnflow.jobs.ingest import ingest_channel
 from tarnflow.jobs.joins import JoinInputs
 from tarnflow.lake import Lake
 from tarnflow.operators.codec import MESSAGE_ORDER
-from tarnflow.operators.joins import ONE_HOUR, interval, join_stream_latest, join_stream_static
-from tarnflow.operators.keyed import TableSpec, column_list, latest_by_key
+from tarnflow.operators.joins import join_stream_latest, join_stream_static
+from tarnflow.operators.keyed import TableSpec, column_list, latest_by_key, stored_versions
 from tarnflow.operators.transforms import union_all
-from tarnflow.storage import cached
+from tarnflow.storage import cached, snapshot
 from tarnflow.streaming.running import Job
-from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches
-from tarnflow.streaming.state import Interleaved, UpdateHistory
+from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger
+from tarnflow.streaming.state import BatchLog
 
 
 def ordered_join_to_table(
-    lake: Lake,
-    inputs: JoinInputs,
-    table: str,
-    database: str | None = None,
-    lateness: timedelta = ONE_HOUR,
-    trigger: Trigger = 30,
+    lake: Lake, inputs: JoinInputs, table: str, database: str | None = None, trigger: Trigger = 30
 ) -> Job:
     """Keep each key's last event together with the last update at or before it.
 
-    That is the row which upserting all pairs of the ordered join would leave. Both inputs may be
-    ``lateness`` behind: a late update corrects the stored row, and a late event meets the update of
-    its own time. An event that is later still is dropped unless that update is known.
+    That is the row which upserting all pairs of the ordered join would leave. Both inputs may be an
+    hour late, and indeed any amount: a late update corrects the stored row, and as updates never
+    expire, a late event meets the update of its own time. No readable message is dropped.
     """
     job, keys = Job(lake, table, trigger), [inputs.key]
-    event_stream, update_stream = inputs.subscribe(job)
-    merged = Interleaved(event_stream, update_stream)
-    history = UpdateHistory(job.state / "updates", keys, MESSAGE_ORDER, lateness)
-    schema = inputs.project(join_stream_static(event_stream, update_stream, keys)).schema
-    result = lake.table(table, _result_spec(inputs, inputs.event_name, inputs.update_name), database).create(schema)
-
-    def upsert(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            events, new_updates = merged.split(rows)
-            updates, is_reliable = history.added_to(new_updates, batch.number), F.lit(True)
-            candidates = events
-            if batch.number:
-                stored = result.read().select(*schema.names[len(updates.columns) :]).toDF(*events.columns)
-                candidates = events.unionByName(stored.join(new_updates.select(*keys).distinct(), keys, "left_semi"))
-                watermark = stored.agg(F.max("kafka_timestamp")).scalar() - interval(lateness)
-                is_reliable = F.isnotnull("right") | F.coalesce(F.col("left.kafka_timestamp") >= watermark, is_reliable)
-            joined = join_stream_latest(latest_by_key(candidates, keys, MESSAGE_ORDER), updates, keys, MESSAGE_ORDER)
-            result.write(inputs.project(joined.where(is_reliable)), "upsert", batch.write_id, keep_newest=True)
-            history.keep(updates, events, batch.number)
-
-    return job.launch(write_batches(merged.stream, upsert, job.checkpoint, trigger), result)
+    event_shape, update_shape = inputs.shapes()
+    history = BatchLog(job.state / "updates", update_shape.schema)
+    schema = inputs.project(join_stream_static(event_shape, update_shape, keys)).schema
+    spec = _result_spec(inputs, inputs.event_name, inputs.update_name)
+    result = lake.buffered_table(table, spec, database).create(schema)
+
+    def upsert(batch: MicroBatch, events: DataFrame, updates: DataFrame) -> None:
+        history.add(updates.drop("kafka_key"), batch.number)
+        candidates, known = events.drop("kafka_key"), history.through(batch.number)
+        if batch.number:
+            stored = result.read().select(*schema.names[len(update_shape.columns) :]).toDF(*event_shape.columns)
+            candidates = candidates.unionByName(stored.join(updates.select(*keys).distinct(), keys, "left_semi"))
+            touched = events.select(*keys).union(updates.select(*keys)).distinct()
+            known = known.join(touched, keys, "left_semi")
+        joined = join_stream_latest(latest_by_key(candidates, keys, MESSAGE_ORDER), known, keys, MESSAGE_ORDER)
+        with cached(inputs.project(joined)) as rows:
+            result.upsert(rows, batch.write_id)
+
+    return job.consume(list(map(job.judged, inputs.channels)), upsert, result)
 
 
 def lookup_join_to_table(
@@ -68,24 +59,24 @@ def lookup_join_to_table(
     lookup table catch up first.
     """
     job, keys = Job(lake, table, trigger), [inputs.key]
-    events, updates = job.subscribe(inputs.events).drop("kafka_key"), job.follow(inputs.updates)
 
     def looked_up(rows: DataFrame, values: DataFrame) -> DataFrame:
-        return inputs.project(join_stream_static(rows, values.drop("kafka_key"), keys))
+        return inputs.project(join_stream_static(rows.drop("kafka_key"), values.drop("kafka_key"), keys))
 
-    def upsert(batch: MicroBatch) -> None:
+    def upsert(batch: MicroBatch, events: DataFrame) -> None:
         # Only a key's last event can end up stored, so the others are not looked up.
-        last_events = latest_by_key(batch.rows, keys, MESSAGE_ORDER)
         with known.lock:
-            result.write(looked_up(last_events, known.read()), "upsert", batch.write_id, keep_newest=True)
+            found = snapshot(looked_up(latest_by_key(events, keys, MESSAGE_ORDER), known.read()))
+        result.upsert(found.rows, batch.write_id)
+        found.folder.discard()
 
-    known = lake.table(lookup, TableSpec(keys, MESSAGE_ORDER), database)
-    result = lake.table(table, _result_spec(inputs, inputs.event_name), database)
-    result.create(looked_up(events, updates).schema)
+    known = lake.buffered_table(lookup, TableSpec(keys, MESSAGE_ORDER), database)
+    result = lake.buffered_table(table, _result_spec(inputs, inputs.event_name), database)
+    result.create(looked_up(*inputs.shapes()).schema)
     updater = ingest_channel(lake, inputs.updates, known, trigger)
     if isinstance(trigger, Drain):
         updater.wait()
-    return job.launch(write_batches(events, upsert, job.checkpoint, trigger), result).include(updater)
+    return job.consume([job.judged(inputs.events)], upsert, result).include(updater)
 
 
 def full_join_to_table(
@@ -98,25 +89,27 @@ def full_join_to_table(
     have end in 1 for updates and in 2 for events.
     """
     job = Job(lake, table, trigger)
-    events, updates = inputs.subscribe(job)
-    shared = set(events.columns) & set(updates.columns) - {inputs.key}
-    sides = [
-        side.select(*column_list([inputs.key, order_by, *MESSAGE_ORDER, *side.columns])).withColumnsRenamed(
-            {name: f"{name}{number}" for name in shared}
-        )
-        for number, side in ((1, updates), (2, events))
-    ]
-
-    def best_of_each(rows: DataFrame) -> DataFrame:
-        best = [F.max(F.struct(*side.columns[1:])).alias(f"side{n}") for n, side in enumerate(sides)]
-        return rows.groupBy(inputs.key).agg(*best).select(inputs.key, "side0.*", "side1.*")
-
-    def upsert(batch: MicroBatch) -> None:
-        result.merge(best_of_each(batch.rows), best_of_each, batch.write_id)
-
-    stream = union_all(sides)
-    result = lake.table(table, TableSpec(inputs.key, [f"{order_by}1", f"{order_by}2"])).create(stream.schema)
-    return job.launch(write_batches(stream, upsert, job.checkpoint, trigger), result)
+
+    def sides(events: DataFrame, updates: DataFrame) -> list[DataFrame]:
+        shared = set(events.columns) & set(updates.columns) - {inputs.key}
+        return [
+            side.select(*column_list([inputs.key, order_by, *MESSAGE_ORDER, *side.columns]))
+            .drop("kafka_key")
+            .withColumnsRenamed({name: f"{name}{number}" for name in shared})
+            for number, side in ((1, updates), (2, events))
+        ]
+
+    def upsert(batch: MicroBatch, events: DataFrame, updates: DataFrame) -> None:
+        arrivals = union_all(sides(events, updates))
+        # A replay may meet its own rows among the stored ones, which changes no maximum.
+        rows = arrivals.unionByName(stored_versions(result.read(), arrivals, spec)) if batch.number else arrivals
+        best = [F.max(F.struct(*side.columns[1:])).alias(f"side{n}") for n, side in enumerate(shapes)]
+        with cached(rows.groupBy(inputs.key).agg(*best).select(inputs.key, "side0.*", "side1.*")) as merged:
+            result.upsert(merged, batch.write_id)
+
+    shapes, spec = sides(*inputs.shapes()), TableSpec(inputs.key, [f"{order_by}1", f"{order_by}2"])
+    result = lake.buffered_table(table, spec, keep_newest=False).create(union_all(shapes).schema)
+    return job.consume(list(map(job.judged, inputs.channels)), upsert, result)
 
 
 def _result_spec(inputs: JoinInputs, *sides: str) -> TableSpec:

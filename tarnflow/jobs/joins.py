@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.dates import end_of_time
 from tarnflow.lake import Lake
-from tarnflow.operators.joins import CLOCK, ONE_HOUR, RangeJoin, project_join
-from tarnflow.operators.skew import HotKeys
+from tarnflow.operators.joins import CLOCK, ONE_HOUR, STREAM_SPREAD, RangeJoin, is_doubtful, project_join
+from tarnflow.operators.skew import HotKeys, is_too_small_to_cut
 from tarnflow.operators.transforms import union_all
+from tarnflow.session import tuned
 from tarnflow.sources.channels import Channel
+from tarnflow.storage import Location, OwnFolder
 from tarnflow.streaming.running import Job
-from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches
-from tarnflow.tables.folders import BatchFolder
+from tarnflow.streaming.sinks import Drain, Trigger, write_folders
+from tarnflow.tables.folders import BatchFolder, write_parquet
 
 
 @dataclass(frozen=True)
@@ -37,43 +40,80 @@ class JoinInputs:
     def channels(self) -> tuple[Channel, Channel]:
         return self.events, self.updates
 
-    def subscribe(self, job: Job) -> list[DataFrame]:
-        """The streams of events and of updates. Message keys play no part in matching."""
-        return [job.subscribe(channel).drop("kafka_key") for channel in self.channels]
+    def shapes(self) -> list[DataFrame]:
+        """Streams of events and of updates to derive schemas from. Message keys play no part in matching."""
+        return [channel.accept(channel.topic.stream()).drop("kafka_key") for channel in self.channels]
+
+    def hot_keys(self, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+        """How to cut events and updates, going by what the topics hold now. Only samples are decoded."""
+        backlogs = [channel.topic.read() for channel in self.channels]
+        return HotKeys.find_for_pairs(backlogs, keys, [channel.only(*keys).accept for channel in self.channels])
 
     def project(self, joined: DataFrame) -> DataFrame:
         return project_join(joined, self.event_name, self.update_name)
 
 
 def join_topics(
-    lake: Lake, inputs: JoinInputs, join: RangeJoin, name: str, lateness: timedelta = ONE_HOUR, trigger: Trigger = 30
+    lake: Lake,
+    inputs: JoinInputs,
+    join: RangeJoin,
+    name: str,
+    lateness: timedelta = ONE_HOUR,
+    trigger: Trigger = 30,
+    spread: int = STREAM_SPREAD,
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Job:
     """Append the rows of a watermarked stream-stream join, with events on the left, each row once.
 
     Messages more than ``lateness`` behind may be dropped, and an unmatched row appears once the
     watermark has passed it. ``Drain.FINAL`` releases all such rows and closes the join for good.
+
+    Keys are cut by their rows and pairs in the topics at the first start. If those are still too
+    small to tell, every key is cut into ``spread`` pieces, which multiplies the stored updates.
+    With ``summarise``, only what that makes of each micro-batch's rows is kept.
     """
     join.require_streamable()
     job = Job(lake, name, trigger)
     if job.was_closed() and trigger is not Drain.FINAL:
         raise ValueError(f"the join {name} was closed by a final run and would drop every new message")
-    join = _with_hot_keys(join, inputs, job)
-    matched = join.match_cells(*(_watermarked(job, channel, join, lateness) for channel in inputs.channels))
-    output = BatchFolder(lake.output(name), inputs.project(matched).schema)
-
-    def append(batch: MicroBatch) -> None:
-        output.append(inputs.project(join.settle(batch.rows)), batch.write_id)
-
-    return job.launch(write_batches(matched, append, job.checkpoint, trigger), output)
-
-
-def _with_hot_keys(join: RangeJoin, inputs: JoinInputs, job: Job) -> RangeJoin:
-    """Profile each topic at the first start, unless its hot keys are given. They fix the state's layout."""
+    join = _with_hot_keys(join, inputs, job, spread)
+    matched = inputs.project(join.match_cells(*(_watermarked(job, side, join, lateness) for side in inputs.channels)))
+    finish = summarise or (lambda rows: rows)
+    output = BatchFolder(lake.output(name), finish(matched.drop("copy")).schema)
+
+    def write(rows: DataFrame, folder: Location) -> None:
+        if not join.needs_settling:
+            write_parquet(finish(rows), folder)
+            return
+        cells = _sorted_out(rows, folder / "cells")
+        certain = cells.location / "is_doubtful=false"
+        if certain.exists() and not summarise:
+            certain.move_to(folder / "certain")
+        write_parquet(finish(join.settle(cells.location.read_parquet(rows.schema))), folder / "settled")
+        cells.discard()
+
+    return job.launch(write_folders(matched, write, output, job.checkpoint, trigger), output)
+
+
+def _sorted_out(matched: DataFrame, folder: Location) -> OwnFolder:
+    """Write all rows in one pass, with the few that need settling apart from the pairs, which are final."""
+    with tuned(matched.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        write_parquet(matched.withColumn("is_doubtful", is_doubtful()), folder, ["is_doubtful"])
+    return OwnFolder(folder)
+
+
+def _with_hot_keys(join: RangeJoin, inputs: JoinInputs, job: Job, spread: int) -> RangeJoin:
+    """Profile the topics at the first start, unless hot keys are given. They fix the state's layout."""
     saved = job.state / "hot_keys.json"
     if not saved.exists():
-        sides = zip((join.hot_left, join.hot_right), inputs.channels)
-        saved.write_text(json.dumps([(given or channel.hot_keys(join.keys)).pieces for given, channel in sides]))
-    left, right = map(HotKeys, json.loads(saved.read_text()))
+        left, right = join.hot_left, join.hot_right
+        if not (left or right):
+            left, right = inputs.hot_keys(join.keys)
+            backlogs = (channel.topic.read() for channel in inputs.channels)
+            if job.trigger is not Drain.FINAL and any(is_too_small_to_cut(df) or df.isEmpty() for df in backlogs):
+                left = replace(left, spread=spread)
+        saved.write_text(json.dumps([asdict(left), asdict(right)]))
+    left, right = (HotKeys(**side) for side in json.loads(saved.read_text()))
     return replace(join, hot_left=left, hot_right=right)
 
 

@@ -136,7 +136,7 @@ def track_sliding_load(
         F.min(finite(F.col("Voltage"))).alias("min_voltage"),
     )
     windows = figures.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-    target = lake.table(table, TableSpec("window_start", "readings"))
+    target = lake.buffered_table(table, TableSpec("window_start", "readings"), keep_newest=False)
     return job.launch(write_keyed_stream(windows, target, job.checkpoint, trigger, mode="update"), target)
 
 

@@ -77,8 +77,7 @@ def seed_topics(targets: Sequence[Channel], sizes: Sequence[int], seed: int) ->
 
 def recover_old_versions(lake: Lake, topic: Topic, registry: SchemaRegistry, name: str) -> DataFrame:
     """Read a topic by the schema version that each frame names; all else goes to the rejects of ``name``."""
-    versions = {version.version_no: version.format for version in registry.history(topic.name)}
-    decoded = decode_by_writer(topic.read(), versions)
+    decoded = decode_by_writer(topic.read(), registry.formats(topic.name))
     BatchFolder(lake.rejects(name)).append(as_rejects(decoded))
     return with_envelope(decoded.where("reason IS NULL"), "version_no", "payload.*")
 

@@ -19,6 +19,7 @@ from tarnflow.operators.transforms import evaluate_once, rekey, union_all
 MESSAGE_ORDER = ("kafka_timestamp", "kafka_partition", "kafka_offset")
 MESSAGE_ID = ("kafka_partition", "kafka_offset")
 ENVELOPE = (*MESSAGE_ORDER, "kafka_key")
+REJECTION = "_rejection"
 
 _ENVELOPE_SOURCES = [f"`{name.removeprefix('kafka_')}` AS {name}" for name in ENVELOPE]
 
@@ -92,12 +93,23 @@ def accepted_records(messages: DataFrame, value_format: ValueFormat, keys: Seque
 def rejected_messages(messages: DataFrame, value_format: ValueFormat, keys: Sequence[str] = ()) -> DataFrame:
     """What ``accepted_records`` leaves out, as ``tombstone``, ``malformed`` or ``no_<keys>``."""
     payload_keys = [key for key in keys if key not in ENVELOPE]
+    decoded = decode_topic(messages, value_format.only(*payload_keys) if payload_keys else value_format)
+    return as_rejects(with_reason(decoded, keys))
+
+
+def with_reason(decoded: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the ``reason`` for which a decoded message is rejected, which is null if it is accepted."""
     reason = F.when(F.col("value").isNull(), "tombstone").when(F.col("payload").isNull(), "malformed")
     if keys:
-        values = [F.col(f"payload.{key}" if key in payload_keys else key.removeprefix("kafka_")) for key in keys]
+        values = [F.col(key.removeprefix("kafka_") if key in ENVELOPE else f"payload.{key}") for key in keys]
         reason = reason.when(~any_present(values), "_".join(("no", *keys)))
-    decoded = decode_topic(messages, value_format.only(*payload_keys) if payload_keys else value_format)
-    return as_rejects(decoded.withColumn("reason", reason))
+    return decoded.withColumn("reason", reason)
+
+
+def with_rejection(judged: DataFrame, *columns: str) -> DataFrame:
+    """The envelope and ``columns`` of all messages, with a ``REJECTION`` on those that have a ``reason``."""
+    rejection = "if(reason IS NULL, NULL, struct(topic, reason, value AS raw_value))"
+    return with_envelope(judged, *columns, f"{rejection} AS {REJECTION}")
 
 
 def as_rejects(messages: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ from tarnflow.operators.transforms import union_all
 
 ONE_HOUR = timedelta(hours=1)
 
+# Into how many pieces every key of a stream is cut if its hot keys are unknown.
+STREAM_SPREAD = 4
+
 # The watermarked column of a stream that enters a ``RangeJoin``.
 CLOCK = "_clock"
 
@@ -48,7 +51,10 @@ def with_lateness(df: DataFrame, time: str, delay: timedelta) -> DataFrame:
 
 
 def project_join(joined: DataFrame, left: str, right: str) -> DataFrame:
-    """Flatten the right side and then the left, giving the prefixes ``left`` and ``right`` to the names they share."""
+    """Flatten the right side and then the left, giving the prefixes ``left`` and ``right`` to the names they share.
+
+    Any other columns follow as they are.
+    """
     names = {side: joined.schema[side].dataType.names for side in ("left", "right")}
     shared = set(names["left"]) & set(names["right"])
     columns = [
@@ -56,7 +62,7 @@ def project_join(joined: DataFrame, left: str, right: str) -> DataFrame:
         for side, prefix in (("right", right), ("left", left))
         for name in names[side]
     ]
-    return joined.select(columns)
+    return joined.select(*columns, *(name for name in joined.columns if name not in names))
 
 
 def coalesce_key(key: str) -> Column:
@@ -64,6 +70,11 @@ def coalesce_key(key: str) -> Column:
     return F.coalesce(f"left.{key}", f"right.{key}").alias(key)
 
 
+def is_doubtful() -> Column:
+    """Whether a row of ``RangeJoin.match_cells`` is unmatched in its cell, but has copies in others."""
+    return F.coalesce(F.col("copy.of") > 1, F.lit(False))
+
+
 @dataclass(frozen=True)
 class RangeJoin:
     """An outer join on ``keys`` where a right row may be ``earlier`` or ``later`` than a left row.
@@ -118,7 +129,8 @@ class RangeJoin:
             if plan.needs_settling:
                 plan = replace(plan, hot_left=HotKeys(), use_buckets=False)
             return plan.match_cells(*(self.watermarked(side, delay) for side in (left, right)))
-        plan = replace(self, hot_left=HotKeys.find(left, self.keys), hot_right=HotKeys.find(right, self.keys))
+        hot_left, hot_right = HotKeys.find_for_pairs([left, right], self.keys)
+        plan = replace(self, hot_left=hot_left, hot_right=hot_right)
         return plan.settle(plan.match_cells(left, right))
 
     def watermarked(self, stream: DataFrame, delay: timedelta) -> DataFrame:
@@ -153,15 +165,15 @@ class RangeJoin:
         """
         if not self.needs_settling:
             return matched
-        is_doubtful = F.coalesce(F.col("copy.of") > 1, F.lit(False))
+        columns = [name for name in matched.columns if name != "copy"]
         confirmed = (
-            matched.where(is_doubtful)
-            .groupBy("left", "right", F.col("copy.of").alias("copies"))
+            matched.where(is_doubtful())
+            .groupBy(*columns, F.col("copy.of").alias("copies"))
             .agg(F.count("*").alias("unmatched"), F.count_if("copy.is_first").alias("originals"))
             .where(F.col("unmatched") == F.col("originals") * F.col("copies"))
             .withColumn("original_no", F.explode(F.sequence(F.lit(1), "originals")))
         )
-        return union_all(part.select("left", "right") for part in (matched.where(~is_doubtful), confirmed))
+        return union_all(part.select(*columns) for part in (matched.where(~is_doubtful()), confirmed))
 
     def _in_cells(self, rows: DataFrame, side: str) -> DataFrame:
         placed, cell = rows, list(self.keys)
@@ -202,13 +214,16 @@ def join_streams_ordered(
     time: str,
     delay: timedelta = ONE_HOUR,
     lookback: timedelta | None = None,
+    spread: int = STREAM_SPREAD,
 ) -> DataFrame:
     """Pair each left row with every right row at or before its time, keeping those without one.
 
     On streams, an unmatched row appears once the watermark passes it. Without ``lookback``, right
-    rows stay in the state for good.
+    rows stay in the state for good. A stream's hot keys cannot be known in advance, so the left rows
+    of every key go to ``spread`` tasks, each with a copy of its right rows. Batches are profiled.
     """
-    return RangeJoin.ordered(keys, time, lookback).apply(left, right, delay)
+    join = replace(RangeJoin.ordered(keys, time, lookback), hot_left=HotKeys(spread=spread))
+    return join.apply(left, right, delay)
 
 
 def join_streams_full(
@@ -243,7 +258,7 @@ def join_stream_latest(events: DataFrame, updates: DataFrame, keys: Sequence[str
 
     ``order`` starts with the time, on which updates go before events; its other columns settle
     ties between updates. Both inputs are merged into one sequence per key, so no pairs are formed.
-    For streams, ``tarnflow.streaming.state.UpdateHistory`` carries the updates between batches.
+    For streams, ``tarnflow.streaming.state.BatchLog`` carries the updates between batches.
     """
     time, *ties = order
 

@@ -21,7 +21,8 @@ _STORED_BYTES_PER_ROW = 25
 _DRAWS_PER_PIECE = 100
 _PIECES_PER_TASK = 8
 _MOST_PIECES = 8192
-_MOST_HOT_KEYS = 256
+_PAIRS_PER_ROW = 50
+_LEAST_DRAWS = 3
 
 
 def is_too_small_to_cut(df: DataFrame) -> bool:
@@ -45,6 +46,11 @@ def tolerated_pieces(spark: SparkSession, overall: int) -> float:
     return max(1, overall / shuffle_partitions(spark) / 2)
 
 
+def _most_hot_keys(spark: SparkSession) -> int:
+    """No more keys than this can each hold over half a task's share of the work."""
+    return 2 * shuffle_partitions(spark)
+
+
 def _piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
 
@@ -55,9 +61,13 @@ def _fraction(spark: SparkSession) -> float:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of one join input, as pairs of a key's hash and its number of pieces."""
+    """The heavy keys of one join input, as pairs of a key's hash and its number of pieces.
+
+    All other keys have ``spread`` pieces, which is the way to cut keys that cannot be known yet.
+    """
 
     pieces: Sequence[Sequence[int]] = ()
+    spread: int = 1
 
     @classmethod
     def find(
@@ -68,26 +78,63 @@ class HotKeys:
             return cls()
         sample = prepare(sample_for_planning(df)).select(_key_hash(keys).alias("hash"))
         counts = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
-        heaviest = dict(counts.limit(_MOST_HOT_KEYS + 1).collect())
+        heaviest = dict(counts.limit(_most_hot_keys(df.sparkSession) + 1).collect())
         total = heaviest.pop(None, 0)
         overall = piece_count(df.sparkSession, total)
         tolerated = tolerated_pieces(df.sparkSession, overall)
         shares = ((key, math.ceil(overall * rows / total)) for key, rows in heaviest.items())
         return cls([(key, pieces) for key, pieces in shares if pieces > tolerated])
 
+    @classmethod
+    def find_for_pairs(
+        cls,
+        inputs: Sequence[DataFrame],
+        keys: Sequence[str],
+        prepare: Sequence[Callable[[DataFrame], DataFrame]] = (lambda rows: rows,) * 2,
+    ) -> tuple[HotKeys, HotKeys]:
+        """Profile both inputs of a many-to-many join, where a key's work is its rows and also its pairs."""
+        spark = inputs[0].sparkSession
+        most_pairs = math.prod(estimated_bytes(df) // _STORED_BYTES_PER_ROW for df in inputs)
+        if all(map(is_too_small_to_cut, inputs)) and most_pairs < 16 * _piece_rows(spark) * _PAIRS_PER_ROW:
+            return cls(), cls()
+        left, right = (
+            step(sample_for_planning(df)).select(_key_hash(keys).alias("hash"), F.lit(side == 0).alias("is_left"))
+            for side, (df, step) in enumerate(zip(inputs, prepare))
+        )
+        lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+        # In sampled rows, like the counts. A draw or two say too little about a side to multiply by them.
+        pairs = F.when(F.least(lefts, rights) >= _LEAST_DRAWS, lefts / _fraction(spark) * rights / _PAIRS_PER_ROW)
+        figures = [lefts.alias("l"), rights.alias("r"), F.zeroifnull(pairs).alias("pairs")]
+        counts = left.union(right).rollup("hash").agg(*figures)
+        ranked = counts.orderBy(F.isnotnull("hash"), F.expr("l + r + pairs").desc(), "hash")
+        overall_counts, *heaviest = ranked.take(_most_hot_keys(spark) + 1) or [None]
+        if not heaviest:
+            return cls(), cls()
+        total = overall_counts.l + overall_counts.r + sum(key.pairs for key in heaviest)
+        overall = piece_count(spark, total)
+
+        def hot_in(side: str) -> HotKeys:
+            shares = ((key.hash, math.ceil(overall * (key[side] + key.pairs) / total)) for key in heaviest)
+            return cls([(key, pieces) for key, pieces in shares if pieces > tolerated_pieces(spark, overall)])
+
+        return hot_in("l"), hot_in("r")
+
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.pieces) or self.spread > 1
 
     def beside(self, other: HotKeys) -> HotKeys:
         """Fewer pieces for the keys that are hot in the ``other`` input too, as the two cuts multiply."""
         theirs = dict(other.pieces)
-        return HotKeys([(key, math.ceil(own / math.sqrt(min(own, theirs.get(key, 1))))) for key, own in self.pieces])
+        fewer = [(key, math.ceil(own / math.sqrt(min(own, theirs.get(key, 1))))) for key, own in self.pieces]
+        return HotKeys(fewer, self.spread)
 
     def count_for(self, keys: Sequence[str]) -> Column:
-        """The number of pieces of a row's key: 1 unless it is hot."""
+        """The number of pieces of a row's key."""
         counts = dict(self.pieces)
+        if not counts:
+            return F.lit(self.spread)
         lookup = F.map_from_arrays(F.lit(list(counts)).cast("array<long>"), F.lit(list(counts.values())))
-        return F.when(_key_hash(keys).isin(*counts), lookup[_key_hash(keys)]).otherwise(1)
+        return F.when(_key_hash(keys).isin(*counts), lookup[_key_hash(keys)]).otherwise(self.spread)
 
     def scatter(self, df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Put each row in one piece of its key, chosen by its content so that a retry agrees."""

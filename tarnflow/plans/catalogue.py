@@ -15,10 +15,10 @@ from tarnflow import plans
 
 @cache
 def all_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` below ``tarnflow.plans``."""
+    """Every public function of ``(spark, data_dir)``, and maybe of options, below ``tarnflow.plans``."""
     return {
         name: function
         for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

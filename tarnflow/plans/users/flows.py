@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from tarnflow.sources.channels import Channel
 from tarnflow.streaming.sinks import Drain
 
 USER = ["user_id"]
-LATEST_ARRIVAL = timedelta(days=2)
 
 
 def user_topics(data: Dataset) -> joins.JoinInputs:
@@ -88,7 +85,7 @@ def enrich_then_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched(data: Dataset) -> Channel:
     target = data.new_channel("joined-tables")
-    enrichment.enrich_topic(data.lake, user_topics(data), target, grace=LATEST_ARRIVAL, trigger=Drain.FINAL).wait()
+    enrichment.enrich_topic(data.lake, user_topics(data), target, trigger=Drain.FINAL).wait()
     return target
 
 

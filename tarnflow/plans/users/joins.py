@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from tarnflow.plans.users.flows import USER, user_topics
 from tarnflow.streaming.replay import Replay
 from tarnflow.streaming.sinks import Drain
 
-REPLAY_STEPS = 4
-
 _SENT = "kafka_timestamp"
 _PAIR = ("table1_user_id", "table1_kafka_timestamp", "feature1", "table2_user_id", "table2_kafka_timestamp", "feature2")
 
@@ -51,21 +50,31 @@ def join_streams_full_within(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def join_streams_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both topics in arrival order through the ordered join, and report each user's losses.
+def join_streams_late_drop(spark: SparkSession, data_dir: str, interval: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Replay both topics in arrival order through one running ordered join, and report each user's losses.
 
-    The watermark moves between steps, so a straggler is dropped only if it trails the steps before
-    its own by more than an hour. Shorter steps would drop somewhat more.
+    Each ``interval`` of arrival time is a micro-batch, after which the watermark moves. A straggler
+    is dropped only if it trails the intervals before its own by an hour or more, so shorter ones
+    drop more. ``events_late`` counts all events over an hour behind their partition, whatever the interval.
     """
     data = Dataset(spark, data_dir)
     recorded = user_topics(data)
-    replay, live = _replayed(data, recorded)
-    for step in replay:
-        trigger = Drain.FINAL if step == replay.steps else Drain.ONCE
-        job = joins.join_topics(data.lake, live, RangeJoin.ordered(USER, _SENT), "pairs", trigger=trigger).wait()
-    event = [f"table2_{name} AS {name}" for name in (*USER, *MESSAGE_ID)]
-    joined = job.read().selectExpr(*event, "table1_user_id IS NOT NULL AS is_paired")
-    return audits.lateness_losses(recorded.events.read(), recorded.updates.read(), joined, USER)
+    replay, live = _replayed(data, recorded, interval)
+
+    def per_event(pairs: DataFrame) -> DataFrame:
+        event = [F.col(f"table2_{name}").alias(name) for name in (*USER, *MESSAGE_ID)]
+        return pairs.groupBy(*event).agg(F.count("table1_user_id").alias("pairs"))
+
+    hot_left, hot_right = recorded.hot_keys(USER)
+    join = replace(RangeJoin.ordered(USER, _SENT), hot_left=hot_left, hot_right=hot_right)
+    job = joins.join_topics(data.lake, live, join, "pairs", trigger=0, spread=1, summarise=per_event)
+    try:
+        for _ in replay:
+            job.catch_up()
+        job.close().catch_up()
+    finally:
+        job.stop()
+    return audits.lateness_losses(recorded.events.read(), recorded.updates.read(), job.read(), USER, ONE_HOUR)
 
 
 def join_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +138,14 @@ def lookup_join_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.wait().read().select(*_PAIR)
 
 
-def lookup_join_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep both lookup queries running while the topics fill up in arrival order.
+def lookup_join_live(spark: SparkSession, data_dir: str, interval: timedelta = timedelta(days=1)) -> DataFrame:
+    """Keep both lookup queries running while the topics fill up in arrival order, an ``interval`` at a time.
 
     Each user's last event is certain. Its match is the user's last update as far as the lookup table
     had got when the event was processed, which can differ from run to run.
     """
     data = Dataset(spark, data_dir)
-    replay, live = _replayed(data, user_topics(data))
+    replay, live = _replayed(data, user_topics(data), interval)
     job = joined_tables.lookup_join_to_table(data.lake, live, "user_values", "results", data.database, trigger=0)
     try:
         for _ in replay:
@@ -157,7 +166,7 @@ def _finished(data: Dataset, join: RangeJoin) -> DataFrame:
     return joins.join_topics(data.lake, user_topics(data), join, "pairs", trigger=Drain.FINAL).wait().read()
 
 
-def _replayed(data: Dataset, recorded: joins.JoinInputs) -> tuple[Replay, joins.JoinInputs]:
-    replay = Replay(data.lake, [recorded.events, recorded.updates], REPLAY_STEPS)
+def _replayed(data: Dataset, recorded: joins.JoinInputs, interval: timedelta) -> tuple[Replay, joins.JoinInputs]:
+    replay = Replay(data.lake, [recorded.events, recorded.updates], interval)
     events, updates = replay.channels
     return replay, replace(recorded, events=events, updates=updates)

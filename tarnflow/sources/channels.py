@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tarnflow.operators.codec import accepted_records, rejected_messages
+from tarnflow.operators.codec import accepted_records, rejected_messages, with_reason, with_rejection
 from tarnflow.operators.formats import ValueFormat
 from tarnflow.operators.skew import HotKeys
 from tarnflow.sources.topics import Topic
@@ -33,6 +33,10 @@ class Channel:
         """All other ``messages``, with a reason and their raw bytes."""
         return rejected_messages(messages, self.format, self.keys)
 
+    def judge(self, messages: DataFrame) -> DataFrame:
+        """Both of the above from one decoding; see ``with_rejection``."""
+        return with_rejection(with_reason(self.format.decode(messages), self.keys), "payload.*")
+
     def read(self) -> DataFrame:
         """Every accepted record that the topic holds now."""
         return self.accept(self.topic.read())

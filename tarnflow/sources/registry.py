@@ -56,5 +56,9 @@ class SchemaRegistry:
             raise LookupError(f"no schema is registered under {subject_of(topic)}")
         return versions
 
+    def formats(self, topic: str) -> dict[int, ValueFormat]:
+        """The topic's formats by version number."""
+        return {version.version_no: version.format for version in self.history(topic)}
+
     def latest(self, topic: str) -> SchemaVersion:
         return self.history(topic)[-1]

@@ -4,40 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from tarnflow.lake import Lake
+from tarnflow.operators.joins import microseconds
 from tarnflow.operators.ordered import max_before, with_running
 from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
-from tarnflow.storage import snapshot
+from tarnflow.sources.topics import FileTopic, as_stored
+from tarnflow.storage import unique_name
+from tarnflow.tables.folders import by_partition, write_parquet
 
 
 class Replay:
-    """Copies of recorded channels that fill up together, in ``steps`` of about equal size.
+    """Copies of recorded channels that fill up together, by one ``interval`` of arrival time per step.
 
     A message counts as arriving at the greatest timestamp that its partition has shown so far. That
     keeps every partition in offset order and leaves late messages as late as they were.
     """
 
-    def __init__(self, lake: Lake, recorded: Sequence[Channel], steps: int):
-        self._recorded, self.steps = recorded, steps
-        self.channels = [replace(channel, topic=lake.topic(f"{channel.topic.name}-replay")) for channel in recorded]
+    def __init__(self, lake: Lake, recorded: Sequence[Channel], interval: timedelta):
+        self._recorded, self._interval = recorded, interval
+        folder = lake.root / "replays" / unique_name()
+        self._pending, self._live = folder / "pending", folder / "live"
+        self.channels = []
+        for number, channel in enumerate(recorded):
+            (self._live / "start" / f"copy={number}").make_folder()
+            copy = FileTopic(f"{channel.topic.name}-replay", self._live / "*" / f"copy={number}")
+            self.channels.append(replace(channel, topic=copy))
 
     def __iter__(self) -> Iterator[int]:
-        """Release one step at a time, yielding its number from 1."""
-        messages = union_all(channel.topic.read() for channel in self._recorded)
-        marked = with_running(messages, ["topic", "partition"], ["offset"], seen=max_before(F.col("timestamp")))
-        shares = [step / self.steps for step in range(1, self.steps + 1)]
-        saved = snapshot(
-            marked.withColumn("arrival", F.unix_micros(F.greatest("timestamp", "seen"))).drop("seen"),
-            ends=F.percentile_approx("arrival", shares, 100 * self.steps),
-        )
-        bounds = [-(2**63), *(saved.metrics["ends"] or [0] * self.steps)[:-1], 2**63 - 1]
-        for step in range(1, self.steps + 1):
-            due = saved.rows.where((F.col("arrival") > bounds[step - 1]) & (F.col("arrival") <= bounds[step]))
-            for source, copy in zip(self._recorded, self.channels):
-                copy.topic.mirror(due.where(F.col("topic") == source.topic.name), f"step{step}")
-            yield step
-        saved.folder.discard()
+        """Release each interval that has messages, to all copies at once, yielding its number since 1970."""
+        topics = (channel.topic.read().withColumn("copy", F.lit(n)) for n, channel in enumerate(self._recorded))
+        marked = with_running(union_all(topics), ["copy", "partition"], ["offset"], seen=max_before(F.col("timestamp")))
+        arrival = F.unix_micros(F.greatest("timestamp", "seen")).cast("decimal(20)")
+        stored = as_stored(marked.withColumn("step", F.floor(arrival / microseconds(self._interval))), "step", "copy")
+        write_parquet(by_partition(stored, ["step", "copy"]), self._pending, ["step", "copy"])
+        for number in sorted(int(folder.name.removeprefix("step=")) for folder in self._pending.matches("step=*")):
+            (self._pending / f"step={number}").move_to(self._live / f"step={number}")
+            yield number

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.lake import Lake
+from tarnflow.operators.codec import ENVELOPE, REJECTION
 from tarnflow.operators.transforms import union_all
 from tarnflow.sources.channels import Channel
 from tarnflow.sources.topics import Topic
-from tarnflow.storage import unique_name
-from tarnflow.streaming.sinks import Drain, Trigger, write_parquet_stream
-from tarnflow.tables.folders import ParquetFolder
+from tarnflow.storage import cached, unique_name
+from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches, write_parquet_stream
+from tarnflow.streaming.state import Interleaved
+from tarnflow.tables.folders import BatchFolder, ParquetFolder
 
 _POLL_SECONDS = 0.5
 
@@ -25,8 +28,8 @@ class Readable(Protocol):
 class Job:
     """Wires one named job into a lake, and is the handle on it once launched.
 
-    Each subscribed channel gets a companion query that stores the messages it cannot accept, under
-    a checkpoint of its own. Bad input is therefore never lost and never holds up good input.
+    Bad input is never lost and never holds up good input. ``consume`` sets it aside within each
+    micro-batch. Where Spark's own sinks take a channel that is subscribed to, a companion query does.
     """
 
     def __init__(self, lake: Lake, name: str, trigger: Trigger):
@@ -37,6 +40,7 @@ class Job:
         self.output: Readable | None = None
         self._notice = self.state / "closings" / unique_name()
         self._rejected: dict[str, DataFrame] = {}
+        self._reject_outputs: list[Readable] = []
 
     def messages(self, topic: Topic) -> DataFrame:
         """Stream a topic's raw messages."""
@@ -51,13 +55,42 @@ class Job:
         self._rejected[channel.topic.name] = channel.reject(self.messages(channel.topic))
         return self.follow(channel)
 
+    def judged(self, channel: Channel) -> DataFrame:
+        """Stream all messages of a channel, decoded once, for ``consume``."""
+        return channel.judge(self.messages(channel.topic))
+
+    def consume(self, streams: Sequence[DataFrame], action: Callable[..., object], output: Readable) -> Job:
+        """Launch one query over ``streams``, of which some are ``judged``.
+
+        Each micro-batch stores its rejects, then calls ``action`` with itself and each stream's other rows.
+        """
+        merged = Interleaved(*streams)
+
+        def rejected(rows: DataFrame) -> DataFrame:
+            return rows.where(f"{REJECTION} IS NOT NULL").select(*ENVELOPE, f"{REJECTION}.*")
+
+        def handle(batch: MicroBatch) -> None:
+            with cached(batch.rows) as rows:
+                rejects.append(rejected(rows), batch.write_id)
+                action(batch, *(part.drop(REJECTION) for part in merged.split(rows.where(f"{REJECTION} IS NULL"))))
+
+        rejects = BatchFolder(self.lake.rejects(self.name) / "messages", rejected(merged.stream).schema)
+        self._reject_outputs.append(rejects)
+        return self.launch(write_batches(merged.stream, handle, self.checkpoint, self.trigger), output)
+
     def closings(self) -> DataFrame:
-        """A stream that has one row in the micro-batch of each ``Drain.FINAL`` run, and none otherwise."""
+        """A stream that has one row for each ``close`` and each ``Drain.FINAL`` run, and none otherwise."""
         folder = self._notice.parent.make_folder()
-        if self.trigger is Drain.FINAL and not self._notice.exists():
-            self._notice.write_text("closed")
+        if self.trigger is Drain.FINAL:
+            self.close()
         return self.lake.spark.readStream.text(folder.path)
 
+    def close(self) -> Job:
+        """Declare the topics complete, so that the next micro-batch releases all that is held back."""
+        if not self._notice.exists():
+            self._notice.write_text("closed")
+        return self
+
     def was_closed(self) -> bool:
         return self._notice.parent.last_match("[^_.]*") is not None
 
@@ -70,6 +103,7 @@ class Job:
                 checkpoint = self.lake.checkpoint(self.name) / f"rejects-{topic}"
                 folder = self.lake.rejects(self.name) / topic
                 self.queries.append(write_parquet_stream(rejected, folder, checkpoint, self.trigger))
+                self._reject_outputs.append(ParquetFolder(folder, rejected.schema))
         except Exception:
             self.stop()
             raise
@@ -90,11 +124,10 @@ class Job:
         return self.output.read()
 
     def rejects(self) -> DataFrame:
-        """The rejected messages of all subscribed channels so far."""
-        if not self._rejected:
-            raise LookupError(f"the job {self.name} subscribes to no channel")
-        folder = self.lake.rejects(self.name)
-        return union_all(ParquetFolder(folder / topic, df.schema).read() for topic, df in self._rejected.items())
+        """The messages that the job has rejected so far."""
+        if not self._reject_outputs:
+            raise LookupError(f"the job {self.name} keeps no rejects")
+        return union_all(output.read() for output in self._reject_outputs)
 
     def catch_up(self) -> Job:
         """Block until every query has processed what its topics hold now."""

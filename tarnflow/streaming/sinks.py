@@ -11,11 +11,13 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tarnflow.operators.keyed import require_operation
 from tarnflow.session import is_local, tuned
 from tarnflow.sources.topics import Topic
-from tarnflow.storage import Location, cached
+from tarnflow.storage import Location, cached, write_once
+from tarnflow.tables.buffered import BufferedTable
 from tarnflow.tables.folders import COMPRESSION, BatchFolder, by_partition, task_sizes
 from tarnflow.tables.keyed import KeyedTable
 
@@ -70,8 +72,7 @@ def write_batches(
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-        batch = MicroBatch(rows, number, f"{query_id}-{number:010d}")
+        batch = MicroBatch(rows, number, _write_id(checkpoint, number))
         if not (checkpoint / "state").exists():
             action(batch)
             return
@@ -83,6 +84,27 @@ def write_batches(
     return _start(df.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, trigger)
 
 
+def write_folders(
+    df: DataFrame,
+    write: Callable[[DataFrame, Location], None],
+    output: BatchFolder,
+    checkpoint: Location,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Fill a subfolder of ``output`` per micro-batch. Nothing is cached, so ``write`` must read all rows just once."""
+
+    def handle(rows: DataFrame, number: int) -> None:
+        if not write_once(output.location / _write_id(checkpoint, number), lambda draft: write(rows, draft)):
+            # A replay stores nothing, but stateful operators commit only when their output is read.
+            rows.write.format("noop").mode("append").save()
+
+    return _start(df.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
+def _write_id(checkpoint: Location, number: int) -> str:
+    return f"{json.loads((checkpoint / 'metadata').read_text())['id']}-{number:010d}"
+
+
 @contextmanager
 def _adaptive(stream_session: SparkSession) -> Iterator[None]:
     """A stateful query turns adaptive execution off for its own plan. The batch work after it needs it."""
@@ -123,20 +145,29 @@ def write_parquet_stream(
 
 def write_keyed_stream(
     df: DataFrame,
-    table: KeyedTable,
+    table: KeyedTable | BufferedTable,
     checkpoint: Location,
     trigger: Trigger = 120,
     operation: str = "upsert",
-    keep_newest: bool = False,
     mode: str = "append",
 ) -> StreamingQuery:
     """Apply each micro-batch to a keyed table, exactly once whatever the operation."""
+    write = keyed_writer(table, df.schema, operation)
+    return write_batches(df, lambda batch: write(batch.rows, batch.write_id), checkpoint, trigger, mode)
+
+
+def keyed_writer(
+    table: KeyedTable | BufferedTable, schema: StructType, operation: str
+) -> Callable[[DataFrame, str], object]:
+    """Prepare ``table`` for rows of ``schema``, and give the function of rows and a write id that applies them."""
     require_operation(operation)
+    if isinstance(table, BufferedTable):
+        if operation != "upsert":
+            raise ValueError(f"the buffered table {table.name} takes upserts only")
+        return table.create(schema).upsert
     if not operation.startswith("delete"):
-        table.create(df.schema)
-    return write_batches(
-        df, lambda batch: table.write(batch.rows, operation, batch.write_id, keep_newest), checkpoint, trigger, mode
-    )
+        table.create(schema)
+    return lambda rows, write_id: table.write(rows, operation, write_id)
 
 
 def write_topic_stream(df: DataFrame, topic: Topic, checkpoint: Location, trigger: Trigger = 0) -> StreamingQuery:

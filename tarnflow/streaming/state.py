@@ -1,25 +1,27 @@
-"""State that is carried from one micro-batch to the next as a table beside the checkpoint.
+"""State that is carried from one micro-batch to the next, in folders beside the checkpoint.
 
 Per-key state functions hand all rows of a key to one Python task. Keeping the state as a DataFrame
-lets each micro-batch use the batch operators instead, which split hot keys.
+lets each micro-batch use the batch operators instead, which split hot keys. Everything is filed
+under its batch's number, so a replayed batch starts from the same state as before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarnflow.operators.joins import interval
-from tarnflow.operators.keyed import latest_by_key
 from tarnflow.operators.transforms import union_all
 from tarnflow.storage import Location, OwnFolder, write_once
 
+_BATCH = "_batch"
+
 
 class CarriedState:
-    """One snapshot per micro-batch. A replayed batch starts from the same snapshot as before."""
+    """A table of bounded size that each micro-batch replaces."""
 
     def __init__(self, location: Location):
         self._location = location
@@ -38,23 +40,67 @@ class CarriedState:
         return self._location / f"{number:010d}"
 
 
-class UpdateHistory(CarriedState):
-    """The updates that later events may still be matched with.
+class Progress:
+    """A few numbers that each micro-batch works out once from those of the batch before."""
+
+    def __init__(self, location: Location, **initial: object):
+        self._location, self._initial = location, initial
+        self._written: dict[int, OwnFolder] = {}
+
+    def advance(self, number: int, step: Callable[[dict], dict]) -> tuple[dict, dict]:
+        """The numbers before and after batch ``number``."""
+        before = self._read(number - 1) if number else self._initial
+        if not self._file(number).exists():
+            self._file(number).write_text(json.dumps(step(before)))
+            self._written[number] = OwnFolder(self._file(number))
+        if outdated := self._written.pop(number - 2, None):
+            outdated.discard()
+        return before, self._read(number)
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())
+
+    def _file(self, number: int) -> Location:
+        return self._location / f"{number:010d}.json"
+
 
-    Each key's latest update never expires. Superseded ones are kept for ``retention`` behind the
-    newest event, so an event that is up to that late still finds the value of its own time.
+class BatchLog:
+    """Rows that never expire. A micro-batch writes only its own, however long the log is.
+
+    Each run of ``merge_every`` batches is copied once into one folder, so that reads open few files.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str], order: Sequence[str], retention: timedelta):
-        super().__init__(location)
-        self.keys, self.order, self.retention = keys, order, retention
+    def __init__(self, location: Location, schema: StructType, merge_every: int = 100):
+        self._location, self._schema, self._merge_every = location, schema, merge_every
+        self._written: dict[int, OwnFolder | None] = {}
 
-    def keep(self, updates: DataFrame, events: DataFrame, number: int) -> None:
-        """Save ``updates``, of which all before the horizon count as one moment with one survivor."""
-        time = self.order[0]
-        horizon = events.agg(F.max(time)).scalar() - interval(self.retention)
-        moments = updates.withColumn("_moment", F.greatest(time, horizon))
-        self.save(latest_by_key(moments, [*self.keys, "_moment"], self.order).drop("_moment"), number)
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Every batch must call this, even without rows."""
+        self._written[number] = self._write(rows.withColumn(_BATCH, F.lit(number).cast("long")), number, number + 1)
+        if number and number % self._merge_every == 0:
+            run = range(number - self._merge_every, number)
+            singles = self._scan([self._folder(each, each + 1) for each in run])
+            self._write(singles.hint("rebalance"), run.start, run.stop)
+            for own in filter(None, [self._written.pop(each, None) for each in run]):
+                own.discard()
+
+    def through(self, number: int, since: int = 0) -> DataFrame:
+        """The rows that the batches from ``since`` to ``number`` have added, both included."""
+        size = self._merge_every
+        unmerged = number - number % size
+        folders = [self._folder(first, first + size) for first in range(since - since % size, unmerged, size)]
+        folders += [self._folder(each, each + 1) for each in range(max(since, unmerged), number + 1)]
+        return self._scan(folders).where(F.col(_BATCH) >= since).drop(_BATCH)
+
+    def _scan(self, folders: list[Location]) -> DataFrame:
+        reader = self._location.spark.read.schema(StructType(list(self._schema)).add(_BATCH, "long"))
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _write(self, rows: DataFrame, first: int, end: int) -> OwnFolder | None:
+        return write_once(self._folder(first, end), lambda draft: rows.write.parquet(draft.path))
+
+    def _folder(self, first: int, end: int) -> Location:
+        return self._location / f"{first:010d}-{end:010d}"
 
 
 class Interleaved:

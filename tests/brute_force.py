@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
+from functools import cache
 
 import numpy as np
 
 from tarnflow.operators.keyed import TableSpec
+from tests.avro_by_hand import read_record
 
 
 def after_write(
@@ -54,3 +58,41 @@ def exact_page_rank(edges: Sequence[tuple], damping: float = 0.85) -> dict:
     links[:, links.sum(axis=0) == 0] = 1
     teleport = np.full(len(index), (1 - damping) / len(index))
     return dict(zip(index, np.linalg.solve(np.eye(len(index)) - damping * links / links.sum(axis=0), teleport)))
+
+
+def replay_losses(events: tuple[list[dict], str], updates: tuple[list[dict], str], interval: timedelta) -> list[tuple]:
+    """Per user: events, late events, dropped events, and possible, joined and lost pairs of the ordered join.
+
+    Each topic is given as its messages and their schema. The watermark is an hour behind the lesser
+    of the two topics' greatest times in earlier intervals, in whole milliseconds.
+    """
+    epoch, hour = datetime(1970, 1, 1, tzinfo=timezone.utc), timedelta(hours=1)
+
+    def records(messages: list[dict], schema: str) -> list[dict]:
+        found, arrivals, marks = [], {}, {}
+        for message in sorted(messages, key=lambda message: message["msg_offset"]):
+            partition, time = message["msg_partition"], message["msg_timestamp"]
+            arrivals[partition] = max(arrivals.get(partition, time), time)
+            if record := read_record(schema, (message["msg_value"] or b"")[5:]):
+                marks[partition] = max(marks.get(partition, time), time)
+                step, is_late = (arrivals[partition] - epoch) // interval, marks[partition] - time > hour
+                found.append({"user": record["user_id"], "time": time, "step": step, "is_late": is_late})
+        return found
+
+    sides = records(*events), records(*updates)
+
+    @cache
+    def watermark(step: int) -> datetime:
+        reached = min(max((row["time"] for row in side if row["step"] < step), default=epoch) for side in sides)
+        return reached.replace(microsecond=reached.microsecond // 1000 * 1000) - hour
+
+    by_user = defaultdict(lambda: ([], []))
+    for number, side in enumerate(sides):
+        for row in side:
+            by_user[row["user"]][number].append(row | {"is_kept": row["time"] > watermark(row["step"])})
+    report = []
+    for user, (own, others) in by_user.items():
+        pairs = [a["is_kept"] and b["is_kept"] for a in own for b in others if b["time"] <= a["time"]]
+        late, dropped = sum(event["is_late"] for event in own), sum(not event["is_kept"] for event in own)
+        report.append((user, len(own), late, dropped, len(pairs), sum(pairs), len(pairs) - sum(pairs)))
+    return [row for row in report if row[1]]

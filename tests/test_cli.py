@@ -28,7 +28,7 @@ def test_meter_files_reach_a_table_that_sql_can_query(spark, lake, command, data
 def test_seeded_topics_are_enriched_and_ingested(spark, command, database):
     command("seed table1 3000")
     command("seed table2 200 --seed 7")
-    command("enrich table2 table1 joined-tables --trigger once")
+    command("enrich table2 table1 joined-tables --trigger final")
     command(f"ingest joined-tables users user_id,event_timestamp kafka_timestamp --database {database} --trigger once")
     assert_rows(spark.sql(f"SELECT count(*), count(feature1) > 150 FROM {database}.users"), [(200, True)])
 

@@ -21,7 +21,7 @@ from tarnflow.sources.forum import posts_on
 from tarnflow.sources.parquet import stream_parquet
 from tarnflow.streaming.running import Job
 from tarnflow.streaming.sinks import Drain, await_any, write_batches, write_console
-from tarnflow.streaming.state import CarriedState
+from tarnflow.streaming.state import BatchLog, CarriedState
 from tarnflow.tables.folders import BatchFolder
 from tests.avro_by_hand import framed, record_schema
 from tests.comparing import assert_rows
@@ -170,13 +170,33 @@ def test_refused_writes_are_reported_and_kept(spark, lake, caplog):
     queue = frame(spark, rows, "batch_no int, write_op string, id string, n int")
     queue.write.parquet(lake.output("queue").path)
     stream, table = stream_parquet(lake.output("queue"), queue.schema), lake.table("rows", TableSpec("id", "n"))
-    job = ingest.apply_write_queue(lake, stream, table, Drain.ONCE).wait()
+    job = ingest.apply_write_queue(lake, stream, table, Drain.FINAL).wait()
     assert_rows(table.read(), [("a", 1)])
     rejects = BatchFolder(lake.rejects(job.name)).read().select("n", "reason")
     assert_rows(rejects, [(2, "no_key"), (3, "unsupported_operation")])
     assert "unsupported operation 'merge'" in caplog.text
 
 
+@pytest.mark.parametrize(("operation", "expected"), [("upsert", "a5 b1"), ("insert_overwrite", "a5 a1 b1")])
+def test_a_write_that_arrives_in_parts_is_applied_whole_and_stragglers_are_refused(
+    spark, lake, caplog, operation, expected
+):
+    schema, table = "batch_no int, write_op string, id string, n int", lake.table("rows", TableSpec("id", "n"))
+    deliveries = [
+        [(1, operation, "a", 5)],
+        [(1, operation, "a", 1), (1, operation, "b", 1), (2, "insert", "c", 1)],
+        [(1, operation, "late", 1), (2, "insert", "d", 1)],
+    ]
+    for rows, trigger in zip(deliveries, [Drain.ONCE, Drain.ONCE, Drain.FINAL]):
+        frame(spark, rows, schema).write.mode("append").parquet(lake.output("queue").path)
+        if trigger is Drain.FINAL:
+            forget_last_commits(lake.root.path)
+        job = ingest.apply_write_queue(lake, stream_parquet(lake.output("queue"), schema), table, trigger).wait()
+    assert_rows(table.read().selectExpr("concat(id, n)"), zip(f"{expected} c1 d1".split()))
+    assert_rows(BatchFolder(lake.rejects(job.name)).read().select("id", "reason"), [("late", "already_applied")])
+    assert "arrived after its turn" in caplog.text
+
+
 def test_compaction_splits_only_large_dates_and_never_reuses_a_folder(spark, lake):
     archive = spark.range(2000).selectExpr(
         "timestamp_seconds(if(id < 1000, id, id % 10)) AS kafka_timestamp",
@@ -199,3 +219,13 @@ def test_carried_state_removes_only_the_snapshots_of_its_own_run(spark, lake):
         restarted.save(restarted.added_to(spark.range(1), number), number)
     assert sorted(int(entry.name) for entry in Path(folder.path).iterdir()) == [0, 2, 3]
     assert restarted.added_to(spark.range(0), 4).count() == 4
+
+
+def test_a_log_merges_runs_of_batches_and_survives_their_replay(spark, lake):
+    folder = lake.checkpoint("log")
+    log = BatchLog(folder, spark.range(0).schema, merge_every=2)
+    for number in (0, 1, 2, 2, 3, 4):
+        log.add(spark.range(number, number + 1, 1, 1), number)
+    assert len(folder.matches("0*")) == 3
+    assert_rows(log.through(4), zip(range(5)))
+    assert_rows(log.through(4, since=3), [(3,), (4,)])

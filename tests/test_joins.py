@@ -11,6 +11,7 @@ from tarnflow.operators import joins
 from tarnflow.operators.joins import ONE_HOUR, RangeJoin
 from tarnflow.operators.keyed import latest_by_key
 from tarnflow.operators.skew import HotKeys
+from tarnflow.session import sibling_session
 from tests.comparing import assert_rows
 from tests.helpers import at, frame
 
@@ -96,3 +97,15 @@ def test_a_spread_lookup_gives_each_event_one_row(spark, small_pieces):
     table = frame(spark, values.items(), "user long, feature int")
     joined = joins.join_stream_static(events, table, KEY, HotKeys.find(events, KEY))
     assert_rows(joined.select("left.*", "right.feature"), [(*event, values.get(event[0])) for event in LEFT])
+
+
+def test_a_key_with_few_rows_but_many_pairs_spans_several_cells(spark):
+    side = spark.range(4_000_000).selectExpr("if(id < 15000, 0, id) AS user", "id")
+    left, right = HotKeys.find_for_pairs([side, side], KEY)
+    assert not HotKeys.find(side, KEY) and len(left.pieces) == 1
+    assert left.beside(right).pieces[0][1] * right.beside(left).pieces[0][1] >= 8
+
+
+def test_as_many_keys_are_cut_as_can_overload_a_task(spark, small_pieces):
+    wide = sibling_session(spark, {"spark.sql.shuffle.partitions": "1000"})
+    assert len(HotKeys.find(wide.range(0, 30_000, 1, 2).selectExpr("id % 300 AS user"), KEY).pieces) == 300

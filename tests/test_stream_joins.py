@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tarnflow.jobs import enrichment, joined_tables, joins
@@ -105,7 +107,7 @@ def test_with_enough_grace_enrichment_does_not_depend_on_batch_boundaries(lake,
         return [(draw.randrange(3), last_hour - draw.randrange(15), draw.random()) for _ in range(20)]
 
     def run(trigger) -> None:
-        enrichment.enrich_topic(lake, topics.inputs, target, timedelta(hours=10), timedelta(0), trigger).wait()
+        enrichment.enrich_topic(lake, topics.inputs, target, timedelta(hours=5), trigger).wait()
         published.append(target.read().count())
 
     for events, updates in [(rows(20), []), (rows(25), rows(20)), (rows(30), rows(25) + rows(30))]:
@@ -125,26 +127,61 @@ def test_enrichment_remembers_values_serves_late_events_and_never_revises(lake,
         ([(1, 8.5, 101.0)], [(2, 9, 20.0)]),
         ([], [(1, 11, 12.0)]),
         ([(1, 900, 102.0), (2, 900, 201.0), (3, 900, 300.0)], []),
+        ([(1, 1.5, 103.0)], []),
     ]
     for events, updates in steps:
         topics.send(events, updates)
-        job = enrichment.enrich_topic(lake, topics.inputs, target, retention=2 * ONE_HOUR, trigger=Drain.ONCE).wait()
+        job = enrichment.enrich_topic(lake, topics.inputs, target, grace=None, trigger=Drain.ONCE).wait()
     early, late = [(100.0, 11.0), (200.0, None), (101.0, 10.0)], [(102.0, 12.0), (201.0, 20.0), (300.0, 30.0)]
-    assert_rows(features(job), early + late)
-    assert lake.spark.read.parquet((job.state / "updates").last_match("0*").path).count() == 3
+    assert_rows(features(job), [*early, *late, (103.0, 9.0)])
+
+
+def test_by_default_an_event_waits_for_late_updates_whatever_one_clock_says(lake, topics, target):
+    steps = [
+        ([(1, 10, 100.0)], [(1, 1, 10.0), *((9, 9, 0.0) for _ in range(9))]),
+        ([], [(2, 10**5, 20.0)]),
+        ([], [(1, 9.9, 11.0)]),
+        ([], [(9, 70, 0.0)] * 5),
+    ]
+    published = []
+    for events, updates in steps:
+        topics.send(events, updates)
+        job = enrichment.enrich_topic(lake, topics.inputs, target, trigger=Drain.ONCE).wait()
+        published.append(features(job).collect())
+    assert published == [[], [], [], [(100.0, 11.0)]]
+
+
+def test_a_small_batch_writes_its_own_rows_however_long_the_history_is(lake, topics, target):
+    def stored_rows() -> dict[Path, int]:
+        job = enrichment.enrich_topic(lake, topics.inputs, target, trigger=Drain.ONCE).wait()
+        return {file: pq.read_metadata(file).num_rows for file in Path(job.state.path).rglob("*.parquet")}
+
+    history = [(user, 1, 0.0) for user in range(900)]
+    topics.send(history, history)
+    before = stored_rows()
+    topics.send([(1, 2, 0.0)], [(1, 2, 0.0)])
+    after = stored_rows()
+    assert before.items() <= after.items() and sum(after.values()) - sum(before.values()) == 2
+
+
+def test_a_join_that_starts_on_empty_topics_still_spreads_a_key(lake, topics):
+    joins.join_topics(lake, topics.inputs, ORDERED, "pairs", trigger=Drain.ONCE).wait()
+    topics.send([(1, 2, float(number)) for number in range(50)], [(1, 1, 10.0)])
+    pairs = joins.join_topics(lake, topics.inputs, ORDERED, "pairs", trigger=Drain.ONCE).wait().read()
+    assert pairs.count() == 50 and pairs.select("_metadata.file_name").distinct().count() > 1
 
 
 def test_late_rows_of_both_topics_correct_the_ordered_table(lake, topics):
     steps = [
         ([(1, 10, 100.0), (2, 10, 200.0)], [(1, 2, 10.0), (3, 1, 30.0), (3, 9.8, 31.0)]),
         ([(3, 9.5, 300.0), (2, 9.5, 199.0)], [(2, 9.9, 20.0), (1, 10.5, 11.0)]),
-        ([(4, 50, 400.0)], []),
-        ([(1, 10.2, 101.0), (2, 11, 201.0)], [(1, 50, 12.0)]),
+        ([(4, 10**5, 400.0)], []),
+        ([(1, 10.2, 101.0), (2, 11, 201.0), (5, 11, 500.0)], [(1, 50, 12.0)]),
     ]
     for events, updates in steps:
         topics.send(events, updates)
         job = joined_tables.ordered_join_to_table(lake, topics.inputs, "pairs", trigger=Drain.ONCE).wait()
-    assert_rows(features(job), [(100.0, 10.0), (201.0, 20.0), (300.0, 30.0), (400.0, None)])
+    assert_rows(features(job), [(101.0, 10.0), (201.0, 20.0), (300.0, 30.0), (400.0, None), (500.0, None)])
 
 
 def test_a_running_lookup_sees_each_commit_and_ends_with_either_query(lake, topics, database):
@@ -164,7 +201,7 @@ def test_a_running_lookup_sees_each_commit_and_ends_with_either_query(lake, topi
 
 def test_a_replay_releases_every_message_in_offset_order(lake, topics):
     topics.send(events=[(1, hour, 0.0) for hour in (1, 2, 6, 0, 7, 8)], updates=[(1, 3, 0.0), (1, 9, 0.0)])
-    replay = Replay(lake, topics.inputs.channels, steps=4)
+    replay = Replay(lake, topics.inputs.channels, interval=4 * ONE_HOUR)
     released = [sorted(row.offset for row in replay.channels[0].topic.read().collect()) for _ in replay]
     assert released[:2] == [[0, 1], [0, 1, 2, 3]]
     for copy, original in zip(replay.channels, topics.inputs.channels):
@@ -185,5 +222,5 @@ def test_a_replayed_join_reports_exactly_what_its_watermark_dropped(spark, data_
     updates, events = messages((1, 1), (1, 10), (1, 20), (2, 2)), messages((2, 3), (1, 11), (2, 21), (1, 4))
     folder = write_tables(tmp_path, data_root / "sf0.001", {"table1_messages": updates, "table2_messages": events})
     report = join_streams_late_drop(spark, str(folder))
-    assert report.columns == ["user_id", "events", "events_dropped", "pairs_possible", "pairs_joined", "pairs_lost"]
-    assert_rows(report, [(1, 2, 1, 3, 2, 1), (2, 2, 0, 2, 0, 2)])
+    assert report.columns[2:] == ["events_late", "events_dropped", "pairs_possible", "pairs_joined", "pairs_lost"]
+    assert_rows(report, [(1, 2, 1, 1, 3, 2, 1), (2, 2, 0, 0, 2, 0, 2)])
