@@ -23,14 +23,15 @@ TOPIC_TABLES = {
     "table2": "table2_messages",
     "joined-tables": "joined_messages",
     "power-consumption": "meter_messages",
+    "devices": "device_arrivals",
 }
 
 
 class Dataset:
     """The inputs ``<name>.parquet`` of ``data_dir``, each a file or a folder. They are only read."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self._root = spark, Location(spark, str(data_dir))
+    def __init__(self, spark: SparkSession, data_dir: str, registry: str = "schema_versions"):
+        self.spark, self._root, self._registry_table = spark, Location(spark, str(data_dir)), registry
 
     def location(self, table: str) -> Location:
         return self._root / f"{table}.parquet"
@@ -60,7 +61,7 @@ class Dataset:
     @cached_property
     def registry(self) -> SchemaRegistry:
         reader = self.spark.read.schema(REGISTRY_SCHEMA)
-        return SchemaRegistry.from_table(reader.parquet(self.location("schema_versions").path))
+        return SchemaRegistry.from_table(reader.parquet(self.location(self._registry_table).path))
 
     @cached_property
     def lake(self) -> Lake:

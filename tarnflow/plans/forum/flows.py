@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.analytics import audits
+from tarnflow.analytics import audits, drift
 from tarnflow.analytics.forum import community_summary, preview_attributes
 from tarnflow.jobs import forum
 from tarnflow.jobs.ingest import ingest_topic
@@ -96,6 +96,13 @@ def quarantine_forum_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("topic", *MESSAGE_ORDER, "reason", "raw_value")
 
 
+def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new, missing and retyped fields of both forum topics, and how many values the ingests lose to them."""
+    data = Dataset(spark, data_dir)
+    channels = map(data.channel, ("posts", "comments"))
+    return union_all(drift.audit_schema_drift(channel.topic.read(), channel.format.schema) for channel in channels)
+
+
 def purge_removed_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both topics as keyed tables, purge removed and spam threads, and report what went."""
     data = Dataset(spark, data_dir)
@@ -111,7 +118,7 @@ def stream_hourly_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_comments_with_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a keyed table of posts, then stream every comment message through a lookup in it."""
     data = Dataset(spark, data_dir)
-    posts = _stored(data, data.posts.only("subreddit", "author", "link_flair_text", "created_utc"))
+    posts = _stored(data, data.posts)
     return forum.attach_posts(data.lake, data.comments, posts.read(), "comments_with_posts", Drain.ONCE).wait().read()
 
 

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 
 from tests.avro_by_hand import framed
 
+REGISTRIES = ("schema_versions", "device_schemas")
 START = datetime(2024, 3, 9, 22, tzinfo=timezone.utc)
 # Kafka gives a message without a timestamp the millisecond before 1970.
 UNSTAMPED = datetime.fromtimestamp(-0.001, timezone.utc)
@@ -72,17 +73,55 @@ def write_awkward_data(folder: Path, like: Path, seed: int = 1) -> Path:
         "post_batches": [_queued_write(draw, number) for number in draw.sample(range(500), 120)],
         "meter_csv_lines": [line for file_id in (3, 1, 2**40) for line in _meter_file(draw, file_id)],
         "meter_archive": _with_repeats(draw, [_archive_row(draw) for _ in range(200)]),
+        "device_arrivals": device_messages(like, seed),
     }
     return write_tables(folder, like, tables)
 
 
 def write_tables(folder: Path, like: Path, tables: dict[str, list[dict]]) -> Path:
-    shutil.copyfile(like / "schema_versions.parquet", folder / "schema_versions.parquet")
+    for registry in REGISTRIES:
+        shutil.copyfile(like / f"{registry}.parquet", folder / f"{registry}.parquet")
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(like / f"{name}.parquet")), folder / f"{name}.parquet")
     return folder
 
 
+def device_messages(like: Path, seed: int = 1) -> list[dict]:
+    """Device messages of all versions. Those that their frame describes truly come with their ``report``."""
+    draw, reports = random.Random(seed), {}
+    versions = sorted(pq.read_table(like / "device_schemas.parquet").to_pylist(), key=lambda v: v["version_no"])
+    for _ in range(120):
+        version, report = draw.choice([*versions, versions[-1]]), _device_report(draw)
+        written = {field["name"]: report[field["name"]] for field in json.loads(version["schema_text"])["fields"]}
+        reports[framed(version["schema_text"], version["schema_id"], written) + draw.choice([b"", b"tail"])] = written
+    whole = framed(versions[-1]["schema_text"], versions[-1]["schema_id"], _device_report(draw))
+    dirt = [None, b"", whole[:5], whole[:-1], b"\7" + whole[1:], b"\0\xff\xff\xff\xff" + whole[5:]]
+    arrivals = [datetime(2024, 5, 5, tzinfo=timezone.utc) + timedelta(microseconds=shift) for shift in (-1, -1, 0, 1)]
+    return [
+        message | {"arrived_at": draw.choice(arrivals), "report": reports.get(message["msg_value"])}
+        for message in _topic(draw, [*reports, *dirt])
+    ]
+
+
+def _device_report(draw: random.Random) -> dict:
+    def channel() -> dict:
+        samples = draw.choices([None, -3, 2**31 - 1], k=draw.choice([0, 1, 5]))
+        return {"channel_name": draw.choice(["main", ""]), "samples": samples}
+
+    mount = draw.choice([None, {"floor_no": -1, "indoors": True}])
+    return {
+        "device_id": draw.choice([1, 1, 2, 2**40, draw.randrange(20)]),
+        "district": draw.choice(["007", "Hurn/East", "hurn/east", "", None]),
+        "firmware": draw.choice(["1.0", ""]),
+        "total_wh": draw.choice([5, None]),
+        "battery_pct": draw.choice([0.5, 99.0, None]),
+        "state": draw.choice(["OK", "FAULT"]),
+        "site": draw.choice([None, {"site_name": "émile's", "mount": mount}]),
+        "channels": [channel() for _ in range(draw.randrange(4))],
+        "labels": [(draw.choice(["a", "a!", "B", "é"]), draw.choice(["", "x", "😀"])) for _ in range(draw.randrange(5))],
+    }
+
+
 def _moment(draw: random.Random) -> datetime:
     """Times on a half-hour grid, so that ties and exact bounds are common, or just beside it."""
     return START + timedelta(minutes=30 * draw.randrange(24), microseconds=draw.choice([0, 0, 0, 0, 1, -1, 1000]))

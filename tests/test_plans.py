@@ -8,7 +8,7 @@ import re
 from collections import Counter, defaultdict
 from concurrent.futures import Future
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -24,8 +24,8 @@ from tarnflow.plans.tables.flows import POSTS_TABLE
 from tarnflow.session import sibling_session
 from tarnflow.sources.meters import MEASURES
 from tests.avro_by_hand import framed, read_record
-from tests.awkward_data import write_tables
-from tests.brute_force import after_write, exact_page_rank
+from tests.awkward_data import REGISTRIES, write_tables
+from tests.brute_force import after_write, exact_page_rank, replay_losses
 from tests.comparing import assert_rows, plain, stated
 from tests.helpers import in_parallel
 
@@ -66,7 +66,7 @@ def results(request, spark, data_root, awkward_dir, tmp_path_factory) -> Results
         folder = awkward_dir
         spark = sibling_session(spark, {PIECE_ROWS_SETTING: "5", "spark.sql.session.timeZone": "America/St_Johns"})
     if request.param == "empty":
-        tables = {table.stem: [] for table in awkward_dir.iterdir() if table.stem != "schema_versions"}
+        tables = {table.stem: [] for table in awkward_dir.iterdir() if table.stem not in REGISTRIES}
         folder = write_tables(tmp_path_factory.mktemp("empty"), awkward_dir, tables)
 
     def run(name: str) -> tuple:
@@ -195,14 +195,28 @@ def test_live_lookup_stores_each_last_event_with_a_real_update_or_none(results):
         assert row[:3] == (None, None, None) or (row.table2_user_id, row[1], repr(row[2])) in updates
 
 
-def test_lateness_losses_add_up(results):
-    report = results["join_streams_late_drop"]
-    events = Counter(event["user_id"] for event in results.stated("user_events"))
-    pairs = Counter(pair["table1_user_id"] for pair in results.stated("join_streams_ordered"))
-    complete = ((user, count, pairs[user]) for user, count in events.items())
-    assert_rows(map(itemgetter("user_id", "events", "pairs_possible"), report), complete)
-    assert all(row.events_dropped >= 0 and 0 <= row.pairs_lost <= row.pairs_possible for row in report)
-    assert not report or 0 < sum(row.events_dropped for row in report) < sum(row.events for row in report)
+def test_lateness_losses_are_those_of_a_watermark_that_moves_once_per_interval(results):
+    topics = [(results.table(f"{name}_messages"), results.latest_schema(name)[0]) for name in ("table2", "table1")]
+    assert_rows(results["join_streams_late_drop"], replay_losses(*topics, interval=timedelta(hours=6)))
+
+
+def test_a_restarted_ingest_reads_each_message_with_the_version_of_its_run(results):
+    schemas, last = {row["version_no"]: row["schema_text"] for row in results.table("device_schemas")}, {}
+    order = itemgetter("msg_timestamp", "msg_partition", "msg_offset")
+    for message in sorted(results.table("device_arrivals"), key=order):
+        version = 1 if message["arrived_at"] < datetime(2024, 5, 5, tzinfo=timezone.utc) else 2
+        if record := read_record(schemas[version], (message["msg_value"] or b"")[5:]):
+            values = map(record.get, results.columns("upsert_new_schema_version")[3:])
+            last[record["district"], record["device_id"]] = (*order(message), *values)
+    assert_rows(results["upsert_new_schema_version"], last.values())
+
+
+def test_each_declared_field_is_accounted_for_in_every_object(results):
+    counted = Counter()
+    for row in results["audit_schema_drift"]:
+        counted[row.topic, row.field_name] += row.messages * row.is_declared
+    objects = Counter(row["topic"] for row in results.stated("forum_objects"))
+    assert {(topic, count) for (topic, _), count in (+counted).items()} == set(objects.items())
 
 
 def test_author_rank_is_within_a_thousandth_of_the_exact_solution(results):

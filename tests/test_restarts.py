@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,10 +11,13 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tarnflow.jobs.enrichment import enrich_topic, upsert_enriched
 from tarnflow.lake import Lake
 from tarnflow.plans.catalogue import all_runs
 from tarnflow.plans.dataset import Dataset
-from tests.comparing import assert_rows
+from tarnflow.plans.users.flows import user_topics
+from tarnflow.streaming.sinks import Drain
+from tests.comparing import assert_rows, stated
 from tests.helpers import at, forget_last_commits, in_parallel
 
 PARTS = 3
@@ -56,12 +60,13 @@ STREAMED = {
     "full_join_to_table": (in_any_order, *USER_TOPICS),
     "enrich_topic": (in_time_order, *USER_TOPICS),
     "enrich_then_upsert": (in_time_order, *USER_TOPICS),
-    "ordered_join_to_table": (in_time_order, *USER_TOPICS),
+    "ordered_join_to_table": (in_any_order, *USER_TOPICS),
     "split_late_messages": (in_offset_order, "table2_messages"),
     "archive_readings": (in_any_order, "meter_messages"),
     "stream_sliding_load": (in_any_order, "meter_messages"),
     "maintain_daily_energy": (in_any_order, "meter_messages"),
     "stream_drop_resends": (in_any_order, "meter_messages"),
+    "land_nested_payloads": (in_any_order, "device_arrivals"),
     "apply_write_batches": (in_batch_order, "post_batches"),
 }
 
@@ -99,3 +104,36 @@ def with_restarts(spark, awkward_dir, tmp_path_factory):
 def test_restarts_and_a_replayed_batch_change_nothing(run, in_one_go, with_restarts):
     assert in_one_go[run].result()
     assert_rows(with_restarts[run].result(), in_one_go[run].result())
+
+
+def over_nine_days(table: pa.Table) -> list[pa.Table]:
+    """Parts that arrive three days apart. In each, some messages are a day and a half late and one is years ahead."""
+
+    def shifted(rows: pa.Table, part: int) -> pa.Table:
+        days = [3 * part - 1.5 * (place % 7 == 0) + 1000 * (place == 1) for place in range(len(rows))]
+        times = pc.add(rows["msg_timestamp"], pa.array([timedelta(days=shift) for shift in days]))
+        return rows.set_column(rows.schema.get_field_index("msg_timestamp"), "msg_timestamp", times)
+
+    stamped = table.filter(pc.field("msg_timestamp").cast(pa.timestamp("us")) > at(0))
+    return [shifted(rows, part) for part, rows in enumerate(in_offset_order(stamped))]
+
+
+def test_both_enrichments_give_the_batch_result_in_arrival_order(spark, awkward_dir, tmp_path, lake, database):
+    folder = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: [f"{t}.parquet" for t in USER_TOPICS])
+    data, published = Dataset(spark, str(folder)), []
+    data.lake = lake
+    target = data.new_channel("joined-tables")
+    for part, trigger in enumerate([Drain.ONCE, Drain.ONCE, Drain.FINAL]):
+        for table in USER_TOPICS:
+            (folder / f"{table}.parquet").mkdir(exist_ok=True)
+            rows = over_nine_days(pq.read_table(awkward_dir / f"{table}.parquet"))[part]
+            pq.write_table(rows, folder / f"{table}.parquet" / f"{part}.parquet")
+        if trigger is Drain.FINAL:
+            forget_last_commits(lake.root.path)
+        published.append(enrich_topic(lake, user_topics(data), target, trigger=trigger).wait().read().count())
+        users = upsert_enriched(lake, target, "users", database, trigger=Drain.ONCE).wait().read()
+    assert published[0] < published[1] < published[2]
+    for rows, statement in ((target.read(), "enrich_topic"), (users, "enrich_then_upsert")):
+        expected = stated(folder, statement)
+        shared = [name for name in expected.columns if name in rows.columns]
+        assert_rows(rows.select(*shared), expected.select(*shared).fetchall())
