@@ -37,6 +37,7 @@ BLANK: State = (("", "", 0),)
 
 _PROBES = ["a", "  two  spaces \n\tand lines ", "ﬁ Ａ é \U0001f9ff中 1234", "unbelievably <s> tokenized"]
 _MOST_STATES = 120_000
+_STRETCH = 4096
 _LEADING, _JOINING, _SOLITARY = 1, 2, 3
 
 
@@ -98,13 +99,16 @@ class Transducer:
 
     def run(self, state: State, text: str) -> tuple[State, int]:
         """The state after ``text``, and the tokens emitted on the way."""
-        if len(self._states) > _MOST_STATES:
-            self._forget()
-        number, count, transitions = self._number(state), 0, self._transitions
-        for character in text.replace(" ", SPACE):
-            number, emitted = transitions[number].get(character) or self._compile(number, character)
-            count += emitted
-        return self._states[number], count
+        count = 0
+        for start in range(0, len(text), _STRETCH):
+            if len(self._states) > _MOST_STATES:
+                self._forget()
+            number, transitions = self._number(state), self._transitions
+            for character in text[start : start + _STRETCH].replace(" ", SPACE):
+                number, emitted = transitions[number].get(character) or self._compile(number, character)
+                count += emitted
+            state = self._states[number]
+        return state, count
 
     def state_maps(self, chunks: pa.Array) -> list[StateMap]:
         """The map of each chunk. Segments start from the blank state, so each different one is run only once."""
