@@ -110,7 +110,7 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in benchmark passages, of which items, and the spans to remove."""
+    """How many words of every document lie in benchmark passages, and of which items."""
     found = find_contamination(_documents(spark, data_dir), Dataset(spark, data_dir).table("benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -119,7 +119,6 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "cast(size(item_ids) AS long) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "spans",
     )
 
 

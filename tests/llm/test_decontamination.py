@@ -108,5 +108,5 @@ def test_recorded_documents_equal_the_statement(spark, data_dir):
     for table in ("documents", "benchmark"):
         database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     expected = sorted(database.sql(runs.CONTAMINATION_SQL).fetchall())
-    assert sorted(runs.contamination(spark, data_dir).drop("spans").collect()) == expected
+    assert sorted(runs.contamination(spark, data_dir).collect()) == expected
     assert any(row[-1] for row in expected)
