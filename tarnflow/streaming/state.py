@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.operators.transforms import union_all
-from tarnflow.storage import Location, OwnFolder, write_once
+from tarnflow.storage import Location, OwnFolder, is_complete, write_once
 
 _BATCH = "_batch"
 
@@ -77,8 +77,8 @@ class BatchLog:
     def add(self, rows: DataFrame, number: int) -> None:
         """Every batch must call this, even without rows."""
         self._written[number] = self._write(rows.withColumn(_BATCH, F.lit(number).cast("long")), number, number + 1)
-        if number and number % self._merge_every == 0:
-            run = range(number - self._merge_every, number)
+        run = range(number - self._merge_every, number)
+        if number and number % self._merge_every == 0 and not is_complete(self._folder(run.start, run.stop)):
             singles = self._scan([self._folder(each, each + 1) for each in run])
             self._write(singles.hint("rebalance"), run.start, run.stop)
             for own in filter(None, [self._written.pop(each, None) for each in run]):

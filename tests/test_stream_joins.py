@@ -77,7 +77,7 @@ def test_a_lookback_forgets_updates_that_can_no_longer_match(lake, topics):
     topics.send(events=[(2, 50, 1.0)], updates=[(1, 1, 1.0), (1, 2, 1.0), (1, 50, 1.0)])
     removed = {}
     for name, join in (("ordered", ORDERED), ("lookback", LOOKBACK)):
-        job = joins.join_topics(lake, topics.inputs, join, name, trigger=Drain.ONCE).wait()
+        job = joins.join_topics(lake, topics.inputs, join, name, trigger=Drain.ONCE, spread=1).wait()
         removed[name] = job.queries[0].lastProgress.stateOperators[0].numRowsRemoved
     assert removed == {"ordered": 0, "lookback": 2}
 
@@ -203,7 +203,7 @@ def test_a_replay_releases_every_message_in_offset_order(lake, topics):
     topics.send(events=[(1, hour, 0.0) for hour in (1, 2, 6, 0, 7, 8)], updates=[(1, 3, 0.0), (1, 9, 0.0)])
     replay = Replay(lake, topics.inputs.channels, interval=4 * ONE_HOUR)
     released = [sorted(row.offset for row in replay.channels[0].topic.read().collect()) for _ in replay]
-    assert released[:2] == [[0, 1], [0, 1, 2, 3]]
+    assert released[:2] == [[0, 1], [0, 1, 2, 3, 4]]
     for copy, original in zip(replay.channels, topics.inputs.channels):
         assert_rows(copy.read(), original.read())
 
