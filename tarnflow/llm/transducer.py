@@ -36,7 +36,7 @@ State = tuple[tuple[str, str, int], ...]
 BLANK: State = (("", "", 0),)
 
 _PROBES = ["a", "  two  spaces \n\tand lines ", "ﬁ Ａ é \U0001f9ff中 1234", "unbelievably <s> tokenized"]
-_MOST_STATES = 120_000
+_MOST_STATES = 300_000
 _STRETCH = 4096
 _LEADING, _JOINING, _SOLITARY = 1, 2, 3
 
@@ -91,10 +91,19 @@ class StateMap(NamedTuple):
     exit: State | None
 
 
+class _Stage(NamedTuple):
+    """A token half merged: its outermost parts, and the score of the merge that comes next."""
+
+    first: str
+    last: str
+    next_score: float
+
+
 class Transducer:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._scores = vocabulary, vocabulary.scores
         self._growing = {piece[:end] for piece in self._scores for end in range(1, len(piece))}
+        self._stages: dict[str, list[_Stage]] = {}
         self._forget()
 
     def run(self, state: State, text: str) -> tuple[State, int]:
@@ -138,33 +147,51 @@ class Transducer:
     def _compile(self, number: int, character: str) -> tuple[int, int]:
         if character in self._scores:
             endings = [(ending + character, before, lag) for ending, before, lag in self._states[number]]
-            token, lag = next(
-                (ending, lag) for ending, before, lag in endings if ending in self._scores and self._fit(before, ending)
-            )
+            # Exactly one ending is the new last token, so the shortest needs no test.
+            for token, before, lag in endings:
+                if token == character or token in self._scores and self._fit(before, token):
+                    break
             emitted = lag + 1
             still_open = [(ending, before, lag - emitted) for ending, before, lag in endings if ending in self._growing]
-            state = (*still_open, ("", token, 0))
+            state = (*map(self._endings.setdefault, still_open, still_open), ("", token, 0))
         else:
             state, emitted = BLANK, len(character.encode())
         self._transitions[number][character] = transition = (self._number(state), emitted)
         return transition
 
     def _fit(self, before: str, token: str) -> bool:
-        """Whether encoding the text of two tokens gives just these two."""
-        pair = (before, token)
-        if pair not in self._fitting:
-            self._fitting[pair] = self._merged(before + token) == ([before, token] if before else [token])
-        return self._fitting[pair]
-
-    def _merged(self, text: str) -> list[str]:
-        """Plain BPE on a few characters: join the best pair, the leftmost among equals, until none is a piece."""
-        parts, score_of = list(text), self._scores.get
-        while scores := [score_of(left + right, -math.inf) for left, right in pairwise(parts)]:
-            if (best := max(scores)) == -math.inf:
-                break
-            place = scores.index(best)
-            parts[place] += parts.pop(place + 1)
-        return parts
+        """Whether encoding the text of two tokens gives just these two.
+
+        Their own merges take turns, the best and then the leftmost first. None may be overtaken by
+        a merge across the border.
+        """
+        lefts, rights = self._stages_of(before), self._stages_of(token)
+        if not before or rights[-1].first != token:
+            return rights[-1].first == token
+        left_done = right_done = 0
+        while True:
+            (_, last, left_score), (first, _, right_score) = lefts[left_done], rights[right_done]
+            across = self._scores.get(last + first, -math.inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score < right_score:
+                right_done += 1
+            elif left_score > -math.inf:
+                left_done += 1
+            else:
+                return True
+
+    def _stages_of(self, token: str) -> list[_Stage]:
+        """Plain BPE on one token's text: join the best pair, the leftmost among equals, until none is a piece."""
+        if token not in self._stages:
+            parts, stages = list(token) or [""], self._stages.setdefault(token, [])
+            while not stages or stages[-1].next_score > -math.inf:
+                scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+                stages.append(_Stage(parts[0], parts[-1], max(scores, default=-math.inf)))
+                if scores:
+                    place = scores.index(stages[-1].next_score)
+                    parts[place] += parts.pop(place + 1)
+        return self._stages[token]
 
     def _number(self, state: State) -> int:
         number = self._numbers.setdefault(state, len(self._states))
@@ -178,7 +205,7 @@ class Transducer:
         self._states: list[State] = []
         self._numbers: dict[State, int] = {}
         self._transitions: list[dict[str, tuple[int, int]]] = []
-        self._fitting: dict[tuple[str, str], bool] = {}
+        self._endings: dict[tuple, tuple] = {}
 
 
 def prefix_scan[T](items: Sequence[T], combine: Callable[[T, T], T]) -> list[T]:
