@@ -21,12 +21,14 @@ from tarnflow.tables.buffered import BufferedTable
 from tarnflow.tables.folders import COMPRESSION, BatchFolder, by_partition, task_sizes
 from tarnflow.tables.keyed import KeyedTable
 
-# Keeps state on disk rather than on the heap, in one store per task, and uploads only its changes.
+# Keeps state on disk rather than on the heap, in one store per task that reserves no space ahead,
+# and uploads only its changes.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _LARGE_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
