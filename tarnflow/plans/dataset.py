@@ -23,9 +23,11 @@ TOPIC_TABLES = {
     "table2": "table2_messages",
     "joined-tables": "joined_messages",
     "power-consumption": "meter_messages",
-    "devices": "device_arrivals",
 }
 
+# Topics that were recorded apart from those, with the time at which each message arrived.
+ARRIVAL_TABLES = {"devices": "device_arrivals"}
+
 
 class Dataset:
     """The inputs ``<name>.parquet`` of ``data_dir``, each a file or a folder. They are only read."""
@@ -40,7 +42,7 @@ class Dataset:
         return read_parquet(self.spark, self.location(name).path)
 
     def topic(self, name: str) -> FileTopic:
-        return FileTopic(name, self.location(TOPIC_TABLES[name]))
+        return FileTopic(name, self.location((TOPIC_TABLES | ARRIVAL_TABLES)[name]))
 
     def channel(self, name: str, *keys: str) -> Channel:
         """A recorded topic under its latest registered schema."""
