@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -11,8 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tarnflow.llm.arrays import nest
 from tarnflow.llm.batches import Batches, Columns, map_batches, text_slices
@@ -21,6 +24,15 @@ from tarnflow.llm.words import Alphabet
 _NOT_SPACE = Alphabet([r"[^ \t\r\n]"])
 _SPACING_PROBE = " It's  one\ttest, \r\nof 12 words.\n\n(Or not) "
 _MOST_REMEMBERED_BYTES = 32 * 2**20
+_ID_LISTS = pa.list_(pa.int32())
+_LATIN_1 = [chr(code) for code in (*range(0x21, 0x7F), *range(0xA1, 0x100))]
+
+# Normalisers that treat each printable Latin-1 character by itself.
+_CHARACTER_WISE = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 
 @dataclass(frozen=True)
@@ -58,35 +70,107 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         each = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-        ids = pa.array(each, pa.list_(pa.int32()))
+        ids = pa.array(each, _ID_LISTS)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
 
-class _WordEncoder:
-    """Hands the tokenizer only the words that it has not seen yet, and gathers the ids of all others."""
+class _Memo:
+    """The ids of strings, computed only for those not seen yet. When it is full, it starts anew."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray]):
+        self._compute = compute
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if self._known.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
-        words = _NOT_SPACE.split(texts)
-        entries = np.array(pc.index_in(words.vocabulary, self._known).fill_null(-1))
+        entries = np.array(pc.index_in(distinct, self._known).fill_null(-1))
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
-        self._learn(words.vocabulary.take(new))
-        ids = self._ids.take(entries[words.ids])
+        self._known = pa.concat_arrays([self._known, distinct.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._compute(distinct.take(new))])
+        return self._ids.take(entries)
+
+    def _forget(self) -> None:
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+
+class _WordEncoder:
+    """Encodes each different word once, and gathers the ids of its other occurrences."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._shortcut = tokenizer, _Latin1Encoder.if_exact_for(tokenizer)
+        self._words = _Memo(self._encode_new)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = _NOT_SPACE.split(texts)
+        ids = self._words.ids_of(words.vocabulary).take(words.ids)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        if not self._shortcut:
+            return self._encode_any(words)
+        is_plain = self._shortcut.accepts(words)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._shortcut.encode(words.take(plain)), self._encode_any(words.take(others))])
+        return ids.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
         encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        ids = nest(np.array(encoded.word_ids, np.int64), len(words), pa.array(encoded.ids, pa.int32()))
-        self._known, self._ids = pa.concat_arrays([self._known, words]), pa.concat_arrays([self._ids, ids])
+        return nest(np.array(encoded.word_ids, np.int64), len(words), pa.array(encoded.ids, pa.int32()))
 
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+class _Latin1Encoder:
+    """Prepares words of printable Latin-1 in bulk and hands them straight to the tokenizer's model.
+
+    The library spends most of its time on tracking offsets through its normaliser and splitter. On
+    these characters, the first works one at a time and the second is just its regular expression.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, pattern: str):
+        self._model, self._pattern = tokenizer.model, regex.compile(f" |{pattern}")
+        self._reserved = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._normal = {ord(each): tokenizer.normalizer.normalize_str(each) for each in _LATIN_1}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(each): as_bytes(each)[0][0] for each in _LATIN_1} | {ord(" "): ""}
+        self._parts = _Memo(self._tokenize)
+
+    @classmethod
+    def if_exact_for(cls, tokenizer: Tokenizer) -> _Latin1Encoder | None:
+        steps = [part and json.loads(part.__getstate__()) for part in (tokenizer.normalizer, tokenizer.pre_tokenizer)]
+        match steps:
+            case [
+                {"normalizers": [*normalisers]},
+                {
+                    "pretokenizers": [
+                        {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                    ]
+                },
+            ] if all(step in _CHARACTER_WISE for step in normalisers):
+                if not any(token.normalized for token in tokenizer.get_added_tokens_decoder().values()):
+                    return cls(tokenizer, pattern)
+        return None
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        is_latin_1 = np.asarray(pc.match_substring_regex(words, "^[!-~¡-ÿ]+$"))
+        return is_latin_1 & ~np.any([pc.match_substring(words, token) for token in self._reserved], axis=0)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """A space before each word marks where its parts begin, and has no ids itself."""
+        parts = pa.array(self._pattern.findall(" ".join(["", *words.to_pylist()]).translate(self._normal)), pa.string())
+        coded = parts.dictionary_encode()
+        ids = self._parts.ids_of(coded.dictionary).take(coded.indices)
+        firsts = np.append(np.flatnonzero(pc.equal(parts, " ")), len(parts))
+        return id_lists(ids.values, ids.offsets.to_numpy()[firsts])
+
+    def _tokenize(self, parts: pa.Array) -> pa.ListArray:
+        tokenized = (self._model.tokenize(part.translate(self._spelling)) for part in parts.to_pylist())
+        ids, ends = [], [0]
+        for tokens in tokenized:
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        return id_lists(np.array(ids, np.int32), np.array(ends))
 
 
 def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -16,13 +16,19 @@ from tarnflow.llm.token_store import Layout, TokenStore
 from tests.llm.corpora import checksum, corpus, library_ids, odd_documents, prose, recorded
 
 ROWS = [*((1000 - 7 * i, prose(i, 3 * i)) for i in range(200)), *odd_documents()]
+FRAGMENTS = (
+    st.characters(codec="utf-8")
+    | st.text(st.characters(codec="latin-1"), max_size=4)
+    | st.sampled_from([" ", "\n", "'s", "'LL", "Σ", "\u0301", "<|endoftext|>", "<|ENDOFTEXT|>"])
+)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=6)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ́")), min_size=40, max_size=60))
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=40, max_size=60))
 def test_ids_equal_those_of_whole_texts(tokenizer_dir, name, texts):
     encoding = Encoding.from_file(tokenizer_dir / name, 1)
+    texts = [*texts, " ".join(f"a{chr(code)}B {chr(code) * 2}." for code in range(256))]
     batches = [pa.record_batch({"text": part}) for part in (texts[:30], texts)]
     found = [ids[a:b].tolist() for _, ids, edges in encoding.encode(batches) for a, b in zip(edges, edges[1:])]
     assert found == library_ids(encoding, [*texts[:30], *texts])
