@@ -21,11 +21,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from sentencepiece import SentencePieceProcessor
 
-from tarnflow.llm.arrays import sums
-from tarnflow.llm.words import Alphabet, Texts, Words
+from tarnflow.llm.arrays import bounds_of, run_starts, sums
+from tarnflow.llm.words import Alphabet, Texts, Words, decode
 
 # How SentencePiece writes a space. It also puts one before every text that is not empty.
 SPACE = "▁"
@@ -36,8 +37,11 @@ State = tuple[tuple[str, str, int], ...]
 BLANK: State = (("", "", 0),)
 
 _PROBES = ["a", "  two  spaces \n\tand lines ", "ﬁ Ａ é \U0001f9ff中 1234", "unbelievably <s> tokenized"]
-_MOST_STATES = 300_000
+_MOST_STATES = 250_000
+# An odd number above all code points, so that keys spread over a hash table.
+_CODE_POINTS = 0x110003
 _STRETCH = 4096
+_LONGEST_IN_STEP = 32
 _LEADING, _JOINING, _SOLITARY = 1, 2, 3
 
 
@@ -99,6 +103,21 @@ class _Stage(NamedTuple):
     next_score: float
 
 
+class _Transitions(dict):
+    """From a state's number and a code point to the next number and the tokens emitted, each pair as one integer."""
+
+    def __init__(self, compile_transition: Callable[[int, str], int]):
+        self._compile = compile_transition
+
+    def __missing__(self, key: int) -> int:
+        number, code_point = divmod(key, _CODE_POINTS)
+        return self.setdefault(key, self._compile(number, chr(code_point)))
+
+
+def _unpacked[T: (int, np.ndarray)](transition: T) -> tuple[T, T]:
+    return transition >> 16, (transition & 0xFFFF) - 2**15
+
+
 class Transducer:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._scores = vocabulary, vocabulary.scores
@@ -112,9 +131,10 @@ class Transducer:
         for start in range(0, len(text), _STRETCH):
             if len(self._states) > _MOST_STATES:
                 self._forget()
-            number, transitions = self._number(state), self._transitions
+            number = self._number(state)
             for character in text[start : start + _STRETCH].replace(" ", SPACE):
-                number, emitted = transitions[number].get(character) or self._compile(number, character)
+                key = number * _CODE_POINTS + ord(character)
+                number, emitted = _unpacked(self._transitions[key])
                 count += emitted
             state = self._states[number]
         return state, count
@@ -123,7 +143,7 @@ class Transducer:
         """The map of each chunk. Segments start from the blank state, so each different one is run only once."""
         segments = self._vocabulary.segments(chunks)
         spelled = segments.vocabulary.to_pylist()
-        emitted = np.array([self.run(BLANK, segment)[1] for segment in spelled], np.int64)[segments.ids]
+        emitted = self._run_from_blank(segments.vocabulary)[segments.ids]
 
         def state_map(start: int, end: int, total: int) -> StateMap:
             if end - start < 2:
@@ -144,7 +164,27 @@ class Transducer:
         """The number of tokens of the whole text that has this map."""
         return self.run(BLANK, SPACE + text.head)[1] + text.count if text.head else 0
 
-    def _compile(self, number: int, character: str) -> tuple[int, int]:
+    def _run_from_blank(self, segments: pa.Array) -> np.ndarray:
+        """The tokens of each segment. Short ones advance together, looking each different transition up once."""
+        characters = decode(Texts.of(pc.replace_substring(segments, " ", SPACE)).data)
+        lengths = pc.utf8_length(segments).to_numpy()
+        starts, counts = bounds_of(lengths)[:-1], np.zeros(len(lengths), np.int64)
+        for long in np.flatnonzero(lengths > _LONGEST_IN_STEP):
+            counts[long] = self.run(BLANK, segments[long].as_py())[1]
+        short = np.flatnonzero(lengths <= _LONGEST_IN_STEP)
+        for active in np.split(short, run_starts(starts[short] // _MOST_STATES)[1:]):
+            if len(self._states) > _MOST_STATES:
+                self._forget()
+            states = np.full(len(active), self._number(BLANK))
+            for step in range(lengths[active].max(initial=0)):
+                active, states = (part[lengths[active] > step] for part in (active, states))
+                keys = pa.array(states * _CODE_POINTS + characters[starts[active] + step]).dictionary_encode()
+                taken = np.fromiter(map(self._transitions.__getitem__, keys.dictionary.to_numpy().tolist()), np.int64)
+                states, emitted = _unpacked(taken[keys.indices.to_numpy()])
+                counts[active] += emitted
+        return counts
+
+    def _compile(self, number: int, character: str) -> int:
         if character in self._scores:
             endings = [(ending + character, before, lag) for ending, before, lag in self._states[number]]
             # Exactly one ending is the new last token, so the shortest needs no test.
@@ -156,8 +196,7 @@ class Transducer:
             state = (*map(self._endings.setdefault, still_open, still_open), ("", token, 0))
         else:
             state, emitted = BLANK, len(character.encode())
-        self._transitions[number][character] = transition = (self._number(state), emitted)
-        return transition
+        return self._number(state) << 16 | emitted + 2**15
 
     def _fit(self, before: str, token: str) -> bool:
         """Whether encoding the text of two tokens gives just these two.
@@ -197,14 +236,13 @@ class Transducer:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-            self._transitions.append({})
         return number
 
     def _forget(self) -> None:
         """Drop what has been compiled, which bounds memory and costs only time."""
         self._states: list[State] = []
         self._numbers: dict[State, int] = {}
-        self._transitions: list[dict[str, tuple[int, int]]] = []
+        self._transitions = _Transitions(self._compile)
         self._endings: dict[tuple, tuple] = {}
 
 
