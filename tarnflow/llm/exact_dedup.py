@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarnflow.llm.lookups import Workspace, attach, measured, without
+from tarnflow.session import tuned
 from tarnflow.sources.parquet import stream_parquet
 from tarnflow.storage import Location, scratch_folder, snapshot
 from tarnflow.streaming.sinks import Drain, MicroBatch, Trigger, write_batches
@@ -73,7 +74,10 @@ class StreamingDedup:
     def catch_up(self) -> StreamingDedup:
         """Process the files that are new since the last call, and stop."""
         self._log_arrivals(Drain.ONCE).awaitTermination()
-        self._judge_arrivals(Drain.ONCE).awaitTermination()
+        # No batch follows this one, so its state need not stay in the executors' memory.
+        with tuned(self.folder.spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
+            judging = self._judge_arrivals(Drain.ONCE)
+        judging.awaitTermination()
         return self
 
     def groups(self) -> DataFrame:
