@@ -42,7 +42,9 @@ _MOST_STATES = 250_000
 _CODE_POINTS = 0x110003
 _STRETCH = 4096
 _LONGEST_IN_STEP = 32
-_LEADING, _JOINING, _SOLITARY = 1, 2, 3
+
+# Characters are classed 1 if they only lead pieces, 2 if they join others anywhere, and 3 if they never do.
+_SOLITARY = 3
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ def test_words_and_their_spans_equal_those_of_a_regular_expression(texts):
     spans = words.spans(everyone, everyone)
     found = zip(words.owners, words.vocabulary.take(words.ids).to_pylist(), spans["start"], spans["end"])
     pattern = regex.compile(r"(?V1)\p{Ideographic}|[\p{L}--\p{Ideographic}]+")
-    assert list(found) == [(i, word[0], *word.span()) for i, text in enumerate(texts) for word in pattern.finditer(text)]
+    expected = [(i, word[0], *word.span()) for i, text in enumerate(texts) for word in pattern.finditer(text)]
+    assert list(found) == expected
 
 
 def test_slices_keep_every_row_and_long_texts_whole():
