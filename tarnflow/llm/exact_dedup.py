@@ -3,7 +3,8 @@
 One query logs each arriving document's digest, id and locator, which is its file and row. A second
 keeps, in RocksDB state that never expires, the id and locator of the first document of each digest.
 A later document with that digest is a hit: both texts are then fetched by their locators and
-compared byte for byte, so a collision cannot cost a document. Only the texts of hits are shuffled.
+compared byte for byte, so a collision cannot cost a document. If a micro-batch's hits are few enough
+to broadcast, only their own texts are shuffled; otherwise, those of the files that hold them are.
 
 Texts are equal if they are identical once each run of ASCII white space is one space.
 """

@@ -21,12 +21,20 @@ def measured(df: DataFrame, entries: Column | None = None, **metrics: Column) ->
 
 def attach(rows: DataFrame, table: Snapshot, key: str, how: str = "inner") -> DataFrame:
     """Join to a ``measured`` table: by broadcast if it is small, else by a shuffle that spreads hot keys."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(_DEFAULT_BROADCAST_ENTRIES)))
-    if table.metrics["entries"] <= limit:
+    if table.metrics["entries"] <= _broadcast_limit(rows):
         return rows.join(F.broadcast(table.rows), key, how)
     return look_up(rows, table.rows, key, how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it has few enough."""
+    return F.broadcast(table) if table.count() <= _broadcast_limit(table) else table
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(_DEFAULT_BROADCAST_ENTRIES)))
+
+
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the one column of ``unwanted``, with all columns as they were."""
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -4,7 +4,7 @@ A document is cut into pieces of the greatest length, and its rest by the binary
 length. Each piece is a sequence of its own, in the bucket of its length, so nothing is padded and no
 sequence crosses documents. See Pouransari et al., "Dataset Decomposition" (2024).
 
-Tokens are never shuffled. Each task writes its pieces to ``buckets/length=N/`` and numbers them
+Writing shuffles no token. Each task writes its pieces to ``buckets/length=N/`` and numbers them
 from 0; ``index/`` is written last and holds the first sequence id of every task in every bucket.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.arrays import bounds_of
 from tarnflow.llm.batches import Batches, Columns, id_and_text, map_batches, on_all_cores
 from tarnflow.llm.encoding import Encoding, id_lists
+from tarnflow.llm.lookups import broadcast_if_small
 from tarnflow.storage import Location
 
 _PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, task int, rank long, ids array<int>, length long"
@@ -84,10 +85,9 @@ class LengthBuckets:
         the training batches of a bucket, which hold ``batch_tokens`` tokens whatever the length.
         """
         index = self.location.spark.read.schema(_INDEX_SCHEMA).parquet((self.location / "index").path)
-        # The index has a row of four numbers per writing task and power of two, so it is safe to broadcast.
         return (
             self._pieces()
-            .join(F.broadcast(index), ["length", "task"])
+            .join(broadcast_if_small(index), ["length", "task"])
             .withColumn("sequence_id", F.expr("first_id + rank"))
             .withColumn("batch", F.expr(f"(first_in_bucket + rank) DIV greatest({batch_tokens:d} DIV length, 1)"))
             .select("sequence_id", "length", "batch", "doc_id", "start", "doc_tokens", "ids")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.batches import Batches, Columns, id_and_text, map_batches
 from tarnflow.llm.encoding import Encoding, id_lists
+from tarnflow.llm.lookups import broadcast_if_small
 from tarnflow.storage import Location
 
 _SHARD_SCHEMA = "doc_id long, shard int, offset long, stop long, ids array<int>"
@@ -109,8 +110,7 @@ class TokenStore:
         return self._placed(rows).select("doc_id", begin.alias("start"), part.alias("ids"))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """The index has one row of three numbers per writing task, so it is safe to broadcast."""
-        joined = rows.join(F.broadcast(self._index()), "shard")
+        joined = rows.join(broadcast_if_small(self._index()), "shard")
         return joined.selectExpr("doc_id", "shard_start + offset AS start", "stop - offset AS n_tokens", "ids")
 
     def _shards(self) -> DataFrame:

@@ -52,6 +52,19 @@ def test_state_outlives_restarts_and_colliding_digests_lose_nothing(spark, folde
     assert "RocksDB" in (checkpoint / "offsets" / "1").read_text()
 
 
+def test_running_queries_judge_files_as_they_arrive(spark, folder):
+    dedup = StreamingDedup((folder / "in").make_folder(), folder / "dedup")
+    queries = dedup.start(trigger=0.1)
+    try:
+        corpus(spark, SPACED).select("doc_id", "text").coalesce(1).write.mode("append").parquet(dedup.source.path)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert found_by(dedup) == groups_by_text(SPACED)
+
+
 def test_a_filtered_read_is_not_mistaken_for_its_files(spark, folder):
     corpus(spark, SPACED).select("doc_id", "text").write.parquet(folder.path)
     assert not found_by(deduplicate(spark.read.parquet(folder.path).where("doc_id > 100")))
