@@ -1,3 +1,3 @@
 """Turn message topics into queryable tables with Spark DataFrames and Structured Streaming."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
