@@ -72,11 +72,12 @@ class BatchLog:
 
     def __init__(self, location: Location, schema: StructType, merge_every: int = 100):
         self._location, self._schema, self._merge_every = location, schema, merge_every
-        self._written: dict[int, OwnFolder | None] = {}
+        self._written: dict[int, OwnFolder] = {}
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Every batch must call this, even without rows."""
-        self._written[number] = self._write(rows.withColumn(_BATCH, F.lit(number).cast("long")), number, number + 1)
+        if own := self._write(rows.withColumn(_BATCH, F.lit(number).cast("long")), number, number + 1):
+            self._written[number] = own
         run = range(number - self._merge_every, number)
         if number and number % self._merge_every == 0 and not is_complete(self._folder(run.start, run.stop)):
             singles = self._scan([self._folder(each, each + 1) for each in run])
