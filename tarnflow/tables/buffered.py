@@ -69,6 +69,8 @@ class BufferedTable:
         else:
             turn = (self.recent.files.scan().agg(F.max(_TURN)).first()[0] or 0) + 1
             rows = precombine(batch, self.spec).drop(*self.spec.tie_break).withColumn(_TURN, F.lit(turn))
+            if turn == 1:
+                self._register(expect_recent=True)
             self.recent.write(rows, "insert", write_id)
             if turn >= self.compact_every:
                 self.compact()
@@ -100,10 +102,13 @@ class BufferedTable:
     def _precedence(self) -> tuple[str, ...]:
         return (*self.spec.order_by, _TURN) if self.keep_newest else (_TURN,)
 
-    def _register(self) -> None:
+    def _register(self, expect_recent: bool = False) -> None:
+        """Until the first recent rows are due, the view is just the stored ones."""
         if self.database:
-            stored, recent = (f"({part.files.statement()})" for part in (self.stored, self.recent))
-            sync_view(self.spark, self.database, self.name, self._merged(stored, recent))
+            statement = self.stored.files.statement()
+            if expect_recent or not self.recent.files.is_empty():
+                statement = self._merged(f"({statement})", f"({self.recent.files.statement()})")
+            sync_view(self.spark, self.database, self.name, statement)
 
     def _merged(self, stored: str, recent: str) -> str:
         """The stored rows that no recent one replaces, and the newest recent rows that no stored one outdates."""

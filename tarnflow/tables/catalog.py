@@ -86,11 +86,13 @@ def sync_table(
 def sync_view(spark: SparkSession, database: str, view: str, statement: str) -> None:
     """Make ``database.view`` serve ``statement``, in place of an external entry or an earlier view made here."""
     name = sql_name(database, view)
-    if not _keep_if_defined_as(spark, name, statement):
-        spark.sql(f"CREATE VIEW {name} TBLPROPERTIES (definition = {sql_text(_digest(statement))}) AS {statement}")
+    if not _keep_if_defined_as(spark, name, statement, replaces_view=True):
+        properties = f"TBLPROPERTIES (definition = {sql_text(_digest(statement))})"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} {properties} AS {statement}")
 
 
-def _keep_if_defined_as(spark: SparkSession, name: str, definition: str) -> bool:
+def _keep_if_defined_as(spark: SparkSession, name: str, definition: str, replaces_view: bool = False) -> bool:
+    """Whether the entry is up to date. If not, it is dropped, unless it is a view that the caller replaces."""
     if not spark.catalog.tableExists(name):
         return False
     entry = _describe(spark, name)
@@ -100,7 +102,8 @@ def _keep_if_defined_as(spark: SparkSession, name: str, definition: str) -> bool
     is_own_view = known and entry["type"] == "VIEW"
     if entry["type"] != "EXTERNAL" and not is_own_view:
         raise ValueError(f"{name} already names a table or view that the catalog owns")
-    spark.sql(f"DROP {'VIEW' if is_own_view else 'TABLE'} {name}")
+    if not (is_own_view and replaces_view):
+        spark.sql(f"DROP {'VIEW' if is_own_view else 'TABLE'} {name}")
     return False
 
 
