@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +20,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tarnflow.llm.arrays import nest
 from tarnflow.llm.batches import Batches, Columns, map_batches, text_slices
-from tarnflow.llm.words import Alphabet
+from tarnflow.llm.words import Alphabet, Texts
 
 _NOT_SPACE = Alphabet([r"[^ \t\r\n]"])
 _SPACING_PROBE = " It's  one\ttest, \r\nof 12 words.\n\n(Or not) "
 _MOST_REMEMBERED_BYTES = 32 * 2**20
 _ID_LISTS = pa.list_(pa.int32())
-_LATIN_1 = [chr(code) for code in (*range(0x21, 0x7F), *range(0xA1, 0x100))]
+_LATIN_1 = bytes([*range(0x21, 0x7F), *range(0xA1, 0x100)]).decode("latin-1")
 
 # Normalisers that treat each printable Latin-1 character by itself.
 _CHARACTER_WISE = (
@@ -130,9 +131,10 @@ class _Latin1Encoder:
     def __init__(self, tokenizer: Tokenizer, pattern: str):
         self._model, self._pattern = tokenizer.model, regex.compile(f" |{pattern}")
         self._reserved = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._normal = {ord(each): tokenizer.normalizer.normalize_str(each) for each in _LATIN_1}
+        normal = tokenizer.normalizer.normalize_str(_LATIN_1)
+        self._normal = bytes.maketrans(_LATIN_1.encode("latin-1"), normal.encode("latin-1"))
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._spelling = {ord(each): as_bytes(each)[0][0] for each in _LATIN_1} | {ord(" "): ""}
+        self._spelling = str.maketrans({each: as_bytes(each)[0][0] for each in _LATIN_1} | {" ": "", "\n": "\n"})
         self._parts = _Memo(self._tokenize)
 
     @classmethod
@@ -158,19 +160,25 @@ class _Latin1Encoder:
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """A space before each word marks where its parts begin, and has no ids itself."""
-        parts = pa.array(self._pattern.findall(" ".join(["", *words.to_pylist()]).translate(self._normal)), pa.string())
+        normal = _joined(words, " ").encode("latin-1").translate(self._normal).decode("latin-1")
+        parts = pa.array(self._pattern.findall(normal), pa.string())
         coded = parts.dictionary_encode()
         ids = self._parts.ids_of(coded.dictionary).take(coded.indices)
         firsts = np.append(np.flatnonzero(pc.equal(parts, " ")), len(parts))
         return id_lists(ids.values, ids.offsets.to_numpy()[firsts])
 
     def _tokenize(self, parts: pa.Array) -> pa.ListArray:
-        tokenized = (self._model.tokenize(part.translate(self._spelling)) for part in parts.to_pylist())
-        ids, ends = [], [0]
-        for tokens in tokenized:
-            ids += [token.id for token in tokens]
-            ends.append(len(ids))
-        return id_lists(np.array(ids, np.int32), np.array(ends))
+        spelled = _joined(parts, "\n").translate(self._spelling).split("\n")[1:]
+        tokens, ends = [], [0]
+        for own in map(self._model.tokenize, spelled):
+            tokens += own
+            ends.append(len(tokens))
+        return id_lists(np.fromiter(map(attrgetter("id"), tokens), np.int32, len(tokens)), np.array(ends))
+
+
+def _joined(strings: pa.Array, separator: str) -> str:
+    """All of them in one string, each behind a ``separator``."""
+    return Texts.of(pc.binary_join_element_wise("", strings, separator)).data.tobytes().decode()
 
 
 def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tarnflow.llm.batches import Batches, Columns, id_and_text, map_batches
 from tarnflow.llm.encoding import Encoding, id_lists
 from tarnflow.llm.lookups import broadcast_if_small
+from tarnflow.session import estimated_bytes, shuffle_partitions
 from tarnflow.storage import Location
 
+_SHARD_INPUT_BYTES = 48 * 2**20
 _SHARD_SCHEMA = "doc_id long, shard int, offset long, stop long, ids array<int>"
 _INDEX_SCHEMA = "shard int, shard_start long, shard_tokens long"
 
@@ -58,7 +60,7 @@ class TokenStore:
     location: Location
 
     def write(self, docs: DataFrame, encoding: Encoding, layout: Layout = Layout(), shards: int | None = None) -> None:
-        """Tokenize ``docs`` into this folder, which must be new. Spark sizes the shards unless told their number.
+        """Tokenize ``docs`` into this folder, which must be new, in so many ``shards`` or as their size suggests.
 
         Every row is stored whole, however long, and a null or empty text as the end id alone. Null
         ids come first, rows that share an id are ordered by text, and repeated rows are repeated.
@@ -73,7 +75,7 @@ class TokenStore:
                 written += len(ids)
 
         texts = id_and_text(docs)
-        ranged = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
+        ranged = texts.repartitionByRange(shards or _shard_count(docs), "doc_id")
         tokenized = map_batches(ranged.sortWithinPartitions("doc_id", "text"), tokenize, _SHARD_SCHEMA)
         tokenized.write.options(**layout.options).parquet((self.location / "shards").path)
 
@@ -118,3 +120,10 @@ class TokenStore:
 
     def _index(self) -> DataFrame:
         return self.location.spark.read.schema(_INDEX_SCHEMA).parquet((self.location / "index").path)
+
+
+def _shard_count(docs: DataFrame) -> int:
+    """Enough to use every core, but otherwise large ones, which encode each different word fewer times."""
+    spark = docs.sparkSession
+    by_size = estimated_bytes(docs) // _SHARD_INPUT_BYTES + 1
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
