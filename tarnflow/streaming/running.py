@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.lake import Lake
 from tarnflow.operators.codec import ENVELOPE, REJECTION
 from tarnflow.operators.transforms import union_all
+from tarnflow.session import tuned
 from tarnflow.sources.channels import Channel
 from tarnflow.sources.topics import Topic
 from tarnflow.storage import cached, unique_name
@@ -19,6 +20,7 @@ from tarnflow.streaming.state import Interleaved
 from tarnflow.tables.folders import BatchFolder, ParquetFolder
 
 _POLL_SECONDS = 0.5
+_BRIEFLY_CACHED = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 class Readable(Protocol):
@@ -70,7 +72,7 @@ class Job:
             return rows.where(f"{REJECTION} IS NOT NULL").select(*ENVELOPE, f"{REJECTION}.*")
 
         def handle(batch: MicroBatch) -> None:
-            with cached(batch.rows) as rows:
+            with tuned(batch.rows.sparkSession, _BRIEFLY_CACHED), cached(batch.rows) as rows:
                 rejects.append(rejected(rows), batch.write_id)
                 action(batch, *(part.drop(REJECTION) for part in merged.split(rows.where(f"{REJECTION} IS NULL"))))
 
