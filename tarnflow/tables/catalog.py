@@ -8,7 +8,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from pyspark.sql.types import StructType
 from tarnflow.session import tuned
 from tarnflow.storage import Location
 
+Partition = Sequence[str | None]
+"""The text value of each partition level."""
+
+_PARTITIONS_PER_STATEMENT = 100
+
 
 def sql_name(*parts: str) -> str:
     """A quoted, dotted identifier."""
@@ -30,6 +36,12 @@ def sql_text(value: str | None) -> str:
     return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
 
 
+def sql_partition(levels: Sequence[str], partition: Partition) -> str:
+    """The clause that names one partition."""
+    values = (f"{sql_name(level)} = {sql_text(value)}" for level, value in zip(levels, partition, strict=True))
+    return f"PARTITION ({', '.join(values)})"
+
+
 def create_database(spark: SparkSession, name: str, location: Location | None = None) -> None:
     """Create a database unless it exists."""
     placed = f" LOCATION {sql_text(location.uri)}" if location else ""
@@ -63,23 +75,33 @@ def partition_sizes(spark: SparkSession, database: str, table: str) -> DataFrame
 
 
 def sync_table(
-    location: Location, database: str, table: str, schema: StructType, partition_by: Sequence[str] = ()
+    location: Location,
+    database: str,
+    table: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    written: Collection[Partition] | None = None,
 ) -> None:
     """Make ``database.table`` serve the Parquet folder as it is now, creating the database if needed.
 
-    An external entry of that name with another folder or schema is replaced; its files stay.
+    An external entry of that name with another folder or schema is replaced; its files stay. Given
+    the partitions ``written`` since the last call, an entry that is kept needs no listing of the folder.
     """
     spark, name = location.spark, sql_name(database, table)
     columns = ", ".join(f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in schema)
     levels = f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})" if partition_by else ""
     definition = f"({columns}) USING parquet {levels} LOCATION {sql_text(location.uri)}"
     create_database(spark, database)
-    if not _keep_if_defined_as(spark, name, definition):
+    is_new = not _keep_if_defined_as(spark, name, definition)
+    if is_new:
         spark.sql(f"CREATE TABLE {name} {definition} TBLPROPERTIES (definition = {sql_text(_digest(definition))})")
-    if partition_by:
+    if partition_by and (is_new or written is None):
         with tuned(spark, {"spark.sql.hive.gatherFastStats": "false"}):
             spark.catalog.recoverPartitions(name)
     else:
+        for some in batched(written or (), _PARTITIONS_PER_STATEMENT):
+            clauses = " ".join(sql_partition(partition_by, partition) for partition in some)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         spark.catalog.refreshTable(name)
 
 

@@ -9,20 +9,23 @@ import json
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarnflow.functions.keys import EMPTY_TEXT, folder_text_sql, from_folder_text, to_folder_text
 from tarnflow.operators.keyed import clustered, column_list
 from tarnflow.storage import Location, unique_name
-from tarnflow.tables.catalog import read_table, sql_name, sql_text, sync_table
+from tarnflow.tables.catalog import Partition, read_table, sql_name, sql_partition, sync_table
 from tarnflow.tables.folders import by_partition, write_parquet
 
 WRITE_ID = "_write_id"
 FILE_PATH = "_file_path"
 BUCKET = "key_bucket"
 
+# Beyond this many, Spark lists the whole table faster than folders can be looked up one by one.
+_MOST_NAMED_FOLDERS = 1000
+
 
 class PartitionedTable:
     """The folder and optional catalog entry of one table.
@@ -45,6 +48,8 @@ class PartitionedTable:
         self.partition_by, self.bucket_by, self.buckets = list(partition_by), list(bucket_by), buckets
         self.levels = [*partition_by, BUCKET] if buckets else list(partition_by)
         self._schema: StructType | None = None
+        # The partitions written since the last ``sync``; unknown before the first, and after a failed write.
+        self._written: set[Partition] | None = None
 
     @property
     def schema(self) -> StructType | None:
@@ -83,9 +88,14 @@ class PartitionedTable:
         return self.data.last_match(f"{self.levels[0]}=*" if self.levels else "[^_.]*") is None
 
     def sync(self) -> None:
-        """Bring the catalog entry, if the table has a database, in line with the folder."""
+        """Bring the catalog entry, if the table has a database, in line with the folder.
+
+        The first call lists the folder. Later ones register just the partitions written in between.
+        """
         if self.database:
-            sync_table(self.data, self.database, self.name, self._with_bucket(self.schema), self.levels)
+            written, self._written = self._written, None
+            sync_table(self.data, self.database, self.name, self._with_bucket(self.schema), self.levels, written)
+            self._written = set()
 
     def read(self) -> DataFrame:
         """The current rows, through the catalog if the table has a database."""
@@ -108,10 +118,8 @@ class PartitionedTable:
         return list(served.values())
 
     def scan(self, partitions_of: DataFrame | None = None, levels: Sequence[str] = ()) -> DataFrame:
-        """The stored rows with their write ids, pruned to where ``partitions_of`` falls on ``levels``."""
-        stored = self._files()
-        if levels:
-            stored = stored.where(_label(levels).isin(*self.partitions(partitions_of, levels)))
+        """The stored rows with their write ids, pruned to where ``partitions_of`` falls on the first ``levels``."""
+        stored = self._files_in(self.partitions(partitions_of, levels), levels) if levels else self._files()
         return self._from_folders(stored).select(*self.stored_schema.names)
 
     def provenance(self) -> DataFrame:
@@ -143,7 +151,13 @@ class PartitionedTable:
         placed, order = self._to_folders(rows), column_list([*self.levels, *cluster_by])
         arranged = clustered(placed, order) if cluster_by else by_partition(placed, self.levels)
         stored = arranged.select(*self._with_bucket(self.stored_schema).names)
-        write_parquet(stored, self.data, self.levels, mode, **options)
+        if self._written is None or not self.levels:
+            write_parquet(stored, self.data, self.levels, mode, **options)
+            return
+        earlier, self._written, filled = self._written, None, Observation()
+        observed = stored.observe(filled, F.collect_set(_texts(self.levels)).alias("partitions"))
+        write_parquet(observed, self.data, self.levels, mode, **options)
+        self._written = earlier.union(map(tuple, filled.get["partitions"]))
 
     def drop_partitions(self, labels: Collection[str]) -> None:
         """Overwrite partitions with no rows, which makes Spark take their folders out of the table."""
@@ -151,10 +165,10 @@ class PartitionedTable:
             return
         self.sync()
         for values in map(json.loads, labels):
-            partition = ", ".join(f"{sql_name(level)} = {sql_text(v)}" for level, v in zip(self.levels, values))
+            partition = sql_partition(self.levels, values)
             with self._sql_target(values) as target:
                 nulls = ", ".join("NULL" for name in self.spark.table(target).columns if name not in self.levels)
-                self.spark.sql(f"INSERT OVERWRITE {target} PARTITION ({partition}) SELECT {nulls} WHERE false")
+                self.spark.sql(f"INSERT OVERWRITE {target} {partition} SELECT {nulls} WHERE false")
         self._unlist_missing_partitions()
 
     def _unlist_missing_partitions(self) -> None:
@@ -183,6 +197,19 @@ class PartitionedTable:
     def _files(self) -> DataFrame:
         return self.spark.read.schema(self._with_bucket(self.stored_schema)).parquet(self.data.path)
 
+    def _files_in(self, labels: Collection[str], levels: Sequence[str]) -> DataFrame:
+        """The rows of some partitions. Unless they are very many, the others are not even listed."""
+        is_few = len(labels) <= _MOST_NAMED_FOLDERS
+        folders = [self._folder(json.loads(label)) for label in labels] if is_few else [self.data]
+        reader = self.spark.read.schema(self._with_bucket(self.stored_schema)).option("basePath", self.data.path)
+        listed = reader.parquet(*(folder.path for folder in folders if folder.exists()))
+        return listed.where(_label(levels).isin(*labels))
+
+    def _folder(self, partition: Partition) -> Location:
+        """Named by the function that Spark's writer uses, so that both escape a value alike."""
+        names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return self.data / "/".join(map(names.getPartitionPathString, self.levels, partition))
+
     def _with_bucket(self, schema: StructType) -> StructType:
         return StructType([*schema, StructField(BUCKET, IntegerType())]) if self.buckets else schema
 
@@ -203,5 +230,9 @@ class PartitionedTable:
         return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
 
 
+def _texts(levels: Sequence[str]) -> Column:
+    return F.array(*(F.col(level).cast("string") for level in levels))
+
+
 def _label(levels: Sequence[str]) -> Column:
-    return F.to_json(F.array(*(F.col(level).cast("string") for level in levels)))
+    return F.to_json(_texts(levels))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.operators.keyed import OPERATIONS, TableSpec, upsert
+from tarnflow.tables import partitioned
 from tarnflow.tables.partitioned import PartitionedTable
 from tests.brute_force import after_write
 from tests.comparing import assert_rows
@@ -97,6 +98,24 @@ def test_untouched_partitions_keep_their_files_and_emptied_ones_go(spark, lake,
     assert ("area=y" in listed) == Path(table.files.data.path, "area=y").exists() == remains
 
 
+@pytest.mark.parametrize("operation", ["upsert", "insert", "bulk_insert", "insert_overwrite"])
+def test_a_later_write_lists_and_registers_only_its_own_partitions(spark, lake, database, operation):
+    table = lake.table("rows", SPEC, database).write(frame(spark, STORED, SCHEMA), "insert")
+    # Made up for the test: a folder on which a read of the whole table would fail, and which a repair would register.
+    (table.files.data / "area=stray/deeper=1/part.parquet").write_text("not Parquet")
+    batch = [*BATCH, ("e", "{a,b}*[?]%20 é", 2, 1, 8)]
+    for rows in (batch, []):
+        table.write(frame(spark, rows, SCHEMA), operation)
+        assert_rows(table.read(), expected_after(STORED, batch, operation))
+    assert_rows(table.files.scan(frame(spark, batch[-1:], SCHEMA), ["area"]).select(*COLUMNS), batch[-1:])
+
+
+def test_a_write_to_more_partitions_than_can_be_named_keeps_their_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(partitioned, "_MOST_NAMED_FOLDERS", 1)
+    table = lake.table("rows", SPEC).write(frame(spark, STORED, SCHEMA), "insert")
+    assert_rows(table.write(frame(spark, BATCH, SCHEMA)).read(), expected_after(STORED, BATCH, "upsert"))
+
+
 def test_inserts_and_compaction_add_up_to_upserts_that_keep_the_newest(spark, lake):
     table = lake.table("rows", SPEC)
     for rows in (STORED, BATCH, BATCH[:1]):
