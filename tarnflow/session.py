@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The size that Spark assumes for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def build_session(
     name: str = "tarnflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +46,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(df: DataFrame) -> int | None:
+    """The size of all that ``df`` reads, which no join inflates, or ``None`` if a source cannot tell its own."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
 @contextmanager
 def tuned(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``defaults`` that the session leaves unset, for the length of the block.
