@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from tarnflow.llm.batches import Batches, Columns, id_and_text, map_batches
 from tarnflow.llm.encoding import Encoding, id_lists
 from tarnflow.llm.lookups import broadcast_if_small
-from tarnflow.session import estimated_bytes, shuffle_partitions
+from tarnflow.session import shuffle_partitions, source_bytes
 from tarnflow.storage import Location
 
-_SHARD_INPUT_BYTES = 48 * 2**20
 _SHARD_SCHEMA = "doc_id long, shard int, offset long, stop long, ids array<int>"
 _INDEX_SCHEMA = "shard int, shard_start long, shard_tokens long"
 
@@ -33,6 +32,7 @@ class Layout:
     """How ids are encoded, and the sizes of the units that a reader can skip."""
 
     id_encoding: Literal["dictionary", "delta"] = "dictionary"
+    shard_input_bytes: int = 48 * 2**20
     row_group_bytes: int = 16 * 2**20
     page_bytes: int = 256 * 2**10
     page_rows: int = 256
@@ -75,7 +75,7 @@ class TokenStore:
                 written += len(ids)
 
         texts = id_and_text(docs)
-        ranged = texts.repartitionByRange(shards or _shard_count(docs), "doc_id")
+        ranged = texts.repartitionByRange(shards or _shard_count(docs, layout), "doc_id")
         tokenized = map_batches(ranged.sortWithinPartitions("doc_id", "text"), tokenize, _SHARD_SCHEMA)
         tokenized.write.options(**layout.options).parquet((self.location / "shards").path)
 
@@ -122,8 +122,10 @@ class TokenStore:
         return self.location.spark.read.schema(_INDEX_SCHEMA).parquet((self.location / "index").path)
 
 
-def _shard_count(docs: DataFrame) -> int:
+def _shard_count(docs: DataFrame, layout: Layout) -> int:
     """Enough to use every core, but otherwise large ones, which encode each different word fewer times."""
-    spark = docs.sparkSession
-    by_size = estimated_bytes(docs) // _SHARD_INPUT_BYTES + 1
-    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    spark, size = docs.sparkSession, source_bytes(docs)
+    if size is None:
+        return shuffle_partitions(spark)
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(size // layout.shard_input_bytes + 1, cores)

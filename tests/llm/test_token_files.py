@@ -57,6 +57,15 @@ def test_a_store_gives_back_its_documents_and_any_range_of_tokens(spark, folder,
     assert first.has_column_index and last.has_offset_index
 
 
+def test_shards_multiply_with_the_input_but_not_with_a_join(spark, folder, encoding):
+    corpus(spark, ROWS[:200]).select("doc_id", "text").write.parquet((folder / "docs").path)
+    docs = spark.read.parquet((folder / "docs").path)
+    size = sum(path.stat().st_size for path in Path(folder.path, "docs").glob("*.parquet"))
+    joined = docs.join(spark.range(900, 1001).toDF("doc_id"), "doc_id", "left")
+    TokenStore(folder).write(joined, encoding, Layout(shard_input_bytes=size // 11))
+    assert len(list(Path(folder.path, "shards").glob("*.parquet"))) == 12
+
+
 def test_metadata_reads_skip_the_ids_and_push_their_filter(spark, folder, encoding, capsys):
     store = TokenStore(folder)
     store.write(corpus(spark, []), encoding)
