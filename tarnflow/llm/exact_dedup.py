@@ -4,7 +4,7 @@ One query logs each arriving document's digest, id and locator, which is its fil
 keeps, in RocksDB state that never expires, the id and locator of the first document of each digest.
 A later document with that digest is a hit: both texts are then fetched by their locators and
 compared byte for byte, so a collision cannot cost a document. If a micro-batch's hits are few enough
-to broadcast, only their own texts are shuffled; otherwise, those of the files that hold them are.
+to broadcast, only their own texts are shuffled; otherwise, those of the files that are read are.
 
 Texts are equal if they are identical once each run of ASCII white space is one space.
 """
@@ -31,6 +31,7 @@ _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 _LOCATOR = "struct<file: string, row: long>"
 _ARRIVALS = f"digest string, doc_id long, locator {_LOCATOR}, batch long"
 _VERDICTS = f"digest string, doc_id long, locator {_LOCATOR}, colliding_text string"
+_MOST_NAMED_FILES = 10_000
 
 
 def sha256(text: Column) -> Column:
@@ -146,12 +147,11 @@ class StreamingDedup:
             self._verdicts().append(attach(arrivals, collisions, "locator", "left"), batch.write_id)
 
     def _fetch(self, wanted: DataFrame, workspace: Workspace) -> DataFrame:
-        """Add the normalised ``text`` at each ``locator``, opening only the files that are named."""
-        saved = workspace.save(wanted, F.lit(4))
-        # No more names than the source has files, all of which its stream has already listed here.
-        files = [name for (name,) in saved.rows.select("locator.file").distinct().collect()]
-        scan = self._scan(wanted.sparkSession)
-        located = scan.where(_file(scan).isin(files)).select(_locator(scan).alias("locator"), "text")
+        """Add the normalised ``text`` at each ``locator``. If they lie in few files, no other is opened."""
+        saved, scan = workspace.save(wanted, F.lit(4)), self._scan(wanted.sparkSession)
+        files = [name for (name,) in saved.rows.select("locator.file").distinct().take(_MOST_NAMED_FILES + 1)]
+        is_needed = _file(scan).isin(files) if len(files) <= _MOST_NAMED_FILES else F.lit(True)
+        located = scan.where(is_needed).select(_locator(scan).alias("locator"), "text")
         return attach(located, saved, "locator").withColumn("text", _normalised())
 
     def _scan(self, spark: SparkSession) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import functions as F
 
-from tarnflow.llm import runs
+from tarnflow.llm import exact_dedup, runs
 from tarnflow.llm.exact_dedup import StreamingDedup, deduplicate
 from tests.llm.corpora import corpus, odd_documents, prose
 
@@ -52,6 +52,13 @@ def test_state_outlives_restarts_and_colliding_digests_lose_nothing(spark, folde
     assert "RocksDB" in (checkpoint / "offsets" / "1").read_text()
 
 
+def test_hits_in_more_files_than_can_be_named_are_still_compared(spark, folder, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_MOST_NAMED_FILES", 1)
+    dedup = StreamingDedup(folder / "in", folder / "dedup", digest=lambda text: F.length(text).cast("string"))
+    corpus(spark, SPACED).select("doc_id", "text").write.option("maxRecordsPerFile", 1).parquet(dedup.source.path)
+    assert found_by(dedup.catch_up()) == groups_by_text(SPACED)
+
+
 def test_running_queries_judge_files_as_they_arrive(spark, folder):
     dedup = StreamingDedup((folder / "in").make_folder(), folder / "dedup")
     queries = dedup.start(trigger=0.1)
