@@ -2,46 +2,64 @@
 
 from __future__ import annotations
 
+import ipaddress
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import regex
 
-from tarnflow.llm.names import FAMILY, FEMALE, GIVEN, HAN, HAN_TITLES, MALE, STYLES, TITLES, family_stem
+from tarnflow.llm.names import FAMILY, FEMALE, GIVEN, HAN, HAN_TITLES, MALE, PARTICLES, STYLES, TITLES, family_stem
+
+_LETTERS = r"\p{Latin}\p{Cyrillic}\p{Greek}"
+_MAILBOX = rf"[{_LETTERS}\d_.+-]"
+_CARD_GROUP = r"(?:[ -][0-9]{4}\b)"
+_GROUPED_CARD = regex.compile(r"[0-9]{4}(?:[ -][0-9]{4}){3}")
+_SHORTEST_IBAN = 15
 
 # The formats of identifiers. Where two match at the same place, the earlier wins.
 FORMATS = {
-    "email": r"(?<![\p{Latin}\d_.+-])[\p{Latin}\d_.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?",
-    "card": r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+    "email": (
+        rf"(?<!{_MAILBOX}){_MAILBOX}++(?:'(?<=\b[DOdo]'){_MAILBOX}++)?@"
+        rf"(?:[{_LETTERS}0-9-]+\.)+(?:[A-Za-z]{{2,}}|[\p{{Cyrillic}}\p{{Greek}}]{{2,}})"
+    ),
+    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "card": (
+        r"[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+        rf"|{_GROUPED_CARD.pattern}(?:{_CARD_GROUP}{{1,3}}+(?!{_CARD_GROUP}))?"
+    ),
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "ip": r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])",
+    "ipv6": r"(?<![0-9A-Fa-f]{4}:)[23Ff][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:[0-9A-Fa-f]{4}:)",
     "phone": (
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}"
         r"|\+[0-9](?:[ .-]?\(?[0-9]\)?){6,13}[ .-]?[0-9]"
+        r"|(?<![0-9][ .,])[2-9][0-9]{2} [0-9]{3}[ -][0-9]{4}(?![ .,][0-9])"
     ),
 }
 
 _GENDERS = {name: gender for style in STYLES for gender in (FEMALE, MALE) for name in style.common.get(gender, [])}
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_CAPITALISED = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])(?:O')?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
+_CAPITALISED = rf"(?=[{_LETTERS}])(?:O')?\p{{Lu}}\p{{Ll}}+(?:-?\p{{Lu}}\p{{Ll}}+)?\b"
+_IN_CAPITALS = r"(?:O')?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)?\b"
+_FAMILY_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:\L<particles> ){{0,2}}(?P<family>{_CAPITALISED})"
 
 _IDENTIFIER = regex.compile(
     "(?<![A-Za-z0-9_])(?:" + "|".join(f"(?P<{kind}>{form})" for kind, form in FORMATS.items()) + ")(?![A-Za-z0-9_])"
 )
 _PERSON = regex.compile(
-    rf"\b(?P<title>\L<titles>)\.? (?:\L<titles>\.? )?(?:(?P<given>{_CAPITALISED}) )?(?P<family>{_CAPITALISED})"
-    rf"|\b(?P<given>\L<given>) (?:(?P<middle>\L<given>) )?(?P<family>{_CAPITALISED})"
+    rf"\b(?P<title>\L<titles>)\.? (?:\L<titles>\.? )?(?:(?P<given>{_CAPITALISED}) )?{_FAMILY_NAME}"
+    rf"|\b(?P<given>\L<given>) (?:(?P<middle>\L<given>) )?{_FAMILY_NAME}"
     r"|(?P<family>\L<han>)(?=\L<han_titles>)",
     titles=list(_TITLE_GENDERS),
     given=list(_GENDERS),
+    particles=PARTICLES,
     han=HAN.common[FAMILY],
     han_titles=HAN_TITLES,
 )
-_CAPITALISED_WORD = regex.compile(rf"\b{_CAPITALISED}")
+_CAPITALISED_WORD = regex.compile(rf"\b(?:{_CAPITALISED}|{_IN_CAPITALS})")
 
 # What any text with such a mention contains. These are simple enough for a fast automaton to rule most texts out.
-IDENTIFIER_CUE = r"@|[0-9](?:[ .()-]{0,3}[0-9]){3}"
+IDENTIFIER_CUE = r"@|[0-9](?:[ .()-]{0,3}[0-9]){3}|[0-9A-Fa-f]{4}::?[0-9A-Fa-f]"
 NAME_CUE = "|".join([*(f"{word}[. ]" for word in (*_TITLE_GENDERS, *_GENDERS)), *HAN_TITLES])
 
 
@@ -67,37 +85,56 @@ def digits_of(value: str) -> str:
 
 
 def identifiers(text: str) -> Iterator[Mention]:
-    """Sixteen digits count as a card even if mistyped; other numbers need their checksum or range."""
-    for match in _IDENTIFIER.finditer(text):
-        kind, value = match.lastgroup, match[0]
-        digits = digits_of(value)
-        if kind == "card" and luhn_residue(digits) and len(digits) != 16:
-            continue
-        if kind == "iban" and iban_residue(value) != 1:
-            continue
-        if kind == "ip" and any(int(part) > 255 or part != str(int(part)) for part in value.split(".")):
-            continue
-        yield Mention(*match.span(), kind)
+    """The search goes on right behind each mention, or within a match that holds none."""
+    position = 0
+    while match := _IDENTIFIER.search(text, position):
+        position = match.start() + 1
+        if part := _confirmed(match.lastgroup, match[0]):
+            position = match.start() + part.stop
+            yield Mention(match.start() + part.start, position, match.lastgroup)
+
+
+def _confirmed(kind: str, value: str) -> slice | None:
+    """The part of a match that has its checksum or range, as a format in groups may take in its neighbours.
+
+    Sixteen digits count as a card even if mistyped.
+    """
+    whole = slice(0, len(value))
+    if kind == "card":
+        parts = [slice(*card.span()) for card in _GROUPED_CARD.finditer(value, overlapped=True)] or [whole]
+        mistyped = parts[0] if len(digits_of(value[parts[0]])) == 16 else None
+        return next((part for part in parts if not luhn_residue(digits_of(value[part]))), mistyped)
+    if kind == "iban":
+        parts = [slice(0, group.end()) for group in regex.finditer(r"\S+", value) if group.end() >= _SHORTEST_IBAN]
+        return next((part for part in reversed(parts) if iban_residue(value[part]) == 1), None)
+    if kind in ("ip", "ipv6"):
+        try:
+            ipaddress.ip_address(value)
+        except ValueError:
+            return None
+    return whole
 
 
 def name_parts(text: str) -> Iterator[Mention]:
     """Given names and the stems of family names.
 
     A title or a common given name introduces a person. Each part of that name is then a mention
-    wherever it stands in the text, so "Anna Weber" and a later "Weber" stay the same person.
+    wherever it stands in the text, so "Anna Weber" and a later "Weber" or "WEBER" stay the same
+    person. Initials and particles such as "von" are passed over.
     """
     kinds: dict[str, str] = {}
     for match in _PERSON.finditer(text):
         if match["family"] in HAN.common[FAMILY]:
             yield Mention(*match.span(), FAMILY)
-        kinds.setdefault(family_stem(match["family"]), FAMILY)
+        kinds.setdefault(family_stem(match["family"].lower()), FAMILY)
         for given in filter(None, match.group("given", "middle")):
-            if kinds.get(given, GIVEN) == GIVEN:
-                kinds[given] = _GENDERS.get(given) or _TITLE_GENDERS[match["title"]]
+            if kinds.get(given.lower(), GIVEN) == GIVEN:
+                kinds[given.lower()] = _GENDERS.get(given) or _TITLE_GENDERS[match["title"]]
     for match in _CAPITALISED_WORD.finditer(text) if kinds else ():
-        word = match[0] if match[0] in kinds else family_stem(match[0])
-        if word in kinds:
-            yield Mention(match.start(), match.start() + len(word), kinds[word])
+        word = match[0].lower()
+        name = word if word in kinds else family_stem(word)
+        if name in kinds:
+            yield Mention(match.start(), match.end() - len(word) + len(name), kinds[name])
 
 
 def mentions(text: str, has_identifiers: bool = True, has_names: bool = True) -> list[Mention]:

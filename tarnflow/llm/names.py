@@ -15,6 +15,9 @@ TITLES = {
     GIVEN: "Dr Prof".split(),
 }
 
+# Words that may stand between a given name or a title and the family name.
+PARTICLES = "al bin da de del della den der di dos du la van von zu".split()
+
 # Chinese forms of address, which follow the family name.
 HAN_TITLES = "先生 女士 小姐".split()
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections.abc import Iterator, Sequence
 from itertools import count
 from string import digits
@@ -22,6 +23,7 @@ _SUBSCRIBER_DIGITS = 7
 _ATTEMPTS_IN_FORMAT = 2
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_SIGNIFICANT_HEX = re.compile("[1-9a-f][0-9a-f]*", re.IGNORECASE)
 
 
 class Surrogates:
@@ -34,6 +36,8 @@ class Surrogates:
         """The stand-in for a phone, card, account or social security number or an IP address, spaced as it is."""
         if kind == "ip":
             return self._address(value)
+        if kind == "ipv6":
+            return self._long_address(value)
         own = digits_of(value)
         if kind == "phone":
             # Only the end changes, so a number stays the same one with or without its prefixes.
@@ -79,14 +83,27 @@ class Surrogates:
     def _address(self, value: str) -> str:
         """Permutes the addresses whose four parts have as many digits as this one's."""
         parts = value.split(".")
-        choices, number = [_OCTETS_BY_WIDTH[len(part)] for part in parts], 0
-        for part, octets in zip(parts, choices):
-            number = number * len(octets) + octets.index(int(part))
-        number, changed = self.permute("ip", number, math.prod(map(len, choices))), []
-        for octets in reversed(choices):
-            number, place = divmod(number, len(octets))
-            changed.append(str(octets[place]))
-        return ".".join(reversed(changed))
+        changed = self._permute_together("ip", list(map(int, parts)), [_OCTETS_BY_WIDTH[len(part)] for part in parts])
+        return ".".join(map(str, changed))
+
+    def _long_address(self, value: str) -> str:
+        """The first group and all leading zeros stay, so an address is the same one however it is abbreviated."""
+        scope, rest = value[:4], value[4:]
+        groups = _SIGNIFICANT_HEX.findall(rest)
+        choices = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in groups]
+        changed = iter(self._permute_together("ipv6", [int(group, 16) for group in groups], choices))
+        return scope + _SIGNIFICANT_HEX.sub(lambda _: format(next(changed), "X" if value.isupper() else "x"), rest)
+
+    def _permute_together(self, purpose: str, parts: Sequence[int], choices: Sequence[range]) -> list[int]:
+        """Permutes all combinations of one number out of each of ``choices``."""
+        number = 0
+        for part, allowed in zip(parts, choices):
+            number = number * len(allowed) + allowed.index(part)
+        number, changed = self.permute(purpose, number, math.prod(map(len, choices))), []
+        for allowed in reversed(choices):
+            number, place = divmod(number, len(allowed))
+            changed.append(allowed[place])
+        return changed[::-1]
 
     def _email(self, value: str, attempt: int, dice: Iterator[int]) -> str:
         """The host is drawn by itself, so that colleagues stay colleagues."""
@@ -126,12 +143,15 @@ def _name(kind: str, value: str, attempt: int, dice: Iterator[int]) -> str:
 
 
 def _respelled(value: str, dice: Iterator[int]) -> str:
-    """Each digit, vowel and other letter replaced by one of its sort."""
+    """Each digit, vowel and other letter replaced by one of its sort and script."""
 
     def sort_of(character: str) -> str:
-        if character.isalpha():
+        if not character.isalpha():
+            return digits if character.isdigit() else character
+        if character.isascii():
             return _VOWELS if character in _VOWELS else _CONSONANTS
-        return digits if character.isdigit() else character
+        style = style_of(character)
+        return style.vowels if character in style.vowels else style.onsets
 
     return "".join(_pick(sort_of(character), dice) for character in value)
 

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections import Counter
+from ipaddress import ip_address
 
 import pytest
 
@@ -17,9 +18,11 @@ KEY = "made up for the test"
 NUMBERS = [
     ("phone", "+1 (555) 010-4477"),
     ("phone", "+49 30 1234567"),
+    ("phone", "555 010 4477"),
     ("card", "4111 1111 1111 1111"),
     ("card", "4111111111111112"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
     ("ssn", "078-05-1120"),
     ("ip", "192.0.2.17"),
 ]
@@ -53,6 +56,35 @@ def test_the_permutation_has_no_collision_and_no_fixed_point(size):
 def test_ordinary_numbers_and_capitals_are_no_mentions():
     text = "Apache License 2.0, on 2024-03-09 at 1710000000001, v1.2.3.4.5, 300.1.1.1, ab4111111111111111cd, @home"
     assert mentions(text) == []
+    assert mentions("100 200 300 4000 or 200 300 4000 5000, taken 2024:03:09, face::add::bed, AB12 CDEF GHIJ") == []
+
+
+@pytest.mark.parametrize(
+    "marked",
+    [
+        "pay [BE68 5390 0754 7034] ASAP, or [BE68 5390 0754 7034] 25 euros",
+        "in 2024 [4111 1111 1111 1111] was used, and [4111 1111 1111 1111] 1225",
+        "[4111 1111 1111 1112] [4111 1111 1111 1113] are both mistyped",
+        "order XY12 [4111 1111 1111 1111]",
+        "[sean.o'brien@mail.example], u'[bo@mail.example]', [bo@münchen.example]",
+        "пишите [иван@почта.испытание], 请联系[bo@mail.example]谢谢",
+        "from [2001:db8::8a2e:370:7334] and [FE80::1:2].",
+        "[Anna] M. [Weber], Mr. J.R. [Okafor] and [Klaus] von der [Heide]",
+        "[ANNA] [WEBER] WRITES: I am [Anna] [Weber]. [Иван] [Петров] и [ПЕТРОВ]А",
+    ],
+)
+def test_mentions_are_told_from_their_neighbours(marked):
+    text = re.sub(r"[][]", "", marked)
+    assert [text[start:end] for start, end, _ in mentions(text)] == re.findall(r"\[(.*?)]", marked)
+
+
+def test_other_spellings_of_a_value_get_the_same_surrogate(spark):
+    texts = ["fd00:db8::a:bcd", "FD00:0DB8:0:0:0:0:000A:0BCD", "Anna M. Weber, or WEBER", "иван@почта.испытание"]
+    [short], [full], names, [email] = replacements(spark, texts)
+    assert ip_address(short[1]) == ip_address(full[1]) != ip_address(short[0])
+    assert all(len(old) == len(new) for old, new in (short, full, email)) and full[1].isupper()
+    assert dict(names)["WEBER"] == dict(names)["Weber"].upper()
+    assert email[0] != email[1] and re.fullmatch(r"[а-я]+@[а-я]+\.испытание", email[1])
 
 
 def test_names_keep_gender_script_and_coreference(spark):
