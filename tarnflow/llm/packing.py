@@ -4,8 +4,8 @@ A document is cut into pieces of the greatest length, and its rest by the binary
 length. Each piece is a sequence of its own, in the bucket of its length, so nothing is padded and no
 sequence crosses documents. See Pouransari et al., "Dataset Decomposition" (2024).
 
-Writing shuffles no token. Each task writes its pieces to ``buckets/length=N/`` and numbers them
-from 0; ``index/`` is written last and holds the first sequence id of every task in every bucket.
+Writing shuffles and sorts no token. Each task writes its pieces to ``buckets/length=N/`` and numbers
+them from 0; ``index/`` is written last and holds the first sequence id of every task in every bucket.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from tarnflow.llm.arrays import bounds_of
 from tarnflow.llm.batches import Batches, Columns, id_and_text, map_batches, on_all_cores
 from tarnflow.llm.encoding import Encoding, id_lists
 from tarnflow.llm.lookups import broadcast_if_small
+from tarnflow.session import tuned
 from tarnflow.storage import Location
 
+_ROW_GROUP_BYTES = 8 * 2**20
 _PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, task int, rank long, ids array<int>, length long"
 _INDEX_SCHEMA = "length long, task int, first_id long, first_in_bucket long"
 
@@ -70,7 +72,10 @@ class LengthBuckets:
                 }
 
         pieces = map_batches(id_and_text(on_all_cores(docs)), cut, _PIECE_SCHEMA)
-        pieces.write.partitionBy("length").parquet((self.location / "buckets").path)
+        # With a file open for every length, a task holds one row group of each and need not sort its pieces.
+        with tuned(docs.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(max_length.bit_length() + 1)}):
+            writer = pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("length").parquet((self.location / "buckets").path)
 
         counts = self._pieces().groupBy("length", "task").count()
         overall, in_bucket = Window.orderBy(F.desc("length"), "task"), Window.partitionBy("length").orderBy("task")
