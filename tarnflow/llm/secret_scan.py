@@ -18,7 +18,7 @@ from tarnflow.llm.randomness import discoveries, p_values
 
 RANDOM = "random"
 
-# The known shapes: a pattern, the group in it that is the secret, and the least length of that group.
+# The known shapes: a pattern, whose whole match is the span, a group in it, and the least length of that group.
 SHAPES = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
@@ -46,9 +46,10 @@ class Strictness:
 def scan_secrets(docs: DataFrame, strictness: Strictness = Strictness()) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets`` as ``kind, start, end``, by start and then in the order of ``KINDS``.
 
-    Spans of different known shapes may overlap; a random one is left out if it lies within an earlier
-    span. Texts of any length are scanned whole, and null or empty ones have no secrets. Rows are
-    judged alone, so repeated rows and null ids come back as they came. Other columns are ignored.
+    An assignment spans its name and its value. Spans of different known shapes may overlap; a random
+    one is left out if it lies within an earlier span. Texts of any length are scanned whole, and null
+    or empty ones have no secrets. Rows are judged alone, so repeated rows and null ids come back as
+    they came. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # As a generator, the scan is done once, however many columns or filters are derived from it.
@@ -73,7 +74,7 @@ def _ranked(spans: Column, kind: str) -> Column:
 
 def _shaped(text: Column, kind: str) -> Column:
     pattern, group, least = SHAPES[kind]
-    return _ranked(F.filter(matches(text, pattern, group), lambda span: span["end"] - span["start"] >= least), kind)
+    return _ranked(F.filter(matches(text, pattern, group), lambda span: F.length(span["value"]) >= least), kind)
 
 
 def _random(text: Column, strictness: Strictness) -> Column:

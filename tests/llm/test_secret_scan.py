@@ -30,7 +30,7 @@ XMLHttpRequestEventTarget usr/local/lib/python3/site-packages 314159265358979323
 
 def shaped_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,6 +49,20 @@ def test_known_shapes_equal_plain_regular_expressions(spark):
     assert scan_secrets(corpus(spark, [])).count() == 0
 
 
+def test_an_assignment_spans_its_name_and_value_and_only_the_value_must_be_long(spark, tmp_path):
+    # Made up for the test.
+    cases = {
+        "😀 PassWord = 'hunter22'": (1, 0, 0, "assign:2:22"),
+        "password = abcde": (0, 0, 0, ""),
+        f'token = "{"a" * 24}"': (1, 0, 1, "assign:0:33,hex:9:33"),
+        f"api_key:AKIA{'Z' * 16}": (1, 1, 0, "assign:0:28,access:8:28"),
+    }
+    corpus(spark, enumerate(cases)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:] for row in sorted(runs.secrets(spark, str(tmp_path)).collect())] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in cases.values()
+    ]
+
+
 def test_random_tokens_are_found_in_every_encoding_and_ordinary_ones_are_not(spark):
     dice = random.Random(1)
     tokens = ["".join(dice.choices(letters, k=k)) for letters in ENCODINGS.values() for k in (32, 40, 64) * 8]
