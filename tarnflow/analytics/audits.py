@@ -174,11 +174,11 @@ def lateness_losses(
     number of ``pairs``. A pair is lost if either its event or its update was dropped. An event is
     late if it trails an earlier event of its partition by more than ``allowance``.
     """
-    possible = compare_lookup_with_asof(events, updates, keys, "kafka_timestamp").selectExpr(
+    placed = materialize(events.select(*keys, *MESSAGE_ORDER))
+    possible = compare_lookup_with_asof(placed, updates, keys, "kafka_timestamp").selectExpr(
         *keys, "events", "ordered_join_rows - no_value - lookup_only AS pairs_possible"
     )
     sent = F.unix_micros("kafka_timestamp")
-    placed = events.select(*keys, *MESSAGE_ORDER)
     marked = with_running(placed, ["kafka_partition"], ["kafka_offset"], high_mark=max_before(sent))
     is_late = F.col("high_mark") - sent > microseconds(allowance)
     late = marked.groupBy(*keys).agg(F.count_if(is_late).alias("events_late"))

@@ -113,6 +113,10 @@ class RangeJoin:
     def _is_bucketed(self) -> bool:
         return self.use_buckets and self.earlier is not None and self.later is not None
 
+    @property
+    def _hot(self) -> dict[str, HotKeys]:
+        return {"left": self.hot_left.beside(self.hot_right), "right": self.hot_right.beside(self.hot_left)}
+
     def require_streamable(self) -> None:
         if self.later is None or self.how == "full_outer" and self.earlier is None:
             raise ValueError("an outer join of streams needs a time bound to tell when a row stays unmatched")
@@ -138,6 +142,11 @@ class RangeJoin:
         clock = F.greatest(self.time, F.timestamp_seconds(F.lit(1)))
         return with_lateness(stream.withColumn(CLOCK, clock), CLOCK, delay)
 
+    def scattered(self, rows: DataFrame, side: str) -> DataFrame:
+        """Add each row's piece of its key, unless the rows have one or no key is hot on their ``side``."""
+        hot, piece = self._hot[side], f"_{side}_piece"
+        return hot.scatter(rows, self.keys, piece) if hot and piece not in rows.columns else rows
+
     def match_cells(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join cell by cell. If ``needs_settling``, pass the result, or each micro-batch, to ``settle``."""
         left, right = self._in_cells(left, "left"), self._in_cells(right, "right")
@@ -176,13 +185,12 @@ class RangeJoin:
         return union_all(part.select(*columns) for part in (matched.where(~is_doubtful()), confirmed))
 
     def _in_cells(self, rows: DataFrame, side: str) -> DataFrame:
-        placed, cell = rows, list(self.keys)
+        placed, cell = self.scattered(rows, side), list(self.keys)
         copies, is_first = F.lit(1), F.lit(True)
-        hot = {"left": self.hot_left.beside(self.hot_right), "right": self.hot_right.beside(self.hot_left)}
+        hot = self._hot
         other = "right" if side == "left" else "left"
         if hot[side]:
             cell.append(f"_{side}_piece")
-            placed = hot[side].scatter(placed, self.keys, cell[-1])
         if hot[other]:
             cell.append(f"_{other}_piece")
             placed = hot[other].replicate(placed, self.keys, cell[-1])

@@ -58,7 +58,7 @@ def join_streams_late_drop(spark: SparkSession, data_dir: str, interval: timedel
     drop more. ``events_late`` counts all events over an hour behind their partition, whatever the interval.
     """
     data = Dataset(spark, data_dir)
-    recorded = user_topics(data)
+    recorded = joins.JoinInputs(*(side.only(*USER) for side in user_topics(data).channels))
     replay, live = _replayed(data, recorded, interval)
 
     def per_event(pairs: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def join_streams_late_drop(spark: SparkSession, data_dir: str, interval: timedel
 
     hot_left, hot_right = recorded.hot_keys(USER)
     join = replace(RangeJoin.ordered(USER, _SENT), hot_left=hot_left, hot_right=hot_right)
-    job = joins.join_topics(data.lake, live, join, "pairs", trigger=0, spread=1, summarise=per_event)
+    job = joins.join_topics(data.lake, live, join, "pairs", trigger=0, spread=1, summarise=per_event, bundle=interval)
     try:
         for _ in replay:
             job.catch_up()

@@ -17,6 +17,9 @@ from tarnflow.sources.topics import FileTopic, as_stored
 from tarnflow.storage import unique_name
 from tarnflow.tables.folders import by_partition, write_parquet
 
+# A step is read on its own, by at most one task per row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 * 2**20)}
+
 
 class Replay:
     """Copies of recorded channels that fill up together, by one ``interval`` of arrival time per step.
@@ -41,7 +44,7 @@ class Replay:
         marked = with_running(union_all(topics), ["copy", "partition"], ["offset"], seen=max_before(F.col("timestamp")))
         arrival = F.unix_micros(F.greatest("timestamp", "seen")).cast("decimal(20)")
         stored = as_stored(marked.withColumn("step", F.floor(arrival / microseconds(self._interval))), "step", "copy")
-        write_parquet(by_partition(stored, ["step", "copy"]), self._pending, ["step", "copy"])
+        write_parquet(by_partition(stored, ["step", "copy"]), self._pending, ["step", "copy"], **_SMALL_ROW_GROUPS)
         for number in sorted(int(folder.name.removeprefix("step=")) for folder in self._pending.matches("step=*")):
             (self._pending / f"step={number}").move_to(self._live / f"step={number}")
             yield number

@@ -19,6 +19,7 @@ from tarnflow.streaming.replay import Replay
 from tarnflow.streaming.sinks import Drain, write_parquet_stream
 from tests.avro_by_hand import framed, record_schema
 from tests.awkward_data import write_tables
+from tests.brute_force import replay_losses
 from tests.comparing import assert_rows
 from tests.helpers import UserTopics, at, forget_last_commits
 
@@ -73,6 +74,24 @@ def test_hot_keys_restarts_and_a_replay_give_the_batch_result(lake, topics, smal
     assert_rows(job.read(), topics.inputs.project(plain))
 
 
+def test_bundles_give_each_pair_once_and_lose_only_the_rows_behind_the_watermark(lake, topics):
+    def run(trigger, join=ORDERED):
+        return joins.join_topics(lake, topics.inputs, join, "pairs", trigger=trigger, bundle=6 * ONE_HOUR).wait()
+
+    topics.send(events=[(1, 3, 100.0), (2, 3, 200.0)], updates=[(1, 1, 10.0), (2, 3.5, 20.0)])
+    run(Drain.ONCE)
+    forget_last_commits(lake.root.path)
+    # The watermark now stands at hour 2, in the middle of a slot.
+    events = [(1, 1.5, 101.0), (1, 2, 102.0), (1, 2.1, 103.0), (1, 7, 104.0), (3, 9, 300.0)]
+    topics.send(events, updates=[(1, 2, 11.0), (1, 2.1, 12.0), (1, 5, 13.0)])
+    joined = features(run(Drain.FINAL))
+    pairs = [(event, update) for event in (100.0, 103.0, 104.0) for update in (10.0, 12.0)]
+    assert_rows(joined.dropna(), [*pairs, (104.0, 13.0)])
+    assert {row.feature2 for row in joined.collect()} == {100.0, 103.0, 104.0, 200.0, 300.0}
+    with pytest.raises(ValueError, match="lookback"):
+        run(Drain.FINAL, LOOKBACK)
+
+
 def test_a_lookback_forgets_updates_that_can_no_longer_match(lake, topics):
     topics.send(events=[(2, 50, 1.0)], updates=[(1, 1, 1.0), (1, 2, 1.0), (1, 50, 1.0)])
     removed = {}
@@ -224,3 +243,26 @@ def test_a_replayed_join_reports_exactly_what_its_watermark_dropped(spark, data_
     report = join_streams_late_drop(spark, str(folder))
     assert report.columns[2:] == ["events_late", "events_dropped", "pairs_possible", "pairs_joined", "pairs_lost"]
     assert_rows(report, [(1, 2, 1, 1, 3, 2, 1), (2, 2, 0, 0, 2, 0, 2)])
+
+
+def test_a_replayed_join_keeps_busy_users_in_few_state_entries(spark, data_root, tmp_path, small_pieces, monkeypatch):
+    schema, draw = record_schema(event_timestamp="long", user_id="int", feature="double"), random.Random(7)
+    jobs, join_topics = [], joins.join_topics
+
+    def watched(*args, **options):
+        jobs.append(join_topics(*args, **options))
+        return jobs[-1]
+
+    def message(offset: int) -> dict:
+        record = {"event_timestamp": 0, "user_id": draw.choice([1, 1, 1, 2]), "feature": 0.0}
+        time = at(offset / 100 - (draw.uniform(0, 4) if offset % 20 == 0 else 0))
+        return {"msg_offset": offset, "msg_partition": 0, "msg_timestamp": time, "msg_value": framed(schema, 1, record)}
+
+    monkeypatch.setattr(joins, "join_topics", watched)
+    tables = {name: list(map(message, range(1200))) for name in ("table2_messages", "table1_messages")}
+    folder = write_tables(tmp_path, data_root / "sf0.001", tables)
+    stored = ((pq.read_table(folder / f"{name}.parquet").to_pylist(), schema) for name in tables)
+    expected = replay_losses(*stored, interval=6 * ONE_HOUR)
+    assert all(dropped for _, _, _, dropped, *_ in expected)
+    assert_rows(join_streams_late_drop(spark, str(folder)), expected)
+    assert sum(state.numRowsUpdated for run in jobs[0].queries[0].recentProgress for state in run.stateOperators) < 1200
