@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tarnflow.llm.arrays import nest
+from tarnflow.llm.arrays import nest, run_starts
 from tarnflow.llm.batches import Batches, Columns, map_batches, text_slices
 from tarnflow.llm.words import Alphabet, Texts
 
 _NOT_SPACE = Alphabet([r"[^ \t\r\n]"])
 _SPACING_PROBE = " It's  one\ttest, \r\nof 12 words.\n\n(Or not) "
 _MOST_REMEMBERED_BYTES = 32 * 2**20
+_BYTES_PER_CALL = 2**16
 _ID_LISTS = pa.list_(pa.int32())
 _LATIN_1 = bytes([*range(0x21, 0x7F), *range(0xA1, 0x100)]).decode("latin-1")
 
@@ -50,15 +51,23 @@ class Encoding:
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the rows, each with the ids of all its texts and the bounds of every text among them."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _load(self.definition)
         encoder = _WordEncoder(tokenizer) if _drops_spacing(tokenizer) else _TextEncoder(tokenizer)
         for rows in text_slices(batches):
             ids, bounds = encoder.encode(rows["text"])
             yield rows, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+def _load(definition: str) -> Tokenizer:
+    """A tokenizer for one task. It gets no word cache, which the library would keep after the tokenizer is gone."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _drops_spacing(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are just those of its words, one after the other."""
     by_word = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
@@ -76,22 +85,34 @@ class _TextEncoder:
 
 
 class _Memo:
-    """The ids of strings, computed only for those not seen yet. When it is full, it starts anew."""
+    """The ids of strings, computed only for those not seen yet. When it is full, it starts anew.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray]):
-        self._compute = compute
+    It keeps no reference to its encoder, so that both are freed as soon as the encoder is done.
+    """
+
+    def __init__(self) -> None:
         self._forget()
 
-    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def ids_of(self, distinct: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """``compute`` gets a few strings at a time, as a tokenizer takes hundreds of bytes for each token."""
         if self._known.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
-        entries = np.array(pc.index_in(distinct, self._known).fill_null(-1))
+        entries = self._entries(distinct)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, distinct.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._compute(distinct.take(new))])
+        unseen = distinct.take(new)
+        calls = pairwise([*run_starts(Texts.of(unseen).bounds[:-1] // _BYTES_PER_CALL), len(unseen)])
+        self._known = pa.concat_arrays([self._known, unseen])
+        self._ids = pa.concat_arrays([self._ids, *(compute(unseen[first:end]) for first, end in calls)])
         return self._ids.take(entries)
 
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Each string's entry, or -1. The hash table is built of the few that are asked for, not of all known."""
+        places = pc.index_in(self._known, distinct)
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        return entries
+
     def _forget(self) -> None:
         self._known, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
@@ -101,11 +122,11 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._shortcut = tokenizer, _Latin1Encoder.if_exact_for(tokenizer)
-        self._words = _Memo(self._encode_new)
+        self._words = _Memo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _NOT_SPACE.split(texts)
-        ids = self._words.ids_of(words.vocabulary).take(words.ids)
+        ids = self._words.ids_of(words.vocabulary, self._encode_new).take(words.ids)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
@@ -135,7 +156,7 @@ class _Latin1Encoder:
         self._normal = bytes.maketrans(_LATIN_1.encode("latin-1"), normal.encode("latin-1"))
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = str.maketrans({each: as_bytes(each)[0][0] for each in _LATIN_1} | {" ": "", "\n": "\n"})
-        self._parts = _Memo(self._tokenize)
+        self._parts = _Memo()
 
     @classmethod
     def if_exact_for(cls, tokenizer: Tokenizer) -> _Latin1Encoder | None:
@@ -163,7 +184,7 @@ class _Latin1Encoder:
         normal = _joined(words, " ").encode("latin-1").translate(self._normal).decode("latin-1")
         parts = pa.array(self._pattern.findall(normal), pa.string())
         coded = parts.dictionary_encode()
-        ids = self._parts.ids_of(coded.dictionary).take(coded.indices)
+        ids = self._parts.ids_of(coded.dictionary, self._tokenize).take(coded.indices)
         firsts = np.append(np.flatnonzero(pc.equal(parts, " ")), len(parts))
         return id_lists(ids.values, ids.offsets.to_numpy()[firsts])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -21,7 +22,7 @@ _VALUES_PER_STEP = 16
 _SHINGLES_IN_CACHE = 2**16
 
 
-def _shingle_words(values: np.ndarray, words: Words, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _shingle_words(values: np.ndarray, words: Words, width: int) -> tuple[Iterator[np.ndarray], np.ndarray]:
     """The non-zero ``values`` of the first, second, ... word of each shingle, and each text's bounds among them.
 
     A text of fewer than ``width`` words has one shingle, filled up with zeros.
@@ -31,16 +32,17 @@ def _shingle_words(values: np.ndarray, words: Words, width: int) -> tuple[list[n
     padded = np.zeros(origins[-1], values.dtype)
     padded[ranges(origins[:-1], words.counts)] = values
     starts = ranges(origins[:-1], lengths - width + 1)
-    return [padded[place:][starts] for place in range(width)], bounds_of(lengths - width + 1)
+    return (padded[place:][starts] for place in range(width)), bounds_of(lengths - width + 1)
 
 
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all shingles, which agree between batches, and each text's bounds among them."""
     of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
     places, bounds = _shingle_words(of_word[words.ids], words, width)
-    hashes = places[0]
-    for place in places[1:]:
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + place
+    hashes = next(places)
+    for place in places:
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += place
     return scramble(hashes), bounds
 
 
@@ -64,7 +66,7 @@ def exact_similarities(words: Words, width: int, left: np.ndarray, right: np.nda
     Shingles are compared word for word, not by hash.
     """
     places, bounds = _shingle_words(words.ids + 1, words, width)
-    coded = binary_rows(np.stack(places, axis=1)).dictionary_encode()
+    coded = binary_rows(np.stack(list(places), axis=1)).dictionary_encode()
     owners, shingles = distinct_pairs(owners_of(bounds), coded.indices.to_numpy())
     sizes = np.bincount(owners)
     starts = bounds_of(sizes)

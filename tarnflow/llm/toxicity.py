@@ -53,14 +53,12 @@ def _words(texts: pa.Array) -> Words:
     return _LETTERS.split(texts, solitary=1).folded()
 
 
-def _terms(vocabulary: pa.Array) -> list[pa.Array]:
+def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """What each word may count as, most specific first: itself with a closing space, then its stems or null."""
+    yield pc.binary_join_element_wise(vocabulary, " ", "")
     lengths = pc.utf8_length(vocabulary)
-    stems = (
-        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(vocabulary, 0, length), None)
-        for length in _STEM_LENGTHS
-    )
-    return [pc.binary_join_element_wise(vocabulary, " ", ""), *stems]
+    for length in _STEM_LENGTHS:
+        yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(vocabulary, 0, length), None)
 
 
 @dataclass(frozen=True)
@@ -229,10 +227,10 @@ def _suspects(examples: DataFrame, clean_words: int, toxic_words: int) -> Lexico
             owners, ids = distinct_pairs(words.owners, words.ids)
             is_toxic = np.asarray(rows["toxic"])[owners]
             toxic, clean = (np.bincount(ids[side], minlength=len(words.vocabulary)) for side in (is_toxic, ~is_toxic))
-            tables = [pa.table({"term": terms, "toxic": toxic, "clean": clean}) for terms in _terms(words.vocabulary)]
-            by_term = pa.concat_tables(tables).drop_null().group_by("term", use_threads=False)
-            for summed in by_term.aggregate([("toxic", "sum"), ("clean", "sum")]).to_batches():
-                yield {"term": summed["term"], "toxic": summed["toxic_sum"], "clean": summed["clean_sum"]}
+            for terms in _terms(words.vocabulary):
+                having, coded = np.flatnonzero(terms.is_valid()), terms.drop_null().dictionary_encode()
+                in_toxic, in_clean = (np.bincount(coded.indices, side[having]).astype(int) for side in (toxic, clean))
+                yield {"term": coded.dictionary, "toxic": in_toxic, "clean": in_clean}
 
     partial = map_batches(examples, count, "term string, toxic long, clean long")
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

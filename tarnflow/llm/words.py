@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tarnflow.llm.arrays import owners_of, run_starts
+from tarnflow.llm.arrays import bounds_of, owners_of, run_starts
 
 # Unicode has no letters, digits or spaces beyond its fourth plane.
 _CLASSIFIED_CODE_POINTS = 0x40000
@@ -100,13 +100,13 @@ class Words:
         """Cut before each byte marked in ``cuts`` and between texts, and keep the parts that are not of class 0."""
         cuts = np.append(cuts, True)
         cuts[texts.bounds] = True
-        edges = np.flatnonzero(cuts)
-        parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(texts.data))
-        kept = np.flatnonzero(classes[edges[:-1]] != 0)
-        coded, starts = parts.take(kept).dictionary_encode(), edges[kept]
+        in_word = classes != 0
+        starts, ends = np.flatnonzero(cuts[:-1] & in_word), np.flatnonzero(cuts[1:] & in_word) + 1
+        buffers = pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(texts.data[in_word])
+        coded = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
         bounds = np.searchsorted(starts, texts.bounds)
         vocabulary = coded.dictionary.cast(pa.string())
-        return cls(texts, vocabulary, coded.indices.to_numpy(), bounds, classes[starts], starts, edges[1:][kept])
+        return cls(texts, vocabulary, coded.indices.to_numpy(), bounds, classes[starts], starts, ends)
 
     @property
     def counts(self) -> np.ndarray:
