Join a complete backlog without storing its updates

Symptom: join_streams_lookback took 1,864 CPU seconds a GB, nearly all of it in the two stages of the stream join.
Evidence: Those stages took 17 and 11 of 31 JVM seconds, mostly in RocksDB gets, puts and deletes: a final run stored every row in one micro-batch, only to read and delete it in the next.
Fix: When a final run starts a join with both time bounds on a new checkpoint, the watermark is closed in a micro-batch of its own first. Spark then matches updates without storing them and releases unmatched rows in the same pass. Running and resumed joins work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 658 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2750 -> 1754 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 714 -> 572 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -18,11 +18,15 @@ from tarnflow.operators.skew import HotKeys, is_too_small_to_cut
 from tarnflow.operators.transforms import union_all
 from tarnflow.session import tuned
 from tarnflow.sources.channels import Channel
+from tarnflow.sources.topics import FileTopic
 from tarnflow.storage import Location, OwnFolder
 from tarnflow.streaming.running import Job
-from tarnflow.streaming.sinks import Drain, Trigger, write_folders
+from tarnflow.streaming.sinks import Drain, Trigger, run_one_batch, write_folders
 from tarnflow.tables.folders import BatchFolder, write_parquet
 
+# Unless this is off, Spark drops late rows by the watermark of the micro-batch before, and evicts by the current one.
+_TWO_WATERMARKS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 @dataclass(frozen=True)
 class JoinInputs:
@@ -69,6 +73,7 @@ def join_topics(
 
     Messages more than ``lateness`` behind may be dropped, and an unmatched row appears once the
     watermark has passed it. ``Drain.FINAL`` releases all such rows and closes the join for good.
+    If that is the first run of a join with both bounds, updates that find their events are never stored.
 
     Keys are cut by their rows and pairs in the topics at the first start. If those are still too
     small to tell, every key is cut into ``spread`` pieces, which multiplies the stored updates.
@@ -84,12 +89,15 @@ def join_topics(
         raise ValueError(f"the join {name} was closed by a final run and would drop every new message")
     join = _with_hot_keys(join, inputs, job, spread)
     bundled = BundledJoin(join, bundle) if bundle else None
-    streams = [job.follow(channel).drop("kafka_key") for channel in inputs.channels]
-    if bundled:
-        packed = map(bundled.pack, streams, ("left", "right"))
-        matched = bundled.match(*(_watermarked(job, side, join, lateness) for side in packed))
-    else:
-        matched = inputs.project(join.match_cells(*(_watermarked(job, side, join, lateness) for side in streams)))
+
+    def match(channels: Sequence[Channel]) -> DataFrame:
+        streams = [job.follow(channel).drop("kafka_key") for channel in channels]
+        if bundled:
+            packed = map(bundled.pack, streams, ("left", "right"))
+            return bundled.match(*(_watermarked(job, side, join, lateness) for side in packed))
+        return inputs.project(join.match_cells(*(_watermarked(job, side, join, lateness) for side in streams)))
+
+    matched = match(inputs.channels)
 
     def finish(rows: DataFrame) -> DataFrame:
         pairs = inputs.project(bundled.unpack(rows)) if bundled else rows
@@ -108,9 +116,27 @@ def join_topics(
         write_parquet(finish(join.settle(cells.location.read_parquet(rows.schema))), folder / "settled")
         cells.discard()
 
+    if _closes_first(job, join):
+        empty = FileTopic("empty", job.state / "empty").create()
+        run_one_batch(match([replace(channel, topic=empty) for channel in inputs.channels]), job.checkpoint)
     return job.launch(write_folders(matched, write, output, job.checkpoint, trigger), output)
 
 
+def _closes_first(job: Job, join: RangeJoin) -> bool:
+    """Whether to move the watermark to the end of time in a micro-batch of its own, just before the backlog.
+
+    No row of the backlog is late then, yet all are due for eviction as they arrive. So Spark matches
+    the updates without storing them, except for those that a full join must report as unmatched.
+    This needs a new checkpoint, where no position in the topics is recorded yet, and updates that expire.
+    """
+    return (
+        job.trigger is Drain.FINAL
+        and join.earlier is not None
+        and not job.checkpoint.exists()
+        and job.lake.spark.conf.get(_TWO_WATERMARKS) == "true"
+    )
+
+
 def _sorted_out(matched: DataFrame, folder: Location) -> OwnFolder:
     """Write all rows in one pass, with the few that need settling apart from the pairs, which are final."""
     with tuned(matched.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
@@ -137,6 +163,8 @@ def _watermarked(job: Job, records: DataFrame, join: RangeJoin, lateness: timede
     """The stream of ``records``, with a watermark that a final run moves to the end of time."""
     # The closing row needs keys, or the join's null filter would take it out before the watermark.
     matched_on = (field for field in records.schema if field.name in (*join.keys, "_left_piece", "_right_piece"))
-    keys = [F.lit(0).cast(field.dataType).alias(field.name) for field in matched_on]
-    closing = job.closings().select(end_of_time().alias(join.time), *keys)
+    values = {join.time: end_of_time(), **{field.name: F.lit(0).cast(field.dataType) for field in matched_on}}
+    # Nullable like the records, as a first micro-batch of closing rows alone fixes the schema of the state.
+    nullable = [F.when(F.isnotnull("value"), value).alias(name) for name, value in values.items()]
+    closing = job.closings().select(*nullable)
     return join.watermarked(union_all([records, closing]), lateness).where(F.col(CLOCK) < end_of_time())

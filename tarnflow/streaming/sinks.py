@@ -197,8 +197,17 @@ def await_any(spark: SparkSession, timeout: float | None = None) -> bool | None:
     return spark.streams.awaitAnyTermination(timeout)
 
 
+def run_one_batch(df: DataFrame, checkpoint: Location) -> None:
+    """Commit exactly one micro-batch and discard its rows. A ``Drain`` would add another if the watermark moves."""
+    _start_with(df.writeStream.format("noop"), checkpoint, once=True).awaitTermination()
+
+
 def _start(writer: DataStreamWriter, checkpoint: Location, trigger: Trigger) -> StreamingQuery:
     when = {"availableNow": True} if isinstance(trigger, Drain) else {"processingTime": f"{trigger} seconds"}
+    return _start_with(writer, checkpoint, **when)
+
+
+def _start_with(writer: DataStreamWriter, checkpoint: Location, **when: bool | str) -> StreamingQuery:
     with _STARTING, tuned(checkpoint.spark, _state_defaults(checkpoint.spark)):
         return writer.trigger(**when).option("checkpointLocation", checkpoint.path).start()
 

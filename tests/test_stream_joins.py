@@ -14,6 +14,7 @@ from tarnflow.operators.codec import MESSAGE_ORDER
 from tarnflow.operators.formats import value_format
 from tarnflow.operators.joins import ONE_HOUR, RangeJoin, join_stream_latest, join_streams_full, join_streams_ordered
 from tarnflow.plans.users.joins import join_streams_late_drop
+from tarnflow.session import tuned
 from tarnflow.sources.channels import Channel
 from tarnflow.streaming.replay import Replay
 from tarnflow.streaming.sinks import Drain, write_parquet_stream
@@ -21,7 +22,8 @@ from tests.avro_by_hand import framed, record_schema
 from tests.awkward_data import write_tables
 from tests.brute_force import replay_losses
 from tests.comparing import assert_rows
-from tests.helpers import UserTopics, at, forget_last_commits
+from tests.helpers import UserTopics, at, forget_last_commits, send
+from tests.test_keyed import Crash
 
 KEY, SENT = ["user_id"], "kafka_timestamp"
 ORDERED = RangeJoin.ordered(KEY, SENT)
@@ -44,6 +46,10 @@ def features(job):
     return job.read().select("feature2", "feature1")
 
 
+def finished(lake, inputs, join):
+    return joins.join_topics(lake, inputs, join, "pairs", trigger=Drain.FINAL).wait()
+
+
 def test_unmatched_events_wait_for_the_watermark_and_stragglers_are_dropped(lake, topics):
     def run(trigger):
         return joins.join_topics(lake, topics.inputs, ORDERED, "pairs", trigger=trigger).wait()
@@ -74,6 +80,56 @@ def test_hot_keys_restarts_and_a_replay_give_the_batch_result(lake, topics, smal
     assert_rows(job.read(), topics.inputs.project(plain))
 
 
+@pytest.mark.parametrize("join", [LOOKBACK, WITHIN], ids=["lookback", "within"])
+def test_a_complete_backlog_is_joined_without_storing_its_matched_updates(lake, topics, join):
+    values = [float(number) for number in range(20)]
+    topics.send(events=[(1, 3, 100.0), (2, 30, 200.0)], updates=[(1, 2.5, value) for value in values])
+    job = finished(lake, topics.inputs, join)
+    assert_rows(features(job), [*((100.0, value) for value in values), (200.0, None)])
+    assert sum(state.numRowsUpdated for run in job.queries[0].recentProgress for state in run.stateOperators) == 2
+
+
+@pytest.mark.parametrize("join", [LOOKBACK, WITHIN], ids=["lookback", "within"])
+def test_a_backlog_of_odd_rows_and_hot_keys_joins_alike_whenever_it_is_closed(lake, small_pieces, join):
+    schema, draw = record_schema(user_id=["null", "int"], feature=["null", "double"]), random.Random(3)
+    inputs = joins.JoinInputs(*(Channel(lake.topic(name), value_format(schema, "avro", 1)) for name in ("a", "b")))
+
+    def message() -> tuple:
+        record = {"user_id": draw.choice([0] * 6 + [1, 2, None]), "feature": draw.choice([1.0, 2.0, None])}
+        return at(draw.choice([-(10**6), *range(40)])), framed(schema, 1, record)
+
+    for channel in inputs.channels:
+        messages = [message() for _ in range(50)]
+        # The unreadable value is made up for this test.
+        send(channel.topic, [*messages, *messages[:10], (at(1), None), (at(1), b"\x00")])
+    job = finished(lake, inputs, join)
+    assert "[]" not in (job.state / "hot_keys.json").read_text()
+    for trigger in (Drain.ONCE, Drain.FINAL):
+        closed_later = joins.join_topics(lake, inputs, join, "closed_later", trigger=trigger).wait()
+    assert_rows(job.read(), closed_later.read())
+
+
+@pytest.mark.parametrize("is_committed", [True, False])
+def test_a_final_run_that_stops_before_its_backlog_loses_and_repeats_nothing(lake, topics, monkeypatch, is_committed):
+    def crash(*_):
+        raise Crash
+
+    topics.send(events=[(1, 3, 100.0), (2, 30, 200.0)], updates=[(1, 2.5, 10.0), (3, 8, 30.0)])
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(joins, "write_folders", crash)
+        finished(lake, topics.inputs, WITHIN)
+    if is_committed:
+        finished(lake, topics.inputs, WITHIN)
+    forget_last_commits(lake.root.path)
+    assert_rows(features(finished(lake, topics.inputs, WITHIN)), [(100.0, 10.0), (200.0, None), (None, 30.0)])
+
+
+def test_a_final_run_drops_nothing_where_one_watermark_serves_lateness_and_eviction(spark, lake, topics):
+    topics.send(events=[(1, 3, 100.0), (2, 30, 200.0)], updates=[(1, 2.5, 10.0)])
+    with tuned(spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
+        assert_rows(features(finished(lake, topics.inputs, LOOKBACK)), [(100.0, 10.0), (200.0, None)])
+
+
 def test_bundles_give_each_pair_once_and_lose_only_the_rows_behind_the_watermark(lake, topics):
     def run(trigger, join=ORDERED):
         return joins.join_topics(lake, topics.inputs, join, "pairs", trigger=trigger, bundle=6 * ONE_HOUR).wait()
