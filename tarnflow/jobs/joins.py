Settle a full join's copied rows in one scan

Symptom: join_streams_full_within took 1,749 CPU seconds a GB and read 2,816,039 rows.
Evidence: The two stream join stages took 18 and 8 of 29 JVM seconds, which closing the watermark first already cuts. After them, the 84,460 rows that were unmatched in one of their cells were scanned twice, once for certain rows that had already been moved away.
Fix: The job says that only doubtful rows are left to settle, so Spark drops the scan that could find nothing, in every micro-batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 853 -> 686 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3129 -> 2355 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.70 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 773 -> 720 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -113,7 +113,11 @@ def join_topics(
         certain = cells.location / "is_doubtful=false"
         if certain.exists() and not summarise:
             certain.move_to(folder / "certain")
-        write_parquet(finish(join.settle(cells.location.read_parquet(rows.schema))), folder / "settled")
+        rest = cells.location.read_parquet(rows.schema)
+        if not summarise:
+            # Only doubtful rows are left. Saying so spares ``settle`` its scan for certain ones.
+            rest = rest.where(is_doubtful())
+        write_parquet(finish(join.settle(rest)), folder / "settled")
         cells.discard()
 
     if _closes_first(job, join):

@@ -22,7 +22,7 @@ from tests.avro_by_hand import framed, record_schema
 from tests.awkward_data import write_tables
 from tests.brute_force import replay_losses
 from tests.comparing import assert_rows
-from tests.helpers import UserTopics, at, forget_last_commits, send
+from tests.helpers import UserTopics, at, forget_last_commits, physical_plan, send
 from tests.test_keyed import Crash
 
 KEY, SENT = ["user_id"], "kafka_timestamp"
@@ -130,6 +130,22 @@ def test_a_final_run_drops_nothing_where_one_watermark_serves_lateness_and_evict
         assert_rows(features(finished(lake, topics.inputs, LOOKBACK)), [(100.0, 10.0), (200.0, None)])
 
 
+def test_a_full_join_settles_its_copied_rows_in_one_scan(lake, topics, monkeypatch):
+    scans, write_parquet = set(), joins.write_parquet
+
+    def watched(rows, folder, *args):
+        if folder.name == "settled":
+            scans.add(physical_plan(rows).count("FileScan"))
+        write_parquet(rows, folder, *args)
+
+    monkeypatch.setattr(joins, "write_parquet", watched)
+    # A time bucket ends at hour 8, so these updates have a copy on either side of it.
+    topics.send(events=[(1, 7.5, 100.0), (3, 8, 300.0)], updates=[(1, 8, 10.0), (2, 8, 20.0), (2, 8, 20.0)])
+    expected = [(100.0, 10.0), (300.0, None), (None, 20.0), (None, 20.0)]
+    assert_rows(features(finished(lake, topics.inputs, WITHIN)), expected)
+    assert scans == {1}
+
+
 def test_bundles_give_each_pair_once_and_lose_only_the_rows_behind_the_watermark(lake, topics):
     def run(trigger, join=ORDERED):
         return joins.join_topics(lake, topics.inputs, join, "pairs", trigger=trigger, bundle=6 * ONE_HOUR).wait()
