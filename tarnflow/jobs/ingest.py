Count an ingest's records while its rejects are written

Symptom: ingest_comments went over each decoded micro-batch three times to write two outputs.
Evidence: The topic is read and decoded once (500,914 rows), but the cached batch was scanned for the rejects, for the upsert, and in between by a job of two stages that only asked whether it was empty.
Fix: The pass that writes the rejects also counts the other rows, and a buffered table that is told of records does not look for them. A replay, or a batch without records, is still probed and still adds no file if empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 589 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.48 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 2191 -> 2121 s, shuffle 11.94 -> 11.94 GB, spill 7.34 -> 7.05 GB, read 25.16 -> 14.99 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 561 -> 544 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.48 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -77,7 +77,7 @@ def ingest_channel(
     job = Job(lake, table.name, trigger)
     messages = job.judged(source)
     write = keyed_writer(table, messages.drop(REJECTION).schema, operation)
-    return job.consume([messages], lambda batch, records: write(records, batch.write_id), table)
+    return job.consume([messages], write, table)
 
 
 def drain_topic(lake: Lake, source: Channel, name: str) -> Job:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.lake import Lake
@@ -65,6 +67,7 @@ class Job:
         """Launch one query over ``streams``, of which some are ``judged``.
 
         Each micro-batch stores its rejects, then calls ``action`` with itself and each stream's other rows.
+        The pass for the rejects also notes whether there are any of those, as the batch's ``has_records``.
         """
         merged = Interleaved(*streams)
 
@@ -73,7 +76,10 @@ class Job:
 
         def handle(batch: MicroBatch) -> None:
             with tuned(batch.rows.sparkSession, _BRIEFLY_CACHED), cached(batch.rows) as rows:
-                rejects.append(rejected(rows), batch.write_id)
+                seen = Observation()
+                counted = rows.observe(seen, F.count_if(F.isnull(REJECTION)).alias("records"))
+                if rejects.append(rejected(counted), batch.write_id):
+                    batch = replace(batch, has_records=seen.get["records"] > 0)
                 action(batch, *(part.drop(REJECTION) for part in merged.split(rows.where(f"{REJECTION} IS NULL"))))
 
         rejects = BatchFolder(self.lake.rejects(self.name) / "messages", rejected(merged.stream).schema)

@@ -54,11 +54,15 @@ Trigger = float | Drain
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger. A replay has the same ``number`` and ``write_id``."""
+    """The rows of one trigger. A replay has the same ``number`` and ``write_id``.
+
+    ``has_records`` is set once a pass over the rows has met some that are not rejected.
+    """
 
     rows: DataFrame
     number: int
     write_id: str
+    has_records: bool = False
 
 
 def write_batches(
@@ -169,21 +173,22 @@ def write_keyed_stream(
 ) -> StreamingQuery:
     """Apply each micro-batch to a keyed table, exactly once whatever the operation."""
     write = keyed_writer(table, df.schema, operation)
-    return write_batches(df, lambda batch: write(batch.rows, batch.write_id), checkpoint, trigger, mode)
+    return write_batches(df, lambda batch: write(batch, batch.rows), checkpoint, trigger, mode)
 
 
 def keyed_writer(
     table: KeyedTable | BufferedTable, schema: StructType, operation: str
-) -> Callable[[DataFrame, str], object]:
-    """Prepare ``table`` for rows of ``schema``, and give the function of rows and a write id that applies them."""
+) -> Callable[[MicroBatch, DataFrame], object]:
+    """Prepare ``table`` for rows of ``schema``, and give the function that applies a micro-batch's records."""
     require_operation(operation)
     if isinstance(table, BufferedTable):
         if operation != "upsert":
             raise ValueError(f"the buffered table {table.name} takes upserts only")
-        return table.create(schema).upsert
+        table.create(schema)
+        return lambda batch, rows: table.upsert(rows, batch.write_id, batch.has_records)
     if not operation.startswith("delete"):
         table.create(schema)
-    return lambda rows, write_id: table.write(rows, operation, write_id)
+    return lambda batch, rows: table.write(rows, operation, batch.write_id)
 
 
 def write_topic_stream(df: DataFrame, topic: Topic, checkpoint: Location, trigger: Trigger = 0) -> StreamingQuery:

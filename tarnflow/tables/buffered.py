@@ -56,12 +56,15 @@ class BufferedTable:
         self._register()
         return self
 
-    def upsert(self, batch: DataFrame, write_id: str | None = None) -> BufferedTable:
-        """Take a batch with the table's columns. Repeating a ``write_id`` has no second effect."""
+    def upsert(self, batch: DataFrame, write_id: str | None = None, has_rows: bool = False) -> BufferedTable:
+        """Take a batch with the table's columns. Repeating a ``write_id`` has no second effect.
+
+        An empty batch writes nothing. A caller who knows that it ``has_rows`` saves the scan that finds out.
+        """
         write_id = write_name(write_id)
         if self.stored.is_done(write_id):
             self._register()
-        elif self.recent.is_done(write_id) or batch.isEmpty():
+        elif self.recent.is_done(write_id) or not has_rows and batch.isEmpty():
             return self
         elif self.stored.files.is_empty():
             self.stored.write(batch, "upsert", write_id)

@@ -67,9 +67,10 @@ class BatchFolder:
     location: Location
     schema: StructType | None = None
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
+        """Store ``rows``, and tell whether they were read, which a replay does not do."""
         self.schema = rows.schema
-        write_once(self.location / write_name(write_id), lambda draft: write_parquet(rows, draft))
+        return write_once(self.location / write_name(write_id), lambda draft: write_parquet(rows, draft)) is not None
 
     def read(self) -> DataFrame:
         reader = self.location.spark.read.option("recursiveFileLookup", True)

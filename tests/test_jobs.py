@@ -22,6 +22,7 @@ from tarnflow.sources.parquet import stream_parquet
 from tarnflow.streaming.running import Job
 from tarnflow.streaming.sinks import Drain, await_any, write_batches, write_console
 from tarnflow.streaming.state import BatchLog, CarriedState
+from tarnflow.tables.buffered import BufferedTable
 from tarnflow.tables.folders import BatchFolder
 from tests.avro_by_hand import framed, record_schema
 from tests.comparing import assert_rows
@@ -57,6 +58,41 @@ def test_a_replayed_batch_adds_neither_rows_nor_rejects(lake):
     assert_rows(rejects, [(1, "malformed", b'{"id":'), (2, "no_id", b'{"n":2}'), (3, "tombstone", None)])
 
 
+def test_an_ingest_does_not_scan_its_records_just_to_see_that_there_are_some(spark, lake, monkeypatch):
+    topic, frames, probed = lake.topic("mixed"), type(spark.range(0)), []
+    is_empty = frames.isEmpty
+    monkeypatch.setattr(frames, "isEmpty", lambda rows: probed.append(rows) or is_empty(rows))
+    for messages in (MIXED * 2, [(at(2), b'{"id":"a","n":3}'), (at(2), b'{"id":"b"}')]):
+        send(topic, messages)
+        job = ingest_json(lake, topic).wait()
+    assert not probed
+    assert_rows(job.read().select("id", "n"), [("a", 3), ("b", None)])
+    assert job.rejects().count() == 6
+
+
+def test_batches_without_records_add_no_file_to_the_table(lake):
+    topic = lake.topic("mixed")
+    for messages in ([], MIXED[1:]):
+        send(topic, messages)
+        job = ingest_json(lake, topic).wait()
+    assert not list(Path(lake.root.path, "tables").rglob("*.parquet"))
+    assert job.read().isEmpty() and job.rejects().count() == 3
+
+
+def test_an_ingest_that_stops_after_its_rejects_stores_the_records_on_replay(lake, monkeypatch):
+    def crash(*_):
+        raise OSError("stopped")
+
+    topic = lake.topic("mixed")
+    send(topic, MIXED)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(BufferedTable, "upsert", crash)
+        ingest_json(lake, topic).wait()
+    job = ingest_json(lake, topic).wait()
+    assert_rows(job.read().select("id", "n"), [("a", 1)])
+    assert job.rejects().count() == 3
+
+
 @pytest.mark.parametrize(("keep_newest", "kept"), [(True, 1), (False, 2)])
 def test_an_older_message_in_a_later_batch_wins_only_on_request(lake, keep_newest, kept):
     topic = replace(lake.topic("posts"), files_per_batch=1)
